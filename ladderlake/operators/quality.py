@@ -7,7 +7,7 @@ from ladderlake.functions.numbers import parse_number
 from ladderlake.operators.aliases import apply_aliases, condense_by_country
 from ladderlake.operators.conform import clean, reject_reason, valid_reports
 from ladderlake.operators.joins import with_all_keys
-from ladderlake.schema import MEASURES, PANEL_KEY, RANK, SCORE, YEARS
+from ladderlake.schema import MEASURES, PANEL_COLUMNS, PANEL_KEY, RANK, SCORE, YEARS
 
 
 def rejects(reports: DataFrame) -> DataFrame:
@@ -17,6 +17,16 @@ def rejects(reports: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
+def candidates(reports: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The different valid rows under their canonical names, each with the number of reports behind it."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*PANEL_COLUMNS).agg(F.sum("n_reports").alias("n_reports"))
+
+    valid = valid_reports(reports).withColumn("n_reports", F.lit(1))
+    return condense_by_country(valid, aliases, add_up, spread_by=[RANK, *MEASURES])
+
+
 def row_accounting(reports: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each year's reports, split into those that were incomplete, badly ranked, duplicate or kept."""
     reason = F.col("reason")

@@ -34,6 +34,11 @@ def curation_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     return prompts.curation_prompt(materialize(load_standings(spark, data_dir)))
 
 
+def rule_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The countries that the rules select, each with the list that names it and its place there."""
+    return notable_countries(materialize(load_standings(spark, data_dir)))
+
+
 def rule_curated_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a curated panel chosen without a model: steady leaders, strongest risers and strongest fallers."""
     panel = materialize(load_panel(spark, data_dir))
@@ -50,6 +55,11 @@ def response_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.drop("answered_at", "raw")
 
 
+def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses that hold no usable answer, with their raw text, for inspection or another try."""
+    return answers.unusable_responses(load_parsed(spark, data_dir))
+
+
 def curation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the panel, curate it by each model's newest answer, and return the curated table."""
     lake = fresh_lakehouse(spark, data_dir)

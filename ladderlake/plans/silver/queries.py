@@ -4,12 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.operators import aliases, names, quality
 from ladderlake.operators.panel import build_panel, profile
-from ladderlake.plans.loading import fresh_lakehouse, load_panel, load_reports, load_standings
+from ladderlake.plans.loading import fresh_lakehouse, load_countries, load_panel, load_reports, load_standings
 from ladderlake.plans.silver.jobs import store_panel
 from ladderlake.plans.tables import REJECTED_ROWS
 from ladderlake.sources.inputs import read_aliases
 
 
+def conform_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all raw tables under one set of column names, with their year and their texts unchanged."""
+    return load_reports(spark, data_dir)
+
+
+def silver_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned, valid rows from which the panel is chosen, and how often each was reported."""
+    return quality.candidates(load_reports(spark, data_dir), read_aliases(spark, data_dir))
+
+
 def silver_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conform the yearly raw tables into the silver table, with one cleaned row per country and year."""
     return store_panel(fresh_lakehouse(spark, data_dir), load_panel(spark, data_dir))
@@ -25,6 +35,11 @@ def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile(load_standings(spark, data_dir))
 
 
+def distinct_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that the panel holds, in order: the only ones that count as valid picks."""
+    return load_countries(spark, data_dir).orderBy("country")
+
+
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw rows that cannot enter the panel, each with its reason."""
     return fresh_lakehouse(spark, data_dir).write(REJECTED_ROWS, quality.rejects(load_reports(spark, data_dir)))
