@@ -1 +1,5 @@
-"""Column expressions: numbers, names, CSV text and JSON answers."""
+"""Column expressions: numbers, names, CSV text and JSON answers.
+
+The larger ones take a column's name, or other SQL text, and reach Spark as one piece of SQL. Building them node by
+node from Python would take longer than running them on a small table.
+"""

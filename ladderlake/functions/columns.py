@@ -1,27 +1,25 @@
 """General helpers for column expressions."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ladderlake.schema import FIRST_YEAR
 
 
-def once(value: Column) -> Column:
-    """`value`, computed a single time per row. Use it as a top-level column, one per `select`.
+def once(*values: Column) -> Column:
+    """`values`, computed a single time per row. Use it as a top-level column, one per `select`.
 
     Spark copies a projected expression into every later filter that mentions it. It does not copy the output of
-    a generator, so costly parsing that filters depend on goes through a one-element explode.
+    a generator, so costly parsing that filters depend on goes through a one-row `stack`.
     """
-    return F.explode(F.array(value))
-
-
-def translate_value(key: Column, values: Mapping) -> Column:
-    """The entry of a short constant mapping for `key`, or null."""
-    return F.coalesce(*(F.when(key == known, F.lit(value)) for known, value in values.items()))
+    return F.stack(F.lit(1), *values)
 
 
 def year_set() -> Column:
     """Aggregate: the years of a group as the bits of one number, so that two sets can be compared with `&`."""
-    return F.bit_or(F.expr(f"shiftleft(1L, year - {FIRST_YEAR})"))
+    return F.expr(f"bit_or(shiftleft(1L, year - {FIRST_YEAR}))")
+
+
+def in_year(year: int, value: str) -> Column:
+    """Aggregate over one country's rows: its `value` in `year`, or null."""
+    return F.expr(f"max(IF(year = {year}, {value}, NULL))")

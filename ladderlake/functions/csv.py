@@ -7,29 +7,27 @@ fields as arrays instead, so that a single scan can read any number of different
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "﻿"
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
-def csv_lines(content: Column) -> Column:
+def csv_lines(content: str) -> Column:
     """The lines of a file that hold more than spaces and tabs, without byte-order mark and line ends."""
-    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
-    return F.filter(lines, lambda line: line.rlike(r"[^ \t]"))
+    text = f"IF(startswith({content}, '{_BYTE_ORDER_MARK}'), substr({content}, 2), {content})"
+    return F.expr(f"filter(split(replace({text}, '\r\n', '\n'), '\n'), line -> line RLIKE '[^ \t]')")
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
-
-
-def csv_fields(line: Column) -> Column:
+def csv_fields(line: str) -> Column:
     """The fields of a line, unquoted and untrimmed."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
+    return F.expr(f"""
+        IF(contains({line}, '"'),
+           transform(
+               regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}'),
+               field -> IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)),
+           split({line}, ','))""")
 
 
-def field_at(fields: Column, index: Column) -> Column:
+def field_at(fields: str, index: str) -> Column:
     """The field at a zero-based index; null if it is empty or the line has no such field."""
-    return F.nullif(F.get(fields, index), F.lit(""))
+    return F.expr(f"IF(get({fields}, {index}) = '', NULL, get({fields}, {index}))")

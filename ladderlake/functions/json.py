@@ -4,31 +4,37 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def object_span(text: Column) -> Column:
+def object_span(text: str) -> Column:
     """The text from the first `{` to the last `}`, which leaves out code fences and prose; empty if there is none."""
-    return F.coalesce(F.regexp_extract(text, r"(?s)\A[^{]*+(\{.*\})", 1), F.lit(""))
+    return F.expr(rf"coalesce(regexp_extract({text}, r'(?s)\A[^{{]*+(\{{.*\}})'), '')")
 
 
-def sealed_json(span: Column) -> Column:
+def sealed_json(span: str) -> Column:
     """`span` parsed as the first item of a two-item JSON array, as a variant. `strict_object` opens it.
 
     Spark's parser stops after one value and would take `{...} {...}` for an object. The second item is a hash of
     the span, which the parser reaches only if the span was exactly one value.
     """
-    return F.try_parse_json(F.concat(F.lit("["), span, F.lit(","), F.xxhash64(span).cast("string"), F.lit("]")))
+    return F.expr(f"try_parse_json(concat('[', {span}, ',', STRING(xxhash64({span})), ']'))")
 
 
-def strict_object(span: Column, sealed: Column) -> Column:
+def strict_object(span: str, sealed: str) -> Column:
     """The variant that `span` holds, given `sealed_json(span)`; null unless it is exactly one strict JSON value."""
-    intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(span)
-    return F.when(intact, F.try_variant_get(sealed, "$[0]", "variant"))
+    intact = f"try_variant_get({sealed}, '$[1]', 'bigint') = xxhash64({span})"
+    return F.expr(f"IF({intact}, try_variant_get({sealed}, '$[0]'), NULL)")
 
 
-def list_field(document: Column, name: str) -> Column:
+def list_field(document: str, name: str) -> Column:
     """A list field as texts, with nulls kept and numbers as their digits; empty if it is missing or no list."""
-    return F.coalesce(F.try_variant_get(document, f"$.{name}", "array<string>"), F.array().cast("array<string>"))
+    return _field(document, name, "array<string>", default="array()")
 
 
-def text_field(document: Column, name: str, default: str) -> Column:
+def text_field(document: str, name: str, default: str) -> Column:
     """A text field; `default` if it is missing or null."""
-    return F.coalesce(F.try_variant_get(document, f"$.{name}", "string"), F.lit(default))
+    return _field(document, name, "string", default=f"'{default}'")
+
+
+def _field(document: str, name: str, data_type: str, default: str) -> Column:
+    """Without a document there is no field, and no default either."""
+    value = f"coalesce(try_variant_get({document}, '$.{name}', '{data_type}'), {default})"
+    return F.expr(f"IF({document} IS NULL, NULL, {value})")

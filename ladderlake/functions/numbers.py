@@ -4,8 +4,6 @@ A number is finite decimal text with an optional sign and exponent; ASCII white
 Anything else (`N/A`, `NaN`, `inf`, `1,5`, `12th`) reads as null, whatever the session's ANSI setting.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,50 +17,76 @@ _WHOLE_NUMBER = r"\A[+-]?+\d++\z"
 VALUE_TYPES = ("int", "bigint", "double", "string")
 
 
-def parse_number(text: Column) -> Column:
+def _plain(text: str, exponent: int = 0) -> str:
+    """Up to twelve digits with an optional point, times ten to the `exponent`; null for any other text.
+
+    Nearly all values are such, and are read without a regular expression: once an exponent is appended, the cast
+    accepts nothing else that starts with a digit. A failed cast is slow, so the common other forms are kept from it.
+    """
+    looks_plain = (
+        f"{text} >= '0' AND {text} < ':' AND octet_length({text}) <= 12"
+        f" AND {text} NOT LIKE ALL ('%e%', '%E%', '%,%', '% ')"
+    )
+    return f"IF({looks_plain}, try_cast({text} || 'e{exponent}' AS DOUBLE), NULL)"
+
+
+def _as_double(text: str) -> str:
+    value = f"try_cast({text} AS DOUBLE)"
+    return f"IF({text} RLIKE r'{_NUMBER}' AND abs({value}) < DOUBLE('inf'), {value}, NULL)"
+
+
+def _as_decimal(text: str, digits: int, decimals: int) -> str:
+    return f"IF({text} RLIKE r'{_DECIMAL}', try_cast({text} AS DECIMAL({digits}, {decimals})), NULL)"
+
+
+def parse_number(text: str) -> Column:
     """The number in `text` as a double, unrounded."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) < math.inf), value)
+    return F.expr(f"coalesce({_plain(text)}, {_as_double(text)})")
 
 
-def parse_measure(text: Column) -> Column:
+def parse_measure(text: str) -> Column:
     """The number in `text`, rounded to three decimals on its written digits, halves away from zero."""
-    as_written = F.when(text.rlike(_DECIMAL), text.try_cast("decimal(18,3)").cast("double"))
-    return F.coalesce(as_written, F.round(parse_number(text), 3))
+    plain = f"BIGINT({_plain(text, exponent=3)} + 0.5D) / 1000"
+    return F.expr(f"coalesce({plain}, DOUBLE({_as_decimal(text, 18, 3)}), round({_as_double(text)}, 3))")
 
 
-def parse_rank(text: Column) -> Column:
+def parse_rank(text: str) -> Column:
     """The number in `text`, cut toward zero; null if that needs more than 32 bits."""
-    as_written = F.coalesce(text.try_cast("int"), text.try_cast("decimal(38,28)").try_cast("int"))
-    return F.coalesce(F.when(text.rlike(_DECIMAL), as_written), parse_number(text).try_cast("int"))
+    readings = (_plain(text), _as_decimal(text, 38, 28), _as_double(text))
+    return F.expr(f"coalesce({', '.join(f'try_cast({reading} AS INT)' for reading in readings)})")
 
 
-def narrowest_type(text: Column) -> Column:
+def narrowest_type(text: str) -> Column:
     """The index in `VALUE_TYPES` of the first type that holds `text`; null for null."""
-    whole = F.when(text.try_cast("int").isNotNull(), 0).when(text.try_cast("bigint").isNotNull(), 1)
-    other = F.when(parse_number(text).isNotNull() | (text == "NaN"), 2).when(text.isNotNull(), 3)
-    return F.coalesce(F.when(text.rlike(_WHOLE_NUMBER), whole), other)
+    whole = f"IF(NOT contains({text}, '.') AND {text} RLIKE r'{_WHOLE_NUMBER}', try_cast({text} AS BIGINT), NULL)"
+    return F.expr(f"""
+        CASE WHEN {whole} IS NOT NULL THEN IF(BIGINT({text}) BETWEEN -2147483648 AND 2147483647, 0, 1)
+             WHEN coalesce({_plain(text)}, {_as_double(text)}) IS NOT NULL OR {text} = 'NaN' THEN 2
+             WHEN {text} IS NOT NULL THEN 3
+        END""")
 
 
-def thousandths(value: Column | str) -> Column:
+def thousandths(value: str) -> Column:
     """A three-decimal value as a whole number of thousandths.
 
     Doubles add whole numbers without error, in any order, up to 2**52. That is the total of some 800 billion
     scores; beyond it sums lose their last bits instead of overflowing.
     """
-    return F.rint((F.col(value) if isinstance(value, str) else value) * 1000)
+    return F.expr(f"rint({value} * 1000)")
 
 
-def mean_from_total(total: Column, count: Column) -> Column:
+def mean_from_total(total: str, count: str) -> Column:
     """The mean, to three decimals with halves away from zero, of `count` values that add up to `total` thousandths."""
-    return F.round(F.try_divide(total, count)) / 1000
+    return F.expr(f"round(try_divide({total}, {count})) / 1000")
 
 
-def exact_mean(value: Column | str) -> Column:
+def exact_mean(value: str, weight: str | None = None) -> Column:
     """Aggregate: the mean of three-decimal values, to three decimals, the same for every partitioning."""
-    return mean_from_total(F.sum(thousandths(value)), F.count(value))
+    if weight is None:
+        return mean_from_total(f"sum(rint({value} * 1000))", f"count({value})")
+    return mean_from_total(f"sum(rint({value} * 1000) * {weight})", f"sum({weight}) FILTER (WHERE {value} IS NOT NULL)")
 
 
-def exact_difference(minuend: Column | str, subtrahend: Column | str) -> Column:
+def exact_difference(minuend: str, subtrahend: str) -> Column:
     """The difference of two three-decimal values, free of floating-point residue."""
-    return (thousandths(minuend) - thousandths(subtrahend)) / 1000
+    return F.expr(f"(rint({minuend} * 1000) - rint({subtrahend} * 1000)) / 1000")

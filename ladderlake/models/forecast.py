@@ -4,13 +4,26 @@ All countries move together from year to year, and each has its own noise on top
 country's last move against the others reverts, and adds the average yearly drift of the common level.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.models.linear import fit_linear, with_deviations, yearly_norms
+from ladderlake.operators.trends import HISTORY
 from ladderlake.runtime import materialize
 from ladderlake.schema import LAST_YEAR, SCORE
 
+_STANDING = f"off_{SCORE}"
+_EARLIER_YEARS = f"{HISTORY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_FEATURES = {
+    "standing": _STANDING,
+    "to_earlier_mean": f"coalesce(avg({_STANDING}) OVER ({_EARLIER_YEARS}) - {_STANDING}, 0)",
+    "to_previous": f"coalesce(lag({_STANDING}) OVER ({HISTORY}) - {_STANDING}, 0)",
+}
+
+
+def _in_next_year(value: str) -> str:
+    return f"IF(lead(year) OVER ({HISTORY}) = year + 1, lead({value}) OVER ({HISTORY}), NULL)"
+
 
 def forecast_scores(panel: DataFrame, year: int = LAST_YEAR) -> DataFrame:
     """For each country of the year before `year`: `last_score`, `predicted_score` and, if known, `actual_score`.
@@ -18,26 +31,19 @@ def forecast_scores(panel: DataFrame, year: int = LAST_YEAR) -> DataFrame:
     Nothing of `year` or later enters the model, so comparing with `actual_score` is a held-out test.
     """
     scores = materialize(panel.select("year", "country", SCORE))
-    norms = yearly_norms(scores.where(F.col("year") < year), [SCORE])
-    levels = sorted((known, median) for known, ((_, median, _),) in norms.items())
-    drift = (levels[-1][1] - levels[0][1]) / (levels[-1][0] - levels[0][0]) if len(levels) > 1 else 0.0
-
-    history = Window.partitionBy("country").orderBy("year")
-    standing = F.col(f"off_{SCORE}")
-    earlier_mean = F.avg(standing).over(history.rowsBetween(Window.unboundedPreceding, -1))
-    features = {
-        "standing": standing,
-        "to_earlier_mean": F.coalesce(earlier_mean - standing, F.lit(0.0)),
-        "to_previous": F.coalesce(F.lag(standing).over(history) - standing, F.lit(0.0)),
-    }
-    has_next_year = F.lead("year").over(history) == F.col("year") + 1
-    examples = with_deviations(scores, [SCORE], norms).withColumns(
-        features | {"next_move": F.when(has_next_year, F.lead(standing).over(history) - standing)}
+    norms = yearly_norms(scores.where(f"year < {year}"), [SCORE])
+    levels = {known: norm.usual for known, norm in norms[SCORE].items()}
+    drift = (levels[max(levels)] - levels[min(levels)]) / (max(levels) - min(levels)) if len(levels) > 1 else 0.0
+    examples = with_deviations(scores, norms).selectExpr(
+        "*",
+        *(f"{sql} AS {name}" for name, sql in _FEATURES.items()),
+        f"{_in_next_year(_STANDING)} - {_STANDING} AS next_move",
+        f"{_in_next_year(SCORE)} AS actual_score",
     )
-    predicted = F.col(SCORE) + drift + fit_linear(examples, list(features), "next_move")
-    actual = scores.where(F.col("year") == year).select("country", F.col(SCORE).alias("actual_score"))
-    return (
-        examples.where(F.col("year") == year - 1)
-        .select("country", F.col(SCORE).alias("last_score"), predicted.alias("predicted_score"))
-        .join(actual, "country", "left")
+    move = fit_linear(examples.where(f"year + 1 < {year}"), list(_FEATURES), "next_move")
+    return examples.where(f"year + 1 = {year}").select(
+        "country",
+        F.col(SCORE).alias("last_score"),
+        (F.col(SCORE) + drift + move).alias("predicted_score"),
+        "actual_score",
     )

@@ -1,13 +1,22 @@
 """Estimates for the missing values of a factor."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.models.linear import fit_linear, with_deviations, yearly_norms
+from ladderlake.operators.trends import HISTORY
 from ladderlake.runtime import materialize
 from ladderlake.schema import FACTORS, MEASURES
 
 
+def _mean_of_other_years(value: str) -> str:
+    """SQL for the mean of `value` over the country's other rows. The row's own value leaves no trace in it."""
+    frames = ("UNBOUNDED PRECEDING AND 1 PRECEDING", "1 FOLLOWING AND UNBOUNDED FOLLOWING")
+    total = " + ".join(f"coalesce(sum({value}) OVER ({HISTORY} ROWS BETWEEN {frame}), 0)" for frame in frames)
+    count = " + ".join(f"count({value}) OVER ({HISTORY} ROWS BETWEEN {frame})" for frame in frames)
+    return f"try_divide({total}, {count})"
+
+
 def impute_factor(panel: DataFrame, factor: str = "corruption") -> DataFrame:
     """Each row's `observed` value of the factor, an `estimate` made without it, and the first of the two as `filled`.
 
@@ -17,25 +26,17 @@ def impute_factor(panel: DataFrame, factor: str = "corruption") -> DataFrame:
     if factor not in FACTORS:
         raise ValueError(f"{factor!r} is not one of the factors {', '.join(FACTORS)}")
     stored = materialize(panel.select("year", "country", *MEASURES))
-    standing = f"off_{factor}"
-    history = Window.partitionBy("country").orderBy("year")
-    other_years = [history.rowsBetween(Window.unboundedPreceding, -1), history.rowsBetween(1, Window.unboundedFollowing)]
-    in_other_years = F.try_divide(
-        sum(F.coalesce(F.sum(standing).over(years), F.lit(0.0)) for years in other_years),
-        sum(F.count(standing).over(years) for years in other_years),
-    )
-    features = {"own_standing": F.coalesce("in_other_years", F.lit(0.0))}
+    features = {"own_standing": "coalesce(in_other_years, 0)"}
     for name in MEASURES:
         if name != factor:
-            hint = F.coalesce(f"off_{name}", F.lit(0.0))
-            features[f"hint_{name}"] = hint
-            features[f"only_hint_{name}"] = F.when(F.col("in_other_years").isNull(), hint).otherwise(0.0)
+            features[f"hint_{name}"] = f"coalesce(off_{name}, 0)"
+            features[f"only_hint_{name}"] = f"IF(in_other_years IS NULL, coalesce(off_{name}, 0), 0)"
     examples = (
-        with_deviations(stored, MEASURES, yearly_norms(stored, MEASURES))
-        .withColumn("in_other_years", in_other_years)
-        .withColumns(features)
+        with_deviations(stored, yearly_norms(stored, MEASURES))
+        .selectExpr("*", f"{_mean_of_other_years(f'off_{factor}')} AS in_other_years")
+        .selectExpr("*", *(f"{sql} AS {name}" for name, sql in features.items()))
     )
-    estimate = F.col(f"usual_{factor}") + fit_linear(examples, list(features), standing)
-    return examples.select("year", "country", F.col(factor).alias("observed"), estimate.alias("estimate")).withColumn(
-        "filled", F.coalesce("observed", "estimate")
+    estimate = F.col(f"usual_{factor}") + fit_linear(examples, list(features), f"off_{factor}")
+    return examples.withColumn("estimate", estimate).selectExpr(
+        "year", "country", f"{factor} AS observed", "estimate", f"coalesce({factor}, estimate) AS filled"
     )

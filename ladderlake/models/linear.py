@@ -1,47 +1,56 @@
 """What the forecast and the imputation share: deviations from a year's usual level, and a linear fit."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 from statistics import fmean
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.runtime import small_frame
+from ladderlake.operators.standings import percentiles
+from ladderlake.schema import YEARS
 
 # Sums of doubles depend on the partitioning in their last bits. Coefficients are cut short of those.
 _COEFFICIENT_DECIMALS = 6
+# Keeps sums of squares finite even where outliers are common.
+_WIDEST_REACH = 1e100
 
 
-def _four_digits(value: Column) -> Column:
-    unit = F.pow(10, F.floor(F.log10(F.greatest(F.abs(value), F.lit(1)))) - 3)
-    return F.rint(value / unit) * unit
+class Norm(NamedTuple):
+    """A measure's 1st percentile, median and 99th percentile in one year."""
 
+    low: float
+    usual: float
+    high: float
 
-def yearly_norms(panel: DataFrame, measures: Sequence[str]) -> dict[int, list[list[float] | None]]:
-    """For each year and measure: the 1st percentile, the median and the 99th percentile.
 
-    They are exact, and so repeatable, on values cut to four digits, which bounds the counts that the aggregate keeps.
-    A year without values of a measure gets the mean norms of the other years; a measure without any gets None.
-    """
-    percentiles = [F.percentile(_four_digits(F.col(name)), [0.01, 0.5, 0.99]) for name in measures]
-    found = {year: norms for year, *norms in panel.groupBy("year").agg(*percentiles).collect()}
-    overall = [[fmean(level) for level in zip(*filter(None, years))] or None for years in zip(*found.values())]
-    return {year: [own or other for own, other in zip(norms, overall)] for year, norms in found.items()}
+def yearly_norms(panel: DataFrame, measures: Sequence[str]) -> dict[str, dict[int, Norm]]:
+    """The norm of each measure in each year that has values of it."""
+    levels: dict[str, dict[int, list[float]]] = {name: {} for name in measures}
+    for year, name, _, _, value in sorted(percentiles(panel, (1, 50, 99), measures).collect()):
+        levels[name].setdefault(year, []).append(value)
+    return {name: {year: Norm(*values) for year, values in years.items()} for name, years in levels.items()}
+
+
+def _of_year(values: Mapping[int, float]) -> str:
+    """SQL for the value of the row's year. A year without one gets the mean of the others; null if there are none."""
+    if not values:
+        return "DOUBLE(NULL)"
+    listed = ", ".join(f"{values.get(year, fmean(values.values()))!r}D" for year in range(YEARS[0], YEARS[-1] + 1))
+    return f"array({listed})[year - {YEARS[0]}]"
 
 
-def with_deviations(panel: DataFrame, measures: Sequence[str], norms: dict[int, list[list[float] | None]]) -> DataFrame:
+def with_deviations(panel: DataFrame, norms: Mapping[str, Mapping[int, Norm]]) -> DataFrame:
     """Add `usual_<measure>`, the year's median, and `off_<measure>`, the distance from it with outliers pulled in."""
-    schema = ", ".join(["year int", *(f"norm_{name} array<double>" for name in measures)])
-    per_year = small_frame(panel.sparkSession, [(year, *levels) for year, levels in norms.items()], schema)
-    added = {}
-    for name in measures:
-        value, (low, usual, high) = F.col(name), (F.col(f"norm_{name}")[index] for index in range(3))
-        reach = high - low
-        added[f"usual_{name}"] = usual
-        added[f"off_{name}"] = F.when(value.isNotNull(), F.least(F.greatest(value - usual, -reach), reach))
-    return panel.join(F.broadcast(per_year), "year").withColumns(added).drop(*per_year.columns[1:])
+    added = []
+    for name, years in norms.items():
+        usual = _of_year({year: norm.usual for year, norm in years.items()})
+        reach = _of_year({year: min(norm.high - norm.low, _WIDEST_REACH) for year, norm in years.items()})
+        off = f"IF({name} IS NULL, NULL, least(greatest({name} - {usual}, -{reach}), {reach}))"
+        added += [f"{usual} AS usual_{name}", f"{off} AS off_{name}"]
+    return panel.selectExpr("*", *added)
 
 
 def fit_linear(rows: DataFrame, features: Sequence[str], target: str) -> Column:
@@ -52,9 +61,10 @@ def fit_linear(rows: DataFrame, features: Sequence[str], target: str) -> Column:
     """
     columns = [*features, target]
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    products = [f"sum({columns[a]} * {columns[b]})" for a, b in pairs]
+    products = ", ".join(f"sum({columns[a]} * {columns[b]})" for a, b in pairs)
+    (totals,) = rows.where(f"{target} IS NOT NULL").selectExpr(f"array({products})").first()
     sums = np.zeros((len(columns), len(columns)))
-    for (a, b), total in zip(pairs, rows.where(F.col(target).isNotNull()).selectExpr(*products).first()):
+    for (a, b), total in zip(pairs, totals):
         sums[a, b] = sums[b, a] = total or 0.0
     weights = np.linalg.lstsq(sums[:-1, :-1], sums[:-1, -1], rcond=1e-8)[0].round(_COEFFICIENT_DECIMALS)
-    return sum(F.col(name) * float(weight) for name, weight in zip(features, weights))
+    return F.expr(" + ".join(f"{name} * {weight!r}D" for name, weight in zip(features, weights.tolist())))

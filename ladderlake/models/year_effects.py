@@ -4,9 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.functions.columns import year_set
+from ladderlake.functions.columns import in_year, year_set
 from ladderlake.functions.numbers import thousandths
-from ladderlake.operators.trends import in_year
 from ladderlake.runtime import small_frame
 from ladderlake.schema import SCORE, YEARS
 
@@ -36,9 +35,10 @@ def adjusted_year_means(panel: DataFrame) -> DataFrame:
     Countries with the same set of years form a cohort, and a cohort's sums are all that the fit needs. Five years
     make at most 31 cohorts, so the exact solution takes one pass.
     """
-    scores = {f"score_{year}": in_year(year, thousandths(SCORE)) for year in YEARS}
+    scores = {f"score_{year}": in_year(year, "score") for year in YEARS}
     cohorts = (
-        panel.groupBy("country")
+        panel.withColumn("score", thousandths(SCORE))
+        .groupBy("country")
         .agg(year_set().alias("years"), *(score.alias(name) for name, score in scores.items()))
         .groupBy("years")
         .agg(F.count("*"), *map(F.sum, scores))

@@ -9,8 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.operators.joins import fits_broadcast, lookup_join
-from ladderlake.runtime import materialize
+from ladderlake.operators.joins import lookup_join
+from ladderlake.runtime import fits_broadcast, materialize
 
 
 def apply_aliases(rows: DataFrame, aliases: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
@@ -18,8 +18,11 @@ def apply_aliases(rows: DataFrame, aliases: DataFrame, spread_by: Sequence[str]
 
     Where a name may have many rows, name columns that vary among them as `spread_by`, as for `lookup_join`.
     """
-    lookup = aliases.select(F.col("alias_name").alias("country"), "canonical_name")
-    joined = lookup_join(rows, lookup, ["country"], spread_by, "left") if spread_by else rows.join(lookup, "country", "left")
+    lookup = aliases.selectExpr("alias_name AS country", "canonical_name")
+    if spread_by:
+        joined = lookup_join(rows, lookup, ["country"], spread_by, "left")
+    else:
+        joined = rows.join(lookup, "country", "left")
     return joined.withColumn("country", F.coalesce("canonical_name", "country")).drop("canonical_name")
 
 
@@ -35,22 +38,21 @@ def condense_by_country(
         renamed = apply_aliases(rows, F.broadcast(aliases))
     else:
         renamed = apply_aliases(condense(rows), aliases, spread_by)
-    # Stated here, the filter that later joins imply is the same for all users of the result, and they share one shuffle.
-    return condense(renamed.where(F.col("country").isNotNull()))
+    # Later joins imply this filter. Stated here, it is the same for all users of the result, who then share a shuffle.
+    return condense(renamed.where("country IS NOT NULL"))
 
 
 def _double_walks(walking: DataFrame, walks: DataFrame) -> DataFrame:
     """Extend each unfinished walk by the walk that starts where it stands."""
-    onward = walks.select(F.col("alias_name").alias("name"), F.struct("name", "n_steps", "least", "state").alias("next"))
-    joined = lookup_join(walking, onward, ["name"], ["alias_name"], "left")
+    onward = walks.selectExpr("alias_name AS name", "struct(name, n_steps, least, state) AS next")
     # Two consecutive stretches with the same least name have passed through a whole loop, whose least it is.
-    closes_loop = (F.col("next.state") == "walking") & (F.col("next.least") == F.col("least"))
-    return joined.select(
+    closes_loop = "next.state = 'walking' AND next.least = least"
+    return lookup_join(walking, onward, ["name"], ["alias_name"], "left").selectExpr(
         "alias_name",
-        F.when(closes_loop, F.col("least")).otherwise(F.coalesce("next.name", "name")).alias("name"),
-        (F.col("n_steps") + F.coalesce("next.n_steps", F.lit(0))).alias("n_steps"),
-        F.least("least", "next.least").alias("least"),
-        F.when(closes_loop, "looped").otherwise(F.coalesce("next.state", F.lit("ended"))).alias("state"),
+        f"IF({closes_loop}, least, coalesce(next.name, name)) AS name",
+        "n_steps + coalesce(next.n_steps, 0) AS n_steps",
+        "least(least, next.least) AS least",
+        f"IF({closes_loop}, 'looped', coalesce(next.state, 'ended')) AS state",
     )
 
 
@@ -63,25 +65,23 @@ def resolve_chains(aliases: DataFrame) -> DataFrame:
     Every pass doubles the length of the unfinished walks, so a chain of n names takes about log2(n) passes, each
     stored to cut the lineage. A walk holds the `name` it has reached and the `least` name it has left behind.
     """
-    is_fixed = F.col("alias_name") == F.col("canonical_name")
-    is_walking = F.col("state") == "walking"
-    latest = aliases.select(
+    is_walking, is_finished = "state = 'walking'", "state != 'walking'"
+    latest = aliases.selectExpr(
         "alias_name",
-        F.col("canonical_name").alias("name"),
-        (~is_fixed).cast("bigint").alias("n_steps"),
-        F.col("alias_name").alias("least"),
-        F.when(is_fixed, "ended").otherwise("walking").alias("state"),
+        "canonical_name AS name",
+        "IF(alias_name = canonical_name, 0L, 1L) AS n_steps",
+        "alias_name AS least",
+        "IF(alias_name = canonical_name, 'ended', 'walking') AS state",
     )
-    finished, walking = latest.where(~is_walking), latest.where(is_walking)
+    finished, walking = latest.where(is_finished), latest.where(is_walking)
     while not walking.isEmpty():
         latest = materialize(_double_walks(walking, finished.unionByName(walking)))
-        finished, walking = finished.unionByName(latest.where(~is_walking)), latest.where(is_walking)
-    in_loop = F.col("state") == "looped"
-    return finished.select(
+        finished, walking = finished.unionByName(latest.where(is_finished)), latest.where(is_walking)
+    return finished.selectExpr(
         "alias_name",
-        F.col("name").alias("final_name"),
-        F.when(~in_loop, F.col("n_steps")).cast("int").alias("n_steps"),
-        in_loop.alias("in_loop"),
+        "name AS final_name",
+        "IF(state = 'ended', INT(n_steps), NULL) AS n_steps",
+        "state = 'looped' AS in_loop",
     )
 
 

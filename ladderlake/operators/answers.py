@@ -17,23 +17,22 @@ def parse_responses(responses: DataFrame, fail_fast: bool = False) -> DataFrame:
     and otherwise `ok`. Only then are the answer's fields set. An unusable response fails the job only if
     `fail_fast` is set. Repeated entries stay, so this also runs on a stream.
     """
-    span, answer = F.col("_span"), F.col("_answer")
-    document = strict_object(span, F.col("_sealed"))
+    answer = strict_object("_span", "_sealed")
     if fail_fast:
         complaint = F.format_string("Response %d holds no usable JSON object", "response_id")
-        document = F.coalesce(document, F.raise_error(complaint))
-    usable = answer.isNotNull()
+        answer = F.coalesce(answer, F.raise_error(complaint))
+    fields = {
+        "status": F.expr("IF(_answer IS NOT NULL, 'ok', IF(_span = '', 'no_object', 'bad_json'))"),
+        "important_countries": list_field("_answer", "important_countries"),
+        "key_insights": list_field("_answer", "key_insights"),
+        "reasoning": text_field("_answer", "reasoning", default="N/A"),
+    }
     return (
-        responses.withColumn("_span", object_span(F.col("raw")))
-        .withColumn("_sealed", sealed_json(span))
-        .withColumn("_answer", once(document))
-        .select(
-            *responses.columns,
-            F.when(usable, "ok").when(span == "", "no_object").otherwise("bad_json").alias("status"),
-            F.when(usable, list_field(answer, "important_countries")).alias("important_countries"),
-            F.when(usable, list_field(answer, "key_insights")).alias("key_insights"),
-            F.when(usable, text_field(answer, "reasoning", default="N/A")).alias("reasoning"),
-        )
+        responses.withColumn("_span", object_span("raw"))
+        .withColumn("_sealed", sealed_json("_span"))
+        .withColumn("_answer", once(answer))
+        .withColumns(fields)
+        .drop("_span", "_sealed", "_answer")
     )
 
 
@@ -44,18 +43,18 @@ def one_per_response(parsed: DataFrame, *columns: str) -> DataFrame:
 
 def usable_answers(parsed: DataFrame, *columns: str) -> DataFrame:
     """`one_per_response` of the responses with status `ok`."""
-    return one_per_response(parsed.where(F.col("status") == "ok"), *columns)
+    return one_per_response(parsed.where("status = 'ok'"), *columns)
 
 
 def unusable_responses(parsed: DataFrame) -> DataFrame:
     """The responses that hold no answer, once each, with their status and raw text."""
-    return one_per_response(parsed.where(F.col("status") != "ok"), "llm_model", "answered_at", "status", "raw")
+    return one_per_response(parsed.where("status != 'ok'"), "llm_model", "answered_at", "status", "raw")
 
 
 def newest_answers(parsed: DataFrame) -> DataFrame:
     """Each model's newest usable answer, in the shape of `parsed` without the raw text. Ties go to the highest id."""
     answer = F.struct("answered_at", "response_id", "status", "important_countries", "key_insights", "reasoning")
-    newest = parsed.where(F.col("status") == "ok").groupBy("llm_model").agg(F.max(answer).alias("newest"))
+    newest = parsed.where("status = 'ok'").groupBy("llm_model").agg(F.max(answer).alias("newest"))
     return newest.select("llm_model", "newest.*")
 
 
@@ -63,8 +62,8 @@ def numbered_insights(parsed: DataFrame) -> DataFrame:
     """One row per insight of each usable answer, with its place in the list as `rank`."""
     return (
         usable_answers(parsed, "llm_model", "key_insights")
-        .select("response_id", "llm_model", F.posexplode("key_insights").alias("index", "insight"))
-        .select("response_id", (F.col("index") + 1).cast("bigint").alias("rank"), "insight", "llm_model")
+        .selectExpr("response_id", "llm_model", "posexplode(key_insights) AS (index, insight)")
+        .selectExpr("response_id", "index + 1L AS rank", "insight", "llm_model")
     )
 
 
@@ -92,6 +91,6 @@ def daily_outcomes(parsed: DataFrame) -> DataFrame:
 
 def daily_counts(outcomes: DataFrame) -> DataFrame:
     """Different responses per day and model, in all and by status, from `daily_outcomes`."""
-    by_status = [F.count_if(F.col("status") == status).alias(f"n_{status}") for status in STATUSES]
+    by_status = [F.expr(f"count_if(status = '{status}') AS n_{status}") for status in STATUSES]
     responses = outcomes.dropDuplicates(["response_id"])
     return responses.groupBy("day", "llm_model").agg(F.count("*").alias("n_responses"), *by_status)

@@ -1,17 +1,18 @@
 """Checking what the models' insights claim against the panel.
 
 A claim is recognized by the form of its sentence. Sentences of other forms come out as `not_checked`; to cover one,
-add it to `_FORMS` and give it a test in `_tests`.
+add it to `CLAIMS`.
 """
 
 import re
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.functions.columns import once, translate_value
-from ladderlake.functions.numbers import exact_difference, exact_mean
+from ladderlake.functions.columns import once
+from ladderlake.functions.numbers import exact_mean
 from ladderlake.functions.text import squeeze_spaces
 from ladderlake.operators.joins import lookup_join
 from ladderlake.operators.marts import TOP_RANK
@@ -40,152 +41,170 @@ _FACTOR_WORDS = {
 _SLOTS = {
     "names": r"(.+)",
     "amount": r"(\d++(?:\.\d++)?)",
-    "start": r"(\d{4})",
-    "end": r"(\d{4})",
+    "since": r"(\d{4})",
+    "until": r"(\d{4})",
     "factor": f"({'|'.join(_FACTOR_WORDS)})",
 }
-_FORMS = {
-    "rank_rise": r"<names> (?:climbed|rose|gained) <amount> places (?:between|from) <start> (?:and|to) <end>",
-    "rank_fall": r"<names> (?:slid|fell|dropped|lost) <amount> places (?:after|since) <start>(?:, mostly on <factor>)?",
-    "factor_rise": r"(?:[^:]++: )?<names> gained <amount> (?:on|in) <factor>",
-    "factor_fall": r"(?:watch )?<names>: <factor> (?:fell|dropped) by <amount>",
-    "steady_score": r"<names> (?:→|has been|is) steady since <start>",
-    "regional_lead": r"in <start>, <names> led its (?:neighbou?rs|region) (?:on|in) <factor>",
-    "alike_scores": r"<names> score alike although their <factor> differs by <amount>",
-    "narrower_gap": r"the gap from <names> narrowed to <amount> points",
-    "joint_movement": r"the group \{<names>\} moves together",
-    "factor_link": r"high scores go with (?:strong|high) <factor>",
-    "factor_not_enough": r"<factor> alone does not explain the ranking",
-    "flat_average": r"average scores stayed (?:nearly )?flat(?: over the \w++ years)?",
-    "stable_leaders": r"the leading group barely changed after <start>",
+_AS_CLAIMED = f"abs(measured - claimed) <= {AMOUNT_TOLERANCE} * claimed + 0.005"
+
+
+@dataclass(frozen=True)
+class Claim:
+    """A `form` of sentence with <slots>, what is `measured` for it, and the condition under which it `holds`.
+
+    The last two are SQL over the slots, `_EVIDENCE` and `_panel_facts`. `between` parts two names in <names>.
+    """
+
+    form: str
+    measured: str
+    holds: str = _AS_CLAIMED
+    between: str = ""
+
+
+CLAIMS = {
+    "rank_rise": Claim(
+        r"<names> (?:climbed|rose|gained) <amount> places (?:between|from) <since> (?:and|to) <until>",
+        measured="history[since].rank - history[until].rank",
+    ),
+    "rank_fall": Claim(
+        r"<names> (?:slid|fell|dropped|lost) <amount> places (?:after|since) <since>(?:, mostly on <factor>)?",
+        measured="latest.rank - history[since].rank",
+        holds=f"{_AS_CLAIMED} AND (factor IS NULL OR factor_changes[factor] = array_min(factor_changes))",
+    ),
+    "factor_rise": Claim(r"(?:[^:]++: )?<names> gained <amount> (?:on|in) <factor>", measured="factor_change"),
+    "factor_fall": Claim(r"(?:watch )?<names>: <factor> (?:fell|dropped) by <amount>", measured="-factor_change"),
+    "steady_score": Claim(
+        r"<names> (?:→|has been|is) steady since <since>",
+        measured="IF(size(scores_since) > 1, array_max(scores_since) - array_min(scores_since), NULL)",
+        holds=f"measured <= {FLAT_POINTS}",
+    ),
+    "regional_lead": Claim(
+        r"in <since>, <names> led its (?:neighbou?rs|region) (?:on|in) <factor>",
+        measured="history[since].regional_best[factor] - history[since].factors[factor]",
+        holds="measured = 0",
+    ),
+    "alike_scores": Claim(
+        r"<names> score alike although their <factor> differs by <amount>",
+        measured="try_element_at(factor_gaps, -1)",
+        holds=f"{_AS_CLAIMED} AND try_element_at(score_gaps, -1) <= {FLAT_POINTS}",
+        between=" and ",
+    ),
+    "narrower_gap": Claim(
+        r"the gap from <names> narrowed to <amount> points",
+        measured="try_element_at(score_gaps, -1)",
+        holds=f"{_AS_CLAIMED} AND IF(size(score_gaps) > 1, measured < score_gaps[0], NULL)",
+        between=" to ",
+    ),
+    "joint_movement": Claim(
+        r"the group \{<names>\} moves together",
+        measured="try_divide(array_size(array_remove(same_moves, false)), array_size(same_moves))",
+        holds=f"measured >= {MOSTLY}",
+        between=", ",
+    ),
+    "factor_link": Claim(
+        r"high scores go with (?:strong|high) <factor>", measured="links[factor]", holds=f"measured >= {RELATED}"
+    ),
+    "factor_not_enough": Claim(
+        r"<factor> alone does not explain the ranking",
+        measured="pow(links[factor], 2)",
+        holds=f"measured < {FULLY_EXPLAINED}",
+    ),
+    "flat_average": Claim(
+        r"average scores stayed (?:nearly )?flat(?: over the \w++ years)?",
+        measured="range_of_means",
+        holds=f"measured <= {FLAT_POINTS}",
+    ),
+    "stable_leaders": Claim(
+        r"the leading group barely changed after <since>", measured="staying[since]", holds=f"measured >= {MOSTLY}"
+    ),
 }
-_BETWEEN_NAMES = {"alike_scores": " and ", "narrower_gap": " to ", "joint_movement": ", "}
-
-
-def _read_claim(sentence: Column) -> Column:
-    """A struct of the first form that fits the sentence, as `claim`, and the text in each of its slots."""
-    readings = []
-    for claim, form in _FORMS.items():
-        used = re.findall(r"<(\w+)>", form)
-        pattern = r"(?is)\A" + re.sub(r"<(\w+)>", lambda slot: _SLOTS[slot[1]], form) + r"[^\p{L}\p{N}]*+\z"
-        texts = {slot: F.regexp_extract(sentence, pattern, group) for group, slot in enumerate(used, start=1)}
-        slots = [texts.get(slot, F.lit("")).alias(slot) for slot in _SLOTS]
-        readings.append(F.when(sentence.rlike(pattern), F.struct(F.lit(claim).alias("claim"), *slots)))
-    return F.coalesce(*readings)
-
-
-def _readings(sentences: DataFrame) -> DataFrame:
-    """The recognized claims. Names may hold `and` or commas, so two names give a row for each way to part them."""
-    factor_index = {word: FACTORS.index(name) for word, name in _FACTOR_WORDS.items()}
-    names, between, cut = F.col("names"), F.col("between"), F.col("cut")
-    first = F.when(between.isNull(), F.nullif(names, F.lit(""))).otherwise(F.expr("substring_index(names, `between`, cut)"))
-    second = F.substr(names, F.length(first) + F.length(between) + 1)
+
+
+def _yearly(value: str) -> str:
+    """SQL for the non-null results of `value` over each `row` of the country's history, by year."""
+    return f"array_compact(transform(map_values(history), row -> {value}))"
+
+
+# What the histories of the one or two named countries show. Each entry may use those before it.
+_EVIDENCE = {
+    "latest": f"try_element_at({_yearly('IF(row.year > since, row, NULL)')}, -1)",
+    "factor_changes": "zip_with(latest.factors, history[since].factors, (now, then) -> round(now - then, 3))",
+    "factor_values": _yearly("row.factors[factor]"),
+    "factor_change": "IF(size(factor_values) > 1, try_element_at(factor_values, -1) - factor_values[0], NULL)",
+    "scores_since": _yearly("IF(row.year >= since, row.score, NULL)"),
+    "score_gaps": _yearly("round(abs(row.score - other_history[row.year].score), 3)"),
+    "factor_gaps": _yearly("abs(row.factors[factor] - other_history[row.year].factors[factor])"),
+    "same_moves": _yearly(
+        "sign(row.score - history[row.year - 1].score)"
+        " = sign(other_history[row.year].score - other_history[row.year - 1].score)"
+    ),
+}
+
+
+def _by_claim(sql_of: Callable[[Claim], str]) -> str:
+    return f"CASE claim {' '.join(f'WHEN {name!r} THEN {sql_of(claim)}' for name, claim in CLAIMS.items())} END"
+
+
+def _reading(name: str, claim: Claim) -> str:
+    """SQL for a struct of the claim's name and the text in each slot, if `sentence` has the claim's form."""
+    used = re.findall(r"<(\w+)>", claim.form)
+    pattern = r"(?is)\A" + re.sub(r"<(\w+)>", lambda slot: _SLOTS[slot[1]], claim.form) + r"[^\p{L}\p{N}]*+\z"
+    texts = {slot: f"regexp_extract(sentence, r'{pattern}', {group})" for group, slot in enumerate(used, start=1)}
+    slots = ", ".join(f"{texts.get(slot, repr(''))} AS {slot}" for slot in _SLOTS)
+    return f"IF(sentence RLIKE r'{pattern}', struct('{name}' AS claim, {slots}, '{claim.between}' AS separator), NULL)"
+
+
+def _readings(insights: DataFrame) -> DataFrame:
+    """Each insight's claim. Names may hold `and` or commas, so two names give a row for each way to part them."""
+    first_fit = F.coalesce(*(F.expr(_reading(name, claim)) for name, claim in CLAIMS.items()))
+    factor_index = " ".join(f"WHEN '{word}' THEN {FACTORS.index(name)}" for word, name in _FACTOR_WORDS.items())
+    n_cuts = "IF(read.separator != '', regexp_count(read.names, read.separator), 1)"
     return (
-        sentences.select("sentence", once(_read_claim(F.col("sentence"))).alias("read"))
-        .where(F.col("read").isNotNull())
-        .select(
-            "sentence",
-            "read.claim",
-            "read.names",
-            F.col("read.amount").try_cast("double").alias("claimed"),
-            F.col("read.start").try_cast("int").alias("start"),
-            F.col("read.end").try_cast("int").alias("end"),
-            translate_value(F.lower("read.factor"), factor_index).alias("factor"),
-            translate_value(F.col("read.claim"), _BETWEEN_NAMES).alias("between"),
+        insights.withColumn("sentence", squeeze_spaces(F.col("insight")))
+        .withColumn("read", once(first_fit))
+        .selectExpr(*insights.columns, "read.*", f"explode(sequence(1, greatest({n_cuts}, 1))) AS cut")
+        .selectExpr("*", "IF(separator = '', names, substring_index(names, separator, cut)) AS first_name")
+        .selectExpr(
+            *insights.columns,
+            "claim",
+            "nullif(trim(first_name), '') AS country",
+            "IF(separator = '', NULL, trim(substr(names, length(first_name || separator) + 1))) AS other_country",
+            "DOUBLE(nullif(amount, '')) AS claimed",
+            "INT(nullif(since, '')) AS since",
+            "INT(nullif(until, '')) AS until",
+            f"CASE lower(factor) {factor_index} END AS factor",
         )
-        .withColumn("cut", F.explode(F.sequence(F.lit(1), F.greatest(F.regexp_count(names, between), F.lit(1)))))
-        .withColumns({"country": F.trim(first), "other_country": F.trim(second)})
-        .drop("names", "between", "cut")
     )
 
 
 def _histories(panel: DataFrame, readings: DataFrame) -> DataFrame:
-    """For each country that a claim may name: its rows by year, each with its region's best value of every factor."""
-    named = readings.select(F.explode(F.array("country", "other_country")).alias("country")).distinct()
-    regional = panel.where(F.col("region") != UNKNOWN_REGION).groupBy("region", "year")
-    best = regional.agg(F.array(*map(F.max, FACTORS)).alias("best"))
-    row = F.struct("year", F.col(RANK).alias("rank"), F.col(SCORE).alias("score"), F.array(*FACTORS).alias("factors"), "best")
+    """For each country that a claim names: its rows by year, each with its region's best value of every factor."""
+    named = readings.selectExpr("explode(array(country, other_country)) AS country").distinct()
+    regions = panel.where(F.col("region") != UNKNOWN_REGION).groupBy("region", "year")
+    best = regions.agg(F.array(*map(F.max, FACTORS)).alias("regional_best"))
+    row = f"struct(year, {RANK} AS rank, {SCORE} AS score, array({', '.join(FACTORS)}) AS factors, regional_best)"
     return (
         lookup_join(panel.join(named, "country", "left_semi"), best, ["region", "year"], ["country"], "left")
         .groupBy("country")
-        .agg(F.sort_array(F.collect_list(row)).alias("history"))
+        .agg(F.expr(f"map_from_entries(sort_array(collect_list(struct(year, {row})))) AS history"))
     )
 
 
 def _panel_facts(panel: DataFrame) -> dict[str, Column]:
     """The few numbers about the whole panel that general claims need, as scalar subqueries."""
-    links = [F.signum(F.covar_pop(SCORE, name)) * F.sqrt(F.regr_r2(SCORE, name)) for name in FACTORS]
-    yearly = panel.groupBy("year").agg(exact_mean(SCORE).alias("mean"))
-    leaders = panel.where(F.col(RANK) <= TOP_RANK).groupBy("country").agg(F.collect_list("year").alias("years"))
+    # Pearson's coefficient of the score with each factor. `corr` would fail on a constant.
+    links = [f"sign(covar_pop({SCORE}, {name})) * sqrt(regr_r2({SCORE}, {name}))" for name in FACTORS]
+    means = panel.groupBy("year").agg(exact_mean(SCORE).alias("mean"))
     staying = (
-        leaders.select(F.explode("years").alias("year"), F.array_contains("years", LAST_YEAR).cast("int").alias("stays"))
+        panel.where(f"{RANK} <= {TOP_RANK}")
+        .selectExpr("year", f"max(year) OVER (PARTITION BY country) = {LAST_YEAR} AS stays")
         .groupBy("year")
-        .agg(F.avg("stays").alias("share"))
+        .agg(F.expr("avg(INT(stays)) AS share"))
     )
     return {
-        "links": panel.agg(F.array(*links)).scalar(),
-        "average_range": yearly.agg(exact_difference(F.max("mean"), F.min("mean"))).scalar(),
-        "staying": staying.agg(F.collect_list(F.struct("year", "share"))).scalar(),
-    }
-
-
-def _at(entries: str, year: Column) -> Column:
-    return F.get(F.filter(entries, lambda entry: entry["year"] == year), 0)
-
-
-def _first(values: Column) -> Column:
-    return F.get(values, 0)
-
-
-def _last(values: Column) -> Column:
-    return F.try_element_at(values, F.lit(-1))
-
-
-def _series(value: Callable[[Column], Column]) -> Column:
-    """The non-null results of `value` for the country's rows, by year."""
-    return F.array_compact(F.transform("history", value))
-
-
-def _change(series: Column) -> Column:
-    return F.when(F.size(series) > 1, exact_difference(_last(series), _first(series)))
-
-
-def _tests() -> dict[str, tuple[Column, Column]]:
-    """For each kind of claim: what is `measured`, and whether that bears the claim out."""
-    measured, claimed, start, factor = map(F.col, ("measured", "claimed", "start", "factor"))
-    as_claimed = F.abs(measured - claimed) <= AMOUNT_TOLERANCE * claimed + 0.005
-
-    def other(row: Column) -> Column:
-        return _at("other_history", row["year"])
-
-    def same_direction(row: Column) -> Column:
-        own, others = (_at(rows, row["year"])["score"] - _at(rows, row["year"] - 1)["score"] for rows in ("history", "other_history"))
-        return (F.signum(own) == F.signum(others)).cast("double")
-
-    then = _at("history", start)
-    since = _series(lambda row: F.when(row["year"] >= start, row["score"]))
-    latest = _last(F.filter("history", lambda row: row["year"] > start))
-    factor_changes = F.zip_with(latest["factors"], then["factors"], exact_difference)
-    fell_most = factor.isNull() | (factor_changes[factor] == F.array_min(factor_changes))
-    factor_change = _change(_series(lambda row: row["factors"][factor]))
-    gaps = _series(lambda row: F.abs(exact_difference(row["score"], other(row)["score"])))
-    factor_gaps = _series(lambda row: F.abs(exact_difference(row["factors"][factor], other(row)["factors"][factor])))
-    steps = _series(same_direction)
-    link = F.col("links")[factor]
-    return {
-        "rank_rise": (then["rank"] - _at("history", F.col("end"))["rank"], as_claimed),
-        "rank_fall": (latest["rank"] - then["rank"], as_claimed & fell_most),
-        "factor_rise": (factor_change, as_claimed),
-        "factor_fall": (-factor_change, as_claimed),
-        "steady_score": (_change(F.sort_array(since)), measured <= FLAT_POINTS),
-        "regional_lead": (exact_difference(then["best"][factor], then["factors"][factor]), measured == 0),
-        "alike_scores": (_last(factor_gaps), as_claimed & (_last(gaps) <= FLAT_POINTS)),
-        "narrower_gap": (_last(gaps), as_claimed & (_change(gaps) < 0)),
-        "joint_movement": (F.try_divide(F.aggregate(steps, F.lit(0.0), lambda a, b: a + b), F.size(steps)), measured >= MOSTLY),
-        "factor_link": (link, measured >= RELATED),
-        "factor_not_enough": (link * link, measured < FULLY_EXPLAINED),
-        "flat_average": (F.col("average_range"), measured <= FLAT_POINTS),
-        "stable_leaders": (_at("staying", start)["share"], measured >= MOSTLY),
+        "links": panel.selectExpr(f"array({', '.join(links)})").scalar(),
+        "range_of_means": means.selectExpr("max(mean) - min(mean)").scalar(),
+        "staying": staying.selectExpr("map_from_entries(collect_list(struct(year, share)))").scalar(),
     }
 
 
@@ -193,37 +212,30 @@ def check_insights(insights: DataFrame, regional_panel: DataFrame) -> DataFrame:
     """Add to each insight its kind of `claim`, its countries, the amounts `claimed` and `measured`, and a `verdict`.
 
     The verdict is `supported`, `contradicted`, `unknown_country`, `no_data` (the panel lacks the years or values)
-    or `not_checked`. A sentence is checked once, however many answers repeat it.
+    or `not_checked`. Of the ways to part two names, the one with the most known countries counts.
     """
-    panel = materialize(regional_panel)
-    stated = materialize(insights.withColumn("sentence", squeeze_spaces(F.col("insight"))))
-    readings = materialize(_readings(stated.select("sentence").distinct()))
+    panel, readings = materialize(regional_panel), materialize(_readings(insights))
     histories = materialize(_histories(panel, readings))
-    evidence = lookup_join(readings, histories, ["country"], ["sentence"], "left")
-    evidence = lookup_join(evidence, histories.toDF("other_country", "other_history"), ["other_country"], ["sentence"], "left")
-
-    tests = _tests()
-    measured = translate_value(F.col("claim"), {claim: test[0].cast("double") for claim, test in tests.items()})
-    holds = translate_value(F.col("claim"), {claim: test[1] for claim, test in tests.items()})
-    n_unknown = sum(
-        (F.col(name).isNotNull() & F.col(rows).isNull()).cast("int")
-        for name, rows in (("country", "history"), ("other_country", "other_history"))
-    )
-    verdict = (
-        F.when(F.col("n_unknown") > 0, "unknown_country")
-        .when(F.col("holds"), "supported")
-        .when(~F.col("holds"), "contradicted")
-        .otherwise("no_data")
-    )
-    finding = F.struct("n_unknown", "claim", "country", "other_country", "claimed", "measured", verdict.alias("verdict"))
-    findings = (
+    evidence = readings
+    for name, history in (("country", "history"), ("other_country", "other_history")):
+        evidence = lookup_join(evidence, histories.toDF(name, history), [name], ["response_id"], "left")
+    unknown = ("country IS NOT NULL AND history IS NULL", "other_country IS NOT NULL AND other_history IS NULL")
+    verdict = """
+        CASE WHEN claim IS NULL THEN 'not_checked'
+             WHEN n_unknown > 0 THEN 'unknown_country'
+             WHEN holds THEN 'supported'
+             WHEN NOT holds THEN 'contradicted'
+             ELSE 'no_data'
+        END"""
+    finding = f"struct(n_unknown, claim, country, other_country, claimed, measured, {verdict} AS verdict)"
+    return (
         evidence.withColumns(_panel_facts(panel))
-        .withColumn("measured", once(measured))
-        .withColumns({"holds": holds, "n_unknown": n_unknown})
-        .groupBy("sentence")
-        .agg(F.min(finding).alias("finding"))
-        .select("sentence", "finding.*")
+        .selectExpr("*", *(f"{sql} AS {name}" for name, sql in _EVIDENCE.items()))
+        .withColumn("measured", once(F.expr(f"round(DOUBLE({_by_claim(lambda claim: claim.measured)}), 3)")))
+        .selectExpr("*", f"{_by_claim(lambda claim: claim.holds)} AS holds")
+        .selectExpr("*", f"{' + '.join(f'INT({condition})' for condition in unknown)} AS n_unknown")
+        .groupBy(*insights.columns)
+        .agg(F.expr(f"min({finding}) AS finding"))
+        .select(*insights.columns, "finding.*")
         .drop("n_unknown")
     )
-    checked = lookup_join(stated, materialize(findings), ["sentence"], ["response_id"], "left")
-    return checked.drop("sentence").fillna("not_checked", ["verdict"])

@@ -26,7 +26,7 @@ def _require_columns(table: DataFrame, year: int, extra: Sequence[str] = ()) ->
 def source_columns(table: DataFrame, year: int) -> DataFrame:
     """A raw table without the columns that feed no standard column."""
     _require_columns(table, year)
-    return table.select(*SOURCE_COLUMNS[year].values())
+    return table.selectExpr(*SOURCE_COLUMNS[year].values())
 
 
 def conform(raw_tables: Mapping[int, DataFrame], extra: Sequence[str] = ()) -> DataFrame:
@@ -34,7 +34,7 @@ def conform(raw_tables: Mapping[int, DataFrame], extra: Sequence[str] = ()) -> D
 
     def standardize(year: int) -> DataFrame:
         _require_columns(raw_tables[year], year, extra)
-        renamed = [f"CAST({source} AS STRING) AS {standard}" for standard, source in SOURCE_COLUMNS[year].items()]
+        renamed = [f"STRING({source}) AS {standard}" for standard, source in SOURCE_COLUMNS[year].items()]
         return raw_tables[year].selectExpr(f"{year} AS year", *renamed, *extra)
 
     return reduce(DataFrame.unionByName, map(standardize, raw_tables))
@@ -42,25 +42,22 @@ def conform(raw_tables: Mapping[int, DataFrame], extra: Sequence[str] = ()) -> D
 
 def clean(reports: DataFrame) -> DataFrame:
     """Trim spaces off the country and convert the rank, the score and whichever factors `reports` has."""
-    validated = F.struct(parse_rank(F.col(RANK)).alias("rank"), parse_measure(F.col(SCORE)).alias("score"))
-    factors = {name: parse_measure(F.col(name)) for name in FACTORS if name in reports.columns}
-    return (
-        reports.withColumn("_parsed", once(validated))
-        .withColumns({"country": F.trim("country"), RANK: F.col("_parsed.rank"), SCORE: F.col("_parsed.score"), **factors})
-        .drop("_parsed")
-    )
+    converted = {"country": F.expr("trim(country)"), RANK: F.expr("_rank"), SCORE: F.expr("_score")}
+    factors = {name: parse_measure(name) for name in FACTORS if name in reports.columns}
+    validated = once(parse_rank(RANK), parse_measure(SCORE)).alias("_rank", "_score")
+    return reports.select("*", validated).withColumns(converted | factors).drop("_rank", "_score")
 
 
 def reject_reason() -> Column:
     """Why a cleaned report cannot enter the panel; null if it can. A bad factor is no reason."""
-    return (
-        F.when(F.col("country").isNull(), "no_country")
-        .when(F.col(SCORE).isNull(), "no_score")
-        .when(F.col(RANK).isNull(), "no_rank")
-        .when(F.col(RANK) < 1, "rank_below_1")
-    )
+    return F.expr(f"""
+        CASE WHEN country IS NULL THEN 'no_country'
+             WHEN {SCORE} IS NULL THEN 'no_score'
+             WHEN {RANK} IS NULL THEN 'no_rank'
+             WHEN {RANK} < 1 THEN 'rank_below_1'
+        END""")
 
 
 def valid_reports(reports: DataFrame) -> DataFrame:
     """The cleaned reports that may enter the panel, still under the names they were reported by."""
-    return clean(reports).where(reject_reason().isNull())
+    return clean(reports).where(F.isnull(reject_reason()))

@@ -16,7 +16,7 @@ SHOWN_FACTORS = tuple(name for name in FACTORS if name != "corruption")
 def top_countries(curated: DataFrame, run: str, count: int = 10) -> DataFrame:
     """Each run's `count` countries with the highest mean score. Ties go to the first name."""
     scores = curated.groupBy(run, "country").agg(exact_mean(SCORE).alias("avg_score"))
-    best = first_per_group(scores, [run], [F.desc("avg_score"), "country"], count)
+    best = first_per_group(scores, [run], ["avg_score DESC", "country"], count)
     return best.select(run, "position", "country", "avg_score")
 
 
@@ -39,7 +39,7 @@ def country_count(curated: DataFrame, runs: DataFrame, run: str) -> DataFrame:
 def shown_values(datasets: Mapping[str, DataFrame], run: str) -> DataFrame:
     """All five datasets as one table with a row per value on show: `dataset`, `year`, `label` and `value`."""
     shaped = {
-        "top_countries": datasets["top_countries"].select(run, F.col("country").alias("label"), F.col("avg_score").alias("value")),
+        "top_countries": datasets["top_countries"].selectExpr(run, "country AS label", "avg_score AS value"),
         "trends": datasets["trends"].withColumnsRenamed({"country": "label", SCORE: "value"}),
         "factors": datasets["factors"].unpivot([run, "year"], list(SHOWN_FACTORS), "label", "value"),
         "insights": datasets["insights"].withColumnsRenamed({"insight": "label", "rank": "value"}),

@@ -1,6 +1,7 @@
 """Checking and reading delivered CSV files, each by its own header.
 
-All of this is row-wise work on a table with one file per row, so it needs no shuffle and also runs on a stream.
+Inspecting and reading are row-wise work on a table with one file per row, so they need no shuffle and also run on
+a stream.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.functions.columns import once, translate_value
+from ladderlake.functions.columns import once
 from ladderlake.functions.csv import csv_fields, csv_lines, field_at
 from ladderlake.functions.numbers import VALUE_TYPES, narrowest_type
 from ladderlake.functions.text import safe_name
@@ -19,15 +20,18 @@ from ladderlake.schema import REPORT_COLUMNS, SOURCE_COLUMNS, YEARS, file_name
 
 MAX_RAW_COLUMNS = 10_000
 
+_FILE_COLUMNS = ("file_id", "file_name", "arrived_at", "year")
 
-def _source_columns() -> Column:
-    """The source columns of the row's year, in the order of `REPORT_COLUMNS`."""
-    listed = {year: ",".join(dialect[name] for name in REPORT_COLUMNS) for year, dialect in SOURCE_COLUMNS.items()}
-    return F.split(translate_value(F.col("year"), listed), ",")
+
+def _year_of_file() -> Column:
+    named = " ".join(f"WHEN '{file_name(year)}' THEN {year}" for year in YEARS)
+    return F.expr(f"CASE file_name {named} END")
 
 
-def _repeated(names: Column) -> Column:
-    return F.array_distinct(F.filter(names, lambda name, index: F.array_position(names, name) <= index))
+def _source_columns() -> Column:
+    """The source columns of the row's year, in the order of `REPORT_COLUMNS`."""
+    listed = {year: ", ".join(f"'{SOURCE_COLUMNS[year][name]}'" for name in REPORT_COLUMNS) for year in YEARS}
+    return F.expr(f"CASE year {' '.join(f'WHEN {year} THEN array({names})' for year, names in listed.items())} END")
 
 
 def inspect_files(deliveries: DataFrame) -> DataFrame:
@@ -37,60 +41,57 @@ def inspect_files(deliveries: DataFrame) -> DataFrame:
     applies of `ignored` (not named after a known year), `empty` (no header), `collision` (a safe name occurs twice),
     `missing` (a source column is absent) and `accepted`. `problem_columns` names the columns at fault.
     """
-    year = translate_value(F.col("file_name"), {file_name(year): year for year in YEARS})
-    columns = F.transform("header", lambda field: F.when(field != "", F.lower(safe_name(field))))
-    faults = F.struct(
-        _repeated(F.col("columns")).alias("collision"), F.array_except(_source_columns(), "columns").alias("missing")
-    )
-    status = (
-        F.when(F.col("year").isNull(), "ignored")
-        .when(F.col("columns").isNull(), "empty")
-        .when(F.size("faults.collision") > 0, "collision")
-        .when(F.size("faults.missing") > 0, "missing")
-        .otherwise("accepted")
-    )
-    at_fault = F.when(status == "collision", F.col("faults.collision")).when(status == "missing", F.col("faults.missing"))
+    columns = F.transform("header", lambda field: F.lower(safe_name(F.nullif(field, F.lit("")))))
+    repeated = F.expr("array_distinct(filter(columns, (name, index) -> array_position(columns, name) <= index))")
+    absent = F.array_except(_source_columns(), "columns")
+    status = """
+        CASE WHEN year IS NULL THEN 'ignored'
+             WHEN columns IS NULL THEN 'empty'
+             WHEN size(repeated) > 0 THEN 'collision'
+             WHEN size(absent) > 0 THEN 'missing'
+             ELSE 'accepted'
+        END"""
+    at_fault = "CASE WHEN size(repeated) > 0 THEN repeated WHEN size(absent) > 0 THEN absent END"
     return (
-        deliveries.select("*", year.alias("year"), once(csv_lines(F.when(year.isNotNull(), F.col("content")))).alias("text"))
-        .withColumn("header", csv_fields(F.get("text", 0)))
+        deliveries.withColumn("year", _year_of_file())
+        .withColumn("text", once(csv_lines("IF(year IS NULL, NULL, content)")))
+        .withColumn("header", csv_fields("get(text, 0)"))
         .withColumn("columns", once(columns))
-        .withColumn("faults", once(faults))
-        .select(
-            "file_id",
-            "file_name",
-            "arrived_at",
-            "year",
-            status.alias("status"),
-            F.array_join(F.sort_array(at_fault), ",").alias("problem_columns"),
-            F.greatest(F.array_size("text") - 1, F.lit(0)).cast("bigint").alias("n_rows"),
+        .select("*", once(repeated, absent).alias("repeated", "absent"))
+        .selectExpr(
+            *_FILE_COLUMNS,
+            f"{status} AS status",
+            f"array_join(sort_array({at_fault}), ',') AS problem_columns",
+            "BIGINT(greatest(array_size(text) - 1, 0)) AS n_rows",
             "header",
             "columns",
-            F.slice("text", 2, F.array_size("text")).alias("lines"),
+            "slice(text, 2, array_size(text)) AS lines",
         )
     )
 
 
 def _accepted(files: DataFrame) -> DataFrame:
-    return files.where(F.col("status") == "accepted")
+    return files.where("status = 'accepted'")
 
 
 def refused_files(files: DataFrame) -> DataFrame:
     """The inspected files that are not loaded, each with its reason."""
-    refused = files.where(F.col("status") != "accepted")
-    return refused.select("file_id", "file_name", "arrived_at", "year", "status", "problem_columns", "n_rows")
+    return files.where("status != 'accepted'").selectExpr(*_FILE_COLUMNS, "status", "problem_columns", "n_rows")
 
 
 def _data_rows(files: DataFrame, kept: Sequence[str], sources: Column, names: Sequence[str]) -> DataFrame:
     """One row per data line: the file's columns `kept`, and its fields headed `sources` under `names`."""
-    places = F.transform(sources, lambda source: (F.array_position("columns", source) - 1).cast("int"))
-    values = [field_at(F.col("fields"), F.col("places")[index]).alias(name) for index, name in enumerate(names)]
+    places = "transform(sources, source -> INT(array_position(columns, source)) - 1)"
     return (
         _accepted(files)
-        .select(*kept, places.alias("places"), "lines")
-        .select(*kept, "places", F.explode_outer("lines").alias("line"))
-        .where(F.col("line").isNotNull())
-        .select(*kept, "places", csv_fields(F.col("line")).alias("fields"))
-        .select(*kept, *values)
+        .withColumn("sources", sources)
+        .selectExpr(*kept, f"{places} AS places", "lines")
+        # A plain explode would have Spark cut the lines a second time, to test that there are any.
+        .selectExpr(*kept, "places", "explode_outer(lines) AS line")
+        .where("line IS NOT NULL")
+        .withColumn("fields", csv_fields("line"))
+        .select(*kept, *(field_at("fields", f"places[{index}]") for index in range(len(names))))
+        .toDF(*kept, *names)
     )
 
 
@@ -108,8 +109,8 @@ def raw_columns(files: DataFrame) -> dict[int, list[str]]:
     """For each year with accepted files, every column that any of them has, in the order of the headers."""
     found = (
         _accepted(files)
-        .select("year", F.posexplode("columns").alias("place", "name"))
-        .where(F.col("name").isNotNull())
+        .selectExpr("year", "posexplode(columns) AS (place, name)")
+        .where("name IS NOT NULL")
         .groupBy("year", "name")
         .agg(F.avg("place").alias("place"))
         .orderBy("year", "place", "name")
@@ -127,35 +128,38 @@ def column_profile(raw_tables: Mapping[int, DataFrame]) -> DataFrame:
     """Per year and column of one or more raw tables: `n_rows`, non-null `n_values`, `n_distinct` and `n_chars`."""
 
     def cells(year: int) -> DataFrame:
-        table = raw_tables[year]
-        pairs = F.arrays_zip(F.lit(table.columns), F.array("*"))
-        return table.select(F.lit(year).alias("year"), F.inline(pairs).alias("column_name", "value"), F.lit(1).alias("n"))
+        return raw_tables[year].selectExpr(f"{year} AS year", "posexplode(array(*)) AS (place, value)")
 
     spark = next(iter(raw_tables.values())).sparkSession
-    every_column = [(year, name, None, 0) for year, table in raw_tables.items() for name in table.columns]
-    even_if_empty = small_frame(spark, every_column, "year int, column_name string, value string, n int")
-    return (
-        reduce(DataFrame.unionByName, map(cells, raw_tables), even_if_empty)
-        .groupBy("year", "column_name", "value")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("year", "column_name")
+    names = [(year, *column) for year, table in raw_tables.items() for column in enumerate(table.columns)]
+    counts = (
+        reduce(DataFrame.unionByName, map(cells, raw_tables))
+        .groupBy("year", "place", "value")
+        .count()
+        .groupBy("year", "place")
         .agg(
-            F.sum("n").alias("n_rows"),
-            F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("n_values"),
-            F.count("value").alias("n_distinct"),
-            F.sum(F.col("n") * F.coalesce(F.length("value"), F.lit(0))).alias("n_chars"),
+            F.expr("sum(count) AS n_rows"),
+            F.expr("sum(count) FILTER (WHERE value IS NOT NULL) AS n_values"),
+            F.expr("count(value) AS n_distinct"),
+            F.expr("sum(count * length(value)) AS n_chars"),
         )
     )
+    columns = small_frame(spark, names, "year int, place int, column_name string")
+    return columns.join(F.broadcast(counts), ["year", "place"], "left").drop("place").fillna(0)
 
 
 def header_drift(files: DataFrame) -> DataFrame:
     """Every header spelling of each year: its safe name, the standard column it feeds, and when it was seen."""
     place = F.array_position(_source_columns(), F.lower("safe_name")).cast("int") - 1
     return (
-        files.select("year", "arrived_at", F.explode(F.array_distinct("header")).alias("header_name"))
-        .where(F.col("header_name") != "")
+        files.selectExpr("year", "arrived_at", "explode(array_distinct(header)) AS header_name")
+        .where("header_name != ''")
         .groupBy("year", "header_name")
-        .agg(F.count("*").alias("n_files"), F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen"))
+        .agg(
+            F.count("*").alias("n_files"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
+        )
         .withColumn("safe_name", safe_name(F.col("header_name")))
         .withColumn("standard_name", F.get(F.lit(list(REPORT_COLUMNS)), place))
         .select("year", "header_name", "safe_name", "standard_name", "n_files", "first_seen", "last_seen")
@@ -165,20 +169,22 @@ def header_drift(files: DataFrame) -> DataFrame:
 def inferred_types(files: DataFrame) -> DataFrame:
     """For each column of each accepted file, the narrowest type of its values there and in all files of the year."""
 
-    def widen(so_far: Column, line: Column) -> Column:
-        return F.zip_with(so_far, csv_fields(line), lambda held, text: F.greatest(held, narrowest_type(F.when(text != "", text))))
-
     def type_name(index: str) -> Column:
-        return F.coalesce(F.get(F.lit(list(VALUE_TYPES)), F.col(index)), F.lit("string"))
+        return F.coalesce(F.get(F.lit(list(VALUE_TYPES)), index), F.lit("string"))
 
-    widest = F.aggregate("lines", F.array().cast("array<int>"), widen)
-    in_file = (
+    in_file = materialize(
         _accepted(files)
-        .select("file_id", "year", F.inline(F.arrays_zip("columns", widest)).alias("column_name", "in_file"))
-        .where(F.col("column_name").isNotNull())
+        .selectExpr("file_id", "year", "columns", "explode_outer(lines) AS line")
+        .withColumn("fields", csv_fields("line"))
+        .selectExpr("file_id", "year", "fields", "posexplode(columns) AS (place, column_name)")
+        .where("column_name IS NOT NULL")
+        .withColumn("value", field_at("fields", "place"))
+        .groupBy("file_id", "year", "column_name")
+        .agg(F.max(narrowest_type("value")).alias("in_file"))
     )
-    in_file = materialize(in_file)
     in_year = in_file.groupBy("year", "column_name").agg(F.max("in_file").alias("in_year"))
-    return lookup_join(in_file, in_year, ["year", "column_name"], ["file_id"]).select(
-        "file_id", "column_name", "year", type_name("in_file").alias("file_type"), type_name("in_year").alias("year_type")
+    return (
+        lookup_join(in_file, in_year, ["year", "column_name"], ["file_id"])
+        .withColumns({"file_type": type_name("in_file"), "year_type": type_name("in_year")})
+        .select("file_id", "column_name", "year", "file_type", "year_type")
     )

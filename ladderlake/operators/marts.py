@@ -13,7 +13,7 @@ TOP_RANK = 10
 
 def top_ranked(panel: DataFrame, max_rank: int = TOP_RANK) -> DataFrame:
     """The rows with a published rank up to `max_rank`. Ties and gaps can give a year more or fewer than that."""
-    return panel.where(F.col(RANK) <= max_rank).select("year", "country", RANK, SCORE)
+    return panel.where(f"{RANK} <= {max_rank}").select("year", "country", RANK, SCORE)
 
 
 def rank_history(panel: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def factor_averages(panel: DataFrame) -> DataFrame:
 
 def year_summary(panel: DataFrame) -> DataFrame:
     """The mean score and the number of countries of each year."""
-    return means(panel, ["year"], [SCORE]).select("year", F.col(f"avg_{SCORE}").alias("avg_score"), "n_countries")
+    return means(panel, ["year"], [SCORE]).selectExpr("year", f"avg_{SCORE} AS avg_score", "n_countries")
 
 
 def totals(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,5 +51,5 @@ def totals(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def means_from_totals(parts: DataFrame) -> DataFrame:
     """What `means` gives per year for all measures, computed from the `totals` of the panel's parts."""
-    averages = [mean_from_total(F.sum(f"total_{name}"), F.sum(f"count_{name}")).alias(f"avg_{name}") for name in MEASURES]
+    averages = [mean_from_total(f"sum(total_{name})", f"sum(count_{name})").alias(f"avg_{name}") for name in MEASURES]
     return parts.groupBy("year").agg(F.sum("n_countries").alias("n_countries"), *averages)

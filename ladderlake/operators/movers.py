@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.operators.sequences import first_rows
+from ladderlake.functions.columns import in_year, year_set
+from ladderlake.operators.sequences import first_per_group, first_rows
 from ladderlake.schema import FIRST_YEAR, LAST_YEAR, RANK, YEARS
 
 N_MOVERS = 5
@@ -13,34 +14,41 @@ LEADING_RANK = 5
 
 def rank_pivot(panel: DataFrame, start: int = FIRST_YEAR, end: int = LAST_YEAR) -> DataFrame:
     """`rank_<year>` columns for the countries present in every year of the panel, and `delta`, the places gained."""
-    n_panel_years = panel.agg(F.size(F.collect_set("year"))).scalar()
-    ranks = [F.max(F.when(F.col("year") == year, F.col(RANK))).alias(f"rank_{year}") for year in YEARS]
+    every_year = panel.agg(year_set()).scalar()
     return (
         panel.groupBy("country")
-        .agg(*ranks, F.count("*").alias("n_years"))
-        .where(F.col("n_years") == n_panel_years)
-        .withColumn("delta", F.col(f"rank_{start}") - F.col(f"rank_{end}"))
-        .drop("n_years")
+        .agg(year_set().alias("years"), *(in_year(year, RANK).alias(f"rank_{year}") for year in YEARS))
+        .where(F.col("years") == every_year)
+        .selectExpr("* EXCEPT (years)", f"rank_{start} - rank_{end} AS delta")
     )
 
 
 def rank_movers(panel: DataFrame, count: int = N_MOVERS, start: int = FIRST_YEAR, end: int = LAST_YEAR) -> DataFrame:
-    """The `count` largest (`improver`) and smallest (`decliner`) deltas of `rank_pivot`, whatever their sign."""
-    deltas = rank_pivot(panel, start, end).select("country", "delta").where(F.col("delta").isNotNull())
-    improvers = first_rows(deltas, [-F.col("delta"), F.col("country")], count)
-    decliners = first_rows(deltas, [F.col("delta"), F.col("country")], count)
-    return improvers.select(F.lit("improver").alias("direction"), "*").unionByName(
-        decliners.select(F.lit("decliner").alias("direction"), "*")
+    """The `count` largest (`improver`) and smallest (`decliner`) deltas of `rank_pivot`, whatever their sign.
+
+    Which years the panel has is known only after a pass over it. That one pass therefore keeps the first countries of
+    every set of years, and the full set is then picked from those few rows.
+    """
+    moves = (
+        panel.groupBy("country")
+        .agg(year_set().alias("years"), (in_year(start, RANK) - in_year(end, RANK)).alias("delta"))
+        .selectExpr("*", "stack(2, 'improver', -delta, 'decliner', delta) AS (direction, standing)")
+    )
+    return (
+        first_per_group(moves, ["years", "direction"], ["standing", "country"], count)
+        .selectExpr("*", "bit_or(years) OVER (PARTITION BY direction) AS every_year")
+        .where("years = every_year AND delta IS NOT NULL")
+        .select("direction", "position", "country", "delta")
     )
 
 
 def consistent_top(panel: DataFrame, count: int = N_LEADERS, max_rank: int = LEADING_RANK) -> DataFrame:
     """The `count` countries with the most years at a rank up to `max_rank`. Ties go to the first name."""
-    appearances = panel.where(F.col(RANK) <= max_rank).groupBy("country").agg(F.count("*").alias("n_years"))
-    return first_rows(appearances, [-F.col("n_years"), F.col("country")], count)
+    appearances = panel.where(f"{RANK} <= {max_rank}").groupBy("country").agg(F.count("*").alias("n_years"))
+    return first_rows(appearances, ["-n_years", "country"], count)
 
 
 def notable_countries(panel: DataFrame) -> DataFrame:
     """`role` (`leader`, `improver` or `decliner`), `position` and `country`: at most N_LEADERS + 2 * N_MOVERS rows."""
-    leaders = consistent_top(panel).select(F.lit("leader").alias("role"), "position", "country")
-    return leaders.unionByName(rank_movers(panel).select(F.col("direction").alias("role"), "position", "country"))
+    leaders = consistent_top(panel).selectExpr("'leader' AS role", "position", "country")
+    return leaders.unionByName(rank_movers(panel).selectExpr("direction AS role", "position", "country"))

@@ -21,15 +21,17 @@ def best_rows(rows: DataFrame, per: Sequence[str] = (), prefer: Sequence[str] =
     shuffle of their own.
     """
     measures = [name for name in MEASURES if name in rows.columns]
-    merit = F.struct(*prefer, (-F.col(RANK)).alias("standing"), *measures, "year")
-    yearly_best = ", ".join(f"max(merit) FILTER (WHERE merit.year = {year})" for year in YEARS)
+    merit = ", ".join([*prefer, f"-{RANK} AS standing", *measures])
+    yearly_best = [F.expr(f"max(IF(year = {year}, merit, NULL)) AS best_{year}") for year in YEARS]
+    unpivoted = f"stack({len(YEARS)}, {', '.join(f'{year}, best_{year}' for year in YEARS)}) AS (year, best)"
     return (
-        rows.select("country", *per, merit.alias("merit"))
+        rows.selectExpr("country", *per, "year", f"struct({merit}) AS merit")
         .groupBy("country", *per)
-        .agg(F.expr(f"array({yearly_best})").alias("best"))
-        .select("country", *per, F.inline_outer("best"))
-        .where(F.col("year").isNotNull())
-        .select("year", "country", (-F.col("standing")).alias(RANK), *measures, *per, *prefer)
+        .agg(*yearly_best)
+        .selectExpr("country", *per, unpivoted)
+        .where("best IS NOT NULL")
+        .selectExpr("year", "country", *per, "best.*")
+        .selectExpr("year", "country", f"-standing AS {RANK}", *measures, *per, *prefer)
     )
 
 
@@ -40,7 +42,7 @@ def build_panel(reports: DataFrame, aliases: DataFrame, max_rank: int | None = N
     their scan. Likewise the lowest rank wins, so `max_rank` can discard rows before the shuffle.
     """
     valid = valid_reports(reports)
-    return condense_by_country(valid if max_rank is None else valid.where(F.col(RANK) <= max_rank), aliases, best_rows)
+    return condense_by_country(valid if max_rank is None else valid.where(f"{RANK} <= {max_rank}"), aliases, best_rows)
 
 
 def panel_countries(reports: DataFrame, aliases: DataFrame) -> DataFrame:

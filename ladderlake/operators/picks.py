@@ -7,7 +7,7 @@ most answers, so picks are either counted before they meet the panel, or spread
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.functions.numbers import exact_mean, mean_from_total, thousandths
+from ladderlake.functions.numbers import exact_mean
 from ladderlake.operators.aliases import apply_aliases
 from ladderlake.operators.answers import one_per_response, usable_answers
 from ladderlake.operators.joins import lookup_join
@@ -85,7 +85,8 @@ def consensus(parsed: DataFrame, countries: DataFrame) -> DataFrame:
 
 def scorecard(parsed: DataFrame, countries: DataFrame) -> DataFrame:
     """Per model: how often its responses are usable, pick real countries, and keep to the sizes the prompt asks for."""
-    responses = one_per_response(parsed.withColumn("n_insights", F.array_size("key_insights")), "llm_model", "status", "n_insights", _PICKS)
+    sized = parsed.withColumn("n_insights", F.array_size("key_insights"))
+    responses = one_per_response(sized, "llm_model", "status", "n_insights", _PICKS)
     items = responses.select("*", F.posexplode_outer(_PICKS).alias("index", "country")).drop(_PICKS)
     is_valid = F.col("is_valid")
     per_response = (
@@ -108,7 +109,7 @@ def scorecard(parsed: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def rule_agreement(parsed: DataFrame, countries: DataFrame, notable: DataFrame) -> DataFrame:
-    """Per usable answer: how many of its valid picks are among the few `notable_countries`, by role, and how many not."""
+    """Per usable answer: how many valid picks are among the few `notable_countries`, by role, and how many are not."""
     picks = with_validity(different_picks(usable_answers(parsed, "llm_model", _PICKS)), countries)
     by_role = [F.count_if(F.col("role") == role).alias(f"n_{role}s") for role in ("leader", "improver", "decliner")]
     return (
@@ -126,19 +127,14 @@ def stability(parsed: DataFrame, countries: DataFrame) -> DataFrame:
     # One model may give most answers, so its timeline is cut into blocks.
     timeline = (["llm_model"], ["answered_at", "response_id"])
     compared = with_neighbours(in_blocks(selections, *timeline), *timeline, carried=["selection"])
-    now, before, kept = F.size("selection"), F.size("previous.selection"), F.col("n_kept")
-    return (
-        compared.where(F.col("previous").isNotNull())
-        .withColumn("n_kept", F.size(F.array_intersect("selection", "previous.selection")).cast("bigint"))
-        .select(
-            "response_id",
-            "llm_model",
-            F.col("previous.response_id").alias("previous_id"),
-            "n_kept",
-            (now - kept).alias("n_added"),
-            (before - kept).alias("n_dropped"),
-            F.try_divide(kept, now + before - kept).alias("overlap"),
-        )
+    return compared.where("previous IS NOT NULL").selectExpr(
+        "response_id",
+        "llm_model",
+        "previous.response_id AS previous_id",
+        "BIGINT(size(array_intersect(selection, previous.selection))) AS n_kept",
+        "size(selection) - n_kept AS n_added",
+        "size(previous.selection) - n_kept AS n_dropped",
+        "try_divide(n_kept, n_kept + n_added + n_dropped) AS overlap",
     )
 
 
@@ -152,7 +148,7 @@ def selection_bias(parsed: DataFrame, panel: DataFrame) -> DataFrame:
         .agg(
             F.sum("count").alias("n_rows"),
             F.count("*").alias("n_countries"),
-            mean_from_total(F.sum(F.col("count") * thousandths(SCORE)), F.sum("count")).alias("curated_avg_score"),
+            exact_mean(SCORE, weight="count").alias("curated_avg_score"),
         )
         .join(F.broadcast(panel_means), "year")
         .select("llm_model", "year", "n_rows", "n_countries", "curated_avg_score", "panel_avg_score")

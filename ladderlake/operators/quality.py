@@ -1,6 +1,6 @@
 """What the way from raw reports to the panel drops, merges and cannot read."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.functions.numbers import parse_number
@@ -12,7 +12,7 @@ from ladderlake.schema import MEASURES, PANEL_COLUMNS, PANEL_KEY, RANK, SCORE, Y
 
 def rejects(reports: DataFrame) -> DataFrame:
     """The reports that validation drops, with their source texts and the `reason`."""
-    texts = reports.withColumns({"raw_country": F.col("country"), "raw_rank": F.col(RANK), "raw_score": F.col(SCORE)})
+    texts = reports.selectExpr("*", "country AS raw_country", f"{RANK} AS raw_rank", f"{SCORE} AS raw_score")
     judged = clean(texts).select("year", "raw_country", "raw_rank", "raw_score", reject_reason().alias("reason"))
     return judged.where(F.col("reason").isNotNull())
 
@@ -29,26 +29,25 @@ def candidates(reports: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def row_accounting(reports: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each year's reports, split into those that were incomplete, badly ranked, duplicate or kept."""
-    reason = F.col("reason")
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("country", "year", "reason").agg(F.sum("n").alias("n"))
 
-    def reports_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n")).otherwise(0))
-
     # Rejected reports are only counted, so they travel under one name.
-    name = F.when(reason.isNull(), F.col("country")).otherwise("")
-    judged = clean(reports).withColumn("reason", reject_reason()).withColumns({"country": name, "n": F.lit(1)})
+    judged = (
+        clean(reports)
+        .withColumn("reason", reject_reason())
+        .selectExpr("year", "reason", "IF(reason IS NULL, country, '') AS country", "1 AS n")
+    )
     accounts = (
         condense_by_country(judged, aliases, add_up)
         .groupBy("year")
         .agg(
-            F.sum("n").alias("n_raw"),
-            reports_where(reason != "rank_below_1").alias("n_incomplete"),
-            reports_where(reason == "rank_below_1").alias("n_bad_rank"),
-            (reports_where(reason.isNull()) - F.count_if(reason.isNull())).alias("n_duplicate"),
-            F.count_if(reason.isNull()).alias("n_kept"),
+            F.expr("sum(n) AS n_raw"),
+            F.expr("sum(n) FILTER (WHERE reason != 'rank_below_1') AS n_incomplete"),
+            F.expr("sum(n) FILTER (WHERE reason = 'rank_below_1') AS n_bad_rank"),
+            F.expr("sum(n - 1) FILTER (WHERE reason IS NULL) AS n_duplicate"),
+            F.expr("count_if(reason IS NULL) AS n_kept"),
         )
     )
     return with_all_keys(accounts, year=YEARS).fillna(0)
@@ -78,8 +77,8 @@ def value_quality(reports: DataFrame) -> DataFrame:
     """Per year and numeric column: how many texts are null, no number or a number, and the range of the numbers."""
     names = (RANK, *MEASURES)
     profile = (
-        reports.select("year", F.posexplode(F.array(*names)).alias("index", "text"))
-        .withColumn("number", parse_number(F.col("text")))
+        reports.selectExpr("year", f"posexplode(array({', '.join(names)})) AS (index, text)")
+        .withColumn("number", parse_number("text"))
         .groupBy("year", "index")
         .agg(
             (F.count("*") - F.count("text")).alias("n_null"),

@@ -18,11 +18,11 @@ def country_regions(reports: DataFrame, aliases: DataFrame) -> DataFrame:
     def count_votes(votes: DataFrame) -> DataFrame:
         return votes.groupBy("country", "region").agg(F.sum("n").alias("n"))
 
-    votes = reports.select(F.trim("country").alias("country"), F.trim("region").alias("region"), F.lit(1).alias("n"))
+    votes = reports.selectExpr("trim(country) AS country", "trim(region) AS region", "1 AS n").where("region != ''")
     return (
-        condense_by_country(votes.where(F.col("region") != ""), aliases, count_votes)
+        condense_by_country(votes, aliases, count_votes)
         .groupBy("country")
-        .agg(F.min_by("region", F.struct(-F.col("n"), "region")).alias("region"))
+        .agg(F.expr("min(struct(-n, region)).region AS region"))
     )
 
 
@@ -38,7 +38,7 @@ def region_averages(regional_panel: DataFrame) -> DataFrame:
 
 def region_leaders(regional_panel: DataFrame, count: int = 3) -> DataFrame:
     """The `count` best-ranked countries of each region and year; ties go to the higher score, then the first name."""
-    leaders = first_per_group(regional_panel, ["region", "year"], [RANK, F.desc(SCORE), "country"], count)
+    leaders = first_per_group(regional_panel, ["region", "year"], [RANK, f"{SCORE} DESC", "country"], count)
     return leaders.select("region", "year", "position", "country", RANK, SCORE)
 
 
@@ -53,6 +53,5 @@ def region_sample(regional_panel: DataFrame, one_in: int = 10, seed: int = 0) ->
         .agg(F.collect_list(F.struct("year", RANK, SCORE)).alias("history"))
         .withColumn("lot", F.xxhash64("country", F.lit(seed)))
     )
-    block = F.shiftright("lot", 64 - _LOT_BLOCK_BITS)
-    lined_up = with_running_total(histories, ["region"], ["lot", "country"], block, weight=F.lit(1))
-    return lined_up.where(F.col("before") * one_in < F.col("total")).select("region", "country", F.inline("history"))
+    lined_up = with_running_total(histories, ["region"], ["lot", "country"], block=f"lot >> {64 - _LOT_BLOCK_BITS}")
+    return lined_up.where(f"before * {one_in} < total").selectExpr("region", "country", "inline(history)")

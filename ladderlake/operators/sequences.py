@@ -1,12 +1,12 @@
 """Leading rows, running totals and neighbours within ordered groups that are too large for one task.
 
 A window over a group sends the whole group to one task. These operators cut each group into consecutive blocks,
-run the window within the blocks, and pass one summary row from block to block.
+run the window within the blocks, and pass one summary row from block to block. Orders and values are SQL text.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.runtime import materialize
@@ -14,41 +14,42 @@ from ladderlake.runtime import materialize
 BLOCK = "_block"
 
 
-def first_rows(rows: DataFrame, ascending: Sequence[Column], count: int) -> DataFrame:
+def _over(partition: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
+    ordering = f"ORDER BY {', '.join(order)}" if order else ""
+    return f"OVER (PARTITION BY {', '.join(partition)} {ordering} {frame})"
+
+
+def first_rows(rows: DataFrame, ascending: Sequence[str], count: int) -> DataFrame:
     """The `count` rows that are least in the values `ascending`, after their `position`. Each task keeps a heap."""
-    first = rows.select(F.struct(*ascending).alias("order"), F.struct("*").alias("row")).orderBy("order").limit(count)
-    listed = first.agg(F.sort_array(F.collect_list(F.struct("order", "row"))).alias("listed"))
-    return listed.select(F.posexplode("listed.row")).select((F.col("pos") + 1).alias("position"), "col.*")
+    return (
+        rows.selectExpr(f"struct(struct({', '.join(ascending)}) AS standing, struct(*) AS row) AS entry")
+        .orderBy("entry")
+        .limit(count)
+        .selectExpr("sort_array(collect_list(entry)) AS entries")
+        .selectExpr("posexplode(entries.row)")
+        .selectExpr("pos + 1 AS position", "col.*")
+    )
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """The first `count` rows of each group, with their `position`. Each task applies the limit before the shuffle."""
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= count)
+    return rows.selectExpr("*", f"row_number() {_over(keys, order)} AS position").where(f"position <= {count}")
 
 
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column, weight: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: str, weight: str = "1"
 ) -> DataFrame:
     """Add `before`, the total weight of the group's earlier rows, and `total`, that of the whole group.
 
     `block` must never fall along `order`, and should cut a group into many blocks of moderate size.
     """
-    blocked = rows.withColumn(BLOCK, block)
-    group = Window.partitionBy(*keys)
-    offsets = (
-        blocked.groupBy(*keys, BLOCK)
-        .agg(F.sum(weight).alias("size"))
-        .select(
-            *keys,
-            BLOCK,
-            (F.sum("size").over(group.orderBy(BLOCK)) - F.col("size")).alias("before"),
-            F.sum("size").over(group).alias("total"),
-        )
+    blocked = rows.selectExpr("*", f"{block} AS {BLOCK}")
+    sizes = blocked.groupBy(*keys, BLOCK).agg(F.expr(f"sum({weight}) AS size"))
+    offsets = sizes.selectExpr(
+        *keys, BLOCK, f"sum(size) {_over(keys, [BLOCK])} - size AS before", f"sum(size) {_over(keys)} AS total"
     )
-    so_far = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = F.col("before") + F.sum(weight).over(so_far) - weight
-    return blocked.join(offsets, [*keys, BLOCK]).withColumn("before", before).drop(BLOCK)
+    before = f"before + sum({weight}) {_over([*keys, BLOCK], order, 'ROWS UNBOUNDED PRECEDING')} - {weight}"
+    return blocked.join(offsets, [*keys, BLOCK]).withColumn("before", F.expr(before)).drop(BLOCK)
 
 
 def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -59,22 +60,22 @@ def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return materialize(rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()))
 
 
-def _block_links(blocked: DataFrame, keys: Sequence[str], item: Column) -> DataFrame:
+def _block_links(blocked: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
     """What the first and the last group of each block have in other blocks. At most two rows per block."""
-    group = F.struct(*keys)
-    outer_groups = blocked.groupBy(BLOCK).agg(F.array(F.min(group), F.max(group)).alias("groups"))
+    group = f"struct({', '.join(keys)})"
+    outer_groups = blocked.groupBy(BLOCK).agg(F.expr(f"array(min({group}), max({group})) AS groups"))
     runs = (
-        blocked.join(F.broadcast(outer_groups.select(BLOCK, F.inline("groups"))), [BLOCK, *keys], "left_semi")
+        blocked.join(F.broadcast(outer_groups.selectExpr(BLOCK, "inline(groups)")), [BLOCK, *keys], "left_semi")
         .groupBy(BLOCK, *keys)
-        .agg(F.count("*").alias("size"), F.min(item).alias("head"), F.max(item).alias("tail"))
+        .agg(F.expr("count(*) AS size"), F.expr(f"min({item}) AS head"), F.expr(f"max({item}) AS tail"))
     )
-    along = Window.partitionBy(*keys).orderBy(BLOCK)
-    return runs.select(
+    along = _over(keys, [BLOCK])
+    return runs.selectExpr(
         BLOCK,
         *keys,
-        (F.sum("size").over(along) - F.col("size")).alias("position"),
-        F.lag("tail").over(along).alias("previous"),
-        F.lead("head").over(along).alias("following"),
+        f"sum(size) {along} - size AS position",
+        f"lag(tail) {along} AS previous",
+        f"lead(head) {along} AS following",
     )
 
 
@@ -85,12 +86,12 @@ def with_neighbours(
 
     `blocked` comes from `in_blocks` and may have been filtered since. Keys are not null, and `order` has no ties.
     """
-    item = F.struct(*order, *carried)
-    within = Window.partitionBy(BLOCK, *keys).orderBy(*order)
+    item = f"struct({', '.join([*order, *carried])})"
+    within = _over([BLOCK, *keys], order)
     return blocked.join(F.broadcast(_block_links(blocked, keys, item)), [BLOCK, *keys], "left").withColumns(
         {
-            "position": F.row_number().over(within) + F.coalesce("position", F.lit(0)),
-            "previous": F.coalesce(F.lag(item).over(within), "previous"),
-            "following": F.coalesce(F.lead(item).over(within), "following"),
+            "position": F.expr(f"row_number() {within} + coalesce(position, 0)"),
+            "previous": F.expr(f"coalesce(lag({item}) {within}, previous)"),
+            "following": F.expr(f"coalesce(lead({item}) {within}, following)"),
         }
     )

@@ -1,42 +1,51 @@
-"""Where a country stands among all others of its year.
+"""Where a country stands among all others of its year, and how the values of a year are spread.
 
-A year holds a fifth of the panel, too much for the one task that a ranking window would give it. Places are worked
-out on the counts of equal values instead, and then looked up.
+A year holds a fifth of the panel, too much for the one task that a ranking window would give it. Values have three
+decimals and so repeat often: places are worked out on the counts of equal values instead, and then looked up.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladderlake.functions.columns import in_year
 from ladderlake.operators.joins import lookup_join
 from ladderlake.operators.sequences import first_per_group, with_running_total
-from ladderlake.operators.trends import in_year
 from ladderlake.runtime import materialize
-from ladderlake.schema import FACTORS, FIRST_YEAR, LAST_YEAR, RANK, SCORE
+from ladderlake.schema import FACTORS, FIRST_YEAR, LAST_YEAR, MEASURES, RANK, SCORE
+
+
+def _with_values(panel: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """One row per non-null `value` of the measures, with the measure's `index`."""
+    values = f"posexplode(array({', '.join(measures)})) AS (index, value)"
+    return panel.selectExpr("*", values).where("value IS NOT NULL")
 
 
 def _with_score_places(panel: DataFrame) -> DataFrame:
     """Add `before`, the number of higher scores in the row's year, and `total`, the number of rows of that year."""
     rows = materialize(panel.select("year", "country", SCORE, RANK))
-    counts = rows.groupBy("year", SCORE).agg(F.count("*").alias("n"))
-    places = with_running_total(counts, ["year"], [F.desc(SCORE)], block=F.rint(-F.col(SCORE)), weight=F.col("n"))
+    counts = rows.groupBy("year", SCORE).count()
+    places = with_running_total(counts, ["year"], [f"{SCORE} DESC"], block=f"rint(-{SCORE})", weight="count")
     # Stored, the places have a known size, usually a few thousand per year, and the panel need not be shuffled.
-    return lookup_join(rows, materialize(places.drop("n")), ["year", SCORE], ["country"])
+    return lookup_join(rows, materialize(places.drop("count")), ["year", SCORE], ["country"])
 
 
 def recompute_ranks(panel: DataFrame) -> DataFrame:
     """Each row's rank by score within its year, equal scores sharing one, and the published rank's gap to it."""
-    ranked = _with_score_places(panel).select("year", "country", SCORE, RANK, (F.col("before") + 1).alias("score_rank"))
-    return ranked.withColumn("rank_gap", F.col(RANK) - F.col("score_rank"))
+    return _with_score_places(panel).selectExpr(
+        "year", "country", SCORE, RANK, "before + 1 AS score_rank", f"{RANK} - (before + 1) AS rank_gap"
+    )
 
 
 def decile_moves(panel: DataFrame, start: int = FIRST_YEAR, end: int = LAST_YEAR) -> DataFrame:
     """How many countries went from each score decile of `start` to each of `end`. 1 is best; 0 means absent."""
-    decile = F.expr("CAST(1 + (10 * before) DIV total AS INT)")
-    deciles = [F.coalesce(in_year(year, decile), F.lit(0)).alias(f"decile_{year}") for year in (start, end)]
     return (
-        _with_score_places(panel.where(F.col("year").isin(start, end)))
+        _with_score_places(panel.where(f"year IN ({start}, {end})"))
+        .selectExpr("year", "country", "INT(1 + (10 * before) DIV total) AS decile")
         .groupBy("country")
-        .agg(*deciles)
+        .agg(*(in_year(year, "decile").alias(f"decile_{year}") for year in (start, end)))
+        .fillna(0)
         .groupBy(f"decile_{start}", f"decile_{end}")
         .agg(F.count("*").alias("n_countries"))
     )
@@ -44,17 +53,34 @@ def decile_moves(panel: DataFrame, start: int = FIRST_YEAR, end: int = LAST_YEAR
 
 def factor_leaders(panel: DataFrame, max_rank: int = 10) -> DataFrame:
     """The countries up to `max_rank` on each factor in each year, highest value first, with all ties."""
-    contest = ["year", "index"]
-    values = panel.select("year", "country", RANK, F.posexplode(F.array(*FACTORS)).alias("index", "value"))
-    counts = values.where(F.col("value").isNotNull()).groupBy(*contest, "value").agg(F.count("*").alias("n"))
-    higher = F.sum("n").over(Window.partitionBy(*contest).orderBy("position")) - F.col("n")
+    values = _with_values(panel, FACTORS)
+    counts = values.groupBy("year", "index", "value").count()
+    higher = "sum(count) OVER (PARTITION BY year, index ORDER BY position) - count"
     # At most `max_rank` values for each year and factor.
     leading = (
-        first_per_group(counts, contest, [F.desc("value")], max_rank)
-        .select(*contest, "value", (higher + 1).alias("factor_rank"))
-        .where(F.col("factor_rank") <= max_rank)
+        first_per_group(counts, ["year", "index"], ["value DESC"], max_rank)
+        .selectExpr("year", "index", "value", f"{higher} + 1 AS factor_rank")
+        .where(f"factor_rank <= {max_rank}")
+    )
+    return (
+        values.join(F.broadcast(leading), ["year", "index", "value"])
+        .withColumn("factor", F.get(F.lit(list(FACTORS)), "index"))
+        .selectExpr("year", "factor", "country", "value", "INT(factor_rank) AS factor_rank", RANK)
     )
-    factor = F.lit(list(FACTORS))[F.col("index")]
-    return values.join(F.broadcast(leading), [*contest, "value"]).select(
-        "year", factor.alias("factor"), "country", "value", F.col("factor_rank").cast("int"), RANK
+
+
+def percentiles(
+    panel: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95), measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """Per year and measure, the least value that at least `percent` percent of its `n_values` do not exceed.
+
+    Counting equal values is cheaper than a quantile sketch here, has no error, and gives the same result every time.
+    """
+    counts = _with_values(panel, measures).groupBy("year", "index", "value").count()
+    return (
+        with_running_total(counts, ["year", "index"], ["value"], block="rint(value)", weight="count")
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .where("greatest(percent * total, 1) BETWEEN 100 * before + 1 AND 100 * (before + count)")
+        .withColumn("measure", F.get(F.lit(list(measures)), "index"))
+        .selectExpr("year", "measure", "percent", "total AS n_values", "value")
     )

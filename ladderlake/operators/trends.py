@@ -1,109 +1,96 @@
 """Each country's way through the years. A country has one row per year at most, so its groups are always small."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladderlake.functions.columns import in_year
 from ladderlake.functions.numbers import exact_difference, exact_mean, thousandths
 from ladderlake.operators.marts import TOP_RANK
 from ladderlake.schema import FACTORS, FIRST_YEAR, LAST_YEAR, MEASURES, RANK, SCORE
 
-
-def _history() -> Window:
-    return Window.partitionBy("country").orderBy("year")
-
-
-def in_year(year: int, value: Column | str) -> Column:
-    """Aggregate over one country's rows: its `value` in `year`, or null."""
-    return F.max(F.when(F.col("year") == year, F.col(value) if isinstance(value, str) else value))
+# The window over a country's years, in SQL.
+HISTORY = "PARTITION BY country ORDER BY year"
 
 
 def yearly_changes(panel: DataFrame) -> DataFrame:
     """Each row with the places and points gained since the country's previous year in the panel."""
-    return panel.select(
+    compared = panel.selectExpr(
         "country",
         "year",
         RANK,
         SCORE,
-        F.lag("year").over(_history()).alias("previous_year"),
-        (F.lag(RANK).over(_history()) - F.col(RANK)).alias("rank_change"),
-        exact_difference(SCORE, F.lag(SCORE).over(_history())).alias("score_change"),
+        f"lag(year) OVER ({HISTORY}) AS previous_year",
+        f"lag({RANK}) OVER ({HISTORY}) - {RANK} AS rank_change",
     )
+    return compared.withColumn("score_change", exact_difference(SCORE, f"lag({SCORE}) OVER ({HISTORY})"))
 
 
 def country_trends(panel: DataFrame) -> DataFrame:
     """Per country: its years, best and worst rank, mean score, and least-squares slope in points per year."""
-    n, x, y = F.count("*"), F.col("year") - FIRST_YEAR, thousandths(SCORE)
     # Whole numbers up to the one division, so that an exact half is rounded as one.
-    millionths = F.try_divide(1000 * (n * F.sum(x * y) - F.sum(x) * F.sum(y)), n * F.sum(x * x) - F.sum(x) * F.sum(x))
-    return panel.groupBy("country").agg(
-        n.alias("n_years"),
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
-        F.min(RANK).alias("best_rank"),
-        F.max(RANK).alias("worst_rank"),
-        exact_mean(SCORE).alias("avg_score"),
-        (F.round(millionths) / 1_000_000).alias("score_slope"),
+    millionths = "try_divide(1000 * (count(*) * sum(x * y) - sum(x) * sum(y)), count(*) * sum(x * x) - sum(x) * sum(x))"
+    return (
+        panel.withColumns({"x": F.col("year") - FIRST_YEAR, "y": thousandths(SCORE)})
+        .groupBy("country")
+        .agg(
+            F.count("*").alias("n_years"),
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+            F.min(RANK).alias("best_rank"),
+            F.max(RANK).alias("worst_rank"),
+            exact_mean(SCORE).alias("avg_score"),
+            F.expr(f"round({millionths}) / 1000000 AS score_slope"),
+        )
     )
 
 
 def fill_gaps(panel: DataFrame) -> DataFrame:
     """Every year from a country's first to its last, with missing scores on the line between their neighbours."""
-    spans = panel.select(
+    spans = panel.selectExpr(
         "country",
-        F.col("year").alias("start"),
+        "year",
         SCORE,
-        F.coalesce(F.lead("year").over(_history()) - F.col("year"), F.lit(1)).alias("length"),
-        (F.lead(SCORE).over(_history()) - F.col(SCORE)).alias("rise"),
+        f"coalesce(lead(year) OVER ({HISTORY}) - year, 1) AS length",
+        f"lead({SCORE}) OVER ({HISTORY}) - {SCORE} AS rise",
     )
-    step = F.col("step")
-    return spans.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("length") - 1))).select(
+    return spans.selectExpr("*", "explode(sequence(0, length - 1)) AS step").selectExpr(
         "country",
-        (F.col("start") + step).alias("year"),
-        F.when(step > 0, F.col(SCORE) + F.col("rise") * step / F.col("length")).otherwise(F.col(SCORE)).alias(SCORE),
-        (step > 0).alias("is_filled"),
+        "year + step AS year",
+        f"IF(step > 0, {SCORE} + rise * step / length, {SCORE}) AS {SCORE}",
+        "step > 0 AS is_filled",
     )
 
 
 def top_turnover(panel: DataFrame, max_rank: int = TOP_RANK) -> DataFrame:
     """The countries that `entered`, `stayed` in or `left` the ranks up to `max_rank` from one year to the next."""
-    is_in, was_in = F.col(RANK) <= max_rank, F.col("previous_rank") <= max_rank
+    is_in, was_in = f"{RANK} <= {max_rank}", f"previous_rank <= {max_rank}"
+    steps = [f"{year}, rank_{year - 1}, rank_{year}" for year in range(FIRST_YEAR + 1, LAST_YEAR + 1)]
+    status = f"CASE WHEN {is_in} AND {was_in} THEN 'stayed' WHEN {is_in} THEN 'entered' ELSE 'left' END"
     return (
-        panel.select("country", "year", RANK, F.explode(F.array("year", F.col("year") + 1)).alias("compared"))
-        .where(F.col("compared").between(FIRST_YEAR + 1, LAST_YEAR))
-        .groupBy("country", "compared")
-        .agg(
-            F.max(F.when(F.col("year") < F.col("compared"), F.col(RANK))).alias("previous_rank"),
-            F.max(F.when(F.col("year") == F.col("compared"), F.col(RANK))).alias(RANK),
-        )
-        .where(is_in | was_in)
-        .withColumn("status", F.when(is_in & was_in, "stayed").when(is_in, "entered").otherwise("left"))
-        .select(F.col("compared").alias("year"), "country", "status", "previous_rank", RANK)
+        panel.groupBy("country")
+        .agg(*(in_year(year, RANK).alias(f"rank_{year}") for year in range(FIRST_YEAR, LAST_YEAR + 1)))
+        .selectExpr("country", f"stack({len(steps)}, {', '.join(steps)}) AS (year, previous_rank, {RANK})")
+        .where(f"{is_in} OR {was_in}")
+        .selectExpr("year", "country", f"{status} AS status", "previous_rank", RANK)
     )
 
 
-def strongest_change(changes: dict[str, Column]) -> Column:
-    """A struct of the `name` and signed `change` that is largest in size; the earlier wins a tie. Null if all are."""
-    candidates = [
-        F.when(change.isNotNull(), F.struct(F.abs(change).alias("size"), F.lit(-place).alias("precedence"), F.lit(name).alias("name"), change.alias("change")))
-        for place, (name, change) in enumerate(changes.items())
-    ]
-    return F.greatest(*candidates)
-
-
 def leading_factor_changes(panel: DataFrame, start: int = FIRST_YEAR, end: int = LAST_YEAR) -> DataFrame:
-    """For countries present in both years: places and points gained, and the factor that changed most."""
-    moves = (
+    """For countries present in both years: places and points gained, and the factor that changed most.
+
+    Factors that are null in either year do not compete, and the earlier factor wins a tie.
+    """
+    ends = [in_year(year, name).alias(f"{name}_{year}") for year in (start, end) for name in (RANK, *MEASURES)]
+    changes = {name: exact_difference(f"{name}_{end}", f"{name}_{start}") for name in MEASURES}
+    contenders = [
+        f"IF({name} IS NULL, NULL, struct(abs({name}) AS size, {-place} AS place, '{name}' AS name, {name} AS change))"
+        for place, name in enumerate(FACTORS)
+    ]
+    return (
         panel.groupBy("country")
-        .agg(
-            (in_year(start, RANK) - in_year(end, RANK)).alias("delta"),
-            *(exact_difference(in_year(end, name), in_year(start, name)).alias(name) for name in MEASURES),
-        )
-        .where(F.col("delta").isNotNull())
-    )
-    return moves.withColumn("strongest", strongest_change({name: F.col(name) for name in FACTORS})).select(
-        "country",
-        "delta",
-        F.col(SCORE).alias("score_change"),
-        F.col("strongest.name").alias("driver"),
-        F.col("strongest.change").alias("driver_change"),
+        .agg(*ends)
+        .withColumns({"delta": F.expr(f"{RANK}_{start} - {RANK}_{end}"), **changes})
+        .where("delta IS NOT NULL")
+        .selectExpr("country", "delta", f"{SCORE} AS score_change", f"greatest({', '.join(contenders)}) AS most")
+        .selectExpr("* EXCEPT (most)", "most.name AS driver", "most.change AS driver_change")
     )

@@ -31,18 +31,18 @@ from ladderlake.sources.inputs import read_aliases, read_responses
 
 def curation_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole panel condensed into the prompt that asks a model for the most telling countries."""
-    return prompts.curation_prompt(materialize(load_standings(spark, data_dir)))
+    return prompts.curation_prompt(load_standings(spark, data_dir))
 
 
 def rule_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries that the rules select, each with the list that names it and its place there."""
-    return notable_countries(materialize(load_standings(spark, data_dir)))
+    return notable_countries(load_standings(spark, data_dir))
 
 
 def rule_curated_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a curated panel chosen without a model: steady leaders, strongest risers and strongest fallers."""
-    panel = materialize(load_panel(spark, data_dir))
-    curated = picks.rule_curated_panel(panel, notable_countries(panel))
+    panel = load_panel(spark, data_dir)
+    curated = picks.rule_curated_panel(panel, notable_countries(load_standings(spark, data_dir)))
     return fresh_lakehouse(spark, data_dir).write(RULE_CURATED, curated)
 
 
@@ -98,7 +98,7 @@ def pick_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pick_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each answer covers the leaders, risers and fallers that the prompt names."""
-    panel = materialize(load_standings(spark, data_dir))
+    panel = load_standings(spark, data_dir)
     countries = panel.select("country").distinct()
     return picks.rule_agreement(load_parsed(spark, data_dir), countries, notable_countries(panel))
 

@@ -10,13 +10,14 @@ from ladderlake.models.peers import nearest_peers
 from ladderlake.models.profiles import factor_profiles
 from ladderlake.models.year_effects import adjusted_year_means
 from ladderlake.operators import sketches
+from ladderlake.operators.standings import percentiles
 from ladderlake.plans.loading import load_panel, load_reports, load_standings
 from ladderlake.sources.inputs import read_aliases
 
 
 def approx_panel_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of the score and every factor in each year."""
-    return sketches.panel_quantiles(load_panel(spark, data_dir))
+    """Percentiles of the score and every factor in each year, which show the spread behind the marts' means."""
+    return percentiles(load_panel(spark, data_dir))
 
 
 def approx_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ Result = TypeVar("Result")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for this library's jobs. They also run in any other session; none of these settings affects results."""
+    """A session for this library's jobs. They also run in any other one: none of these settings affects results."""
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
@@ -81,6 +81,12 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size of `rows`, judged by its files, is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark jobs at the same time, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
