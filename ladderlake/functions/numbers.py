@@ -17,8 +17,8 @@ _WHOLE_NUMBER = r"\A[+-]?+\d++\z"
 VALUE_TYPES = ("int", "bigint", "double", "string")
 
 
-def _plain(text: str, exponent: int = 0) -> str:
-    """Up to twelve digits with an optional point, times ten to the `exponent`; null for any other text.
+def _plain(text: str) -> str:
+    """Up to twelve digits with an optional point, as a double; null for any other text.
 
     Nearly all values are such, and are read without a regular expression: once an exponent is appended, the cast
     accepts nothing else that starts with a digit. A failed cast is slow, so the common other forms are kept from it.
@@ -27,7 +27,7 @@ def _plain(text: str, exponent: int = 0) -> str:
         f"{text} >= '0' AND {text} < ':' AND octet_length({text}) <= 12"
         f" AND {text} NOT LIKE ALL ('%e%', '%E%', '%,%', '% ')"
     )
-    return f"IF({looks_plain}, try_cast({text} || 'e{exponent}' AS DOUBLE), NULL)"
+    return f"IF({looks_plain}, try_cast({text} || 'e0' AS DOUBLE), NULL)"
 
 
 def _as_double(text: str) -> str:
@@ -45,14 +45,17 @@ def parse_number(text: str) -> Column:
 
 
 def parse_measure(text: str) -> Column:
-    """The number in `text`, rounded to three decimals on its written digits, halves away from zero."""
-    plain = f"BIGINT({_plain(text, exponent=3)} + 0.5D) / 1000"
-    return F.expr(f"coalesce({plain}, DOUBLE({_as_decimal(text, 18, 3)}), round({_as_double(text)}, 3))")
+    """The number in `text`, rounded to three decimals on its written digits, halves away from zero.
+
+    Keep it short: seven of these share one generated method, and the JVM does not compile methods over 8,000 bytes.
+    """
+    return F.expr(f"coalesce(DOUBLE({_as_decimal(text, 18, 3)}), round({_as_double(text)}, 3))")
 
 
 def parse_rank(text: str) -> Column:
     """The number in `text`, cut toward zero; null if that needs more than 32 bits."""
-    readings = (_plain(text), _as_decimal(text, 38, 28), _as_double(text))
+    # A cast would take the decimal through a double, and so lift 11.99999999999999999 to 12.
+    readings = (_plain(text), f"{_as_decimal(text, 38, 28)} DIV 1", _as_double(text))
     return F.expr(f"coalesce({', '.join(f'try_cast({reading} AS INT)' for reading in readings)})")
 
 

@@ -59,7 +59,8 @@ def _compare(stretch: pa.RecordBatch, start: int, stop: int, k: int, reach: int)
             taken = squares.argmin(axis=1)
             nearest[first - start : last - start, position] = taken + low
     distances = np.linalg.norm(points[nearest] - points[start:stop, None], axis=2)
-    peers = pa.StructArray.from_arrays([distances.ravel(), stretch["country"].take(nearest.ravel())], ["distance", "peer"])
+    names = stretch["country"].take(nearest.ravel())
+    peers = pa.StructArray.from_arrays([distances.ravel(), names], ["distance", "peer"])
     lists = pa.ListArray.from_arrays(np.arange(0, nearest.size + 1, k), peers)
     yield pa.record_batch([stretch["country"][start:stop], lists], ["country", "peers"])
 

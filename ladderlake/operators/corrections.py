@@ -17,7 +17,7 @@ ARRIVAL = ("arrived_at", "file_id")
 
 def undelivered(panel: DataFrame) -> DataFrame:
     """Panel rows with a null arrival, which is older than that of any delivered file."""
-    return panel.withColumns({"arrived_at": F.lit(None).cast("timestamp_ntz"), "file_id": F.lit(None).cast("bigint")})
+    return panel.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS arrived_at", "BIGINT(NULL) AS file_id")
 
 
 def newest_rows(rows: DataFrame) -> DataFrame:
@@ -44,24 +44,28 @@ def change_counts(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
+def _versions(entries: DataFrame) -> DataFrame:
+    """The entries whose rank or score differs from the one before, with their `version` and end as `valid_to`."""
+    compared = with_neighbours(in_blocks(entries, PANEL_KEY, ARRIVAL), PANEL_KEY, ARRIVAL, [RANK, SCORE])
+    opening = compared.where(f"previous IS NULL OR previous.{RANK} != {RANK} OR previous.{SCORE} != {SCORE}")
+    versions = with_neighbours(materialize(opening.select(BLOCK, *entries.columns)), PANEL_KEY, ARRIVAL)
+    return versions.selectExpr(*entries.columns, "INT(position) AS version", "following.arrived_at AS valid_to")
+
+
 def version_history(panel: DataFrame, delivered: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each country's yearly rank and score through all corrections, with the time each version was in force.
 
-    The panel's row comes first, then the best row of each file in order of arrival. An entry opens a version if its
-    rank or score differs from the entry before. A country may be in every file, so its entries are cut into blocks.
+    The panel's row comes first, then the best row of each file in order of arrival. A country may be in every file,
+    so its entries are cut into blocks. Most panel rows are in no file, and skip that work.
     """
     reported = valid_reports(delivered.select(*PANEL_KEY, RANK, SCORE, *ARRIVAL))
-    per_file = condense_by_country(reported, aliases, partial(best_rows, per=ARRIVAL), spread_by=["file_id"])
-    entries = undelivered(panel.select(*PANEL_KEY, RANK, SCORE)).unionByName(per_file)
-    compared = with_neighbours(in_blocks(entries, PANEL_KEY, ARRIVAL), PANEL_KEY, ARRIVAL, [RANK, SCORE])
-    repeats = F.col(RANK).eqNullSafe(F.col("previous")[RANK]) & F.col(SCORE).eqNullSafe(F.col("previous")[SCORE])
-    versions = materialize(compared.where(~repeats).select(BLOCK, *entries.columns))
-    return with_neighbours(versions, PANEL_KEY, ARRIVAL).select(
-        *PANEL_KEY,
-        F.col("position").cast("int").alias("version"),
-        RANK,
-        SCORE,
-        "file_id",
-        F.col("arrived_at").alias("valid_from"),
-        F.col("following.arrived_at").alias("valid_to"),
+    per_file = materialize(condense_by_country(reported, aliases, partial(best_rows, per=ARRIVAL), ["file_id"]))
+    corrected = per_file.select(*PANEL_KEY).distinct().withColumn("is_corrected", F.lit(True))
+    published = materialize(panel.select(*PANEL_KEY, RANK, SCORE).join(corrected, list(PANEL_KEY), "left"))
+    entries = undelivered(published.where("is_corrected")).drop("is_corrected").unionByName(per_file)
+    unchanged = published.where("is_corrected IS NULL").selectExpr(*PANEL_KEY, RANK, SCORE, "1 AS version")
+    return (
+        _versions(entries)
+        .unionByName(unchanged, allowMissingColumns=True)
+        .selectExpr(*PANEL_KEY, "version", RANK, SCORE, "file_id", "arrived_at AS valid_from", "valid_to")
     )

@@ -1,6 +1,6 @@
 """Upkeep of the alias table: which aliases are in use, and which panel names probably need one."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.functions.columns import year_set
@@ -44,8 +44,8 @@ def variant_groups(panel: DataFrame) -> DataFrame:
     folded = materialize(names.withColumn("fold", fold_name(F.col("country"))))
     favourites = (
         folded.groupBy("fold")
-        .agg(F.min_by("country", F.struct(-F.col("n_years"), "country")).alias("suggested_name"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
+        .agg(F.expr("min(struct(-n_years, country)).country AS suggested_name"), F.expr("count(*) AS n_names"))
+        .where("n_names > 1")
     )
     return (
         lookup_join(folded, favourites, ["fold"], ["country"])
@@ -61,17 +61,21 @@ def _with_gap_patterns(names: DataFrame) -> DataFrame:
     A pattern is hashed as the short segment around its gap plus hashes of the text before and after, and names are
     carried as hashes, so that a long name is not copied once for each of its characters.
     """
-    name, segment, start, gap, covered = map(F.col, ("country", "segment", "start", "gap", "covered"))
-    width = _SEGMENT - 1 + covered
-    outside = F.xxhash64(F.left(name, start), start, F.substr(name, start + width + 1))
-    pattern = F.xxhash64("outside", F.left(segment, gap), gap, F.substr(segment, gap + covered + 1))
+    width = f"{_SEGMENT - 1} + covered"
     return (
-        names.withColumn("covered", F.explode(F.lit([0, 1])))
-        .where(F.length(name) >= covered)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(name) - covered, F.lit(_SEGMENT))))
-        .select("name_id", "years", "covered", outside.alias("outside"), F.substr(name, start + 1, width).alias("segment"))
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(segment) - covered)))
-        .select("name_id", "years", pattern.alias("pattern"))
+        names.selectExpr("*", "explode(array(0, 1)) AS covered")
+        .where("length(country) >= covered")
+        .selectExpr("*", f"explode(sequence(0, length(country) - covered, {_SEGMENT})) AS start")
+        .selectExpr(
+            "name_id",
+            "years",
+            "covered",
+            f"xxhash64(left(country, start), start, substr(country, start + {width} + 1)) AS outside",
+            f"substr(country, start + 1, {width}) AS segment",
+        )
+        .selectExpr("*", "explode(sequence(0, length(segment) - covered)) AS gap")
+        .withColumn("pattern", F.expr("xxhash64(outside, left(segment, gap), gap, substr(segment, gap + covered + 1))"))
+        .select("name_id", "years", "pattern")
     )
 
 
@@ -81,26 +85,21 @@ def typo_pairs(panel: DataFrame) -> DataFrame:
     Names meet on a shared pattern and on a set of years that fits theirs, so every match is a result: a thousand
     similar names of the same year produce no pairs to discard. A pattern fits at most one name per character.
     """
-
-    def apart(years: Column, others: Column) -> Column:
-        return years.bitwiseAND(others) == 0
-
-    histories = panel.groupBy("country").agg(year_set().alias("years"))
-    names = materialize(histories.where(F.bit_count("years") < len(YEARS)).withColumn("name_id", F.xxhash64("country")))
-    year_sets = F.collect_set("years").over(Window.partitionBy("pattern"))
+    histories = panel.groupBy("country").agg(year_set().alias("years")).where(f"bit_count(years) < {len(YEARS)}")
+    names = materialize(histories.withColumn("name_id", F.xxhash64("country")))
     fitting = (
         _with_gap_patterns(names)
-        .withColumn("wanted", year_sets)
-        .withColumn("wanted", F.explode(F.filter("wanted", lambda others: apart(F.col("years"), others))))
+        .selectExpr("*", "collect_set(years) OVER (PARTITION BY pattern) AS year_sets")
+        .selectExpr("*", "explode(filter(year_sets, others -> (years & others) = 0)) AS wanted")
     )
-    seekers = fitting.select("pattern", F.col("years").alias("years_a"), F.col("wanted").alias("years_b"), F.col("name_id").alias("id_a"))
-    partners = fitting.select("pattern", F.col("wanted").alias("years_a"), F.col("years").alias("years_b"), F.col("name_id").alias("id_b"))
+    seekers = fitting.selectExpr("pattern", "years AS years_a", "wanted AS years_b", "name_id AS id_a")
+    partners = fitting.selectExpr("pattern", "wanted AS years_a", "years AS years_b", "name_id AS id_b")
+    # Spark sizes the patterns by their names, of which there are far fewer, and might broadcast them.
     pairs = seekers.join(partners.hint("merge"), ["pattern", "years_a", "years_b"]).drop("pattern").distinct()
     for side in "ab":
-        spelt = names.select(F.col("name_id").alias(f"id_{side}"), F.col("years").alias(f"years_{side}"), F.col("country").alias(f"country_{side}"))
+        spelt = names.selectExpr(f"name_id AS id_{side}", f"years AS years_{side}", f"country AS country_{side}")
         pairs = pairs.join(spelt.hint("merge"), [f"id_{side}", f"years_{side}"])
     # The texts have the last word, in case two hashes collided.
-    confirmed = (F.col("country_a") < F.col("country_b")) & (F.levenshtein("country_a", "country_b", 1) == 1)
-    return pairs.where(confirmed).select(
-        "country_a", "country_b", *(F.bit_count(f"years_{side}").cast("bigint").alias(f"n_years_{side}") for side in "ab")
+    return pairs.where("country_a < country_b AND levenshtein(country_a, country_b, 1) = 1").selectExpr(
+        "country_a", "country_b", *(f"BIGINT(bit_count(years_{side})) AS n_years_{side}" for side in "ab")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.functions.numbers import parse_number
-from ladderlake.operators.aliases import apply_aliases, condense_by_country
+from ladderlake.operators.aliases import condense_by_country
 from ladderlake.operators.conform import clean, reject_reason, valid_reports
 from ladderlake.operators.joins import with_all_keys
 from ladderlake.schema import MEASURES, PANEL_COLUMNS, PANEL_KEY, RANK, SCORE, YEARS
@@ -54,22 +54,33 @@ def row_accounting(reports: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(reports: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The countries with several valid reports in a year, and how far these differ in values and spelling."""
-    valid = valid_reports(reports.withColumn("spelling", F.col("country")))
-    versions = valid.groupBy(*PANEL_KEY, "spelling", RANK, *MEASURES).agg(F.count("*").alias("n"))
+    """The countries with several valid reports in a year, and how far these differ in values and spelling.
+
+    Each report counts once for its values and once for its spelling, so one grouping finds the different ones of both.
+    """
+    values = (RANK, *MEASURES)
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*PANEL_KEY, "spelling", *values).agg(F.sum("n").alias("n"))
+
+    mentions = (
+        valid_reports(reports.withColumn("spelling", F.col("country")))
+        .selectExpr(*PANEL_KEY, f"stack(2, NULL, struct({', '.join(values)}), spelling, NULL) AS (spelling, version)")
+        .selectExpr(*PANEL_KEY, "spelling", "version.*", "IF(spelling IS NULL, 1, 0) AS n")
+    )
     return (
-        apply_aliases(versions, aliases, spread_by=["spelling", RANK, *MEASURES])
+        condense_by_country(mentions, aliases, add_up, spread_by=["spelling", *values])
         .groupBy(*PANEL_KEY)
         .agg(
             F.sum("n").alias("n_rows"),
-            F.count_distinct(F.struct(RANK, *MEASURES)).alias("n_versions"),
-            F.count_distinct("spelling").alias("n_spellings"),
+            F.count(RANK).alias("n_versions"),
+            F.count("spelling").alias("n_spellings"),
             F.min(RANK).alias("min_rank"),
             F.max(RANK).alias("max_rank"),
             F.min(SCORE).alias("min_score"),
             F.max(SCORE).alias("max_score"),
         )
-        .where(F.col("n_rows") > 1)
+        .where("n_rows > 1")
     )
 
 

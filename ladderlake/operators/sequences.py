@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.runtime import materialize
+from ladderlake.runtime import fits_broadcast, materialize
 
 BLOCK = "_block"
 
@@ -41,15 +41,22 @@ def with_running_total(
 ) -> DataFrame:
     """Add `before`, the total weight of the group's earlier rows, and `total`, that of the whole group.
 
-    `block` must never fall along `order`, and should cut a group into many blocks of moderate size.
+    `block` must never fall along `order`, and should cut a group into many blocks of moderate size. Rows that are
+    known to be few need no blocks.
     """
+
+    def before_in(group: Sequence[str]) -> str:
+        return f"sum({weight}) {_over(group, order, 'ROWS UNBOUNDED PRECEDING')} - {weight}"
+
+    if fits_broadcast(rows):
+        return rows.selectExpr("*", f"{before_in(keys)} AS before", f"sum({weight}) {_over(keys)} AS total")
     blocked = rows.selectExpr("*", f"{block} AS {BLOCK}")
     sizes = blocked.groupBy(*keys, BLOCK).agg(F.expr(f"sum({weight}) AS size"))
     offsets = sizes.selectExpr(
         *keys, BLOCK, f"sum(size) {_over(keys, [BLOCK])} - size AS before", f"sum(size) {_over(keys)} AS total"
     )
-    before = f"before + sum({weight}) {_over([*keys, BLOCK], order, 'ROWS UNBOUNDED PRECEDING')} - {weight}"
-    return blocked.join(offsets, [*keys, BLOCK]).withColumn("before", F.expr(before)).drop(BLOCK)
+    before = F.expr(f"before + {before_in([*keys, BLOCK])}")
+    return blocked.join(offsets, [*keys, BLOCK]).withColumn("before", before).drop(BLOCK)
 
 
 def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -25,10 +25,10 @@ def _with_values(panel: DataFrame, measures: Sequence[str]) -> DataFrame:
 def _with_score_places(panel: DataFrame) -> DataFrame:
     """Add `before`, the number of higher scores in the row's year, and `total`, the number of rows of that year."""
     rows = materialize(panel.select("year", "country", SCORE, RANK))
-    counts = rows.groupBy("year", SCORE).count()
+    # Stored, the counts have a known size, usually a few thousand per year, and the panel need not be shuffled.
+    counts = materialize(rows.groupBy("year", SCORE).count())
     places = with_running_total(counts, ["year"], [f"{SCORE} DESC"], block=f"rint(-{SCORE})", weight="count")
-    # Stored, the places have a known size, usually a few thousand per year, and the panel need not be shuffled.
-    return lookup_join(rows, materialize(places.drop("count")), ["year", SCORE], ["country"])
+    return lookup_join(rows, places.drop("count"), ["year", SCORE], ["country"])
 
 
 def recompute_ranks(panel: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def percentiles(
 
     Counting equal values is cheaper than a quantile sketch here, has no error, and gives the same result every time.
     """
-    counts = _with_values(panel, measures).groupBy("year", "index", "value").count()
+    counts = materialize(_with_values(panel, measures).groupBy("year", "index", "value").count())
     return (
         with_running_total(counts, ["year", "index"], ["value"], block="rint(value)", weight="count")
         .withColumn("percent", F.explode(F.lit(list(percents))))

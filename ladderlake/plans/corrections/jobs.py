@@ -1,7 +1,5 @@
 """Jobs that change the stored panel in place. Each can be repeated, or restarted after a failure, without harm."""
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +12,12 @@ from ladderlake.runtime import staged
 from ladderlake.schema import MEASURES, PANEL_KEY, SCORE, YEARS, file_name
 from ladderlake.sources.lakehouse import Lakehouse
 
+_COUNTS = ["n_inserted", "n_updated", "n_countries"]
+_MEANS = ["avg_score_before", *(f"avg_{name}" for name in MEASURES)]
+
 
-def _staged_corrections(lake: Lakehouse, deliveries: DataFrame, aliases: DataFrame) -> AbstractContextManager[DataFrame]:
-    return staged(lake.spark, corrections.latest_corrections(delivered_reports(inspect_files(deliveries)), aliases))
+def _corrections(deliveries: DataFrame, aliases: DataFrame) -> DataFrame:
+    return corrections.latest_corrections(delivered_reports(inspect_files(deliveries)), aliases)
 
 
 def merge_deliveries(lake: Lakehouse, deliveries: DataFrame, aliases: DataFrame) -> None:
@@ -24,14 +25,14 @@ def merge_deliveries(lake: Lakehouse, deliveries: DataFrame, aliases: DataFrame)
 
     Every stored row remembers the arrival of its file, so deliveries may be merged in any order and any grouping.
     """
-    with _staged_corrections(lake, deliveries, aliases) as changes:
+    with staged(lake.spark, _corrections(deliveries, aliases)) as changes:
         lake.merge(PANEL, changes, PANEL_KEY, choose=corrections.newest_rows)
 
 
 def merge_and_refresh(lake: Lakehouse, deliveries: DataFrame, aliases: DataFrame) -> DataFrame:
     """`merge_deliveries`, then update the yearly marts, which must match the panel before. Returns what changed."""
     means_before = lake.read(SCORE_AVERAGES).withColumnRenamed(f"avg_{SCORE}", "avg_score_before")
-    with _staged_corrections(lake, deliveries, aliases) as changes:
+    with staged(lake.spark, _corrections(deliveries, aliases)) as changes:
         touched = lake.partitions_of(PANEL, changes)
         counts = corrections.change_counts(lake.read(PANEL, touched), changes)
         with staged(lake.spark, counts.join(means_before, "year", "full")) as before:
@@ -40,10 +41,7 @@ def merge_and_refresh(lake: Lakehouse, deliveries: DataFrame, aliases: DataFrame
             report = lake.read(PANEL_TOTALS).groupBy("year").agg(F.sum("n_countries").alias("n_countries"))
             for part in (before, lake.read(SCORE_AVERAGES), lake.read(FACTOR_AVERAGES)):
                 report = report.join(part, "year")
-            report = report.fillna(0, ["n_inserted", "n_updated"]).select(
-                "year", "n_inserted", "n_updated", "n_countries", "avg_score_before", *(f"avg_{name}" for name in MEASURES)
-            )
-            return lake.write(REFRESH_REPORT, report)
+            return lake.write(REFRESH_REPORT, report.fillna(0, _COUNTS).select("year", *_COUNTS, *_MEANS))
 
 
 def restate_year(lake: Lakehouse, year: int, deliveries: DataFrame, aliases: DataFrame) -> None:

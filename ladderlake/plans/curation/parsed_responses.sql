@@ -14,5 +14,6 @@ SELECT response_id, llm_model, answered_at,
        CASE WHEN span IS NULL THEN 'no_object' WHEN document IS NULL THEN 'bad_json' ELSE 'ok' END AS status,
        json_extract_string(document, '$.important_countries[*]') AS important_countries,
        json_extract_string(document, '$.key_insights[*]') AS key_insights,
-       CASE WHEN document IS NOT NULL THEN coalesce(json_extract_string(document, '$.reasoning'), 'N/A') END AS reasoning
+       CASE WHEN document IS NOT NULL THEN coalesce(json_extract_string(document, '$.reasoning'), 'N/A')
+       END AS reasoning
 FROM documents

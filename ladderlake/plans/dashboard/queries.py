@@ -42,4 +42,5 @@ def dashboard_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_country_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every usable answer, how many different countries it keeps."""
     parsed = load_parsed(spark, data_dir)
-    return dashboard.country_count(curated_panels(parsed, load_countries(spark, data_dir)), usable_answers(parsed), _RUN)
+    curated = curated_panels(parsed, load_countries(spark, data_dir))
+    return dashboard.country_count(curated, usable_answers(parsed), _RUN)

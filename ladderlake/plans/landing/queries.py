@@ -10,7 +10,7 @@ from ladderlake.sources.landing import LandingFolder
 
 
 def landing_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the deliveries in a new folder and list it. The load is issued twice, as by a retry; the second is skipped."""
+    """Land the deliveries in a new folder and list it. A second load, as by a retry, is skipped."""
     landing, delivered = LandingFolder(new_folder(spark, "landing")), read_deliveries(spark, data_dir)
     landing.land_once(delivered)
     landing.land_once(delivered)

@@ -1,4 +1,4 @@
-"""What most queries start from, read from a data folder, and the lakehouse in which a single query stores its tables."""
+"""What most queries start from, read from a data folder, and the lakehouse in which a query stores its tables."""
 
 import math
 from collections.abc import Sequence

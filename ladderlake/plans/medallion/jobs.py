@@ -13,7 +13,7 @@ from ladderlake.operators.deliveries import inspect_files, raw_columns, raw_rows
 from ladderlake.operators.panel import build_panel
 from ladderlake.plans.gold.jobs import MARTS, rebuild_marts
 from ladderlake.plans.tables import FACTOR_AVERAGES, PANEL, RANKINGS, RAW, REFUSED_FILES, SCORE_AVERAGES, TOP_TEN
-from ladderlake.runtime import in_parallel, small_frame, staged
+from ladderlake.runtime import small_frame, staged
 from ladderlake.schema import SOURCE_COLUMNS, YEARS, file_name
 from ladderlake.sources.lakehouse import Lakehouse, Table
 
@@ -24,23 +24,21 @@ ALL_TABLES = (*BRONZE, PANEL, *MARTS)
 
 
 def load_bronze(lake: Lakehouse, tables: Sequence[Table] = BRONZE, run: str | None = None) -> list[int]:
-    """Replace the bronze tables from the landing folder, and return the years that have accepted files.
+    """Replace bronze tables from the landing folder, and return those of their years that have accepted files.
 
-    One pass over the files finds the refused ones and each year's columns; then each year reads its own files.
-    A year without accepted files gets an empty table with its source columns.
+    A table's columns are known only once all headers are. Each file is still opened a single time: its lines are
+    staged by year. A year without accepted files gets an empty table with its source columns.
     """
-    with staged(lake.spark, inspect_files(lake.landing.read()).drop("header", "lines")) as checked:
-        columns = raw_columns(checked)
-
-        def rows_of(table: Table) -> DataFrame:
-            if table == REFUSED_FILES:
-                return refused_files(checked)
-            (year,) = (year for year in YEARS if RAW[year] == table)
-            files = inspect_files(lake.landing.read(file_name(year)))
-            return raw_rows(files, columns.get(year, list(SOURCE_COLUMNS[year].values())))
-
-        in_parallel(lake.spark, lambda table: lake.write(table, rows_of(table), run), tables)
-    return sorted(columns)
+    years = [year for year in YEARS if RAW[year] in tables]
+    landed = lake.landing.read(None if REFUSED_FILES in tables else [file_name(year) for year in years])
+    with staged(lake.spark, inspect_files(landed).drop("header"), partition_by=["year"]) as files:
+        columns = raw_columns(files)
+        rows = {REFUSED_FILES: refused_files(files)}
+        for year in years:
+            names = columns.get(year, list(SOURCE_COLUMNS[year].values()))
+            rows[RAW[year]] = raw_rows(files.where(f"year = {year}"), names)
+        lake.write_all({table: rows[table] for table in tables}, run)
+    return [year for year in years if year in columns]
 
 
 def _panel_rows(lake: Lakehouse, aliases: DataFrame) -> DataFrame:
@@ -61,10 +59,9 @@ def run_medallion(
     """
     lake.set_up()
     lake.landing.land_new(deliveries)
-    run_id = run_id or uuid.uuid4().hex
-    run = f"{run_id} on {lake.landing.manifest().count()} files"
+    run = f"{run_id or uuid.uuid4().hex} on {lake.landing.manifest().count()} files"
     wanted = ALL_TABLES[: ALL_TABLES.index(stop_after) + 1] if stop_after else ALL_TABLES
-    pending = [table for table in wanted if lake.written_by(table) != run]
+    pending = [table for table in wanted if run_id is None or lake.written_by(table) != run]
     log.info("Run %s has %d of %d tables to write", run, len(pending), len(ALL_TABLES))
     if bronze := [table for table in BRONZE if table in pending]:
         load_bronze(lake, bronze, run)
@@ -77,7 +74,7 @@ def run_medallion(
 def run_from_raw_tables(lake: Lakehouse, raw_tables: Mapping[int, DataFrame], aliases: DataFrame) -> None:
     """Rebuild all layers from one raw table per year, such as `read_yearly_csv` or `read_raw_tables` give."""
     lake.set_up()
-    in_parallel(lake.spark, lambda year: lake.write(RAW[year], raw_tables[year]), YEARS)
+    lake.write_all({RAW[year]: raw_tables[year] for year in YEARS})
     lake.write(PANEL, _panel_rows(lake, aliases))
     rebuild_marts(lake)
 
@@ -93,6 +90,6 @@ def layer_summary(lake: Lakehouse) -> DataFrame:
     }
     entries = small_frame(lake.spark, [(year, None) for year in YEARS], "year int, counter string")
     for counter, rows in counted.items():
-        entries = entries.unionByName(rows.select("year", F.lit(counter).alias("counter")))
-    counts = entries.groupBy("year").agg(*(F.count_if(F.col("counter") == name).alias(name) for name in counted))
+        entries = entries.unionByName(rows.selectExpr("year", f"'{counter}' AS counter"))
+    counts = entries.groupBy("year").agg(*(F.expr(f"count_if(counter = '{name}') AS {name}") for name in counted))
     return counts.join(lake.read(SCORE_AVERAGES), "year", "left").join(lake.read(FACTOR_AVERAGES), "year", "left")

@@ -3,10 +3,10 @@
 from ladderlake.schema import YEARS
 from ladderlake.sources.lakehouse import Table
 
-RAW = {year: Table("bronze", f"raw_{year}", f"The rows reported for {year}, unchanged, under safe column names") for year in YEARS}
+RAW = {year: Table("bronze", f"raw_{year}", f"The rows of {year}, unchanged, under safe names") for year in YEARS}
 RAW_REPORTS = Table("bronze", "raw_reports", "The rows of all streamed files as unchanged text, under standard names")
-REFUSED_FILES = Table("bronze", "refused_files", "Landed files that were not loaded, with the reason")
-REFUSED_STREAMED_FILES = Table("bronze", "refused_streamed_files", "Streamed files that were not loaded, with the reason")
+REFUSED_FILES = Table("bronze", "refused_files", "Landed files that were not loaded, and why")
+REFUSED_STREAMED_FILES = Table("bronze", "refused_streamed_files", "Streamed files that were not loaded, and why")
 MODEL_CALLS = Table("bronze", "model_calls", "The raw answer or the error of every call to a model")
 
 PANEL = Table("silver", "panel", "One cleaned, typed row per country and year", ("year",), shard_by="country")

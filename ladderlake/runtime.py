@@ -18,6 +18,9 @@ from ladderlake.sources.filesystem import SharedPath
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MOST_BYTES_PER_TASK = 128 * 1024**2
+_LEAST_BYTES_PER_TASK = 384 * 1024
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for this library's jobs. They also run in any other one: none of these settings affects results."""
@@ -48,8 +51,8 @@ def new_folder(spark: SparkSession, purpose: str) -> SharedPath:
     return SharedPath.of(spark, _shared_folder(spark)) / "ladderlake" / f"{purpose}_{uuid.uuid4().hex}"
 
 
-def _write_and_reopen(rows: DataFrame, folder: SharedPath) -> DataFrame:
-    rows.write.parquet(folder.uri)
+def _write_and_reopen(rows: DataFrame, folder: SharedPath, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(folder.uri, partitionBy=list(partition_by) or None)
     return folder.spark.read.schema(rows.schema).parquet(folder.uri)
 
 
@@ -65,11 +68,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+def staged(spark: SparkSession, rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like `materialize`, but only for the length of a block, so that long-running jobs leave nothing behind."""
     folder = new_folder(spark, "stage")
     try:
-        yield _write_and_reopen(rows, folder)
+        yield _write_and_reopen(rows, folder, partition_by)
     finally:
         folder.remove()
 
@@ -81,10 +84,20 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of `rows`: that of their files, and far too high after a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of `rows`, judged by its files, is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    """Whether `rows` are known to be within `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def text_tasks(spark: SparkSession, n_bytes: int) -> int:
+    """Into how many tasks to cut the parsing of so much text: one per core, unless they get too small or too large."""
+    per_core = n_bytes / spark.sparkContext.defaultParallelism
+    return max(1, round(n_bytes / min(max(per_core, _LEAST_BYTES_PER_TASK), MOST_BYTES_PER_TASK)))
 
 
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladderlake.runtime import in_parallel, small_frame
+from ladderlake.runtime import MOST_BYTES_PER_TASK, estimated_bytes, in_parallel, small_frame, text_tasks
 from ladderlake.schema import ALIAS_SCHEMA, DELIVERY_SCHEMA, PUBLISHED_ALIASES, RESPONSE_SCHEMA, YEARS
 from ladderlake.sources.filesystem import SharedPath
 
@@ -13,6 +13,14 @@ def _location(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def _read_texts(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """A table of long texts. One that may have too few row groups to keep all cores busy parsing is dealt out."""
+    rows = spark.read.schema(schema).parquet(location)
+    n_bytes = estimated_bytes(rows)
+    tasks = text_tasks(spark, n_bytes)
+    return rows.repartition(tasks) if tasks > 1 and 2 * n_bytes < tasks * MOST_BYTES_PER_TASK else rows
+
+
 def read_raw_tables(spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS) -> dict[int, DataFrame]:
     """The raw table of each year with the columns it really has, so that an absent one is noticed."""
     tables = in_parallel(spark, lambda year: spark.read.parquet(_location(data_dir, f"raw_{year}")), years)
@@ -31,15 +39,15 @@ def published_aliases(spark: SparkSession) -> DataFrame:
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered CSV files, one row per file with its whole text."""
-    return spark.read.schema(DELIVERY_SCHEMA).parquet(_location(data_dir, "landing_files"))
+    return _read_texts(spark, _location(data_dir, "landing_files"), DELIVERY_SCHEMA)
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of model calls. An entry may be logged more than once."""
-    return spark.read.schema(RESPONSE_SCHEMA).parquet(_location(data_dir, "model_responses"))
+    return _read_texts(spark, _location(data_dir, "model_responses"), RESPONSE_SCHEMA)
 
 
 def report_bytes(spark: SparkSession, data_dir: str) -> int:
     """The stored size of the tables that can feed the panel."""
-    tables = ["landing_files", *(f"raw_{year}" for year in YEARS)]
-    return sum(SharedPath.of(spark, _location(data_dir, table)).size() for table in tables)
+    folder = SharedPath.of(spark, data_dir)
+    return sum((folder / f"{table}.parquet").size() for table in ("landing_files", *(f"raw_{year}" for year in YEARS)))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,17 +51,17 @@ class _Layout:
     @property
     def label(self) -> Column:
         """A row's partition as SQL spells it: `year=2019, shard_of_64=3`."""
-        return F.format_string(", ".join(f"{name}=%d" for name in self.columns), *self.columns)
+        return F.expr(" || ', ' || ".join(f"'{name}=' || {name}" for name in self.columns))
 
     def place(self, rows: DataFrame) -> DataFrame:
         if not self.table.shard_by:
             return rows
-        shard = F.pmod(F.xxhash64(self.table.shard_by), F.lit(self.shards))
-        return rows.withColumn(self.columns[-1], shard.cast("int"))
+        return rows.withColumn(self.columns[-1], F.expr(f"INT(pmod(xxhash64({self.table.shard_by}), {self.shards}))"))
 
     def labels_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` fall into: at most years times shards, whatever the number of rows."""
-        return {label for (label,) in self.place(rows).select(self.label).distinct().collect()}
+        partitions = self.place(rows).selectExpr(*self.columns).distinct()
+        return {label for (label,) in partitions.select(self.label).collect()}
 
     def writer(self, rows: DataFrame):
         placed = self.place(rows)
@@ -91,15 +92,17 @@ class Lakehouse:
     landing_dir: str | None = None
     shards: int = 1
 
-    @property
-    def landing(self) -> LandingFolder:
-        return LandingFolder(SharedPath.of(self.spark, self.landing_dir or f"{self.root}/landing"))
+    @cached_property
+    def folder(self) -> SharedPath:
+        return SharedPath.of(self.spark, self.root)
 
-    def path(self, *parts: str) -> SharedPath:
-        return SharedPath.of(self.spark, "/".join([self.root, *parts]))
+    @cached_property
+    def landing(self) -> LandingFolder:
+        elsewhere = self.landing_dir and SharedPath.of(self.spark, self.landing_dir)
+        return LandingFolder(elsewhere or self.folder / "landing")
 
     def location(self, table: Table) -> SharedPath:
-        return self.path(table.layer, table.name)
+        return self.folder / table.layer / table.name
 
     def full_name(self, table: Table) -> str:
         return f"{getattr(self, table.layer)}.{table.name}"
@@ -107,7 +110,7 @@ class Lakehouse:
     def set_up(self) -> None:
         """Create the namespaces and the landing folder where absent, then verify that all of them exist."""
         for layer in LAYERS:
-            location = _sql_text(self.path(layer).uri)
+            location = _sql_text((self.folder / layer).uri)
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {getattr(self, layer)} LOCATION {location}")
         self.landing.folder.create()
         if missing := self.missing():

@@ -7,14 +7,14 @@ Executors write, list and read the files. Reads start from the manifest, so no p
 """
 
 import logging
-import math
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.runtime import small_frame
+from ladderlake.runtime import small_frame, text_tasks
 from ladderlake.sources import landing_tasks
 from ladderlake.sources.filesystem import SharedPath
 
@@ -23,8 +23,6 @@ log = logging.getLogger(__name__)
 _MANIFEST_SCHEMA = "file_id bigint, file_name string, arrived_at timestamp_ntz, path string, n_bytes bigint"
 _SHELVES = 1024
 _STORED_NAME_LENGTH = 100
-_MOST_BYTES_PER_TASK = 128 * 1024**2
-_LEAST_BYTES_PER_TASK = 512 * 1024
 
 
 @dataclass(frozen=True)
@@ -44,14 +42,13 @@ class LandingFolder:
     def land_new(self, deliveries: DataFrame) -> None:
         """Store the deliveries that have not landed yet. An interrupted call is completed by the next one."""
         self.folder.create()
-        shelf = F.pmod(F.xxhash64("file_id"), F.lit(_SHELVES))
-        name = F.right(F.regexp_replace("file_name", r"[^A-Za-z0-9.-]", "_"), F.lit(_STORED_NAME_LENGTH))
-        new_files = deliveries.join(self.manifest(), "file_id", "left_anti").select(
+        name = f"right(regexp_replace(file_name, '[^A-Za-z0-9.-]', '_'), {_STORED_NAME_LENGTH})"
+        new_files = deliveries.join(self.manifest(), "file_id", "left_anti").selectExpr(
             "file_id",
             "file_name",
             "arrived_at",
-            F.format_string("%d/%d_%s", shelf, "file_id", name).alias("path"),
-            F.octet_length("content").cast("bigint").alias("n_bytes"),
+            f"format_string('%d/%d_%s', pmod(xxhash64(file_id), {_SHELVES}), file_id, {name}) AS path",
+            "BIGINT(octet_length(content)) AS n_bytes",
             "content",
         )
         landed = new_files.mapInArrow(partial(landing_tasks.store_files, self.folder.uri), _MANIFEST_SCHEMA)
@@ -73,12 +70,10 @@ class LandingFolder:
         named = found.hint("merge").join(self.manifest().drop("n_bytes"), "path")
         return named.select("file_id", "file_name", "n_bytes")
 
-    def read(self, file_name: str | None = None) -> DataFrame:
-        """The landed files, or those delivered as `file_name`, in the shape of the delivery table."""
-        files = self.manifest() if file_name is None else self.manifest().where(F.col("file_name") == file_name)
-        n_bytes = files.agg(F.sum("n_bytes")).first()[0] or 1
-        cores = self.folder.spark.sparkContext.defaultParallelism
-        tasks = math.ceil(n_bytes / min(max(n_bytes / cores, _LEAST_BYTES_PER_TASK), _MOST_BYTES_PER_TASK))
+    def read(self, file_names: Collection[str] | None = None) -> DataFrame:
+        """The landed files, or those delivered under one of `file_names`, in the shape of the delivery table."""
+        files = self.manifest() if file_names is None else self.manifest().where(F.col("file_name").isin(*file_names))
+        tasks = text_tasks(self.folder.spark, files.agg(F.sum("n_bytes")).first()[0] or 0)
         load = partial(landing_tasks.load_files, self.folder.uri)
         loaded = files.repartition(tasks, "file_id").mapInArrow(load, f"{_MANIFEST_SCHEMA}, content binary")
-        return loaded.select("file_id", "file_name", "arrived_at", F.col("content").cast("string"))
+        return loaded.selectExpr("file_id", "file_name", "arrived_at", "STRING(content) AS content")

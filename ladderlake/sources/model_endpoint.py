@@ -43,7 +43,8 @@ class ChatEndpoint:
 
     def ask(self, prompt: str) -> str:
         """The model's text for one prompt."""
-        payload = {"model": self.model, "max_tokens": self.max_tokens, "messages": [{"role": "user", "content": prompt}]}
+        conversation = [{"role": "user", "content": prompt}]
+        payload = {"model": self.model, "max_tokens": self.max_tokens, "messages": conversation}
         request = urllib.request.Request(self.url, json.dumps(payload).encode(), {"Content-Type": "application/json"})
         if self.token_variable:
             request.add_unredirected_header("Authorization", f"Bearer {os.environ[self.token_variable].strip()}")

@@ -23,7 +23,8 @@ from ladderlake.sources.lakehouse import Lakehouse, Table
 
 
 def _writer(lake: Lakehouse, table: Table, stream: DataFrame, every: str | None) -> DataStreamWriter:
-    writer = stream.writeStream.option("checkpointLocation", lake.path("progress", table.layer, table.name).uri)
+    progress = lake.folder / "progress" / table.layer / table.name
+    writer = stream.writeStream.option("checkpointLocation", progress.uri)
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
@@ -98,7 +99,7 @@ def keep_top_ten_current(
 def keep_selections_current(
     lake: Lakehouse, responses: DataFrame, countries: DataFrame, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Replace a model's stored valid picks whenever a newer usable answer arrives. The state is one answer per model."""
+    """Replace a model's stored valid picks when a newer usable answer arrives. The state is one answer per model."""
 
     def selections_in(newest: DataFrame) -> DataFrame:
         checked = picks.with_validity(picks.different_picks(newest), countries)

@@ -26,7 +26,9 @@ def run_to_end(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def replay(tables: Sequence[DataFrame], start_job: Callable[..., Sequence[StreamingQuery]], instalments: int = 3) -> None:
+def replay(
+    tables: Sequence[DataFrame], start_job: Callable[..., Sequence[StreamingQuery]], instalments: int = 3
+) -> None:
     """Feed every row of `tables`, unchanged, to a streaming job in several instalments.
 
     `start_job` gets one stream per table. It is started anew for each instalment and resumes from its checkpoint.
