@@ -30,7 +30,7 @@ _ALIASES = {
 _NAMES = _COMMON_NAMES * 10 + [f"  {name} " for name in _COMMON_NAMES] + _RARE_NAMES + list(_ALIASES)[:-1] * 2
 _RANKS = [*map(str, [1, 2, 2, 3, 5, 5, 6, 10, 10, 11, 12, 40] * 3), "2.0", "10.9", " 7\t", "+3", "1e1", "2147483647"]
 _BAD_RANKS = ["0", "0.7", "-1", "=2", "2nd", "2147483648", "1e20", "NaN", "", None]
-_NUMBERS = ["5.5", "5.5", "5.5", "0.5005", "1.0015", "-0.0005", "7.123456", "5.3E+00", "+.4", "6.", " 4.25 ", "0", "912.5"]
+_NUMBERS = [*["5.5"] * 3, "0.5005", "1.0015", "-0.0005", "7.123456", "5.3E+00", "+.4", "6.", " 4.25 ", "0", "912.5"]
 _BAD_NUMBERS = ["N/A", "NaN", "inf", "-Infinity", "1,5", "1.5d", "0x10", "٥", "1e999", "5 ", " ", "", None]
 _REGIONS = ["North", "North ", "South", "Far, East", "", "  ", None]
 _INSIGHTS = ["Scores are flat.", "scores  are\tflat. ", "The group {A, B} moves together.", "ÉLAN leads.", "", None, 12]
@@ -48,7 +48,8 @@ def _values(rng: random.Random) -> list[str | None]:
 
 
 def _file_content(rng: random.Random, year: int) -> str:
-    spelt = [rng.choice([name, name.upper(), name.replace("_", rng.choice(" ."))]) for name in SOURCE_COLUMNS[year].values()]
+    sources = SOURCE_COLUMNS[year].values()
+    spelt = [rng.choice([name, name.upper(), name.replace("_", rng.choice(" ."))]) for name in sources]
     header = spelt + rng.choice([[], [], ["Notes, free (text)"], ["a`b;c=d", ""], ["", ""], ["GENEROSITY"], ["()"]])
     order = rng.sample(range(len(header)), len(header) - (rng.random() < 0.1))
     text = io.StringIO()
@@ -86,7 +87,8 @@ def _responses(rng: random.Random) -> list[tuple]:
     texts = [_answer(rng) for _ in range(50)] + _MALFORMED_ANSWERS
     models = ["big", "big", "big", "Big", "small/v2", ""]
     log = [(index, rng.choice(models), day(rng.randrange(12) / 3), text) for index, text in enumerate(texts)]
-    return [*log, *log[::7], (998, "mute", day(1), None), (999, "vague", day(1), '{"important_countries": ["Nowhere"]}')]
+    fruitless = [(998, "mute", day(1), None), (999, "vague", day(1), '{"important_countries": ["Nowhere"]}')]
+    return [*log, *log[::7], *fruitless]
 
 
 def write(folder: Path, seed: int = 0) -> str:

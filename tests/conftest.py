@@ -7,7 +7,7 @@ import pytest
 from ladderlake.runtime import build_session
 from ladderlake.sources.lakehouse import LAYERS, Lakehouse
 from tests import awkward_data
-from tests.support import session_settings, write_inputs
+from tests.support import LARGE_TABLE_PLANS, session_settings, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -16,10 +16,12 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    # Tasks get a second attempt, as on a cluster.
+    session = build_session("local[*,2]", settings)
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -55,7 +57,12 @@ def lake(spark, tmp_path) -> Lakehouse:
 
 @pytest.fixture
 def large_table_plans(spark):
-    """Plan as for tables that are too large to broadcast or to gather in one partition."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+    with session_settings(spark, LARGE_TABLE_PLANS):
+        yield
+
+
+@pytest.fixture(params=["small tables", "large tables"])
+def either_plans(request, spark):
+    """Run a test with the plans for small tables, and again with those for large ones."""
+    with session_settings(spark, LARGE_TABLE_PLANS if request.param == "large tables" else {}):
         yield

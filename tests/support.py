@@ -16,17 +16,24 @@ from ladderlake.expected import expected_sql
 from ladderlake.runtime import small_frame
 from ladderlake.schema import (
     ALIAS_SCHEMA,
+    DELIVERY_SCHEMA,
     FACTORS,
     MEASURES,
     RANK,
     REGION_YEARS,
     REPORT_COLUMNS,
+    RESPONSE_SCHEMA,
     SOURCE_COLUMNS,
     YEARS,
 )
 
 PANEL_SCHEMA = ", ".join(["year int", "country string", f"{RANK} int", *(f"{name} double" for name in MEASURES)])
 REPORT_SCHEMA = ", ".join(["year int", *(f"{name} string" for name in REPORT_COLUMNS)])
+# Plan as for tables that are too large to broadcast or to gather in one partition.
+LARGE_TABLE_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def day(number: float) -> datetime:
@@ -51,6 +58,14 @@ def aliases_of(spark: SparkSession, aliases: Mapping[str, str] | None = None) ->
     return small_frame(spark, (aliases or {}).items(), ALIAS_SCHEMA)
 
 
+def deliveries_of(spark: SparkSession, *rows: Sequence) -> DataFrame:
+    return small_frame(spark, rows, DELIVERY_SCHEMA)
+
+
+def responses_of(spark: SparkSession, *rows: Sequence) -> DataFrame:
+    return small_frame(spark, rows, RESPONSE_SCHEMA)
+
+
 def delivery(file_id: int, year: int, arrival_day: float, *lines: str) -> tuple:
     """A well-formed delivered file whose lines hold country, rank, score and factors in their standard order."""
     return file_id, f"{year}.csv", day(arrival_day), "\n".join([",".join(SOURCE_COLUMNS[year].values()), *lines])
@@ -117,6 +132,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _in_order((result.select(*columns) if columns else result).collect())
 
 
+def stored_files(uri: str) -> set[Path]:
+    """The Parquet files below a local folder. Spark never writes two files of the same name."""
+    return set(Path(uri.removeprefix("file:")).rglob("*.parquet"))
+
+
 def _close(actual, expected) -> bool:
     both_floats = isinstance(actual, float) and isinstance(expected, float)
     return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) if both_floats else actual == expected

@@ -1,32 +1,31 @@
 """Every query whose result SQL can state, against that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ladderlake.catalog import QUERIES
 from ladderlake.expected import has_expected_sql
-from tests.support import assert_same_table, expected_table
+from tests.support import LARGE_TABLE_PLANS, assert_same_table, expected_table, session_settings
 
 UNROUNDED = {"factor_correlations", "panel_gap_fill"}
-
-every_exact_query = pytest.mark.parametrize("name", [name for name in QUERIES if has_expected_sql(name)])
-
-
-def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir).toArrow()
-    assert_same_table(result, expected_table(name, data_dir), exactly=name not in UNROUNDED)
-    return result
-
-
-@every_exact_query
-def test_on_the_sample_data(spark, data_dir, name):
-    assert check(spark, name, data_dir).num_rows > 0
-
-
-@every_exact_query
-def test_on_awkward_data_with_the_plans_for_large_tables(spark, awkward_dir, large_table_plans, name):
-    assert check(spark, name, awkward_dir).num_rows > 0
-
-
-@every_exact_query
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+SETTINGS = {"data_dir": {}, "awkward_dir": LARGE_TABLE_PLANS, "empty_dir": {}}
+
+
+@pytest.fixture(scope="module", params=SETTINGS)
+def run(request, spark):
+    """A data folder and the outcomes of the selected queries on it. One small query leaves most cores idle."""
+    folder = request.getfixturevalue(request.param)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [params["name"] for params in selected if params["run"] == request.param]
+    with session_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(5) as pool:
+        outcomes = {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+    return folder, outcomes
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_expected_sql(name)])
+def test_query_equals_its_sql(run, empty_dir, name):
+    folder, outcomes = run
+    result = outcomes[name].result()
+    assert_same_table(result, expected_table(name, folder), exactly=name not in UNROUNDED)
+    assert result.num_rows > 0 or folder == empty_dir
