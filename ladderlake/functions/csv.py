@@ -7,7 +7,7 @@ fields as arrays instead, so that a single scan can read any number of different
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 

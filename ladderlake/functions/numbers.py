@@ -17,54 +17,66 @@ _WHOLE_NUMBER = r"\A[+-]?+\d++\z"
 VALUE_TYPES = ("int", "bigint", "double", "string")
 
 
-def _plain(text: str) -> str:
-    """Up to twelve digits with an optional point, as a double; null for any other text.
+def _plain(text: str, without: str) -> str:
+    """Whether `text` is ASCII, starts and ends with a digit, and has none of the characters `without`.
 
-    Nearly all values are such, and are read without a regular expression: once an exponent is appended, the cast
-    accepts nothing else that starts with a digit. A failed cast is slow, so the common other forms are kept from it.
+    Nearly all values are such. A cast alone judges them rightly, at a third of the cost of a regular expression.
+    Each cast lists the characters that it would misread, and those on which it would often fail, which is slow.
     """
-    looks_plain = (
-        f"{text} >= '0' AND {text} < ':' AND octet_length({text}) <= 12"
-        f" AND {text} NOT LIKE ALL ('%e%', '%E%', '%,%', '% ')"
-    )
-    return f"IF({looks_plain}, try_cast({text} || 'e0' AS DOUBLE), NULL)"
+    digits_at_ends = [f"{text} >= '0'", f"{text} < ':'", f"contains('0123456789', substr({text}, -1))"]
+    absent = [f"NOT contains({text}, '{character}')" for character in without]
+    return " AND ".join([*digits_at_ends, f"length({text}) = octet_length({text})", *absent])
 
 
-def _as_double(text: str) -> str:
-    value = f"try_cast({text} AS DOUBLE)"
-    return f"IF({text} RLIKE r'{_NUMBER}' AND abs({value}) < DOUBLE('inf'), {value}, NULL)"
+def _cast_if(condition: str, text: str, data_type: str) -> str:
+    return f"IF({condition}, try_cast({text} AS {data_type}), NULL)"
+
+
+def _matches(text: str, form: str) -> str:
+    return f"{text} RLIKE r'{form}'"
+
+
+def _finite(value: str) -> str:
+    """Infinity times zero is NaN. Spark computes a value that is used twice once, in a generated method of its own.
+
+    That keeps a projection of seven numbers below the 8,000 bytes beyond which the JVM does not compile a method.
+    """
+    return f"nanvl({value} + 0 * {value}, NULL)"
 
 
-def _as_decimal(text: str, digits: int, decimals: int) -> str:
-    return f"IF({text} RLIKE r'{_DECIMAL}', try_cast({text} AS DECIMAL({digits}, {decimals})), NULL)"
+def _as_double(text: str) -> str:
+    return _finite(_cast_if(f"{_plain(text, without=',xX')} OR {_matches(text, _NUMBER)}", text, "DOUBLE"))
 
 
 def parse_number(text: str) -> Column:
     """The number in `text` as a double, unrounded."""
-    return F.expr(f"coalesce({_plain(text)}, {_as_double(text)})")
+    return F.expr(_as_double(text))
 
 
 def parse_measure(text: str) -> Column:
-    """The number in `text`, rounded to three decimals on its written digits, halves away from zero.
-
-    Keep it short: seven of these share one generated method, and the JVM does not compile methods over 8,000 bytes.
-    """
-    return F.expr(f"coalesce(DOUBLE({_as_decimal(text, 18, 3)}), round({_as_double(text)}, 3))")
+    """The number in `text`, rounded to three decimals on its written digits, halves away from zero."""
+    decimal = _cast_if(f"{_plain(text, without=',eE')} OR {_matches(text, _DECIMAL)}", text, "DECIMAL(18, 3)")
+    beyond_decimals = _cast_if(_matches(text, _NUMBER), text, "DOUBLE")
+    return F.expr(_finite(f"coalesce(DOUBLE({decimal}), round({beyond_decimals}, 3))"))
 
 
 def parse_rank(text: str) -> Column:
     """The number in `text`, cut toward zero; null if that needs more than 32 bits."""
-    # A cast would take the decimal through a double, and so lift 11.99999999999999999 to 12.
-    readings = (_plain(text), f"{_as_decimal(text, 38, 28)} DIV 1", _as_double(text))
+    readings = (
+        _cast_if(_plain(text, without=".,eE"), text, "INT"),
+        # A cast would take the decimal through a double, and so lift 11.99999999999999999 to 12.
+        _cast_if(_matches(text, _DECIMAL), text, "DECIMAL(38, 28)") + " DIV 1",
+        _cast_if(_matches(text, _NUMBER), text, "DOUBLE"),
+    )
     return F.expr(f"coalesce({', '.join(f'try_cast({reading} AS INT)' for reading in readings)})")
 
 
 def narrowest_type(text: str) -> Column:
     """The index in `VALUE_TYPES` of the first type that holds `text`; null for null."""
-    whole = f"IF(NOT contains({text}, '.') AND {text} RLIKE r'{_WHOLE_NUMBER}', try_cast({text} AS BIGINT), NULL)"
+    whole = _cast_if(f"NOT contains({text}, '.') AND {_matches(text, _WHOLE_NUMBER)}", text, "BIGINT")
     return F.expr(f"""
         CASE WHEN {whole} IS NOT NULL THEN IF(BIGINT({text}) BETWEEN -2147483648 AND 2147483647, 0, 1)
-             WHEN coalesce({_plain(text)}, {_as_double(text)}) IS NOT NULL OR {text} = 'NaN' THEN 2
+             WHEN {_as_double(text)} IS NOT NULL OR {text} = 'NaN' THEN 2
              WHEN {text} IS NOT NULL THEN 3
         END""")
 

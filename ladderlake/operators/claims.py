@@ -17,7 +17,7 @@ from ladderlake.functions.text import squeeze_spaces
 from ladderlake.operators.joins import lookup_join
 from ladderlake.operators.marts import TOP_RANK
 from ladderlake.operators.regions import UNKNOWN_REGION
-from ladderlake.runtime import materialize
+from ladderlake.runtime import in_parallel, materialize
 from ladderlake.schema import FACTORS, LAST_YEAR, RANK, SCORE
 
 # What the vague words of a claim are taken to mean.
@@ -214,7 +214,7 @@ def check_insights(insights: DataFrame, regional_panel: DataFrame) -> DataFrame:
     The verdict is `supported`, `contradicted`, `unknown_country`, `no_data` (the panel lacks the years or values)
     or `not_checked`. Of the ways to part two names, the one with the most known countries counts.
     """
-    panel, readings = materialize(regional_panel), materialize(_readings(insights))
+    panel, readings = in_parallel(insights.sparkSession, materialize, [regional_panel, _readings(insights)])
     histories = materialize(_histories(panel, readings))
     evidence = readings
     for name, history in (("country", "history"), ("other_country", "other_history")):

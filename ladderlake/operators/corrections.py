@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from ladderlake.operators.aliases import condense_by_country
 from ladderlake.operators.conform import valid_reports
+from ladderlake.operators.joins import lookup_join
 from ladderlake.operators.panel import best_rows
 from ladderlake.operators.sequences import BLOCK, in_blocks, with_neighbours
 from ladderlake.runtime import materialize
 from ladderlake.schema import MEASURES, PANEL_KEY, RANK, SCORE
 
 ARRIVAL = ("arrived_at", "file_id")
+NEWEST_FIRST = tuple(f"{name} DESC" for name in ARRIVAL)
 
 
 def undelivered(panel: DataFrame) -> DataFrame:
@@ -20,14 +22,9 @@ def undelivered(panel: DataFrame) -> DataFrame:
     return panel.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS arrived_at", "BIGINT(NULL) AS file_id")
 
 
-def newest_rows(rows: DataFrame) -> DataFrame:
-    """For each country and year, the best row of the newest file that has one."""
-    return best_rows(rows, prefer=ARRIVAL)
-
-
 def latest_corrections(delivered: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The row that the delivered reports make current for each country and year, with its file's arrival."""
-    return condense_by_country(valid_reports(delivered), aliases, newest_rows)
+    """For each country and year, the best valid row of the newest file that has one, with that file's arrival."""
+    return condense_by_country(valid_reports(delivered), aliases, partial(best_rows, prefer=ARRIVAL))
 
 
 def change_counts(stored: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -44,28 +41,34 @@ def change_counts(stored: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
-def _versions(entries: DataFrame) -> DataFrame:
-    """The entries whose rank or score differs from the one before, with their `version` and end as `valid_to`."""
-    compared = with_neighbours(in_blocks(entries, PANEL_KEY, ARRIVAL), PANEL_KEY, ARRIVAL, [RANK, SCORE])
-    opening = compared.where(f"previous IS NULL OR previous.{RANK} != {RANK} OR previous.{SCORE} != {SCORE}")
-    versions = with_neighbours(materialize(opening.select(BLOCK, *entries.columns)), PANEL_KEY, ARRIVAL)
-    return versions.selectExpr(*entries.columns, "INT(position) AS version", "following.arrived_at AS valid_to")
+def _openings(entries: DataFrame) -> DataFrame:
+    """The entries whose rank or score differs from the one before."""
+    compared = with_neighbours(entries, PANEL_KEY, ARRIVAL, [RANK, SCORE])
+    differs = f"previous IS NULL OR previous.{RANK} != {RANK} OR previous.{SCORE} != {SCORE}"
+    return compared.where(differs).select(*entries.columns)
+
 
+def _versions(openings: DataFrame) -> DataFrame:
+    in_force = ("arrived_at AS valid_from", "following.arrived_at AS valid_to")
+    numbered = with_neighbours(openings, PANEL_KEY, ARRIVAL)
+    return numbered.selectExpr(*PANEL_KEY, "INT(position) AS version", RANK, SCORE, "file_id", *in_force)
 
-def version_history(panel: DataFrame, delivered: DataFrame, aliases: DataFrame) -> DataFrame:
+
+def version_history(
+    panel: DataFrame, delivered: DataFrame, aliases: DataFrame, crowded_above: int = 50_000
+) -> DataFrame:
     """Each country's yearly rank and score through all corrections, with the time each version was in force.
 
-    The panel's row comes first, then the best row of each file in order of arrival. A country may be in every file,
-    so its entries are cut into blocks. Most panel rows are in no file, and skip that work.
+    The panel's row comes first, then the best row of each file in order of arrival. A country may be in every file.
+    The entries of those in over `crowded_above` files of a year are cut into blocks; all others take one shuffle.
     """
     reported = valid_reports(delivered.select(*PANEL_KEY, RANK, SCORE, *ARRIVAL))
     per_file = materialize(condense_by_country(reported, aliases, partial(best_rows, per=ARRIVAL), ["file_id"]))
-    corrected = per_file.select(*PANEL_KEY).distinct().withColumn("is_corrected", F.lit(True))
-    published = materialize(panel.select(*PANEL_KEY, RANK, SCORE).join(corrected, list(PANEL_KEY), "left"))
-    entries = undelivered(published.where("is_corrected")).drop("is_corrected").unionByName(per_file)
-    unchanged = published.where("is_corrected IS NULL").selectExpr(*PANEL_KEY, RANK, SCORE, "1 AS version")
-    return (
-        _versions(entries)
-        .unionByName(unchanged, allowMissingColumns=True)
-        .selectExpr(*PANEL_KEY, "version", RANK, SCORE, "file_id", "arrived_at AS valid_from", "valid_to")
-    )
+    entries = undelivered(panel.select(*PANEL_KEY, RANK, SCORE)).unionByName(per_file)
+    crowded = materialize(per_file.groupBy(*PANEL_KEY).count().where(f"count > {crowded_above}"))
+    if crowded.isEmpty():
+        return _versions(_openings(entries))
+    marked = lookup_join(materialize(entries), crowded, PANEL_KEY, ["file_id"], "left")
+    ordinary, many = (marked.where(test).drop("count") for test in ("count IS NULL", "count IS NOT NULL"))
+    blocked_openings = materialize(_openings(in_blocks(many, PANEL_KEY, ARRIVAL)))
+    return _versions(_openings(ordinary)).unionByName(_versions(blocked_openings))

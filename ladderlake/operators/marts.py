@@ -49,7 +49,7 @@ def totals(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
     return panel.groupBy(*keys).agg(F.count("*").alias("n_countries"), *counts, *sums)
 
 
-def means_from_totals(parts: DataFrame) -> DataFrame:
-    """What `means` gives per year for all measures, computed from the `totals` of the panel's parts."""
-    averages = [mean_from_total(f"sum(total_{name})", f"sum(count_{name})").alias(f"avg_{name}") for name in MEASURES]
-    return parts.groupBy("year").agg(F.sum("n_countries").alias("n_countries"), *averages)
+def means_from_totals(parts: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Each year's `avg_<measure>` as `means` gives it, computed from the `totals` of the panel's parts."""
+    averages = [mean_from_total(f"sum(total_{name})", f"sum(count_{name})").alias(f"avg_{name}") for name in measures]
+    return parts.groupBy("year").agg(*averages)

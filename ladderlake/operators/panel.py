@@ -9,6 +9,9 @@ from ladderlake.operators.aliases import condense_by_country
 from ladderlake.operators.conform import valid_reports
 from ladderlake.schema import MEASURES, RANK, YEARS
 
+# The order of merit that `best_rows` applies, for sorting by it.
+BEST_FIRST = (RANK, *(f"{name} DESC" for name in MEASURES))
+
 
 def best_rows(rows: DataFrame, per: Sequence[str] = (), prefer: Sequence[str] = ()) -> DataFrame:
     """The best of the cleaned rows of each country and year, and of each value of the columns `per`.

@@ -87,18 +87,22 @@ def _block_links(blocked: DataFrame, keys: Sequence[str], item: str) -> DataFram
 
 
 def with_neighbours(
-    blocked: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Sequence[str] = ()
 ) -> DataFrame:
     """Add each row's `position` in its group, and the `previous` and `following` row's `order` and `carried` columns.
 
-    `blocked` comes from `in_blocks` and may have been filtered since. Keys are not null, and `order` has no ties.
+    Unless all groups are known to be small, `rows` must come from `in_blocks`; they may have been filtered since.
+    Keys are not null, and `order` has no ties.
     """
-    item = f"struct({', '.join([*order, *carried])})"
-    within = _over([BLOCK, *keys], order)
-    return blocked.join(F.broadcast(_block_links(blocked, keys, item)), [BLOCK, *keys], "left").withColumns(
+    item, is_blocked = f"struct({', '.join([*order, *carried])})", BLOCK in rows.columns
+    within = _over([BLOCK, *keys] if is_blocked else keys, order)
+    position, previous, following = f"row_number() {within}", f"lag({item}) {within}", f"lead({item}) {within}"
+    if not is_blocked:
+        return rows.selectExpr("*", f"{position} AS position", f"{previous} AS previous", f"{following} AS following")
+    return rows.join(F.broadcast(_block_links(rows, keys, item)), [BLOCK, *keys], "left").withColumns(
         {
-            "position": F.expr(f"row_number() {within} + coalesce(position, 0)"),
-            "previous": F.expr(f"coalesce(lag({item}) {within}, previous)"),
-            "following": F.expr(f"coalesce(lead({item}) {within}, following)"),
+            "position": F.expr(f"{position} + coalesce(position, 0)"),
+            "previous": F.expr(f"coalesce({previous}, previous)"),
+            "following": F.expr(f"coalesce({following}, following)"),
         }
     )

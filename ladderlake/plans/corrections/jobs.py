@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ladderlake.operators import corrections
 from ladderlake.operators.deliveries import delivered_reports, inspect_files
+from ladderlake.operators.marts import means_from_totals
 from ladderlake.operators.panel import build_panel
 from ladderlake.plans.gold.jobs import refresh_yearly_marts
 from ladderlake.plans.tables import FACTOR_AVERAGES, PANEL, PANEL_TOTALS, REFRESH_REPORT, SCORE_AVERAGES
@@ -26,17 +27,17 @@ def merge_deliveries(lake: Lakehouse, deliveries: DataFrame, aliases: DataFrame)
     Every stored row remembers the arrival of its file, so deliveries may be merged in any order and any grouping.
     """
     with staged(lake.spark, _corrections(deliveries, aliases)) as changes:
-        lake.merge(PANEL, changes, PANEL_KEY, choose=corrections.newest_rows)
+        lake.merge(PANEL, changes, PANEL_KEY, corrections.NEWEST_FIRST)
 
 
 def merge_and_refresh(lake: Lakehouse, deliveries: DataFrame, aliases: DataFrame) -> DataFrame:
     """`merge_deliveries`, then update the yearly marts, which must match the panel before. Returns what changed."""
-    means_before = lake.read(SCORE_AVERAGES).withColumnRenamed(f"avg_{SCORE}", "avg_score_before")
+    means_before = means_from_totals(lake.read(PANEL_TOTALS), [SCORE]).toDF("year", "avg_score_before")
     with staged(lake.spark, _corrections(deliveries, aliases)) as changes:
         touched = lake.partitions_of(PANEL, changes)
         counts = corrections.change_counts(lake.read(PANEL, touched), changes)
         with staged(lake.spark, counts.join(means_before, "year", "full")) as before:
-            lake.merge(PANEL, changes, PANEL_KEY, choose=corrections.newest_rows)
+            lake.merge(PANEL, changes, PANEL_KEY, corrections.NEWEST_FIRST)
             refresh_yearly_marts(lake, touched)
             report = lake.read(PANEL_TOTALS).groupBy("year").agg(F.sum("n_countries").alias("n_countries"))
             for part in (before, lake.read(SCORE_AVERAGES), lake.read(FACTOR_AVERAGES)):

@@ -1,23 +1,31 @@
-"""Keeping the gold marts in step with the stored panel."""
+"""Keeping the gold marts in step with the stored panel.
+
+The panel is added up once, into counts and sums per partition. Both marts of yearly means follow from those totals.
+"""
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ladderlake.operators import marts
 from ladderlake.plans.tables import FACTOR_AVERAGES, PANEL, PANEL_TOTALS, RANKINGS, SCORE_AVERAGES, TOP_TEN
-from ladderlake.runtime import staged
 from ladderlake.schema import FACTORS, SCORE
 from ladderlake.sources.lakehouse import Lakehouse, Table
 
-MARTS = (TOP_TEN, RANKINGS, SCORE_AVERAGES, FACTOR_AVERAGES, PANEL_TOTALS)
-YEARLY_MARTS = (SCORE_AVERAGES, FACTOR_AVERAGES, PANEL_TOTALS)
+YEARLY_MARTS = (PANEL_TOTALS, SCORE_AVERAGES, FACTOR_AVERAGES)
+MARTS = (TOP_TEN, RANKINGS, *YEARLY_MARTS)
 
-_TOTALS_KEY = ("year", "partition")
+_AVERAGED = {SCORE_AVERAGES: (SCORE,), FACTOR_AVERAGES: FACTORS}
 
 
 def _partition_totals(lake: Lakehouse, panel: DataFrame) -> DataFrame:
-    return marts.totals(lake.with_partition(PANEL, panel), _TOTALS_KEY)
+    return marts.totals(lake.with_partition(PANEL, panel), ["year", "partition"])
+
+
+def _write_means(lake: Lakehouse, tables: Collection[Table], run: str | None = None) -> None:
+    wanted = [mart for mart in _AVERAGED if mart in tables]
+    lake.write_all({mart: marts.means_from_totals(lake.read(PANEL_TOTALS), _AVERAGED[mart]) for mart in wanted}, run)
 
 
 def rebuild_marts(lake: Lakehouse, tables: Collection[Table] = MARTS, run: str | None = None) -> None:
@@ -25,11 +33,10 @@ def rebuild_marts(lake: Lakehouse, tables: Collection[Table] = MARTS, run: str |
     definitions = {
         TOP_TEN: marts.top_ranked,
         RANKINGS: marts.rank_history,
-        SCORE_AVERAGES: marts.score_averages,
-        FACTOR_AVERAGES: marts.factor_averages,
         PANEL_TOTALS: lambda panel: _partition_totals(lake, panel),
     }
-    lake.write_all({mart: definitions[mart](lake.read(PANEL)) for mart in tables}, run)
+    lake.write_all({mart: define(lake.read(PANEL)) for mart, define in definitions.items() if mart in tables}, run)
+    _write_means(lake, tables, run)
 
 
 def refresh_yearly_marts(lake: Lakehouse, changed: Collection[str]) -> None:
@@ -37,8 +44,6 @@ def refresh_yearly_marts(lake: Lakehouse, changed: Collection[str]) -> None:
 
     Only those partitions are read. Their stored totals are replaced, not added to, so a repeat counts nothing twice.
     """
-    with staged(lake.spark, _partition_totals(lake, lake.read(PANEL, changed))) as totals:
-        lake.merge(PANEL_TOTALS, totals, _TOTALS_KEY)
-    means = marts.means_from_totals(lake.read(PANEL_TOTALS))
-    measures = {SCORE_AVERAGES: [SCORE], FACTOR_AVERAGES: FACTORS}
-    lake.write_all({mart: means.select("year", *(f"avg_{name}" for name in names)) for mart, names in measures.items()})
+    unchanged = lake.read(PANEL_TOTALS).where(~F.col("partition").isin(*changed))
+    lake.replace_partitions(PANEL_TOTALS, unchanged.unionByName(_partition_totals(lake, lake.read(PANEL, changed))))
+    _write_means(lake, _AVERAGED)

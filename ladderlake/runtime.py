@@ -1,7 +1,6 @@
 """The Spark session, working folders on shared storage, and jobs that run side by side."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ladderlake.sources.filesystem import SharedPath
+from ladderlake.sources.filesystem import SharedPath, WorkFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -30,6 +29,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.sql.adaptive.skewJoin.enabled": "true",
         # Recording the Python call site of every column expression makes plans several times slower to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Most jobs, and all batches of a stream, share their cleaning code. These three let them compile it once.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     builder = SparkSession.builder.appName("ladderlake").config(map=defaults | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
@@ -46,9 +49,9 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> SharedPath:
+def new_folder(spark: SparkSession, purpose: str) -> WorkFolder:
     """An unused path below `spark.checkpoint.dir`."""
-    return SharedPath.of(spark, _shared_folder(spark)) / "ladderlake" / f"{purpose}_{uuid.uuid4().hex}"
+    return WorkFolder(SharedPath.of(spark, _shared_folder(spark)) / "ladderlake", purpose)
 
 
 def _write_and_reopen(rows: DataFrame, folder: SharedPath, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -53,12 +54,18 @@ class SharedPath:
         if not system.rename(path, target._hadoop()[1]):
             raise OSError(f"Cannot move {self.uri} to {target.uri}")
 
+
+class WorkFolder(SharedPath):
+    """A folder under a new, unique name. It can hold only what this run puts there, so it alone can be removed."""
+
+    def __init__(self, parent: SharedPath, purpose: str) -> None:
+        super().__init__(parent.spark, f"{parent.uri}/{purpose}_{uuid.uuid4().hex}")
+
     def remove(self) -> None:
-        """Remove a working folder that the caller itself has made."""
         system, path = self._hadoop()
         system.delete(path, True)
 
     def remove_on_exit(self) -> None:
-        """Remove a working folder that the caller itself has made, when the application ends."""
+        """Remove the folder when the application ends."""
         system, path = self._hadoop()
         system.deleteOnExit(path)

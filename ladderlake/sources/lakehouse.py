@@ -1,13 +1,14 @@
 """Named, commented Parquet tables in a bronze, a silver and a gold namespace of the session's catalog."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+import math
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from ladderlake.runtime import in_parallel, small_frame, staged
+from ladderlake.runtime import in_parallel, shuffle_width, small_frame, staged
 from ladderlake.sources.filesystem import SharedPath
 from ladderlake.sources.landing import LandingFolder
 
@@ -58,17 +59,34 @@ class _Layout:
             return rows
         return rows.withColumn(self.columns[-1], F.expr(f"INT(pmod(xxhash64({self.table.shard_by}), {self.shards}))"))
 
-    def labels_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that `rows` fall into: at most years times shards, whatever the number of rows."""
-        partitions = self.place(rows).selectExpr(*self.columns).distinct()
-        return {label for (label,) in partitions.select(self.label).collect()}
+    def partitions(self, rows: DataFrame, condition: str = "true") -> dict[str, bool]:
+        """The label of each partition that `rows` fall into, and whether any of its rows meets `condition`.
 
-    def writer(self, rows: DataFrame):
-        placed = self.place(rows)
-        if self.shards > 1:
-            # Without this, every task would write a small file into every shard.
-            placed = placed.hint("rebalance", *self.columns)
-        return placed.write.format("parquet").partitionBy(*self.columns)
+        There are at most years times shards of them, whatever the number of rows.
+        """
+        partitions = self.place(rows).groupBy(*self.columns).agg(F.expr(f"bool_or({condition}) AS is_met"))
+        return dict(partitions.select(self.label, "is_met").collect())
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """`place` rows and bring those of a partition together, or every task would write a file into every shard."""
+        return self.place(rows).hint("rebalance", *self.columns) if self.shards > 1 else self.place(rows)
+
+    def first_of_each_key(self, rows: DataFrame, key: Sequence[str], order: Sequence[str], files: int) -> DataFrame:
+        """`gather` the rows that come first in `order` within their key, into so many `files` per partition.
+
+        A key lies in one partition, so a single shuffle serves both the choice and the write.
+        """
+        groups = ", ".join(dict.fromkeys(["_hash", *key, *self.columns, "_file"]))
+        return (
+            self.place(rows)
+            .selectExpr("*", f"hash({', '.join(key)}) AS _hash", f"pmod(_hash, {files}) AS _file")
+            .repartition(*self.columns, "_file")
+            .selectExpr("*", f"rank() OVER (PARTITION BY {groups} ORDER BY {', '.join(order)}) AS _place")
+            .where("_place = 1")
+        )
+
+    def writer(self, gathered: DataFrame) -> DataFrameWriter:
+        return gathered.write.format("parquet").partitionBy(*self.columns)
 
 
 def _without_shard(rows: DataFrame) -> DataFrame:
@@ -143,7 +161,7 @@ class Lakehouse:
 
     def partitions_of(self, table: Table, rows: DataFrame) -> set[str]:
         """Labels of the partitions of the stored table that `rows` belong in."""
-        return self._layout(table).labels_of(rows)
+        return set(self._layout(table).partitions(rows))
 
     def with_partition(self, table: Table, rows: DataFrame) -> DataFrame:
         """`rows` with the label of the partition that each belongs in, as column `partition`."""
@@ -154,7 +172,7 @@ class Lakehouse:
         """Replace a table, schema included, and return it. The catalog lists it only once all rows are written."""
         layout = _Layout(table, self.shards if table.shard_by else 1)
         options = {"path": self.location(table).uri, "partitionOverwriteMode": "static"}
-        layout.writer(rows).saveAsTable(self.full_name(table), mode="overwrite", **options)
+        layout.writer(layout.gather(rows)).saveAsTable(self.full_name(table), mode="overwrite", **options)
         self.describe(table, run)
         return self.read(table)
 
@@ -165,7 +183,8 @@ class Lakehouse:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table, which is created if absent."""
         if self.exists(table):
-            self._layout(table).writer(rows).saveAsTable(self.full_name(table), mode="append")
+            layout = self._layout(table)
+            layout.writer(layout.gather(rows)).saveAsTable(self.full_name(table), mode="append")
         else:
             self.write(table, rows)
 
@@ -182,45 +201,43 @@ class Lakehouse:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(table)}").collect()).get(_RUN_PROPERTY)
 
     def merge(
-        self,
-        table: Table,
-        changes: DataFrame,
-        key: Sequence[str],
-        choose: Callable[[DataFrame], DataFrame] | None = None,
-        keep: Column | None = None,
+        self, table: Table, changes: DataFrame, key: Sequence[str], order: Sequence[str] = (), keep: str = "true"
     ) -> set[str]:
         """Apply `changes` to a partitioned table by `key`. Rewrites, and returns, only the partitions they fall into.
 
-        The changes replace the stored rows of their keys. With `choose` they compete instead: it is given the stored
-        and the new rows of those keys and returns the winners. New rows that fail `keep` delete their key.
-        Merging the same changes again leaves the table as it is.
+        The changes replace the stored rows of their keys, unless those come earlier in `order`. `keep` is a condition
+        that all rows of the table meet; a change that fails it deletes its key. Merging the same changes again leaves
+        the table as it is.
 
-        `changes` is read several times and should be stored, as by `staged`. Spark then knows its size, and does not
-        shuffle the table if the changes are small.
+        `changes` must hold one version of each key. It is read twice and should be stored, as by `staged`.
         """
-
-        def outcome(rows: DataFrame) -> DataFrame:
-            rows = choose(rows) if choose else rows
-            return rows if keep is None else rows.where(keep)
-
         if not self.exists(table):
-            self.write(table, outcome(changes))
+            self.write(table, changes.where(keep))
             return self.partitions_of(table, changes)
-        touched = self.partitions_of(table, changes)
+        layout = self._layout(table)
+        touched = layout.partitions(changes, keep)
         if not touched:
-            return touched
-        stored, keys = self.read(table, touched), changes.select(*key)
-        contenders = stored.join(keys, list(key), "left_semi").unionByName(changes) if choose else changes
-        merged = stored.join(keys, list(key), "left_anti").unionByName(outcome(contenders))
-        emptied = set() if keep is None else touched - self.partitions_of(table, merged)
-        self._swap_partitions(table, merged, emptied)
-        return touched
+            return set()
+        stored = self.read(table, touched).selectExpr("*", "true AS _is_stored")
+        contenders = stored.unionByName(changes.selectExpr("*", "false AS _is_stored"))
+        files = math.ceil(shuffle_width(self.spark) / len(touched))
+        merged = layout.first_of_each_key(contenders, key, [*order, "_is_stored"], files).where(keep)
+        only_deleted_from = {label for label, gets_rows in touched.items() if not gets_rows}
+        emptied = only_deleted_from.difference(layout.partitions(merged)) if only_deleted_from else ()
+        self._swap_partitions(layout, merged, emptied)
+        return set(touched)
+
+    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Replace the partitions that `rows` fall into. `rows` may be computed from the table itself."""
+        layout = self._layout(table)
+        self._swap_partitions(layout, layout.gather(rows))
 
     def replace_where(self, table: Table, rows: DataFrame, scope: Column) -> None:
         """Replace the partitions in `scope`, a condition on `partition_by`, with `rows`. Others are not touched."""
-        stored = self.partitions_of(table, self.read(table).where(scope))
+        layout = self._layout(table)
         with staged(self.spark, rows.where(scope)) as replacement:
-            self._swap_partitions(table, replacement, stored - self.partitions_of(table, replacement))
+            old, new = in_parallel(self.spark, layout.partitions, [self.read(table).where(scope), replacement])
+            self._swap_partitions(layout, layout.gather(replacement), emptied=old.keys() - new.keys())
 
     def _stored(self, table: Table) -> DataFrame:
         if not self.exists(table):
@@ -230,13 +247,13 @@ class Lakehouse:
     def _layout(self, table: Table) -> _Layout:
         return _Layout(table, int(self._stored(table).columns[-1].removeprefix(_SHARD)) if table.shard_by else 1)
 
-    def _swap_partitions(self, table: Table, rows: DataFrame, emptied: Collection[str]) -> None:
+    def _swap_partitions(self, layout: _Layout, gathered: DataFrame, emptied: Collection[str] = ()) -> None:
         """Dynamic overwrite builds the new partitions aside, so a job that fails leaves the old ones in place."""
-        name, stored = self.full_name(table), self.read(table)
-        writer = self._layout(table).writer(rows.select(*stored.columns))
-        writer.save(self.location(table).uri, mode="overwrite", partitionOverwriteMode="dynamic")
+        name, stored = self.full_name(layout.table), self._stored(layout.table)
+        writer = layout.writer(gathered.selectExpr(*stored.columns))
+        writer.save(self.location(layout.table).uri, mode="overwrite", partitionOverwriteMode="dynamic")
         self.spark.catalog.recoverPartitions(name)
         for label in emptied:
-            nothing = small_frame(self.spark, [], stored.drop(*table.partition_by).schema)
+            nothing = small_frame(self.spark, [], stored.drop(*layout.columns).schema)
             self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({label}) SELECT * FROM {{nothing}}", nothing=nothing)
         self.spark.catalog.refreshTable(name)

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.runtime import small_frame, text_tasks
+from ladderlake.runtime import small_frame, staged, text_tasks
 from ladderlake.sources import landing_tasks
 from ladderlake.sources.filesystem import SharedPath
 
@@ -39,11 +39,10 @@ class LandingFolder:
             return small_frame(self.folder.spark, [], _MANIFEST_SCHEMA)
         return self.folder.spark.read.schema(_MANIFEST_SCHEMA).parquet(self._manifest.uri)
 
-    def land_new(self, deliveries: DataFrame) -> None:
-        """Store the deliveries that have not landed yet. An interrupted call is completed by the next one."""
+    def _store(self, deliveries: DataFrame) -> None:
         self.folder.create()
         name = f"right(regexp_replace(file_name, '[^A-Za-z0-9.-]', '_'), {_STORED_NAME_LENGTH})"
-        new_files = deliveries.join(self.manifest(), "file_id", "left_anti").selectExpr(
+        files = deliveries.selectExpr(
             "file_id",
             "file_name",
             "arrived_at",
@@ -51,9 +50,22 @@ class LandingFolder:
             "BIGINT(octet_length(content)) AS n_bytes",
             "content",
         )
-        landed = new_files.mapInArrow(partial(landing_tasks.store_files, self.folder.uri), _MANIFEST_SCHEMA)
+        landed = files.mapInArrow(partial(landing_tasks.store_files, self.folder.uri), _MANIFEST_SCHEMA)
         landed.write.mode("append").parquet(self._manifest.uri)
 
+    def land_new(self, deliveries: DataFrame) -> None:
+        """Store the deliveries that have not landed yet. An interrupted call is completed by the next one.
+
+        The new files are found by their ids alone. If they are few, no content is shuffled; if none, none is read.
+        """
+        if not self._manifest.exists():
+            self._store(deliveries)
+            return
+        unknown = deliveries.select("file_id").join(self.manifest(), "file_id", "left_anti")
+        with staged(self.folder.spark, unknown) as new_ids:
+            if not new_ids.isEmpty():
+                self._store(deliveries.join(new_ids, "file_id", "left_semi"))
+
     def land_once(self, deliveries: DataFrame) -> bool:
         """The initial load: store the deliveries unless the folder already holds landed files. True if it ran."""
         if not self.manifest().isEmpty():

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ladderlake.operators import answers, corrections, marts, picks
 from ladderlake.operators.conform import conform
 from ladderlake.operators.deliveries import delivered_reports, inspect_files, refused_files
-from ladderlake.operators.panel import build_panel
+from ladderlake.operators.panel import BEST_FIRST, build_panel
 from ladderlake.plans import tables
 from ladderlake.runtime import staged
 from ladderlake.schema import FACTORS, PANEL_KEY, RANK, SCORE
@@ -71,7 +71,7 @@ def keep_panel_current(
         conform(raw_tables),
         every,
         changes_of=lambda reports: corrections.undelivered(build_panel(reports, aliases)),
-        apply=lambda rows: lake.merge(tables.PANEL, rows, PANEL_KEY, choose=corrections.newest_rows),
+        apply=lambda rows: lake.merge(tables.PANEL, rows, PANEL_KEY, [*corrections.NEWEST_FIRST, *BEST_FIRST]),
     )
 
 
@@ -89,9 +89,9 @@ def keep_top_ten_current(
 
     def apply(changes: DataFrame) -> None:
         memory = tables.CORRECTED_STANDINGS
-        touched = lake.merge(memory, changes, PANEL_KEY, choose=corrections.newest_rows)
+        touched = lake.merge(memory, changes, PANEL_KEY, corrections.NEWEST_FIRST)
         current = lake.read(memory, touched).join(changes, list(PANEL_KEY), "left_semi").select(*PANEL_KEY, RANK, SCORE)
-        lake.merge(tables.TOP_TEN, current, PANEL_KEY, keep=F.col(RANK) <= marts.TOP_RANK)
+        lake.merge(tables.TOP_TEN, current, PANEL_KEY, keep=f"{RANK} <= {marts.TOP_RANK}")
 
     return _apply_batches(lake, tables.TOP_TEN, deliveries, every, standings_in, apply)
 
@@ -109,7 +109,7 @@ def keep_selections_current(
 
     def apply(newest: DataFrame) -> None:
         with staged(lake.spark, selections_in(newest)) as selections:
-            lake.merge(tables.SELECTIONS, selections, ["llm_model"], keep=F.col("country").isNotNull())
+            lake.merge(tables.SELECTIONS, selections, ["llm_model"], keep="country IS NOT NULL")
 
     newest = answers.newest_answers(answers.parse_responses(responses))
     return _apply_batches(lake, tables.SELECTIONS, newest, every, lambda batch: batch, apply)

@@ -7,10 +7,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladderlake.operators.corrections import version_history
+from ladderlake.operators.deliveries import delivered_reports
 from ladderlake.operators.joins import lookup_join
 from ladderlake.operators.sequences import first_rows, in_blocks, with_neighbours, with_running_total
+from ladderlake.plans.loading import load_files, load_standings
 from ladderlake.runtime import small_frame
-from tests.support import rows_of
+from ladderlake.sources.inputs import read_aliases
+from tests.support import assert_same_table, expected_table, rows_of
 
 _RANDOM = random.Random(3)
 ROWS = sorted((_RANDOM.choice(["hot"] * 9 + list("abxyz")), step, _RANDOM.randint(1, 9)) for step in range(600))
@@ -67,3 +71,11 @@ def test_a_hot_group_is_cut_into_blocks(skewed, large_table_plans):
 def test_first_rows_are_numbered_in_order(skewed):
     first = sorted(ROWS, key=lambda row: (-row[2], row[1]))[:4]
     assert rows_of(first_rows(skewed, ["-weight", "step"], 4)) == [(at, *row) for at, row in enumerate(first, start=1)]
+
+
+def test_versions_are_the_same_when_often_corrected_countries_are_cut_into_blocks(
+    spark, awkward_dir, large_table_plans
+):
+    panel, delivered = load_standings(spark, awkward_dir), delivered_reports(load_files(spark, awkward_dir))
+    versions = version_history(panel, delivered, read_aliases(spark, awkward_dir), crowded_above=1)
+    assert_same_table(versions.toArrow(), expected_table("silver_version_history", awkward_dir))

@@ -6,7 +6,7 @@ from ladderlake.cli import main
 from ladderlake.operators import marts
 from ladderlake.plans import tables
 from ladderlake.plans.corrections.jobs import merge_and_refresh, merge_deliveries, restate_year
-from ladderlake.plans.gold.jobs import rebuild_marts
+from ladderlake.plans.gold.jobs import YEARLY_MARTS, rebuild_marts
 from ladderlake.plans.medallion.jobs import ALL_TABLES, layer_summary, run_medallion
 from ladderlake.plans.silver.jobs import store_panel, stored_panel
 from ladderlake.schema import RANK, SCORE, YEARS, file_name
@@ -81,6 +81,20 @@ def test_a_refresh_equals_a_rebuild_and_a_repeat_changes_nothing(spark, lake):
     assert rows_of(lake.read(tables.FACTOR_AVERAGES)) == rows_of(marts.factor_averages(stored_panel(lake)))
 
 
+def test_a_refresh_that_fails_while_replacing_a_mart_is_completed_by_the_next(spark, lake, monkeypatch):
+    def unwritable(parts, measures):
+        return means_from_totals(parts, measures).where("assert_true(year < 0, 'lost') IS NULL")
+
+    store_panel(lake, panel_of(spark, PANEL))
+    rebuild_marts(lake, YEARLY_MARTS)
+    files, means_from_totals = deliveries_of(spark, delivery(1, 2015, 0, "B,2,3")), marts.means_from_totals
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
+        patch.setattr(marts, "means_from_totals", unwritable)
+        merge_and_refresh(lake, files, aliases_of(spark))
+    merge_and_refresh(lake, files, aliases_of(spark))
+    assert rows_of(lake.read(tables.SCORE_AVERAGES)) == [(2015, 5.0), (2016, 7.0)]
+
+
 def test_a_restated_year_holds_only_its_delivered_rows(spark, lake):
     store_panel(lake, panel_of(spark, PANEL))
     files = deliveries_of(spark, delivery(1, 2015, 0, "C,5,5"), delivery(2, 2016, 0, "D,5,5"))

@@ -62,17 +62,26 @@ def test_a_merge_rewrites_only_the_partitions_of_its_changes(spark, lake):
 
 def test_a_merge_can_delete_the_last_row_of_a_partition(spark, lake):
     lake.write(SCORES, scores(spark, ROWS[:2]))
-    lake.merge(SCORES, scores(spark, [("C0", -1.0, 2015), ("New", 3.0, 2017)]), KEY, keep=F.col("score") > 0)
+    lake.merge(SCORES, scores(spark, [("C0", -1.0, 2015), ("New", 3.0, 2017)]), KEY, keep="score > 0")
     assert rows_of(lake.read(SCORES)) == [ROWS[1], ("New", 3.0, 2017)]
 
 
-def test_a_failed_merge_leaves_the_table_as_it_was(spark, lake):
-    def fail(rows):
-        return rows.repartition(2).where("assert_true(score < 0, 'lost') IS NULL")
+def test_a_merge_keeps_stored_rows_that_come_earlier_in_its_order(spark, lake):
+    lake.write(SCORES, scores(spark, ROWS[:2]))
+    lake.merge(SCORES, scores(spark, [("C0", 0.5, 2015), ("C0", 2.0, 2016)]), KEY, order=["score DESC"])
+    assert rows_of(lake.read(SCORES)) == [ROWS[0], ("C0", 2.0, 2016)]
 
+
+def test_a_merge_that_only_deletes_keeps_the_other_rows_of_the_partition(spark, lake):
+    lake.write(SCORES, scores(spark, ROWS))
+    lake.merge(SCORES, scores(spark, [("C0", None, 2015)]), KEY, keep="score > 0")
+    assert rows_of(lake.read(SCORES)) == ROWS[1:]
+
+
+def test_a_failed_merge_leaves_the_table_as_it_was(spark, lake):
     lake.write(SCORES, scores(spark, ROWS))
     with pytest.raises(Exception, match="lost"):
-        lake.merge(SCORES, scores(spark, [("C0", 2.0, 2015)]), KEY, choose=fail)
+        lake.merge(SCORES, scores(spark, [("C0", 2.0, 2015)]), KEY, keep="assert_true(score > 1, 'lost') IS NULL")
     assert rows_of(lake.read(SCORES)) == ROWS
 
 

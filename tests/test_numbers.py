@@ -18,6 +18,7 @@ ODD_TEXTS = [
     *["1e20", "1e308", "1e309", "1e-999999999", "0e999999999", "1E+0003", "9" * 400, "0" * 50 + "7", "-0", "+.4", "6."],
     *["", " ", ".", "+", "e3", "1e", "1.5d", "1.5f", "0x10", "0x1p3", "1_0", "1,5", "1.2.3", "NaN", "inf", "Infinity"],
     *["\t7\r\n", "\x0b7\x0c", "\x017", "7\x01", "7 ", "٥", "12th", "=12", "1 2", None],
+    *["1\N{ARABIC-INDIC DIGIT FIVE}1", "0X1P3", "1e999999999", "1E-999999999", "1-2", "1f1", "1" + "0" * 15 + ".5"],
 ]
 
 
