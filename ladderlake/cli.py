@@ -5,9 +5,10 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.catalog import QUERIES
+from ladderlake.plans.analysis.jobs import ANALYSES, publish_analyses
 from ladderlake.plans.corrections.jobs import merge_and_refresh, restate_year
 from ladderlake.plans.curation.jobs import curate, request_curation
 from ladderlake.plans.dashboard.jobs import refresh_dashboard
@@ -15,11 +16,14 @@ from ladderlake.plans.gold.jobs import rebuild_marts
 from ladderlake.plans.medallion.jobs import layer_summary, run_from_raw_tables, run_medallion
 from ladderlake.plans.silver.jobs import stored_panel
 from ladderlake.plans.tables import MODEL_CALLS, RANKINGS, TOP_TEN
-from ladderlake.runtime import build_session
+from ladderlake.runtime import build_session, materialize
+from ladderlake.schema import DELIVERY_SCHEMA, RESPONSE_SCHEMA, YEARS, raw_schema
 from ladderlake.sources.csv_folder import read_yearly_csv
 from ladderlake.sources.inputs import published_aliases, read_aliases, read_deliveries, read_raw_tables, read_responses
 from ladderlake.sources.lakehouse import LAYERS, Lakehouse
 from ladderlake.sources.model_endpoint import ChatEndpoint
+from ladderlake.streaming import jobs as streaming
+from ladderlake.streaming.replay import read_inbox, run_to_end
 
 
 def _lakehouse(spark: SparkSession, args: Namespace) -> Lakehouse:
@@ -28,6 +32,10 @@ def _lakehouse(spark: SparkSession, args: Namespace) -> Lakehouse:
     return lake
 
 
+def _aliases(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_aliases(spark, args.data) if args.data else published_aliases(spark)
+
+
 def _load_files(spark: SparkSession, args: Namespace) -> None:
     """Land the delivered files, and rebuild bronze, silver and the marts from all landed files."""
     lake = _lakehouse(spark, args)
@@ -45,8 +53,7 @@ def _load_tables(spark: SparkSession, args: Namespace) -> None:
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
     """Rebuild bronze, silver and the marts from a folder with one CSV file per year."""
     lake = _lakehouse(spark, args)
-    aliases = read_aliases(spark, args.data) if args.data else published_aliases(spark)
-    run_from_raw_tables(lake, read_yearly_csv(spark, args.folder, infer_types=args.infer_types), aliases)
+    run_from_raw_tables(lake, read_yearly_csv(spark, args.folder, infer_types=args.infer_types), _aliases(spark, args))
     layer_summary(lake).orderBy("year").show()
 
 
@@ -79,6 +86,37 @@ def _curate(spark: SparkSession, args: Namespace) -> None:
     refresh_dashboard(lake)
 
 
+def _analyse(spark: SparkSession, args: Namespace) -> None:
+    """Run analyses on the stored panel, and keep each as the gold table analysis_<name>."""
+    publish_analyses(_lakehouse(spark, args), args.names)
+
+
+def _watch_files(spark: SparkSession, args: Namespace) -> None:
+    """Append the rows of the delivered files in the inbox to bronze, each file once."""
+    deliveries = read_inbox(spark, args.inbox, DELIVERY_SCHEMA)
+    run_to_end(streaming.pick_up_files(_lakehouse(spark, args), deliveries, args.every))
+
+
+def _watch_panel(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the raw rows in the inbox's folders raw_2015 and so on into the panel."""
+    raw = {year: read_inbox(spark, f"{args.inbox}/raw_{year}", raw_schema(year)) for year in YEARS}
+    run_to_end(streaming.keep_panel_current(_lakehouse(spark, args), raw, _aliases(spark, args), args.every))
+
+
+def _watch_top_ten(spark: SparkSession, args: Namespace) -> None:
+    """Apply the delivered corrections in the inbox to the top-ten mart."""
+    deliveries = read_inbox(spark, args.inbox, DELIVERY_SCHEMA)
+    run_to_end(streaming.keep_top_ten_current(_lakehouse(spark, args), deliveries, _aliases(spark, args), args.every))
+
+
+def _watch_answers(spark: SparkSession, args: Namespace) -> None:
+    """Update each model's selection and the daily counts from the responses in the inbox."""
+    lake, responses = _lakehouse(spark, args), read_inbox(spark, args.inbox, RESPONSE_SCHEMA)
+    countries = materialize(stored_panel(lake).select("country").distinct())
+    selections = streaming.keep_selections_current(lake, responses, countries, args.every)
+    run_to_end([*selections, *streaming.count_daily_responses(lake, responses, args.every)])
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one query on a data folder, and show or store its result."""
     result = QUERIES[args.name](spark, args.data)
@@ -97,6 +135,11 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--shards", type=int, default=1, help="partitions per year of a newly written panel")
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder of the input tables")
+    aliases = argparse.ArgumentParser(add_help=False)
+    aliases.add_argument("--data", help="folder with an alias table (default: the built-in aliases)")
+    stream = argparse.ArgumentParser(add_help=False)
+    stream.add_argument("inbox", help="folder in which new input rows appear as Parquet files")
+    stream.add_argument("--every", help='keep running at this interval, such as "5 minutes" (default: catch up once)')
 
     parser = argparse.ArgumentParser(prog="ladderlake", description="Jobs and queries on yearly happiness rankings.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -108,9 +151,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("load-files", _load_files, lake, data).add_argument("--run-id", help="give it again to resume the run")
     command("load-tables", _load_tables, lake, data)
-    load_csv = command("load-csv", _load_csv, lake)
+    load_csv = command("load-csv", _load_csv, lake, aliases)
     load_csv.add_argument("folder", help="folder with 2015.csv and so on")
-    load_csv.add_argument("--data", help="folder with an alias table (default: the built-in aliases)")
     load_csv.add_argument("--infer-types", action="store_true", help="give bronze typed columns instead of text")
     command("correct", _correct, lake, data)
     command("restate", _restate, lake, data).add_argument("year", type=int)
@@ -119,6 +161,12 @@ def _parser() -> argparse.ArgumentParser:
     ask.add_argument("--url", required=True, help="chat-completions URL")
     ask.add_argument("--token-variable", help="environment variable of the executors that holds the bearer token")
     command("curate", _curate, lake).add_argument("--data", help="folder with a response log (default: that of `ask`)")
+    analyse = command("analyse", _analyse, lake)
+    analyse.add_argument("names", nargs="+", choices=ANALYSES, metavar="name", help=", ".join(ANALYSES))
+    command("watch-files", _watch_files, lake, stream)
+    command("watch-panel", _watch_panel, lake, stream, aliases)
+    command("watch-top-ten", _watch_top_ten, lake, stream, aliases)
+    command("watch-answers", _watch_answers, lake, stream)
     query = command("query", _query, data)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     query.add_argument("--output", help="new folder for the result as Parquet")

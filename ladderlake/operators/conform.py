@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ladderlake.functions.columns import once
 from ladderlake.functions.numbers import parse_measure, parse_rank
-from ladderlake.schema import FACTORS, RANK, SCORE, SOURCE_COLUMNS
+from ladderlake.schema import EXTRA_COLUMNS, FACTORS, RANK, SCORE, SOURCE_COLUMNS
 
 
 class MissingColumnError(ValueError):
@@ -30,12 +30,17 @@ def source_columns(table: DataFrame, year: int) -> DataFrame:
 
 
 def conform(raw_tables: Mapping[int, DataFrame], extra: Sequence[str] = ()) -> DataFrame:
-    """Stack the raw tables as reports: `year`, then the standard columns and `extra` ones as unchanged text."""
+    """Stack the raw tables as reports: `year`, then the standard columns as unchanged text.
+
+    `extra` adds some of the `EXTRA_COLUMNS`, which are null in the years that do not have them.
+    """
 
     def standardize(year: int) -> DataFrame:
-        _require_columns(raw_tables[year], year, extra)
-        renamed = [f"STRING({source}) AS {standard}" for standard, source in SOURCE_COLUMNS[year].items()]
-        return raw_tables[year].selectExpr(f"{year} AS year", *renamed, *extra)
+        available = [name for name in extra if name in EXTRA_COLUMNS.get(year, ())]
+        _require_columns(raw_tables[year], year, available)
+        sources = SOURCE_COLUMNS[year] | {name: name if name in available else "NULL" for name in extra}
+        renamed = [f"STRING({source}) AS {standard}" for standard, source in sources.items()]
+        return raw_tables[year].selectExpr(f"{year} AS year", *renamed)
 
     return reduce(DataFrame.unionByName, map(standardize, raw_tables))
 

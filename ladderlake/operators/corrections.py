@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.operators.aliases import condense_by_country
-from ladderlake.operators.conform import valid_reports
+from ladderlake.operators.conform import clean, reject_reason, valid_reports
 from ladderlake.operators.joins import lookup_join
 from ladderlake.operators.panel import best_rows
 from ladderlake.operators.sequences import BLOCK, in_blocks, with_neighbours
@@ -22,9 +22,30 @@ def undelivered(panel: DataFrame) -> DataFrame:
     return panel.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS arrived_at", "BIGINT(NULL) AS file_id")
 
 
+def _newest_rows(valid: DataFrame, aliases: DataFrame) -> DataFrame:
+    return condense_by_country(valid, aliases, partial(best_rows, prefer=ARRIVAL))
+
+
 def latest_corrections(delivered: DataFrame, aliases: DataFrame) -> DataFrame:
     """For each country and year, the best valid row of the newest file that has one, with that file's arrival."""
-    return condense_by_country(valid_reports(delivered), aliases, partial(best_rows, prefer=ARRIVAL))
+    return _newest_rows(valid_reports(delivered), aliases)
+
+
+def file_outcomes(delivered: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each file's rows, split into the invalid ones, those that lose to another delivered row, and those in force."""
+    cleaned = clean(delivered.select(*PANEL_KEY, RANK, SCORE, *ARRIVAL))
+    judged = materialize(cleaned.withColumn("is_valid", F.isnull(reject_reason())))
+    winners = _newest_rows(judged.where("is_valid"), aliases).selectExpr("file_id", "year", "true AS wins")
+    return (
+        judged.unionByName(winners, allowMissingColumns=True)
+        .groupBy("file_id", "year")
+        .agg(
+            F.expr("count(is_valid) AS n_rows"),
+            F.expr("count_if(NOT is_valid) AS n_invalid"),
+            F.expr("count_if(is_valid) - count(wins) AS n_superseded"),
+            F.expr("count(wins) AS n_in_force"),
+        )
+    )
 
 
 def change_counts(stored: DataFrame, corrections: DataFrame) -> DataFrame:

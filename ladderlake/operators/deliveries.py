@@ -79,6 +79,22 @@ def refused_files(files: DataFrame) -> DataFrame:
     return files.where("status != 'accepted'").selectExpr(*_FILE_COLUMNS, "status", "problem_columns", "n_rows")
 
 
+def resent_files(deliveries: DataFrame) -> DataFrame:
+    """The files that repeat an earlier one in name and content, with the id and arrival of the first.
+
+    Only digests of the contents are shuffled. One file may have been sent any number of times.
+    """
+    digests = materialize(deliveries.withColumn("digest", F.sha2("content", 256)).drop("content"))
+    originals = (
+        digests.groupBy("file_name", "digest")
+        .agg(F.expr("min(struct(arrived_at, file_id)) AS original"), F.expr("count(*) AS n_files"))
+        .where("n_files > 1")
+    )
+    original = ("original.file_id AS original_id", "original.arrived_at AS first_arrived_at")
+    copies = lookup_join(digests, originals, ["file_name", "digest"], ["file_id"]).where("file_id != original.file_id")
+    return copies.selectExpr("file_id", "file_name", "arrived_at", *original)
+
+
 def _data_rows(files: DataFrame, kept: Sequence[str], sources: Column, names: Sequence[str]) -> DataFrame:
     """One row per data line: the file's columns `kept`, and its fields headed `sources` under `names`."""
     places = "transform(sources, source -> INT(array_position(columns, source)) - 1)"

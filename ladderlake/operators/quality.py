@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.functions.numbers import parse_number
+from ladderlake.functions.columns import once
+from ladderlake.functions.numbers import exact_difference, parse_measure, parse_number, thousandths
 from ladderlake.operators.aliases import condense_by_country
 from ladderlake.operators.conform import clean, reject_reason, valid_reports
 from ladderlake.operators.joins import with_all_keys
-from ladderlake.schema import MEASURES, PANEL_COLUMNS, PANEL_KEY, RANK, SCORE, YEARS
+from ladderlake.schema import FACTORS, MEASURES, PANEL_COLUMNS, PANEL_KEY, RANK, SCORE, YEARS
 
 
 def rejects(reports: DataFrame) -> DataFrame:
@@ -102,3 +103,17 @@ def value_quality(reports: DataFrame) -> DataFrame:
         .drop("index")
     )
     return with_all_keys(profile, year=YEARS, column_name=names).fillna(0, ["n_null", "n_unparsable", "n_numbers"])
+
+
+def unbalanced_reports(reports: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """The valid reports whose factors and `residual` do not add up to their score, so that one of them is wrong.
+
+    Reports that lack one of these numbers cannot be judged. Names are as reported, to find the rows by.
+    """
+    return (
+        valid_reports(reports)
+        .withColumn("residual", parse_measure("residual"))
+        .withColumn("sum_of_parts", once(sum(map(thousandths, (*FACTORS, "residual"))) / 1000))
+        .select(*PANEL_KEY, SCORE, "sum_of_parts", exact_difference(SCORE, "sum_of_parts").alias("gap"))
+        .where(F.abs("gap") > tolerance)
+    )

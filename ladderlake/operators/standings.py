@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.functions.columns import in_year
+from ladderlake.functions.numbers import thousandths
 from ladderlake.operators.joins import lookup_join
 from ladderlake.operators.sequences import first_per_group, with_running_total
 from ladderlake.runtime import materialize
@@ -84,3 +85,20 @@ def percentiles(
         .withColumn("measure", F.get(F.lit(list(measures)), "index"))
         .selectExpr("year", "measure", "percent", "total AS n_values", "value")
     )
+
+
+def outliers(panel: DataFrame, reach: int = 3) -> DataFrame:
+    """The values that lie more than `reach` interquartile ranges outside the quartiles of their year and measure."""
+    stored = materialize(panel)
+    quartiles = percentiles(stored, (25, 75)).withColumn("value", thousandths("value"))
+    margin = f"{reach} * (max(value) - min(value))"
+    # One row for each year and measure.
+    fences = quartiles.groupBy("year", "measure").agg(
+        F.expr(f"(min(value) - {margin}) / 1000 AS low_fence"), F.expr(f"(max(value) + {margin}) / 1000 AS high_fence")
+    )
+    return (
+        stored.unpivot(["year", "country"], list(MEASURES), "measure", "value")
+        .join(F.broadcast(fences), ["year", "measure"])
+        .where("value < low_fence OR value > high_fence")
+        .select("year", "country", "measure", "value", "low_fence", "high_fence")
+    )

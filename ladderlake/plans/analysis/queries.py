@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.models.moments import correlations
-from ladderlake.operators import regions, standings, trends
-from ladderlake.plans.loading import load_panel, load_regions, load_standings
+from ladderlake.operators import regions, standings, trends, uncertainty
+from ladderlake.plans.loading import load_panel, load_regions, load_reports_with, load_standings
 from ladderlake.schema import FIRST_YEAR, LAST_YEAR
+from ladderlake.sources.inputs import read_aliases
 
 
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +39,12 @@ def rank_recompute(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.recompute_ranks(load_standings(spark, data_dir))
 
 
+def rank_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best and the worst rank that each country could have, in the years that state their scores' uncertainty."""
+    reports = load_reports_with(spark, data_dir, *uncertainty.UNCERTAINTY_COLUMNS)
+    return uncertainty.rank_ranges(uncertainty.score_intervals(reports, read_aliases(spark, data_dir)))
+
+
 def score_decile_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many countries moved from each score decile of the first year to each decile of the last."""
     return standings.decile_moves(load_standings(spark, data_dir, years=(FIRST_YEAR, LAST_YEAR)))
@@ -48,6 +55,11 @@ def factor_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings.factor_leaders(load_panel(spark, data_dir))
 
 
+def panel_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores and factors so far from the rest of their year that they distort the marts' means."""
+    return standings.outliers(load_panel(spark, data_dir))
+
+
 def factor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of the score and the factors with each other in each year."""
     return correlations(load_panel(spark, data_dir))

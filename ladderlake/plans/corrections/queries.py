@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladderlake.operators.corrections import version_history
+from ladderlake.operators.corrections import file_outcomes, version_history
 from ladderlake.operators.deliveries import delivered_reports
 from ladderlake.plans.corrections.jobs import merge_and_refresh, merge_deliveries, restate_year
 from ladderlake.plans.gold.jobs import YEARLY_MARTS, rebuild_marts
@@ -46,3 +46,8 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lakehouse_with_panel(spark, data_dir)
     rebuild_marts(lake, YEARLY_MARTS)
     return merge_and_refresh(lake, read_deliveries(spark, data_dir), read_aliases(spark, data_dir))
+
+
+def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A receipt for every accepted file with rows: how many are invalid, superseded, or in force after the merge."""
+    return file_outcomes(delivered_reports(load_files(spark, data_dir)), read_aliases(spark, data_dir))

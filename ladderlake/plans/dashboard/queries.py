@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.operators import dashboard
-from ladderlake.operators.answers import usable_answers
+from ladderlake.operators.answers import newest_answers, numbered_insights, usable_answers
 from ladderlake.operators.picks import curated_panels
 from ladderlake.plans.curation.jobs import curate
 from ladderlake.plans.dashboard.jobs import refresh_dashboard
@@ -22,6 +22,12 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(lake)
 
 
+def dashboard_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The insight table as the dashboard shows it: the findings of each model's newest usable answer, in order."""
+    insights = numbered_insights(newest_answers(load_parsed(spark, data_dir)))
+    return insights.select("llm_model", "rank", "insight").orderBy("llm_model", "rank")
+
+
 def dashboard_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every answer, the ten curated countries with the highest mean score."""
     return dashboard.top_countries(curated_panels(load_parsed(spark, data_dir), load_standings(spark, data_dir)), _RUN)

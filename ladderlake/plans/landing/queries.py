@@ -30,3 +30,8 @@ def landing_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each accepted file's values suggest for a column, beside the type over the whole year."""
     return deliveries.inferred_types(load_files(spark, data_dir))
+
+
+def landing_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that were delivered again unchanged. As the newest file wins, such a copy can undo a correction."""
+    return deliveries.resent_files(read_deliveries(spark, data_dir))

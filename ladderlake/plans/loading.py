@@ -11,7 +11,7 @@ from ladderlake.operators.deliveries import inspect_files
 from ladderlake.operators.panel import build_panel, panel_countries
 from ladderlake.operators.regions import country_regions
 from ladderlake.runtime import new_folder
-from ladderlake.schema import FACTORS, REGION_YEARS, YEARS
+from ladderlake.schema import EXTRA_COLUMNS, FACTORS, YEARS
 from ladderlake.sources.inputs import read_aliases, read_deliveries, read_raw_tables, read_responses, report_bytes
 from ladderlake.sources.lakehouse import LAYERS, Lakehouse
 
@@ -23,6 +23,12 @@ def load_reports(spark: SparkSession, data_dir: str, years: Sequence[int] = YEAR
     return conform(read_raw_tables(spark, data_dir, years))
 
 
+def load_reports_with(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    """The reports of the years that have any of the `extra` columns, with those columns."""
+    years = [year for year, columns in EXTRA_COLUMNS.items() if set(columns) & set(extra)]
+    return conform(read_raw_tables(spark, data_dir, years), extra)
+
+
 def load_panel(spark: SparkSession, data_dir: str, years: Sequence[int] = YEARS) -> DataFrame:
     """The panel of the raw tables."""
     return build_panel(load_reports(spark, data_dir, years), read_aliases(spark, data_dir))
@@ -42,8 +48,7 @@ def load_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region of each country for which the early raw tables name one."""
-    reports = conform(read_raw_tables(spark, data_dir, REGION_YEARS), extra=["region"])
-    return country_regions(reports, read_aliases(spark, data_dir))
+    return country_regions(load_reports_with(spark, data_dir, "region"), read_aliases(spark, data_dir))
 
 
 def load_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.operators import aliases, names, quality
 from ladderlake.operators.panel import build_panel, profile
-from ladderlake.plans.loading import fresh_lakehouse, load_countries, load_panel, load_reports, load_standings
+from ladderlake.plans.loading import (
+    fresh_lakehouse,
+    load_countries,
+    load_panel,
+    load_reports,
+    load_reports_with,
+    load_standings,
+)
 from ladderlake.plans.silver.jobs import store_panel
 from ladderlake.plans.tables import REJECTED_ROWS
 from ladderlake.sources.inputs import read_aliases
@@ -60,6 +67,11 @@ def raw_value_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.value_quality(load_reports(spark, data_dir))
 
 
+def score_sum_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows whose factors and residual do not add up to their score: readable numbers that are wrong."""
+    return quality.unbalanced_reports(load_reports_with(spark, data_dir, "residual"))
+
+
 def alias_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and when each alias is used, and in how many years it meets its canonical name."""
     return names.alias_usage(load_reports(spark, data_dir), read_aliases(spark, data_dir))

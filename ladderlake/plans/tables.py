@@ -41,3 +41,8 @@ DASHBOARD = {
     "insights": Table("gold", "dashboard_insights", "Table: the models' insights"),
     "count": Table("gold", "dashboard_count", "Counter: the number of curated countries"),
 }
+
+
+def analysis_table(name: str) -> Table:
+    """The table that holds one analysis of the stored panel."""
+    return Table("gold", f"analysis_{name}", f"Analysis of the stored panel: {name.replace('_', ' ')}")

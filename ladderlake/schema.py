@@ -50,7 +50,13 @@ SOURCE_COLUMNS = {
 YEARS = tuple(SOURCE_COLUMNS)
 FIRST_YEAR = min(YEARS)
 LAST_YEAR = max(YEARS)
-REGION_YEARS = (2015, 2016)
+
+# Columns that only the early years have. They are not part of the panel.
+EXTRA_COLUMNS = {
+    2015: ("region", "residual", "score_error"),
+    2016: ("region", "residual", "score_low", "score_high"),
+    2017: ("residual", "score_low", "score_high"),
+}
 
 # Spellings that vary between the published years, and the name to use. They apply where no alias table is given.
 PUBLISHED_ALIASES = {

@@ -3,12 +3,14 @@
 import json
 import os
 import sys
+import time
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from http.client import HTTPException
+from urllib.error import HTTPError
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CALL_SCHEMA = "response_id bigint, llm_model string, answered_at timestamp_ntz, raw string, error string"
+# The HTTP statuses of an endpoint that is busy or briefly down.
+_PASSING_STATUSES = (429, 500, 502, 503, 504)
 
 
 def send_over_http(request: urllib.request.Request, timeout: float) -> bytes:
@@ -32,6 +36,7 @@ class ChatEndpoint:
 
     `token_variable` names the environment variable of the executors that holds the bearer token, so the token
     itself is never part of a plan or a log. `send` can replace plain HTTP, for example to sign requests.
+    A busy endpoint is asked again after each of the `retry_pauses`, in seconds.
     """
 
     model: str
@@ -40,6 +45,17 @@ class ChatEndpoint:
     max_tokens: int = 900
     timeout_seconds: float = 120
     send: Callable[[urllib.request.Request, float], bytes] = send_over_http
+    retry_pauses: Sequence[float] = (2, 10, 30)
+
+    def _reply_to(self, request: urllib.request.Request) -> bytes:
+        for pause in self.retry_pauses:
+            try:
+                return self.send(request, self.timeout_seconds)
+            except HTTPError as error:
+                if error.code not in _PASSING_STATUSES:
+                    raise
+            time.sleep(pause)
+        return self.send(request, self.timeout_seconds)
 
     def ask(self, prompt: str) -> str:
         """The model's text for one prompt."""
@@ -48,7 +64,7 @@ class ChatEndpoint:
         request = urllib.request.Request(self.url, json.dumps(payload).encode(), {"Content-Type": "application/json"})
         if self.token_variable:
             request.add_unredirected_header("Authorization", f"Bearer {os.environ[self.token_variable].strip()}")
-        match json.loads(self.send(request, self.timeout_seconds)):
+        match json.loads(self._reply_to(request)):
             case {"choices": [{"message": {"content": str(text)}}, *_]}:
                 return text
         raise ValueError("The endpoint's reply holds no message")

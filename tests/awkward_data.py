@@ -94,4 +94,6 @@ def _responses(rng: random.Random) -> list[tuple]:
 def write(folder: Path, seed: int = 0) -> str:
     rng = random.Random(seed)
     reports = [(year, *_values(rng), rng.choice(_REGIONS)) for year in YEARS for _ in range(90)]
-    return write_inputs(folder, reports + reports[::9], _ALIASES, _deliveries(rng), _responses(rng))
+    deliveries, responses = _deliveries(rng), _responses(rng)
+    reports = [(*report, *rng.choices(_NUMBERS * 2 + _BAD_NUMBERS, k=4)) for report in reports]
+    return write_inputs(folder, reports + reports[::9], _ALIASES, deliveries, responses)

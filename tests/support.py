@@ -17,10 +17,10 @@ from ladderlake.runtime import small_frame
 from ladderlake.schema import (
     ALIAS_SCHEMA,
     DELIVERY_SCHEMA,
+    EXTRA_COLUMNS,
     FACTORS,
     MEASURES,
     RANK,
-    REGION_YEARS,
     REPORT_COLUMNS,
     RESPONSE_SCHEMA,
     SOURCE_COLUMNS,
@@ -29,6 +29,7 @@ from ladderlake.schema import (
 
 PANEL_SCHEMA = ", ".join(["year int", "country string", f"{RANK} int", *(f"{name} double" for name in MEASURES)])
 REPORT_SCHEMA = ", ".join(["year int", *(f"{name} string" for name in REPORT_COLUMNS)])
+EXTRAS = ("region", "residual", "score_error", "score_low", "score_high")
 # Plan as for tables that are too large to broadcast or to gather in one partition.
 LARGE_TABLE_PLANS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -83,7 +84,7 @@ def write_inputs(
     deliveries: Iterable[Sequence] = (),
     responses: Iterable[Sequence] = (),
 ) -> str:
-    """A data folder. Reports are (year, country, rank, score, six factors, region) as text."""
+    """A data folder. Reports are (year, country, rank, score, six factors, `EXTRAS`) as text."""
 
     def write(table: str, rows: Iterable[Sequence], **types: pa.DataType) -> None:
         records = [dict(zip(types, row)) for row in rows]
@@ -92,8 +93,10 @@ def write_inputs(
     text, number, time = pa.string(), pa.int64(), pa.timestamp("us")
     reports = list(reports)
     for year in YEARS:
-        columns = [*SOURCE_COLUMNS[year].values(), *(["region"] if year in REGION_YEARS else [])]
-        write(f"raw_{year}", [row[1:] for row in reports if row[0] == year], **dict.fromkeys(columns, text))
+        sources = list(SOURCE_COLUMNS[year].values())
+        named = [dict(zip([*sources, *EXTRAS], row[1:])) for row in reports if row[0] == year]
+        columns = [*sources, *EXTRA_COLUMNS.get(year, ())]
+        write(f"raw_{year}", [list(map(row.get, columns)) for row in named], **dict.fromkeys(columns, text))
     write("country_aliases", (aliases or {}).items(), alias_name=text, canonical_name=text)
     write("landing_files", deliveries, file_id=number, file_name=text, arrived_at=time, content=text)
     write("model_responses", responses, response_id=number, llm_model=text, answered_at=time, raw=text)

@@ -2,6 +2,7 @@
 
 import json
 from statistics import correlation
+from urllib.error import HTTPError
 
 import pytest
 
@@ -56,6 +57,23 @@ def test_a_call_carries_the_limits_and_the_token(monkeypatch):
     assert sent == [(body, "Bearer made-up-token", 120)]
 
 
+def test_only_a_busy_endpoint_is_asked_again_and_not_for_ever():
+    def ask_after(*statuses: int) -> str:
+        failures = list(statuses)
+
+        def send(request, timeout):
+            if failures:
+                raise HTTPError(request.full_url, failures.pop(0), "Failed", {}, None)
+            return b'{"choices": [{"message": {"content": "Hello"}}]}'
+
+        return ChatEndpoint("small", "https://model.invalid", send=send, retry_pauses=(0, 0)).ask("Hi")
+
+    assert ask_after(429, 503) == "Hello"
+    for statuses in ([401], [429, 429, 503]):
+        with pytest.raises(HTTPError, match=str(statuses[-1])):
+            ask_after(*statuses)
+
+
 def test_calls_are_logged_failed_ones_too_and_the_log_feeds_the_curation(spark, lake):
     def answer(request, timeout):
         content = '```json\n{"important_countries": ["B"]}\n```'

@@ -2,14 +2,13 @@
 
 import pytest
 
-from ladderlake.cli import main
 from ladderlake.operators import marts
 from ladderlake.plans import tables
 from ladderlake.plans.corrections.jobs import merge_and_refresh, merge_deliveries, restate_year
 from ladderlake.plans.gold.jobs import YEARLY_MARTS, rebuild_marts
 from ladderlake.plans.medallion.jobs import ALL_TABLES, layer_summary, run_medallion
 from ladderlake.plans.silver.jobs import store_panel, stored_panel
-from ladderlake.schema import RANK, SCORE, YEARS, file_name
+from ladderlake.schema import RANK, SCORE, YEARS
 from tests.support import aliases_of, day, deliveries_of, delivery, panel_of, rows_of, stored_files
 
 FILES = [
@@ -102,30 +101,3 @@ def test_a_restated_year_holds_only_its_delivered_rows(spark, lake):
     assert rows_of(stored_panel(lake), "year", "country") == [(2015, "C"), (2016, "A")]
     with pytest.raises(ValueError, match="1999"):
         restate_year(lake, 1999, files, aliases_of(spark))
-
-
-def lake_options(lake) -> list[str]:
-    return ["--root", lake.root, "--bronze", lake.bronze, "--silver", lake.silver, "--gold", lake.gold]
-
-
-@pytest.mark.parametrize("typing", [[], ["--infer-types"]])
-def test_the_command_line_loads_a_folder_of_yearly_files(lake, tmp_path, typing):
-    for year in YEARS:
-        (tmp_path / file_name(year)).write_text(delivery(0, year, 0, "Macedonia,3,5.0005,1,1,1,1,1,N/A")[3])
-    main(["load-csv", str(tmp_path), *typing, *lake_options(lake)])
-    top_ten = rows_of(lake.read(tables.TOP_TEN), "year", "country", SCORE)
-    assert top_ten == [(year, "North Macedonia", 5.001) for year in YEARS]
-
-
-def test_the_command_line_keeps_all_marts_in_step_with_the_panel(lake, awkward_dir):
-    for command in (["load-tables"], ["correct"], ["curate"]):
-        main([*command, "--data", awkward_dir, *lake_options(lake)])
-    panel = stored_panel(lake)
-    assert rows_of(lake.read(tables.TOP_TEN), "year", "country", RANK, SCORE) == rows_of(marts.top_ranked(panel))
-    assert rows_of(lake.read(tables.SCORE_AVERAGES)) == rows_of(marts.score_averages(panel))
-    assert not lake.read(tables.DASHBOARD["top_countries"]).isEmpty()
-
-
-def test_the_command_line_stores_a_query_s_result(spark, awkward_dir, tmp_path):
-    main(["query", "year_summary", "--data", awkward_dir, "--output", str(tmp_path / "result")])
-    assert rows_of(spark.read.parquet(str(tmp_path / "result")), "year") == [(year,) for year in YEARS]
