@@ -27,19 +27,25 @@ def apply_aliases(rows: DataFrame, aliases: DataFrame, spread_by: Sequence[str]
 
 
 def condense_by_country(
-    rows: DataFrame, aliases: DataFrame, condense: Callable[[DataFrame], DataFrame], spread_by: Sequence[str] = ()
+    rows: DataFrame,
+    aliases: DataFrame,
+    condense: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame] | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """`condense` of the rows that have a country, under their canonical names.
 
-    `condense` must accept its own output, and leave few rows per country and value of `spread_by`. If the aliases
-    are too large to broadcast, it also runs before the join, so that a hot name is no longer hot when it gets there.
+    `condense` must leave few rows per country and value of `spread_by`. If the aliases are too large to broadcast,
+    it runs before the join, so that a hot name is no longer hot when it gets there. `combine`, or else `condense`
+    again, then unites the condensed rows that got the same name.
     """
-    if fits_broadcast(aliases):
-        renamed = apply_aliases(rows, F.broadcast(aliases))
-    else:
-        renamed = apply_aliases(condense(rows), aliases, spread_by)
     # Later joins imply this filter. Stated here, it is the same for all users of the result, who then share a shuffle.
-    return condense(renamed.where("country IS NOT NULL"))
+    has_country = "country IS NOT NULL"
+    if fits_broadcast(aliases):
+        return condense(apply_aliases(rows, F.broadcast(aliases)).where(has_country))
+    # A salted join reads its rows twice.
+    condensed = materialize(condense(rows)) if spread_by else condense(rows)
+    return (combine or condense)(apply_aliases(condensed, aliases, spread_by).where(has_country))
 
 
 def _double_walks(walking: DataFrame, walks: DataFrame) -> DataFrame:

@@ -1,11 +1,8 @@
 """Late and corrected deliveries: which row is current, what a merge changes, and the history of versions."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.operators.aliases import condense_by_country
 from ladderlake.operators.conform import clean, reject_reason, valid_reports
 from ladderlake.operators.joins import lookup_join
 from ladderlake.operators.panel import best_rows
@@ -22,22 +19,18 @@ def undelivered(panel: DataFrame) -> DataFrame:
     return panel.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS arrived_at", "BIGINT(NULL) AS file_id")
 
 
-def _newest_rows(valid: DataFrame, aliases: DataFrame) -> DataFrame:
-    return condense_by_country(valid, aliases, partial(best_rows, prefer=ARRIVAL))
-
-
 def latest_corrections(delivered: DataFrame, aliases: DataFrame) -> DataFrame:
     """For each country and year, the best valid row of the newest file that has one, with that file's arrival."""
-    return _newest_rows(valid_reports(delivered), aliases)
+    return best_rows(valid_reports(delivered), aliases, prefer=ARRIVAL)
 
 
 def file_outcomes(delivered: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each file's rows, split into the invalid ones, those that lose to another delivered row, and those in force."""
     cleaned = clean(delivered.select(*PANEL_KEY, RANK, SCORE, *ARRIVAL))
     judged = materialize(cleaned.withColumn("is_valid", F.isnull(reject_reason())))
-    winners = _newest_rows(judged.where("is_valid"), aliases).selectExpr("file_id", "year", "true AS wins")
+    winners = best_rows(judged.where("is_valid"), aliases, prefer=ARRIVAL)
     return (
-        judged.unionByName(winners, allowMissingColumns=True)
+        judged.unionByName(winners.selectExpr("file_id", "year", "true AS wins"), allowMissingColumns=True)
         .groupBy("file_id", "year")
         .agg(
             F.expr("count(is_valid) AS n_rows"),
@@ -84,7 +77,7 @@ def version_history(
     The entries of those in over `crowded_above` files of a year are cut into blocks; all others take one shuffle.
     """
     reported = valid_reports(delivered.select(*PANEL_KEY, RANK, SCORE, *ARRIVAL))
-    per_file = materialize(condense_by_country(reported, aliases, partial(best_rows, per=ARRIVAL), ["file_id"]))
+    per_file = materialize(best_rows(reported, aliases, per=ARRIVAL))
     entries = undelivered(panel.select(*PANEL_KEY, RANK, SCORE)).unionByName(per_file)
     crowded = materialize(per_file.groupBy(*PANEL_KEY).count().where(f"count > {crowded_above}"))
     if crowded.isEmpty():

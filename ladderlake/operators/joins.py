@@ -25,8 +25,9 @@ def lookup_join(
         return rows.join(lookup, list(on), how)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    n_salts = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(n_salts)))
+    # A remainder could be null. Spark would filter for that in one of the two uses of `rows`, and compute them twice.
+    salt_bits = (_SALTS_PER_TASK * shuffle_width(rows.sparkSession) - 1).bit_length()
+    salted = rows.withColumn(_SALT, F.shiftright(F.xxhash64(*spread_by), 64 - salt_bits))
     salts_in_use = salted.select(*on, _SALT).distinct()
     return salted.join(lookup.join(salts_in_use, list(on)), [*on, _SALT], how).drop(_SALT)
 

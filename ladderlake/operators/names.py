@@ -87,18 +87,17 @@ def typo_pairs(panel: DataFrame) -> DataFrame:
     """
     histories = panel.groupBy("country").agg(year_set().alias("years")).where(f"bit_count(years) < {len(YEARS)}")
     names = materialize(histories.withColumn("name_id", F.xxhash64("country")))
-    fitting = (
+    fitting = materialize(
         _with_gap_patterns(names)
         .selectExpr("*", "collect_set(years) OVER (PARTITION BY pattern) AS year_sets")
-        .selectExpr("*", "explode(filter(year_sets, others -> (years & others) = 0)) AS wanted")
+        .selectExpr("* EXCEPT (year_sets)", "explode(filter(year_sets, others -> (years & others) = 0)) AS wanted")
     )
     seekers = fitting.selectExpr("pattern", "years AS years_a", "wanted AS years_b", "name_id AS id_a")
     partners = fitting.selectExpr("pattern", "wanted AS years_a", "years AS years_b", "name_id AS id_b")
-    # Spark sizes the patterns by their names, of which there are far fewer, and might broadcast them.
-    pairs = seekers.join(partners.hint("merge"), ["pattern", "years_a", "years_b"]).drop("pattern").distinct()
+    pairs = seekers.join(partners, ["pattern", "years_a", "years_b"]).drop("pattern").distinct()
     for side in "ab":
         spelt = names.selectExpr(f"name_id AS id_{side}", f"years AS years_{side}", f"country AS country_{side}")
-        pairs = pairs.join(spelt.hint("merge"), [f"id_{side}", f"years_{side}"])
+        pairs = pairs.join(spelt, [f"id_{side}", f"years_{side}"])
     # The texts have the last word, in case two hashes collided.
     return pairs.where("country_a < country_b AND levenshtein(country_a, country_b, 1) = 1").selectExpr(
         "country_a", "country_b", *(f"BIGINT(bit_count(years_{side})) AS n_years_{side}" for side in "ab")

@@ -1,6 +1,7 @@
 """The panel: one row per country and year, chosen from the valid reports in the same way on every run."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from ladderlake.schema import MEASURES, RANK, YEARS
 BEST_FIRST = (RANK, *(f"{name} DESC" for name in MEASURES))
 
 
-def best_rows(rows: DataFrame, per: Sequence[str] = (), prefer: Sequence[str] = ()) -> DataFrame:
-    """The best of the cleaned rows of each country and year, and of each value of the columns `per`.
+def best_rows(valid: DataFrame, aliases: DataFrame, per: Sequence[str] = (), prefer: Sequence[str] = ()) -> DataFrame:
+    """The best of the `valid` reports of each canonical country and year, and of each value of the columns `per`.
 
     The highest values in the columns `prefer` win, then the lowest rank, the highest score and the highest factors
     in their standard order. Nulls lose.
@@ -23,15 +24,23 @@ def best_rows(rows: DataFrame, per: Sequence[str] = (), prefer: Sequence[str] =
     however hot, and the result is partitioned by country: later joins, windows and groupings by country need no
     shuffle of their own.
     """
-    measures = [name for name in MEASURES if name in rows.columns]
+
+    def yearly_best(rows: DataFrame, contender: str) -> DataFrame:
+        best = [F.expr(f"max({contender.format(year=year)}) AS best_{year}") for year in YEARS]
+        return rows.groupBy("country", *per).agg(*best)
+
+    measures = [name for name in MEASURES if name in valid.columns]
     merit = ", ".join([*prefer, f"-{RANK} AS standing", *measures])
-    yearly_best = [F.expr(f"max(IF(year = {year}, merit, NULL)) AS best_{year}") for year in YEARS]
+    countries = condense_by_country(
+        valid.selectExpr("country", *per, "year", f"struct({merit}) AS merit"),
+        aliases,
+        condense=partial(yearly_best, contender="IF(year = {year}, merit, NULL)"),
+        combine=partial(yearly_best, contender="best_{year}"),
+        spread_by=per,
+    )
     unpivoted = f"stack({len(YEARS)}, {', '.join(f'{year}, best_{year}' for year in YEARS)}) AS (year, best)"
     return (
-        rows.selectExpr("country", *per, "year", f"struct({merit}) AS merit")
-        .groupBy("country", *per)
-        .agg(*yearly_best)
-        .selectExpr("country", *per, unpivoted)
+        countries.selectExpr("country", *per, unpivoted)
         .where("best IS NOT NULL")
         .selectExpr("year", "country", *per, "best.*")
         .selectExpr("year", "country", f"-standing AS {RANK}", *measures, *per, *prefer)
@@ -45,7 +54,7 @@ def build_panel(reports: DataFrame, aliases: DataFrame, max_rank: int | None = N
     their scan. Likewise the lowest rank wins, so `max_rank` can discard rows before the shuffle.
     """
     valid = valid_reports(reports)
-    return condense_by_country(valid if max_rank is None else valid.where(f"{RANK} <= {max_rank}"), aliases, best_rows)
+    return best_rows(valid if max_rank is None else valid.where(f"{RANK} <= {max_rank}"), aliases)
 
 
 def panel_countries(reports: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def curated_panels(parsed: DataFrame, panel: DataFrame) -> DataFrame:
 
 def rule_curated_panel(panel: DataFrame, notable: DataFrame) -> DataFrame:
     """All panel rows of the few `notable_countries`, tagged as selected by `rules`."""
-    picked = panel.join(F.broadcast(notable), "country", "left_semi")
+    # Spark would push a semi join into the panel's plan, which could then not share its shuffle with `notable`.
+    picked = panel.join(F.broadcast(notable.select("country").distinct()), "country")
     return picked.select(*panel.columns, F.lit("rules").alias("selected_by"))
 
 
@@ -51,6 +52,12 @@ def validate_picks(parsed: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
+def selection_sizes(parsed: DataFrame, countries: DataFrame) -> DataFrame:
+    """For every usable answer, its number of different valid picks as `n_countries`."""
+    picks = with_validity(different_picks(usable_answers(parsed, _PICKS)), countries)
+    return picks.groupBy("response_id").agg(F.count_if("is_valid").alias("n_countries"))
+
+
 def repair_picks(parsed: DataFrame, countries: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each invalid pick, how many answers hold it, and the panel country that trimming and aliasing turn it into."""
     invalid = (

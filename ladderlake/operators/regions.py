@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from ladderlake.operators.aliases import condense_by_country
 from ladderlake.operators.marts import means
 from ladderlake.operators.sequences import first_per_group, with_running_total
+from ladderlake.runtime import shuffle_width
 from ladderlake.schema import MEASURES, RANK, SCORE
 
 UNKNOWN_REGION = "Unknown"
-_LOT_BLOCK_BITS = 16
+_BLOCKS_PER_TASK = 16
 
 
 def country_regions(reports: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -53,5 +54,6 @@ def region_sample(regional_panel: DataFrame, one_in: int = 10, seed: int = 0) ->
         .agg(F.collect_list(F.struct("year", RANK, SCORE)).alias("history"))
         .withColumn("lot", F.xxhash64("country", F.lit(seed)))
     )
-    lined_up = with_running_total(histories, ["region"], ["lot", "country"], block=f"lot >> {64 - _LOT_BLOCK_BITS}")
+    block_bits = (_BLOCKS_PER_TASK * shuffle_width(histories.sparkSession)).bit_length()
+    lined_up = with_running_total(histories, ["region"], ["lot", "country"], block=f"lot >> {64 - block_bits}")
     return lined_up.where(f"before * {one_in} < total").selectExpr("region", "country", "inline(history)")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.operators import dashboard
-from ladderlake.operators.answers import newest_answers, numbered_insights, usable_answers
-from ladderlake.operators.picks import curated_panels
+from ladderlake.operators.answers import newest_answers, numbered_insights
+from ladderlake.operators.picks import curated_panels, selection_sizes
 from ladderlake.plans.curation.jobs import curate
 from ladderlake.plans.dashboard.jobs import refresh_dashboard
 from ladderlake.plans.loading import fresh_lakehouse, load_countries, load_panel, load_parsed, load_standings
@@ -47,6 +47,4 @@ def dashboard_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_country_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every usable answer, how many different countries it keeps."""
-    parsed = load_parsed(spark, data_dir)
-    curated = curated_panels(parsed, load_countries(spark, data_dir))
-    return dashboard.country_count(curated, usable_answers(parsed), _RUN)
+    return selection_sizes(load_parsed(spark, data_dir), load_countries(spark, data_dir))

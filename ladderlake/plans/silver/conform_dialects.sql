@@ -1,2 +1,2 @@
 -- builds on: raw_reports
-SELECT * EXCLUDE (region) FROM raw_reports
+SELECT * EXCLUDE (region, residual, score_error, score_low, score_high) FROM raw_reports

@@ -17,6 +17,10 @@ LAYERS = ("bronze", "silver", "gold")
 # The shard column is named after the shard count, as in `shard_of_64`, so a stored table knows its own layout.
 _SHARD = "shard_of_"
 _RUN_PROPERTY = "ladderlake.run"
+# What a batch write and a stream leave beside the files that they have committed.
+_COMMIT_MARKS = ("_SUCCESS", "_spark_metadata")
+# Files go to tasks by a hash, so it takes a few per task to even out the work.
+_FILES_PER_TASK = 3
 
 
 @dataclass(frozen=True)
@@ -145,7 +149,7 @@ class Lakehouse:
         if self.spark.catalog.tableExists(name):
             return True
         location = self.location(table)
-        if not (location / "_SUCCESS").exists() or location.size() == 0:
+        if not any((location / mark).exists() for mark in _COMMIT_MARKS) or location.size() == 0:
             return False
         self.spark.catalog.createTable(name, location.uri, "parquet", description=table.comment)
         if table.partition_by or table.shard_by:
@@ -220,7 +224,7 @@ class Lakehouse:
             return set()
         stored = self.read(table, touched).selectExpr("*", "true AS _is_stored")
         contenders = stored.unionByName(changes.selectExpr("*", "false AS _is_stored"))
-        files = math.ceil(shuffle_width(self.spark) / len(touched))
+        files = math.ceil(_FILES_PER_TASK * shuffle_width(self.spark) / len(touched))
         merged = layout.first_of_each_key(contenders, key, [*order, "_is_stored"], files).where(keep)
         only_deleted_from = {label for label, gets_rows in touched.items() if not gets_rows}
         emptied = only_deleted_from.difference(layout.partitions(merged)) if only_deleted_from else ()

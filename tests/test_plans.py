@@ -61,6 +61,18 @@ def test_large_tables_are_neither_broadcast_nor_paired(spark, awkward_dir, plan_
     assert not re.search("Broadcast|Cartesian", plan_of(QUERIES[name](spark, awkward_dir)))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        *["rank_pivot", "curation_prompt", "factor_leaders", "curated_bias", "pick_validation", "pick_consensus"],
+        *["pick_rule_agreement", "model_scorecard", "dashboard_factors", "dashboard_country_count"],
+    ],
+)
+def test_an_input_that_is_used_several_times_is_scanned_once(spark, awkward_dir, plan_of, either_plans, name):
+    scanned = re.findall(r"FileScan.*/(raw_\d+|model_responses)\.parquet", plan_of(QUERIES[name](spark, awkward_dir)))
+    assert len(scanned) == len(set(scanned)) >= 5
+
+
 def test_the_cleaning_code_is_short_enough_for_the_jvm_to_compile(spark, data_dir, plan_of):
     corrections = latest_corrections(delivered_reports(load_files(spark, data_dir)), read_aliases(spark, data_dir))
     others = [QUERIES[name](spark, data_dir) for name in ("silver_candidates", "silver_duplicate_keys")]

@@ -54,6 +54,8 @@ def test_each_file_is_picked_up_once_across_restarts(lake, feeder):
     feed(delivery(1, 2015, 5, " A,x", " A,x"), (2, "notes.txt", day(5), "Not a report"))
     assert lake.read(tables.RAW_REPORTS).count() == 2
     feed()
+    lake.spark.sql(f"DROP TABLE {lake.full_name(tables.RAW_REPORTS)}")
+    assert lake.read(tables.RAW_REPORTS).count() == 2, "a catalog that forgot the table finds it again"
     feed(delivery(3, 2019, 0, "Late"))
     assert rows_of(lake.read(tables.RAW_REPORTS), "file_id", "country") == [(1, " A"), (1, " A"), (3, "Late")]
     assert rows_of(lake.read(tables.REFUSED_STREAMED_FILES), "file_id", "status") == [(2, "ignored")]
