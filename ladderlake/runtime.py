@@ -19,6 +19,7 @@ Result = TypeVar("Result")
 
 MOST_BYTES_PER_TASK = 128 * 1024**2
 _LEAST_BYTES_PER_TASK = 384 * 1024
+_ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -33,6 +34,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.codegen.useIdInClassName": "false",
         "spark.sql.artifact.isolation.enabled": "false",
+        # The state of a stream may outgrow the executors' memory.
+        "spark.sql.streaming.stateStore.providerClass": _ON_DISK_STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     builder = SparkSession.builder.appName("ladderlake").config(map=defaults | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -1,8 +1,9 @@
 """The landing folder: every delivered file, byte for byte, as the archive that all tables can be rebuilt from.
 
-    <folder>/<shelf>/<file_id>_<name>    the files, spread over shelves by a hash of their id
-    <folder>/manifest/                   Parquet: id, delivered name, arrival time and path of each landed file
+    <folder>/<rack>/<shelf>/<file_id>_<name>    the files
+    <folder>/manifest/                          Parquet: id, delivered name, arrival time and path of each landed file
 
+A shelf holds a fixed range of ids, so no folder of files grows with the data. Shelves are dealt out over the racks.
 Executors write, list and read the files. Reads start from the manifest, so no process ever holds the whole listing.
 """
 
@@ -21,7 +22,8 @@ from ladderlake.sources.filesystem import SharedPath
 log = logging.getLogger(__name__)
 
 _MANIFEST_SCHEMA = "file_id bigint, file_name string, arrived_at timestamp_ntz, path string, n_bytes bigint"
-_SHELVES = 1024
+_RACKS = 1024
+_IDS_PER_SHELF = 4096
 _STORED_NAME_LENGTH = 100
 
 
@@ -42,11 +44,12 @@ class LandingFolder:
     def _store(self, deliveries: DataFrame) -> None:
         self.folder.create()
         name = f"right(regexp_replace(file_name, '[^A-Za-z0-9.-]', '_'), {_STORED_NAME_LENGTH})"
+        shelf = f"file_id DIV {_IDS_PER_SHELF}"
         files = deliveries.selectExpr(
             "file_id",
             "file_name",
             "arrived_at",
-            f"format_string('%d/%d_%s', pmod(xxhash64(file_id), {_SHELVES}), file_id, {name}) AS path",
+            f"format_string('%d/%d/%d_%s', pmod({shelf}, {_RACKS}), {shelf}, file_id, {name}) AS path",
             "BIGINT(octet_length(content)) AS n_bytes",
             "content",
         )
@@ -76,7 +79,8 @@ class LandingFolder:
 
     def listing(self) -> DataFrame:
         """`file_id`, `file_name` and `n_bytes` of the landed files, as the storage itself reports them."""
-        shelves = self.folder.spark.range(_SHELVES).select(F.col("id").cast("string").alias("shelf"))
+        in_use = self.manifest().selectExpr("substring_index(path, '/', 2) AS shelf").distinct()
+        shelves = in_use.repartition(self.folder.spark.sparkContext.defaultParallelism, "shelf")
         found = shelves.mapInArrow(partial(landing_tasks.list_files, self.folder.uri), "path string, n_bytes bigint")
         # Spark would size the listing by its few shelves and broadcast it, however many files they hold.
         named = found.hint("merge").join(self.manifest().drop("n_bytes"), "path")

@@ -26,7 +26,7 @@ def _store(folder: fs.FileSystem, path: str, content: pa.Buffer) -> None:
     """Write under a hidden name, then rename: a lost or doubled task never leaves half a file in view."""
     if folder.get_file_info(path).is_file:
         return
-    shelf = path.partition("/")[0]
+    shelf = path.rpartition("/")[0]
     folder.create_dir(shelf)
     unfinished = f"{shelf}/.{uuid.uuid4().hex}"
     with folder.open_output_stream(unfinished, compression=None) as stream:

@@ -88,10 +88,14 @@ def keep_top_ten_current(
         return corrections.latest_corrections(delivered_reports(inspect_files(files)).drop(*FACTORS), aliases)
 
     def apply(changes: DataFrame) -> None:
-        memory = tables.CORRECTED_STANDINGS
+        memory, is_top = tables.CORRECTED_STANDINGS, f"{RANK} <= {marts.TOP_RANK}"
         touched = lake.merge(memory, changes, PANEL_KEY, corrections.NEWEST_FIRST)
-        current = lake.read(memory, touched).join(changes, list(PANEL_KEY), "left_semi").select(*PANEL_KEY, RANK, SCORE)
-        lake.merge(tables.TOP_TEN, current, PANEL_KEY, keep=f"{RANK} <= {marts.TOP_RANK}")
+        current = lake.read(memory, touched)
+        if lake.exists(tables.TOP_TEN):
+            # Most corrections neither enter the mart nor leave it, and need not be shuffled.
+            listed = lake.read(tables.TOP_TEN).selectExpr(*PANEL_KEY, "true AS is_listed")
+            current = current.join(listed, list(PANEL_KEY), "left").where(f"{is_top} OR is_listed")
+        lake.merge(tables.TOP_TEN, current.select(*PANEL_KEY, RANK, SCORE), PANEL_KEY, keep=is_top)
 
     return _apply_batches(lake, tables.TOP_TEN, deliveries, every, standings_in, apply)
 
@@ -119,6 +123,7 @@ def count_daily_responses(lake: Lakehouse, responses: DataFrame, every: str | No
     """Keep the stored counts of responses per day, model and status current.
 
     Entries may be logged again or weeks late, so there is no watermark, and the state holds every response id.
+    It belongs in the RocksDB state store, which `build_session` selects.
     """
 
     def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

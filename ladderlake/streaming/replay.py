@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ladderlake.runtime import in_parallel, new_folder
+from ladderlake.runtime import MOST_BYTES_PER_TASK, in_parallel, new_folder, shuffle_width
 
 
 def read_inbox(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
-    """The Parquet files that appear in a folder, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).parquet(folder)
+    """The Parquet files that appear in a folder, as a stream with a declared schema.
+
+    A backlog is worked off in batches that suit the session's number of shuffle partitions.
+    """
+    batch_bytes = shuffle_width(spark) * MOST_BYTES_PER_TASK
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def run_to_end(queries: Sequence[StreamingQuery]) -> None:
@@ -41,16 +45,18 @@ def replay(
     def deal_out(index: int) -> None:
         turn = F.pmod(F.monotonically_increasing_id(), F.lit(instalments))
         tables[index].withColumn("turn", turn).write.parquet(waiting[index].uri, partitionBy="turn")
-        # A file without rows makes the job run a batch, and so create its table, even if the input is empty.
-        tables[index].limit(0).write.parquet((inboxes[index] / "opening").uri)
+        inboxes[index].create()
 
     try:
         in_parallel(spark, deal_out, range(len(tables)))
         streams = [read_inbox(spark, (inbox / "*").uri, table.schema) for inbox, table in zip(inboxes, tables)]
         for turn in range(instalments):
-            for dealt, inbox in zip(waiting, inboxes):
-                if (files := dealt / f"turn={turn}").exists():
-                    files.move_to(inbox / str(turn))
+            for table, dealt, inbox in zip(tables, waiting, inboxes):
+                files = dealt / f"turn={turn}"
+                if not files.exists():
+                    # A file without rows makes the job run a batch, and so create its table, even without input.
+                    table.limit(0).write.parquet(files.uri)
+                files.move_to(inbox / str(turn))
             run_to_end(start_job(*streams))
     finally:
         work.remove()

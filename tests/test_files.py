@@ -19,7 +19,7 @@ FILES = [
     (-1, "2015.csv", day(0), "﻿a,b\r\nЖ,\U0001d538"),
     (2, "2015.csv", day(1), "﻿a,b\r\nЖ,\U0001d538"),
     (3, "../../escape.csv.gz", day(2), ""),
-    (4, "", day(3), "\x00\n"),
+    (2**40, "", day(3), "\x00\n"),
 ]
 
 
@@ -34,7 +34,7 @@ def landing(spark, folder) -> LandingFolder:
 
 
 def landed_files(folder: Path) -> dict[Path, tuple]:
-    return {path: (path.read_bytes(), path.stat().st_mtime_ns) for path in folder.glob("[0-9]*/*")}
+    return {path: (path.read_bytes(), path.stat().st_mtime_ns) for path in folder.glob("[0-9]*/*/*")}
 
 
 def test_landed_files_hold_the_delivered_bytes_and_read_back(spark, landing, folder):
@@ -67,7 +67,7 @@ def test_a_file_that_cannot_be_stored_fails_the_load_by_name(spark, landing, fol
     folder.mkdir()
     for shelf in range(1024):
         (folder / str(shelf)).touch()
-    with pytest.raises(Exception, match=r"Cannot store the delivered file \d+/2_2015.csv"):
+    with pytest.raises(Exception, match=r"Cannot store the delivered file \d+/\d+/2_2015.csv"):
         landing.land_new(deliveries_of(spark, FILES[1]))
 
 
