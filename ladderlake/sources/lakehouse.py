@@ -213,7 +213,7 @@ class Lakehouse:
         that all rows of the table meet; a change that fails it deletes its key. Merging the same changes again leaves
         the table as it is.
 
-        `changes` must hold one version of each key. It is read twice and should be stored, as by `staged`.
+        `changes` must hold one version of each key. It is read twice, so store it first if it is costly to compute.
         """
         if not self.exists(table):
             self.write(table, changes.where(keep))

@@ -105,15 +105,12 @@ def keep_selections_current(
 ) -> list[StreamingQuery]:
     """Replace a model's stored valid picks when a newer usable answer arrives. The state is one answer per model."""
 
-    def selections_in(newest: DataFrame) -> DataFrame:
-        checked = picks.with_validity(picks.different_picks(newest), countries)
-        # An invalid pick stays as a null, so that an answer without valid picks still withdraws the one before.
-        country = F.when(F.col("is_valid"), F.col("country")).alias("country")
-        return checked.select("llm_model", country, "response_id", "answered_at")
-
     def apply(newest: DataFrame) -> None:
-        with staged(lake.spark, selections_in(newest)) as selections:
-            lake.merge(tables.SELECTIONS, selections, ["llm_model"], keep="country IS NOT NULL")
+        answer = ("response_id", "answered_at")
+        valid = picks.different_picks(newest).join(countries, "country").select("llm_model", "country", *answer)
+        # A row without a country makes even an answer without valid picks withdraw the one before.
+        selections = valid.unionByName(newest.select("llm_model", *answer), allowMissingColumns=True)
+        lake.merge(tables.SELECTIONS, selections, ["llm_model"], keep="country IS NOT NULL")
 
     newest = answers.newest_answers(answers.parse_responses(responses))
     return _apply_batches(lake, tables.SELECTIONS, newest, every, lambda batch: batch, apply)

@@ -13,10 +13,11 @@ from ladderlake.runtime import MOST_BYTES_PER_TASK, in_parallel, new_folder, shu
 def read_inbox(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream with a declared schema.
 
-    A backlog is worked off in batches that suit the session's number of shuffle partitions.
+    A backlog is worked off in batches that suit the session's number of shuffle partitions. A file counts however
+    long before the others it was written; by default, Spark would skip it after a week.
     """
     batch_bytes = shuffle_width(spark) * MOST_BYTES_PER_TASK
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(folder)
 
 
 def run_to_end(queries: Sequence[StreamingQuery]) -> None:

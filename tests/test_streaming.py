@@ -1,5 +1,6 @@
 """The streaming jobs across restarts, failed batches and late arrivals."""
 
+import os
 from itertools import count
 
 import pytest
@@ -12,7 +13,7 @@ from ladderlake.schema import DELIVERY_SCHEMA, RANK, RESPONSE_SCHEMA, raw_schema
 from ladderlake.sources.lakehouse import Lakehouse
 from ladderlake.streaming import jobs
 from ladderlake.streaming.replay import read_inbox, run_to_end
-from tests.support import aliases_of, day, delivery, padded, panel_of, response, rows_of
+from tests.support import aliases_of, day, deliveries_of, delivery, padded, panel_of, response, rows_of, stored_files
 
 
 @pytest.fixture
@@ -61,6 +62,16 @@ def test_each_file_is_picked_up_once_across_restarts(lake, feeder):
     assert rows_of(lake.read(tables.REFUSED_STREAMED_FILES), "file_id", "status") == [(2, "ignored")]
 
 
+def test_a_file_that_was_written_long_before_it_reached_the_inbox_is_picked_up(spark, lake, feeder, tmp_path):
+    feed = feeder(DELIVERY_SCHEMA, lambda files: jobs.pick_up_files(lake, files))
+    feed(delivery(1, 2015, 5, "Recent"))
+    deliveries_of(spark, delivery(2, 2015, 0, "Old")).write.parquet(str(tmp_path / "inbox"), mode="append")
+    for file in stored_files(str(tmp_path / "inbox")):
+        os.utime(file, (day(0).timestamp(),) * 2)
+    feed()
+    assert rows_of(lake.read(tables.RAW_REPORTS), "country") == [("Old",), ("Recent",)]
+
+
 def test_only_better_rows_replace_stored_ones(spark, lake, feeder, crash_after_merge):
     aliases = aliases_of(spark, {"Old A": "A"})
     feed = feeder(raw_schema(2015), lambda rows: jobs.keep_panel_current(lake, {2015: rows}, aliases))
