@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ladderlake.schema import FIRST_YEAR
+from ladderlake.schema import FIRST_YEAR, LAST_YEAR
 
 
 def once(*values: Column) -> Column:
@@ -20,6 +20,11 @@ def year_set() -> Column:
     return F.expr(f"bit_or(shiftleft(1L, year - {FIRST_YEAR}))")
 
 
+def years_in(years: str) -> Column:
+    """The years of a `year_set` as an ascending list."""
+    return F.expr(f"filter(sequence({FIRST_YEAR}, {LAST_YEAR}), year -> getbit({years}, year - {FIRST_YEAR}) = 1)")
+
+
 def in_year(year: int, value: str) -> Column:
     """Aggregate over one country's rows: its `value` in `year`, or null."""
     return F.expr(f"max(IF(year = {year}, {value}, NULL))")

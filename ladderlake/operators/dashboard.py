@@ -13,9 +13,13 @@ from ladderlake.schema import FACTORS, SCORE
 SHOWN_FACTORS = tuple(name for name in FACTORS if name != "corruption")
 
 
-def top_countries(curated: DataFrame, run: str, count: int = 10) -> DataFrame:
-    """Each run's `count` countries with the highest mean score. Ties go to the first name."""
-    scores = curated.groupBy(run, "country").agg(exact_mean(SCORE).alias("avg_score"))
+def mean_scores(panel: DataFrame, *per: str) -> DataFrame:
+    """Each country's `avg_score` over its years, for each value of the columns `per`."""
+    return panel.groupBy(*per, "country").agg(exact_mean(SCORE).alias("avg_score"))
+
+
+def top_countries(scores: DataFrame, run: str, count: int = 10) -> DataFrame:
+    """Each run's `count` countries with the highest of their `mean_scores`. Ties go to the first name."""
     best = first_per_group(scores, [run], ["avg_score DESC", "country"], count)
     return best.select(run, "position", "country", "avg_score")
 

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladderlake.functions.columns import year_set, years_in
 from ladderlake.operators.aliases import condense_by_country
 from ladderlake.operators.conform import valid_reports
 from ladderlake.schema import MEASURES, RANK, YEARS
@@ -64,9 +65,9 @@ def panel_countries(reports: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def profile(panel: DataFrame) -> DataFrame:
     """One row with the panel's `n_rows`, `n_countries` and ascending `years`."""
-    histories = panel.groupBy("country").agg(F.sort_array(F.collect_list("year")).alias("years"))
+    histories = panel.groupBy("country").agg(year_set().alias("years"))
     return histories.agg(
-        F.coalesce(F.sum(F.size("years")), F.lit(0)).alias("n_rows"),
+        F.expr("coalesce(sum(bit_count(years)), 0) AS n_rows"),
         F.count("*").alias("n_countries"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("years")))).alias("years"),
+        years_in("bit_or(years)").alias("years"),
     )

@@ -36,6 +36,11 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return rows.selectExpr("*", f"row_number() {_over(keys, order)} AS position").where(f"position <= {count}")
 
 
+def ordered_per_group(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """Each small group's rows together and in `order`. Unlike a sort of the whole table, this takes no extra pass."""
+    return rows.repartition(key).sortWithinPartitions(key, *order)
+
+
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: str, weight: str = "1"
 ) -> DataFrame:

@@ -12,7 +12,7 @@ def refresh_dashboard(lake: Lakehouse) -> DataFrame:
     model = "llm_model"
     curated = lake.read(CURATED).withColumnRenamed("selected_by", model)
     datasets = {
-        "top_countries": dashboard.top_countries(curated, model),
+        "top_countries": dashboard.top_countries(dashboard.mean_scores(curated, model), model),
         "trends": dashboard.trends(curated, model),
         "factors": dashboard.factors(curated, model),
         "insights": lake.read(INSIGHTS).select(model, "rank", "insight"),

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ladderlake.operators import dashboard
 from ladderlake.operators.answers import newest_answers, numbered_insights
 from ladderlake.operators.picks import curated_panels, selection_sizes
+from ladderlake.operators.sequences import ordered_per_group
 from ladderlake.plans.curation.jobs import curate
 from ladderlake.plans.dashboard.jobs import refresh_dashboard
 from ladderlake.plans.loading import fresh_lakehouse, load_countries, load_panel, load_parsed, load_standings
@@ -30,19 +31,20 @@ def dashboard_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every answer, the ten curated countries with the highest mean score."""
-    return dashboard.top_countries(curated_panels(load_parsed(spark, data_dir), load_standings(spark, data_dir)), _RUN)
+    scores = dashboard.mean_scores(load_standings(spark, data_dir))
+    return dashboard.top_countries(curated_panels(load_parsed(spark, data_dir), scores), _RUN)
 
 
 def dashboard_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every answer, the yearly score of each curated country."""
     curated = curated_panels(load_parsed(spark, data_dir), load_standings(spark, data_dir))
-    return dashboard.trends(curated, _RUN).orderBy(_RUN, "year", "country")
+    return ordered_per_group(dashboard.trends(curated, _RUN), _RUN, "year", "country")
 
 
 def dashboard_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every answer, the yearly means of five factors over its curated countries."""
     curated = curated_panels(load_parsed(spark, data_dir), load_panel(spark, data_dir))
-    return dashboard.factors(curated, _RUN).orderBy(_RUN, "year")
+    return ordered_per_group(dashboard.factors(curated, _RUN), _RUN, "year")
 
 
 def dashboard_country_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from collections.abc import Callable, Iterator, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ladderlake.operators import answers, corrections, marts, picks
@@ -17,6 +16,7 @@ from ladderlake.operators.conform import conform
 from ladderlake.operators.deliveries import delivered_reports, inspect_files, refused_files
 from ladderlake.operators.panel import BEST_FIRST, build_panel
 from ladderlake.plans import tables
+from ladderlake.plans.gold.jobs import refresh_yearly_marts
 from ladderlake.runtime import staged
 from ladderlake.schema import FACTORS, PANEL_KEY, RANK, SCORE
 from ladderlake.sources.lakehouse import Lakehouse, Table
@@ -63,16 +63,19 @@ def keep_panel_current(
 ) -> list[StreamingQuery]:
     """Upsert raw rows into the stored panel, where they replace only worse rows that no delivery has corrected.
 
-    The table itself is the only state, so a better row wins however late it comes.
+    The table itself is the only state, so a better row wins however late it comes. Where the yearly marts have been
+    built, they follow: later corrections rely on their totals.
     """
-    return _apply_batches(
-        lake,
-        tables.PANEL,
-        conform(raw_tables),
-        every,
-        changes_of=lambda reports: corrections.undelivered(build_panel(reports, aliases)),
-        apply=lambda rows: lake.merge(tables.PANEL, rows, PANEL_KEY, [*corrections.NEWEST_FIRST, *BEST_FIRST]),
-    )
+
+    def panel_of(reports: DataFrame) -> DataFrame:
+        return corrections.undelivered(build_panel(reports, aliases))
+
+    def apply(rows: DataFrame) -> None:
+        touched = lake.merge(tables.PANEL, rows, PANEL_KEY, [*corrections.NEWEST_FIRST, *BEST_FIRST])
+        if lake.exists(tables.PANEL_TOTALS):
+            refresh_yearly_marts(lake, touched)
+
+    return _apply_batches(lake, tables.PANEL, conform(raw_tables), every, panel_of, apply)
 
 
 def keep_top_ten_current(

@@ -1,5 +1,6 @@
 """Every query whose result SQL can state, against that SQL in DuckDB."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -9,6 +10,17 @@ from ladderlake.expected import has_expected_sql
 from tests.support import LARGE_TABLE_PLANS, assert_same_table, expected_table, session_settings
 
 UNROUNDED = {"factor_correlations", "panel_gap_fill"}
+# The columns by which a query orders its rows, and the column within whose values it does so, if any.
+ORDERS = {
+    "gold_top_ten_per_year": (["year", "happiness_rank"], None),
+    "gold_rankings_over_time": (["country", "year"], None),
+    "gold_avg_score_per_year": (["year"], None),
+    "gold_factor_averages": (["year"], None),
+    "gold_ai_insights": (["rank"], "response_id"),
+    "dashboard_trends": (["year", "country"], "response_id"),
+    "dashboard_factors": (["year"], "response_id"),
+    "dashboard_insights": (["rank"], "llm_model"),
+}
 SETTINGS = {"data_dir": {}, "awkward_dir": LARGE_TABLE_PLANS, "empty_dir": {}}
 
 
@@ -17,7 +29,7 @@ def run(request, spark):
     """A data folder and the outcomes of the selected queries on it. One small query leaves most cores idle."""
     folder = request.getfixturevalue(request.param)
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    names = [params["name"] for params in selected if params["run"] == request.param]
+    names = dict.fromkeys(params["name"] for params in selected if params["run"] == request.param)
     with session_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(5) as pool:
         outcomes = {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
     return folder, outcomes
@@ -29,3 +41,13 @@ def test_query_equals_its_sql(run, empty_dir, name):
     result = outcomes[name].result()
     assert_same_table(result, expected_table(name, folder), exactly=name not in UNROUNDED)
     assert result.num_rows > 0 or folder == empty_dir
+
+
+@pytest.mark.parametrize("name", ORDERS)
+def test_rows_are_delivered_in_order(run, name):
+    _, outcomes = run
+    order, within = ORDERS[name]
+    groups = defaultdict(list)
+    for row in outcomes[name].result().to_pylist():
+        groups[row.get(within)].append([row[column] for column in order])
+    assert all(rows == sorted(rows) for rows in groups.values())

@@ -8,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from ladderlake.operators.marts import top_ranked
 from ladderlake.plans import tables
+from ladderlake.plans.gold.jobs import YEARLY_MARTS, rebuild_marts
+from ladderlake.plans.silver.jobs import store_panel
 from ladderlake.runtime import small_frame
 from ladderlake.schema import DELIVERY_SCHEMA, RANK, RESPONSE_SCHEMA, raw_schema
 from ladderlake.sources.lakehouse import Lakehouse
@@ -82,6 +84,16 @@ def test_only_better_rows_replace_stored_ones(spark, lake, feeder, crash_after_m
     assert rows_of(lake.read(tables.PANEL), "country", RANK) == [("A", 4), ("B", 5)]
 
 
+def test_the_yearly_means_follow_the_streamed_rows(spark, lake, feeder, crash_after_merge):
+    store_panel(lake, panel_of(spark, [(2015, "A", 5, 5.0), (2015, "B", 5, 3.0), (2016, "A", 5, 5.0)]))
+    rebuild_marts(lake, YEARLY_MARTS)
+    feed = feeder(raw_schema(2015), lambda rows: jobs.keep_panel_current(lake, {2015: rows}, aliases_of(spark)))
+    with crash_after_merge():
+        feed(padded(("A", "1", "9"), 9))
+    feed()
+    assert rows_of(lake.read(tables.SCORE_AVERAGES)) == [(2015, 6.0), (2016, 5.0)]
+
+
 def test_the_top_ten_follows_the_newest_file_even_after_a_failed_batch(spark, lake, feeder, crash_after_merge):
     lake.write(tables.TOP_TEN, top_ranked(panel_of(spark, [(2015, "Out", 1, 7.0), (2016, "Stays", 1, 7.0)])))
     feed = feeder(DELIVERY_SCHEMA, lambda files: jobs.keep_top_ten_current(lake, files, aliases_of(spark)))
