@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from ladderlake.functions.columns import once
 from ladderlake.functions.numbers import exact_difference, parse_measure, parse_number, thousandths
-from ladderlake.operators.aliases import condense_by_country
+from ladderlake.operators.aliases import apply_aliases, condense_by_country
 from ladderlake.operators.conform import clean, reject_reason, valid_reports
 from ladderlake.operators.joins import with_all_keys
+from ladderlake.runtime import fits_broadcast, materialize
 from ladderlake.schema import FACTORS, MEASURES, PANEL_COLUMNS, PANEL_KEY, RANK, SCORE, YEARS
 
 
@@ -64,13 +65,18 @@ def duplicate_keys(reports: DataFrame, aliases: DataFrame) -> DataFrame:
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*PANEL_KEY, "spelling", *values).agg(F.sum("n").alias("n"))
 
+    valid = valid_reports(reports.selectExpr("*", "country AS spelling", "1 AS n"))
+    if not fits_broadcast(aliases):
+        # A salt made of the values cannot spread exact copies, so those are counted first.
+        valid = materialize(add_up(valid))
+    twice = f"stack(2, NULL, struct({', '.join(values)}, n), spelling, NULL) AS (spelling, version)"
     mentions = (
-        valid_reports(reports.withColumn("spelling", F.col("country")))
-        .selectExpr(*PANEL_KEY, f"stack(2, NULL, struct({', '.join(values)}), spelling, NULL) AS (spelling, version)")
-        .selectExpr(*PANEL_KEY, "spelling", "version.*", "IF(spelling IS NULL, 1, 0) AS n")
+        apply_aliases(valid, aliases, spread_by=["spelling", *values])
+        .selectExpr(*PANEL_KEY, twice)
+        .select(*PANEL_KEY, "spelling", "version.*")
     )
     return (
-        condense_by_country(mentions, aliases, add_up, spread_by=["spelling", *values])
+        add_up(mentions)
         .groupBy(*PANEL_KEY)
         .agg(
             F.sum("n").alias("n_rows"),
