@@ -40,9 +40,11 @@ class Sketcher:
         return let(F.sort_array(F.array_distinct(F.filter(hashes, self.retains))), or_least)
 
     def _shingle_hashes(self, tokens: Column) -> Column:
+        def hash_at(start: Column) -> Column:
+            return F.shiftrightunsigned(F.xxhash64(F.slice(tokens, start, self.shingle_words)), 1)
+
         starts = F.sequence(F.lit(1), F.greatest(F.size(tokens) - self.shingle_words + 1, F.lit(1)))
-        hashes = F.transform(starts, lambda i: F.shiftrightunsigned(F.xxhash64(F.slice(tokens, i, self.shingle_words)), 1))
-        return F.when(F.size(tokens) > 0, hashes).otherwise(F.array())
+        return F.when(F.size(tokens) > 0, F.transform(starts, hash_at)).otherwise(F.array())
 
     def sketch(self, text: Column) -> Column:
         """The sketch of a text. It is empty only for a text without words, or a null."""
@@ -73,7 +75,9 @@ def as_text(sketch: Column) -> Column:
     return F.lower(F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
 
 
-def with_sketches(docs: DataFrame, sketcher: Sketcher = Sketcher(), text: str = "text", to: str = "sketch") -> DataFrame:
+def with_sketches(
+    docs: DataFrame, sketcher: Sketcher = Sketcher(), text: str = "text", to: str = "sketch"
+) -> DataFrame:
     """Add the sketch of the column `text` as the column `to`.
 
     Each row is sketched alone, so ids may be null or repeat, and equal texts get equal sketches. A null text, or one

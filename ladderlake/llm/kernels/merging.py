@@ -70,7 +70,9 @@ class TokenCounter:
     `inner` and `final` give the symbol of each byte inside and at the end of a pre-token.
     """
 
-    def __init__(self, merges: Merges, inner: Sequence[int], final: Sequence[int], pattern: str, specials: Sequence[str]):
+    def __init__(
+        self, merges: Merges, inner: Sequence[int], final: Sequence[int], pattern: str, specials: Sequence[str]
+    ) -> None:
         self._merges, self._specials = merges, sorted(specials, key=len, reverse=True)
         self._inner, self._final = np.array(inner, np.int32), np.array(final, np.int32)
         self._pieces_and_breaks = regex.compile(f"{pattern}|\n")
@@ -79,8 +81,11 @@ class TokenCounter:
         data, lengths = flat_bytes(pieces)
         symbols, offsets = self._inner[data], offsets_of(lengths)
         symbols[offsets[1:] - 1] = self._final[data[offsets[1:] - 1]]
-        parts = slices(lengths, _BATCH_SYMBOLS)
-        return np.concatenate([self._merges.surviving(symbols[offsets[p.start] : offsets[p.stop]], lengths[p]) for p in parts])
+        counts = [
+            self._merges.surviving(symbols[offsets[part.start] : offsets[part.stop]], lengths[part])
+            for part in slices(lengths, _BATCH_SYMBOLS)
+        ]
+        return np.concatenate(counts)
 
     def _word_counts(self, words: Sequence[str]) -> np.ndarray:
         """Normalizing and splitting never reach across white space, so all words go through them as one text."""

@@ -120,6 +120,10 @@ def confirm_links(batches: Batches, width: int, percent: int) -> Batches:
         sets, nodes = shingle_sets(batch["text"], width), batch["node"].to_numpy()
         is_guest = batch["is_guest"].to_numpy(zero_copy_only=False)
         tiles = pairwise([*np.flatnonzero(run_starts(batch["tile"].to_numpy())).tolist(), len(batch)])
-        found = [(low + a, low + b) for low, high in tiles for a, b in _links(sets[low:high], is_guest[low:high], percent)]
+        found = [
+            (low + first, low + second)
+            for low, high in tiles
+            for first, second in _links(sets[low:high], is_guest[low:high], percent)
+        ]
         ends = nodes[np.array(found, np.int64).reshape(-1, 2)]
         yield pa.record_batch({"node": ends.max(axis=1), "parent": ends.min(axis=1)})

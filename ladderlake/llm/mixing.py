@@ -72,7 +72,8 @@ def cyclic_schedules(sizes: DataFrame, cycle: list[list[float]]) -> DataFrame:
 
 def _integrated(schedules: DataFrame) -> DataFrame:
     """Add `demand`, the area under the schedule up to each moment, and the mean `weight`."""
-    is_sound = "count(*) OVER (PARTITION BY source) = 1 AND size(weights) > 0 AND forall(weights, w -> w >= 0 AND w < 1e300)"
+    has_weights = "size(weights) > 0 AND forall(weights, w -> w >= 0 AND w < DOUBLE('inf'))"
+    is_sound = f"count(*) OVER (PARTITION BY source) = 1 AND {has_weights}"
     complaint = "raise_error('Each source needs one schedule, of finite weights that are not negative')"
     checked = F.expr(f"IF({is_sound}, CAST(weights AS array<double>), {complaint})")
     area = "aggregate(sequence(1, i), 0D, (area, j) -> area + (weights[j - 1] + weights[j]) / 2)"
@@ -93,7 +94,8 @@ def _with_targets(sources: DataFrame, volume: float, max_epochs: float) -> DataF
     order = Window.orderBy(F.try_divide("source_size", "weight").asc_nulls_last(), "queue")
     everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    left = volume * F.sum("source_size").over(everything) - max_epochs * F.zeroifnull(F.sum("source_size").over(earlier))
+    budget = volume * F.sum("source_size").over(everything)
+    left = budget - max_epochs * F.zeroifnull(F.sum("source_size").over(earlier))
     sharing = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(earlier))
     rates = sources.withColumn("rate", F.when(F.col("weight") > 0, F.try_divide(left, sharing)))
     share = F.zeroifnull(F.col("weight") * F.max("rate").over(everything))
@@ -111,7 +113,9 @@ def _with_positions(draws: DataFrame) -> DataFrame:
     )
 
 
-def plan_mix(sizes: DataFrame, schedules: DataFrame, volume: float = 1.0, max_epochs: float = 1.0, seed: int = 0) -> Mix:
+def plan_mix(
+    sizes: DataFrame, schedules: DataFrame, volume: float = 1.0, max_epochs: float = 1.0, seed: int = 0
+) -> Mix:
     """Plan a mix of `volume` times all words in `sizes` (see `measure`), by `schedules` of `source` and `weights`.
 
     No source is asked for more than `max_epochs` times its size. Documents are taken whole, so a source misses its

@@ -65,7 +65,7 @@ def documents_of(spark: SparkSession, rows: Iterable[Sequence], schema: str = "d
 
 
 def with_clashes(docs: DataFrame, *more: str) -> DataFrame:
-    return docs.withColumns({name: F.lit("mine") for name in (*CLASHING, *more)}).withColumn("lang", F.lit(None).cast("string"))
+    return docs.withColumns(dict.fromkeys((*CLASHING, *more), F.lit("mine")) | {"lang": F.lit(None).cast("string")})
 
 
 def passed_through(result: Sequence) -> bool:

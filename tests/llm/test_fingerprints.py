@@ -17,7 +17,8 @@ CHAPTER = " ".join(BOOK.split()[5000:7000])
 
 
 def compared(spark, pairs, measure) -> list:
-    sketches = documents_of(spark, pairs, "a string, b string").select(*(Sketcher().sketch(F.col(n)).alias(n) for n in "ab"))
+    texts = documents_of(spark, pairs, "a string, b string")
+    sketches = texts.select(*(Sketcher().sketch(F.col(name)).alias(name) for name in "ab"))
     return [row[0] for row in sketches.select(measure(F.col("a"), F.col("b"))).collect()]
 
 
@@ -53,7 +54,8 @@ def test_merged_sketches_equal_the_sketch_of_the_whole(spark):
 def test_containment_in_a_whole_corpus(spark):
     corpus = corpus_sketch(documents_of(spark, [(1, BOOK), (2, prose(3, 500)), (3, None)]))
     docs = documents_of(spark, [(1, CHAPTER), (1, prose(3, 500)), (2, prose(4, 500)), (None, None)])
-    assert {row.doc_id: row.containment for row in containment_in_corpus(docs, corpus).collect()} == {1: 1, 2: 0, None: None}
+    result = containment_in_corpus(docs, corpus).collect()
+    assert {row.doc_id: row.containment for row in result} == {1: 1, 2: 0, None: None}
 
 
 def test_an_empty_table(spark):

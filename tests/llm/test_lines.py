@@ -57,7 +57,8 @@ def test_edited_lines_equal_brute_force(spark, large_table_plans, max_edits):
 
 def test_odd_rows_and_an_edit_in_a_very_long_line(spark):
     long_line = prose(905, 60_000)
-    rows = [*odd_rows(), (9100, long_line[:200_000] + long_line[200_001:]), (9101, f"!{long_line}!"), (9102, "z" * 20_001)]
+    edited = [long_line[:200_000] + long_line[200_001:], f"!{long_line}!", "z" * 20_001]
+    rows = [*odd_rows(), *enumerate(edited, 9100)]
     result = remove_repeated_lines(with_clashes(documents_of(spark, rows), "n_lines", "line")).collect()
     assert bag(result, *FIGURES) == by_brute_force(rows, 1)
     assert passed_through(result)

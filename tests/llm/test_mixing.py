@@ -28,7 +28,8 @@ def test_targets_stop_at_their_caps_and_the_excess_is_shared_again(spark):
 
 
 def test_positions_follow_the_integral_of_each_schedule(spark):
-    sizes = measure(documents_of(spark, corpus({"flat": 400, "rising": 400, "late": 400, "off": 5, "unlisted": 5}), SCHEMA))
+    rows = corpus({"flat": 400, "rising": 400, "late": 400, "off": 5, "unlisted": 5})
+    sizes = measure(documents_of(spark, rows, SCHEMA))
     schedules = [("flat", [1.0]), ("rising", [0.0, 2.0]), ("late", [0.0, 0.0, 4.0]), ("off", [0.0]), ("absent", [9.0])]
     usage = plan_mix(sizes, documents_of(spark, schedules, SCHEDULES)).usage().collect()
     for moment, late_share in [(0.25, 0), (0.5, 0), (0.75, 0.25), (1, 1)]:

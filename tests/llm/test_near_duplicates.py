@@ -67,7 +67,8 @@ def test_dropping_leaves_one_row_of_each_group(spark):
 
 @pytest.mark.parametrize("n_words", [6, 600])
 def test_signatures_agree_as_often_as_sets_overlap(n_words):
-    texts = [" ".join(f"{pair}_{n}" for n in range(shift, shift + n_words)) for pair in range(50) for shift in (0, n_words // 3)]
+    shifts = (0, n_words // 3)
+    texts = [" ".join(f"{pair}_{shift + n}" for n in range(n_words)) for pair in range(50) for shift in shifts]
     found = signatures(shingle_sets(pa.array(texts), 1), 240)
     assert found.all()
     assert np.mean(found[::2] == found[1::2]) == pytest.approx(0.5, abs=0.02)

@@ -62,7 +62,7 @@ def test_each_rule_sets_its_bit_and_policies_read_only_the_bits(spark):
 
 def test_a_text_on_the_threshold_passes_and_an_empty_one_is_only_short(spark):
     rows = [(1, f"{prose(3, 25)} {prose(4, 50)} {prose(3, 25)}"), (2, None), (3, "")]
-    assert bag(quality_ledger(documents_of(spark, rows)).collect(), "doc_id", "failed_bits") == Counter([(1, 0), (2, 1), (3, 1)])
+    assert [row.failed_bits for row in quality_ledger(documents_of(spark, rows)).collect()] == [0, 1, 1]
 
 
 def test_ablations_count_what_dropping_a_rule_would_regain(spark):

@@ -64,4 +64,5 @@ def test_repeats_are_maximal_and_need_not_match_the_earliest_holder_of_an_anchor
 
 def test_an_empty_table(spark):
     result = remove_repeated_passages(documents_of(spark, []))
-    assert (result.columns, result.collect()) == (["doc_id", "text", "kept_text", "repeats", "n_words", "n_removed"], [])
+    assert result.columns == ["doc_id", "text", "kept_text", "repeats", "n_words", "n_removed"]
+    assert result.collect() == []

@@ -40,9 +40,10 @@ def test_the_radix_sort_returns_tied_suffixes_in_order(values, depth):
 def test_winnowing_gives_every_window_its_first_least_gram():
     lengths = np.array([0, 5, 40_000, 11, 12, 0, 30_000])
     tokens = np.random.default_rng(1).integers(0, 3, lengths.sum())
-    found = [(text, at, anchor) for text, low, high, anchor, _ in zip(*winnow(tokens, lengths, 12, 4)) for at in range(low, high)]
+    runs = zip(*winnow(tokens, lengths, 12, 4))
     grams = [gram_hashes(text, 4) for text in np.split(tokens, np.cumsum(lengths)[:-1])]
-    assert found == [(n, at, at + own[at : at + 9].argmin()) for n, own in enumerate(grams) for at in range(len(own) - 8)]
+    least = [(n, at, at + own[at : at + 9].argmin()) for n, own in enumerate(grams) for at in range(len(own) - 8)]
+    assert [(text, at, anchor) for text, start, stop, anchor, _ in runs for at in range(start, stop)] == least
 
 
 @pytest.mark.parametrize("depth", [1, 17])
@@ -64,7 +65,8 @@ def test_crowded_buckets_are_split_without_loss(spark, large_table_plans):
 
 
 def test_matches_overlap_but_never_cross_documents(spark):
-    result = remove_repeated_bytes(documents_of(spark, [(1, "xaaaaay"), (2, "pq"), (3, "rs"), (4, "pqrs")]), 4).collect()
+    rows = [(1, "xaaaaay"), (2, "pq"), (3, "rs"), (4, "pqrs")]
+    result = remove_repeated_bytes(documents_of(spark, rows), min_bytes=4).collect()
     assert sorted((row.doc_id, row.repeats) for row in result) == [(1, [(1, 6)]), (2, []), (3, []), (4, [])]
 
 

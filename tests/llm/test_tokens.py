@@ -71,7 +71,7 @@ def test_lookahead_stays_bounded_on_long_pieces_and_forgetting_changes_nothing()
         assert transducer.lookahead < 300
 
 
-@given(st.lists(st.lists(st.sampled_from([0x41, 0x80, 0x9F, 0xBF, 0xC3, 0xE2, 0xED, 0xF0, 0xFF]), max_size=4).map(bytes)))
+@given(st.lists(st.lists(st.sampled_from(b"A\x80\x9f\xbf\xc3\xe2\xed\xf0\xff"), max_size=4).map(bytes)))
 def test_streamed_utf8_does_not_depend_on_the_chunks(chunks):
     stream = Utf8Stream()
     assert "".join([*map(stream.feed, chunks), stream.close()]) == codecs.decode(b"".join(chunks), errors="replace")
@@ -91,7 +91,7 @@ def test_odd_rows_survive_a_round_trip(spark, codec):
 
 def test_broken_ids_decode_to_replacement_characters(spark, codec):
     half_a_character = library_encoding().encode_ordinary("😀")[:1]
-    rows = documents_of(spark, [(None,), ([64, -1, None, 10**6],), (half_a_character,), ([64],)], "token_ids array<int>")
+    rows = documents_of(spark, zip([None, [64, -1, None, 10**6], half_a_character, [64]]), "token_ids array<int>")
     assert [row.decoded_text for row in decode(rows, codec).collect()] == ["", "a���", "�", "a"]
 
 
