@@ -1,21 +1,25 @@
 """k-means over standardized factor profiles.
 
-Good starting centres come from many restarts on a fixed-size weighted sample, a lightweight coreset (Bachem, Lucic
-and Krause, 2018). Lloyd's passes over all countries then run on Spark until the clusters settle, which from such a
-start takes a few passes. The sample is drawn by hashes of the names, so results do not depend on partitioning.
+Several runs are seeded by k-means++ over all countries and advance side by side, in one aggregation per pass. The run
+with the lowest cost over all countries goes on until its clusters settle. Only centres and sums are collected.
+Random draws are hashes of the names, so results do not depend on partitioning.
 """
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ladderlake.models import cluster_tasks
 from ladderlake.runtime import materialize, small_frame
 from ladderlake.schema import FACTORS
 
-_SEED_SAMPLE = 3000
 _RESTARTS = 12
 _MAX_PASSES = 100
 _SETTLED_SHARE = 0.01
+# Runs are compared once no pass lowers the cost of any by this share.
+_LEAST_GAIN = 0.01
 _SAME_POINT = 1e-20
 
 
@@ -29,33 +33,33 @@ def _standardize(profiles: DataFrame) -> DataFrame | None:
     return profiles.withColumns(scaled) if n_countries else None
 
 
-def _weighted_sample(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample that favours far-out points, with the number of countries that each point stands for."""
-    importance = 1 + sum(F.col(name) * F.col(name) for name in FACTORS) / len(FACTORS)
-    uniform = (F.shiftrightunsigned(F.xxhash64("country"), 11) + 1) / 2.0**53
-    ranked = points.select((importance / uniform).alias("priority"), importance, *FACTORS).orderBy(F.desc("priority"))
-    sample = np.array(ranked.take(_SEED_SAMPLE))
-    threshold = sample[-1, 0] if len(sample) == _SEED_SAMPLE else 0.0
-    return sample[:, 2:], np.maximum(1.0, threshold / sample[:, 1])
-
-
-def _cluster_sample(sample: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
-    """The cost and the centres of one weighted k-means++ run; fewer than `k` if there are fewer different points."""
-    random = np.random.default_rng(seed)
-    chosen, squares, odds = [], np.inf, weights
-    while len(chosen) < k and odds.any():
-        chosen.append(sample[random.choice(len(sample), p=odds / odds.sum())])
-        squares = np.minimum(squares, ((sample - chosen[-1]) ** 2).sum(axis=1))
-        odds = weights * squares
-    centres, labels = np.array(chosen), None
+def _seeded_runs(vectors: DataFrame, k: int) -> list[np.ndarray]:
+    """The k-means++ centres of each run; fewer than `k` if there are fewer different points."""
+    runs = [np.empty((0, len(FACTORS)))] * _RESTARTS
+    for pick in range(k):
+        uniform = f"(shiftrightunsigned(xxhash64(country, run, {pick}), 12) + 0.5D) / {2**52}"
+        waits = f"transform(sequence(1, {_RESTARTS}), run -> -ln({uniform})) AS waits"
+        bidding = partial(cluster_tasks.bid_for_centres, list(runs))
+        bids = vectors.selectExpr("point", waits).mapInArrow(bidding, "run long, bid double, point array<double>")
+        for run, best in bids.where("bid > 0").groupBy("run").agg(F.max(F.struct("bid", "point"))).collect():
+            runs[run] = np.vstack([runs[run], best.point])
+    return runs
+
+
+def _best_start(points: DataFrame, k: int) -> np.ndarray:
+    vectors = points.select("country", F.array(*FACTORS).alias("point"))
+    runs, costs = _seeded_runs(vectors, k), np.inf
+    added = F.array(*(F.sum(F.col("sums")[index]) for index in range(2 + len(FACTORS)))).alias("sums")
     for _ in range(_MAX_PASSES):
-        nearest = ((centres**2).sum(axis=1) - 2 * sample @ centres.T).argmin(axis=1)
-        if np.array_equal(nearest, labels):
+        adding = partial(cluster_tasks.add_up_clusters, runs)
+        parts = vectors.mapInArrow(adding, "run long, cluster long, sums array<double>")
+        clusters = sorted(parts.groupBy("run", "cluster").agg(added).where("sums[0] > 0").collect())
+        sums = [np.array([cluster.sums for cluster in clusters if cluster.run == run]) for run in range(_RESTARTS)]
+        runs = [total[:, 2:] / total[:, :1] for total in sums]
+        before, costs = costs, np.array([total[:, 1].sum() for total in sums]).round(6)
+        if np.all(costs >= (1 - _LEAST_GAIN) * before):
             break
-        used, labels = np.unique(nearest, return_inverse=True)
-        members = (labels == np.arange(len(used))[:, None]) * weights
-        centres = members @ sample / members.sum(axis=1, keepdims=True)
-    return weights @ ((sample - centres[labels]) ** 2).sum(axis=1), centres
+    return np.unique(runs[costs.argmin()], axis=0)
 
 
 def _squared_distances(centres: np.ndarray) -> Column:
@@ -100,9 +104,7 @@ def cluster_countries(profiles: DataFrame, k: int = 5) -> DataFrame:
     points = _standardize(materialize(profiles))
     if points is None:
         return small_frame(profiles.sparkSession, [], "country string, cluster int, distance double")
-    sample, weights = _weighted_sample(points)
-    _, start = min((_cluster_sample(sample, weights, k, seed) for seed in range(_RESTARTS)), key=lambda run: run[0])
-    centres, means = _settle(points, start, k)
+    centres, means = _settle(points, _best_start(points, k), k)
     return (
         points.withColumn("to_centres", _squared_distances(centres))
         .withColumn("cluster", _nearest("to_centres"))

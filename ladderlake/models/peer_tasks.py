@@ -2,7 +2,6 @@
 
 import sys
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +39,11 @@ def place_on_curves(n_curves: int, batches: Batches) -> Batches:
             yield on_curve.append_column("place", _places(_points(batch), curve))
 
 
-def _compare(stretch: pa.RecordBatch, start: int, stop: int, k: int, reach: int) -> Batches:
-    """For the rows from `start` to `stop` of a stretch of curve, the `k` nearest among those within `reach` rows."""
+def nearest_in_stretch(table: pa.Table, length: int, k: int, reach: int) -> pa.Table:
+    """For each of a stretch's own `length` rows, the `k` nearest among those within `reach` steps along the curve."""
+    (stretch,) = table.sort_by("step").combine_chunks().to_batches()
+    start, stop = np.searchsorted(stretch["step"].to_numpy() // length, stretch["stretch"][0].as_py() + np.arange(2))
     points, k = _points(stretch), min(k, stretch.num_rows - 1)
-    if k == 0 or start == stop:
-        return
     nearest = np.empty((stop - start, k), np.int64)
     for first in range(start, stop, reach):
         last, low = min(first + reach, stop), max(first - reach, 0)
@@ -61,25 +60,5 @@ def _compare(stretch: pa.RecordBatch, start: int, stop: int, k: int, reach: int)
     distances = np.linalg.norm(points[nearest] - points[start:stop, None], axis=2)
     names = stretch["country"].take(nearest.ravel())
     peers = pa.StructArray.from_arrays([distances.ravel(), names], ["distance", "peer"])
-    lists = pa.ListArray.from_arrays(np.arange(0, nearest.size + 1, k), peers)
-    yield pa.record_batch([stretch["country"][start:stop], lists], ["country", "peers"])
-
-
-def _split_by_curve(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in batches:
-        curves, starts, sizes = np.unique(batch["curve"].to_numpy(), return_index=True, return_counts=True)
-        for curve, start, size in zip(curves, starts, sizes):
-            yield curve, batch.slice(start, size)
-
-
-def nearest_along_curves(k: int, reach: int, batches: Batches) -> Batches:
-    """Each country's `peers` on each curve, from rows sorted by curve and place. Holds one batch and its margins."""
-    for _, pieces in groupby(_split_by_curve(batches), lambda piece: piece[0]):
-        stretch, done = None, 0
-        for _, piece in pieces:
-            stretch = piece if stretch is None else pa.concat_batches([stretch, piece])
-            ready = max(done, stretch.num_rows - reach)
-            yield from _compare(stretch, done, ready, k, reach)
-            out_of_reach = max(ready - reach, 0)
-            stretch, done = stretch[out_of_reach:], ready - out_of_reach
-        yield from _compare(stretch, done, stretch.num_rows, k, reach)
+    lists = pa.ListArray.from_arrays(k * np.arange(len(nearest) + 1), peers)
+    return pa.table([stretch["country"][start:stop], lists], ["country", "peers"])

@@ -1,21 +1,22 @@
 """Approximate nearest neighbours by sorting along space-filling curves (after Zhang, Li and Jestes, 2012).
 
 Countries that are close on a curve are close in space. Those that one curve happens to separate are neighbours on
-another. The work per country is constant, and range partitioning spreads even identical profiles evenly.
+another. The work per country is constant. A curve is cut into stretches by the countries' exact positions on it, and
+the rows near each cut are copied to both sides, so the number of tasks has no effect on the result.
 """
 
-import math
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.models import peer_tasks
+from ladderlake.operators.sequences import in_blocks, with_neighbours
 from ladderlake.runtime import materialize, shuffle_width
 from ladderlake.schema import FACTORS
 
-# Neighbours on the two sides of a partition bound do not meet, so partitions are kept far longer than the reach.
-_LEAST_ROWS_PER_TASK = 20_000
+_REACHES_PER_STRETCH = 32
 
 
 def nearest_peers(profiles: DataFrame, k: int = 5, n_curves: int = 5, reach: int = 256) -> DataFrame:
@@ -27,24 +28,27 @@ def nearest_peers(profiles: DataFrame, k: int = 5, n_curves: int = 5, reach: int
     if k > reach:
         raise ValueError("reach must be at least k")
     stored = materialize(profiles.select("country", F.array(*FACTORS).alias("profile")))
-    tasks = min(shuffle_width(stored.sparkSession), math.ceil((stored.count() * n_curves + 1) / _LEAST_ROWS_PER_TASK))
-    order = ["curve", "place", "country"]
     placed = stored.mapInArrow(
         partial(peer_tasks.place_on_curves, n_curves), "country string, profile array<double>, curve int, place binary"
     )
+    length = _REACHES_PER_STRETCH * reach
+
+    def compare(stretch: pa.Table) -> pa.Table:
+        return peer_tasks.nearest_in_stretch(stretch, length, k, reach)
+
+    order = ["place", "country"]
+    numbered = with_neighbours(in_blocks(placed, ["curve"], order), ["curve"], order)
+    stretches = f"explode(sequence((position - 1 - {reach}) DIV {length}, (position - 1 + {reach}) DIV {length}))"
     found = (
-        placed.repartitionByRange(tasks, *order)
-        .sortWithinPartitions(*order)
-        .drop("place")
-        .mapInArrow(
-            partial(peer_tasks.nearest_along_curves, k, reach),
-            "country string, peers array<struct<distance: double, peer: string>>",
-        )
+        numbered.selectExpr("country", "profile", "curve", "position - 1 AS step", f"{stretches} AS stretch")
+        .repartition(shuffle_width(stored.sparkSession), "curve", "stretch")
+        .groupBy("curve", "stretch")
+        .applyInArrow(compare, "country string, peers array<struct<distance: double, peer: string>>")
     )
     nearest = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list("peers")))), 1, k)
     return (
         found.groupBy("country")
         .agg(nearest.alias("peers"))
-        .select("country", F.posexplode_outer("peers"))
+        .select("country", F.posexplode("peers"))
         .select("country", (F.col("pos") + 1).alias("position"), "col.peer", "col.distance")
     )

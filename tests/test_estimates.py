@@ -16,7 +16,7 @@ from ladderlake.models.year_effects import adjusted_year_means
 from ladderlake.plans.loading import load_panel
 from ladderlake.runtime import materialize, small_frame
 from ladderlake.schema import FACTORS, MEASURES, SCORE, YEARS
-from tests.support import expected_table, panel_of, rows_of
+from tests.support import LARGE_TABLE_PLANS, expected_table, panel_of, rows_of, session_settings
 
 PROFILE_SCHEMA = ", ".join(["country string", *(f"{name} double" for name in FACTORS)])
 
@@ -136,6 +136,15 @@ def test_identical_profiles_get_as_many_peers_as_there_are(spark, n_countries):
     assert peers.count() == different.count() == n_countries * min(5, max(n_countries - 1, 0))
 
 
+def test_peers_do_not_depend_on_the_number_of_tasks(spark):
+    rows = [(f"C{index}", *point) for index, point in enumerate(np.random.default_rng(0).random((3000, 6)).round(1))]
+    found = []
+    for n_tasks in (1, 8, 64):
+        with session_settings(spark, LARGE_TABLE_PLANS | {"spark.sql.shuffle.partitions": str(n_tasks)}):
+            found.append(rows_of(nearest_peers(small_frame(spark, rows, PROFILE_SCHEMA), n_curves=2, reach=5)))
+    assert found[0] == found[1] == found[2] and len(found[0]) == 5 * len(rows)
+
+
 def k_means_cost(points: np.ndarray, seed: int) -> float:
     centres = points[np.random.default_rng(seed).choice(len(points), 5, replace=False)]
     for _ in range(60):
