@@ -9,16 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.catalog import QUERIES
 from ladderlake.plans.analysis.jobs import ANALYSES, publish_analyses
-from ladderlake.plans.corrections.jobs import merge_and_refresh, restate_year
+from ladderlake.plans.corrections.jobs import merge_and_refresh, restate_year, settle_changes
 from ladderlake.plans.curation.jobs import curate, request_curation
 from ladderlake.plans.dashboard.jobs import refresh_dashboard
 from ladderlake.plans.gold.jobs import rebuild_marts
-from ladderlake.plans.medallion.jobs import layer_summary, run_from_raw_tables, run_medallion
+from ladderlake.plans.medallion.jobs import layer_summary, run_from_csv_folder, run_from_raw_tables, run_medallion
 from ladderlake.plans.silver.jobs import stored_panel
-from ladderlake.plans.tables import MODEL_CALLS, RANKINGS, TOP_TEN
-from ladderlake.runtime import build_session, materialize
+from ladderlake.plans.tables import MODEL_CALLS
+from ladderlake.runtime import build_session
 from ladderlake.schema import DELIVERY_SCHEMA, RESPONSE_SCHEMA, YEARS, raw_schema
-from ladderlake.sources.csv_folder import read_yearly_csv
 from ladderlake.sources.inputs import published_aliases, read_aliases, read_deliveries, read_raw_tables, read_responses
 from ladderlake.sources.lakehouse import LAYERS, Lakehouse
 from ladderlake.sources.model_endpoint import ChatEndpoint
@@ -27,7 +26,7 @@ from ladderlake.streaming.replay import read_inbox, run_to_end
 
 
 def _lakehouse(spark: SparkSession, args: Namespace) -> Lakehouse:
-    lake = Lakehouse(spark, args.root, args.bronze, args.silver, args.gold, args.landing_dir, args.shards)
+    lake = Lakehouse(spark, args.root, args.bronze, args.silver, args.gold, args.landing_dir, args.shards, args.catalog)
     lake.set_up()
     return lake
 
@@ -53,7 +52,7 @@ def _load_tables(spark: SparkSession, args: Namespace) -> None:
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
     """Rebuild bronze, silver and the marts from a folder with one CSV file per year."""
     lake = _lakehouse(spark, args)
-    run_from_raw_tables(lake, read_yearly_csv(spark, args.folder, infer_types=args.infer_types), _aliases(spark, args))
+    run_from_csv_folder(lake, args.folder, _aliases(spark, args), args.infer_types, args.multi_line)
     layer_summary(lake).orderBy("year").show()
 
 
@@ -61,7 +60,6 @@ def _correct(spark: SparkSession, args: Namespace) -> None:
     """Merge delivered corrections into the panel and update the marts."""
     lake = _lakehouse(spark, args)
     report = merge_and_refresh(lake, read_deliveries(spark, args.data), read_aliases(spark, args.data))
-    rebuild_marts(lake, (TOP_TEN, RANKINGS))
     report.orderBy("year").show()
 
 
@@ -100,20 +98,22 @@ def _watch_files(spark: SparkSession, args: Namespace) -> None:
 def _watch_panel(spark: SparkSession, args: Namespace) -> None:
     """Upsert the raw rows in the inbox's folders raw_2015 and so on into the panel."""
     raw = {year: read_inbox(spark, f"{args.inbox}/raw_{year}", raw_schema(year)) for year in YEARS}
-    run_to_end(streaming.keep_panel_current(_lakehouse(spark, args), raw, _aliases(spark, args), args.every))
+    lake = _lakehouse(spark, args)
+    run_to_end(streaming.keep_panel_current(lake, raw, _aliases(spark, args), args.every))
+    settle_changes(lake)
 
 
 def _watch_top_ten(spark: SparkSession, args: Namespace) -> None:
-    """Apply the delivered corrections in the inbox to the top-ten mart."""
-    deliveries = read_inbox(spark, args.inbox, DELIVERY_SCHEMA)
-    run_to_end(streaming.keep_top_ten_current(_lakehouse(spark, args), deliveries, _aliases(spark, args), args.every))
+    """Merge the delivered corrections in the inbox into the panel, the top ten and the other marts."""
+    lake, deliveries = _lakehouse(spark, args), read_inbox(spark, args.inbox, DELIVERY_SCHEMA)
+    run_to_end(streaming.keep_top_ten_current(lake, deliveries, _aliases(spark, args), args.every))
+    settle_changes(lake)
 
 
 def _watch_answers(spark: SparkSession, args: Namespace) -> None:
     """Update each model's selection and the daily counts from the responses in the inbox."""
     lake, responses = _lakehouse(spark, args), read_inbox(spark, args.inbox, RESPONSE_SCHEMA)
-    countries = materialize(stored_panel(lake).select("country").distinct())
-    selections = streaming.keep_selections_current(lake, responses, countries, args.every)
+    selections = streaming.keep_selections_current(lake, responses, every=args.every)
     run_to_end([*selections, *streaming.count_daily_responses(lake, responses, args.every)])
 
 
@@ -129,6 +129,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--root", required=True, help="folder of the lakehouse, on storage that all executors share")
+    lake.add_argument("--catalog", help="catalog of the layers (default: the session's current one)")
     for layer in LAYERS:
         lake.add_argument(f"--{layer}", default=layer, help=f"namespace of the {layer} layer")
     lake.add_argument("--landing-dir", help="landing folder (default: below the root)")
@@ -154,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     load_csv = command("load-csv", _load_csv, lake, aliases)
     load_csv.add_argument("folder", help="folder with 2015.csv and so on")
     load_csv.add_argument("--infer-types", action="store_true", help="give bronze typed columns instead of text")
+    load_csv.add_argument("--multi-line", action="store_true", help="allow line breaks in fields; files are not split")
     command("correct", _correct, lake, data)
     command("restate", _restate, lake, data).add_argument("year", type=int)
     ask = command("ask", _ask, lake)

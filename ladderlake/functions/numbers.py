@@ -12,10 +12,14 @@ _NUMBER = _NUMBER_FORM.format(exponent=r"\d++")
 # Rescaling a decimal takes time in proportion to its exponent, so absurd exponents are left to floating point.
 _DECIMAL = _NUMBER_FORM.format(exponent=r"0*\d{1,3}")
 _WHOLE_NUMBER = r"\A[+-]?+\d++\z"
+# Decimals that no exponent follows cannot reach the whole part, but a cast would round very many of them into it.
+_LAST_DECIMALS = r"(?<=\.\d)\d++(?=\s*+\z)"
 
 # Column types from the narrowest to the widest: each holds every value of those before it.
 VALUE_TYPES = ("int", "bigint", "double", "string")
 
+_VAST_SCALE = "pow(2, 64)"
+
 
 def _plain(text: str, without: str) -> str:
     """Whether `text` is ASCII, starts and ends with a digit, and has none of the characters `without`.
@@ -62,10 +66,11 @@ def parse_measure(text: str) -> Column:
 
 def parse_rank(text: str) -> Column:
     """The number in `text`, cut toward zero; null if that needs more than 32 bits."""
+    shortened = f"regexp_replace({text}, r'{_LAST_DECIMALS}', '')"
     readings = (
         _cast_if(_plain(text, without=".,eE"), text, "INT"),
         # A cast would take the decimal through a double, and so lift 11.99999999999999999 to 12.
-        _cast_if(_matches(text, _DECIMAL), text, "DECIMAL(38, 28)") + " DIV 1",
+        _cast_if(_matches(text, _DECIMAL), shortened, "DECIMAL(38, 28)") + " DIV 1",
         _cast_if(_matches(text, _NUMBER), text, "DOUBLE"),
     )
     return F.expr(f"coalesce({', '.join(f'try_cast({reading} AS INT)' for reading in readings)})")
@@ -81,6 +86,15 @@ def narrowest_type(text: str) -> Column:
         END""")
 
 
+def lossless_type(text: str) -> Column:
+    """Like `narrowest_type`, but a number stays text if as a double it would give another rank or measure."""
+    rewritten = f"STRING(try_cast({text} AS DOUBLE))"
+    same_rank, same_measure = (read(text).eqNullSafe(read(rewritten)) for read in (parse_rank, parse_measure))
+    # A double holds any 15 digits.
+    is_safe = (F.octet_length(text) <= 15) | (same_rank & same_measure)
+    return F.when(is_safe, narrowest_type(text)).otherwise(VALUE_TYPES.index("string"))
+
+
 def thousandths(value: str) -> Column:
     """A three-decimal value as a whole number of thousandths.
 
@@ -90,16 +104,33 @@ def thousandths(value: str) -> Column:
     return F.expr(f"rint({value} * 1000)")
 
 
-def mean_from_total(total: str, count: str) -> Column:
-    """The mean, to three decimals with halves away from zero, of `count` values that add up to `total` thousandths."""
-    return F.expr(f"round(try_divide({total}, {count})) / 1000")
+def exact_totals(value: str, weight: str | None = None) -> dict[str, str]:
+    """SQL aggregates of three-decimal values that add up over parts of a table: `count`, `total` and `vast`.
+
+    `total` is the exact decimal sum, in thousandths, of the values below 1e22. The others are beyond decimals, and go
+    into the floating-point sum `vast`, scaled down by a power of two so that it cannot overflow.
+    """
+    times = f" * {weight}" if weight else ""
+    ordinary = f"CAST(BIGINT(rint({value} * 1000)) AS DECIMAL(28, 0))"
+    large = f"CAST(try_cast({value} AS DECIMAL(26, 3)) * 1000 AS DECIMAL(28, 0))"
+    return {
+        "count": f"sum(IF({value} IS NULL, 0, {weight}))" if weight else f"count({value})",
+        "total": f"sum(CASE WHEN abs({value}) < 1e12 THEN {ordinary} WHEN abs({value}) < 1e22 THEN {large} END{times})",
+        "vast": f"sum(IF(abs({value}) < 1e22, 0, {value} / {_VAST_SCALE}{times}))",
+    }
+
+
+def mean_from_totals(count: str, total: str, vast: str) -> Column:
+    """The mean, to three decimals with halves away from zero, of values with these `exact_totals`."""
+    count, total = f"nullif({count}, 0)", f"coalesce({total}, 0)"
+    rest = f"{total} % {count}"
+    rounded = f"({total} - {rest}) / {count} + BIGINT({rest}) * 2 DIV {count}"
+    return F.expr(f"DOUBLE({rounded}) / 1000 + {vast} / {count} * {_VAST_SCALE}")
 
 
 def exact_mean(value: str, weight: str | None = None) -> Column:
-    """Aggregate: the mean of three-decimal values, to three decimals, the same for every partitioning."""
-    if weight is None:
-        return mean_from_total(f"sum(rint({value} * 1000))", f"count({value})")
-    return mean_from_total(f"sum(rint({value} * 1000) * {weight})", f"sum({weight}) FILTER (WHERE {value} IS NOT NULL)")
+    """Aggregate: the mean of three-decimal values, to three decimals. It is finite, however large they are."""
+    return mean_from_totals(**exact_totals(value, weight))
 
 
 def exact_difference(minuend: str, subtrahend: str) -> Column:

@@ -15,7 +15,7 @@ class MissingColumnError(ValueError):
     """A raw table lacks a column that its year's dialect calls for."""
 
 
-def _require_columns(table: DataFrame, year: int, extra: Sequence[str] = ()) -> None:
+def require_columns(table: DataFrame, year: int, extra: Sequence[str] = ()) -> None:
     """Fail, naming the table and the columns, unless the year's raw table has all source columns, in any case."""
     present = {name.lower() for name in table.columns}
     absent = [name for name in (*SOURCE_COLUMNS[year].values(), *extra) if name not in present]
@@ -25,7 +25,7 @@ def _require_columns(table: DataFrame, year: int, extra: Sequence[str] = ()) ->
 
 def source_columns(table: DataFrame, year: int) -> DataFrame:
     """A raw table without the columns that feed no standard column."""
-    _require_columns(table, year)
+    require_columns(table, year)
     return table.selectExpr(*SOURCE_COLUMNS[year].values())
 
 
@@ -37,7 +37,7 @@ def conform(raw_tables: Mapping[int, DataFrame], extra: Sequence[str] = ()) -> D
 
     def standardize(year: int) -> DataFrame:
         available = [name for name in extra if name in EXTRA_COLUMNS.get(year, ())]
-        _require_columns(raw_tables[year], year, available)
+        require_columns(raw_tables[year], year, available)
         sources = SOURCE_COLUMNS[year] | {name: name if name in available else "NULL" for name in extra}
         renamed = [f"STRING({source}) AS {standard}" for standard, source in sources.items()]
         return raw_tables[year].selectExpr(f"{year} AS year", *renamed)
@@ -65,4 +65,5 @@ def reject_reason() -> Column:
 
 def valid_reports(reports: DataFrame) -> DataFrame:
     """The cleaned reports that may enter the panel, still under the names they were reported by."""
-    return clean(reports).where(F.isnull(reject_reason()))
+    complete = reports.where(f"country IS NOT NULL AND {RANK} IS NOT NULL AND {SCORE} IS NOT NULL")
+    return clean(complete).where(F.isnull(reject_reason()))

@@ -41,17 +41,13 @@ def file_outcomes(delivered: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def change_counts(stored: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Per year, how many rows a merge of `corrections` into `stored` would insert, and how many it would alter."""
-    arrival, values = F.struct(*ARRIVAL), F.struct(RANK, *MEASURES)
-    before = stored.join(corrections, list(PANEL_KEY), "left_semi").select(
-        *PANEL_KEY, arrival.alias("stored_arrival"), values.alias("stored_values")
-    )
-    alters = (arrival >= F.col("stored_arrival")) & (values != F.col("stored_values"))
+def change_counts(net: DataFrame) -> DataFrame:
+    """Per year, how many rows the signed rows `net` insert into the panel, and how many they give other values."""
     return (
-        corrections.join(before, list(PANEL_KEY), "left")
+        net.groupBy(*PANEL_KEY, RANK, *MEASURES)
+        .agg(F.sum("sign").alias("sign"))
         .groupBy("year")
-        .agg(F.count_if(F.col("stored_values").isNull()).alias("n_inserted"), F.count_if(alters).alias("n_updated"))
+        .agg(F.sum("sign").alias("n_inserted"), F.expr("count_if(sign < 0) AS n_updated"))
     )
 
 

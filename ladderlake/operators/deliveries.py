@@ -18,8 +18,6 @@ from ladderlake.operators.joins import lookup_join
 from ladderlake.runtime import materialize, small_frame
 from ladderlake.schema import REPORT_COLUMNS, SOURCE_COLUMNS, YEARS, file_name
 
-MAX_RAW_COLUMNS = 10_000
-
 _FILE_COLUMNS = ("file_id", "file_name", "arrived_at", "year")
 
 
@@ -130,10 +128,8 @@ def raw_columns(files: DataFrame) -> dict[int, list[str]]:
         .groupBy("year", "name")
         .agg(F.avg("place").alias("place"))
         .orderBy("year", "place", "name")
-        .take(MAX_RAW_COLUMNS + 1)
+        .collect()
     )
-    if len(found) > MAX_RAW_COLUMNS:
-        raise ValueError(f"The accepted files name over {MAX_RAW_COLUMNS} different columns, too many for tables")
     columns: dict[int, list[str]] = {}
     for year, name, _ in found:
         columns.setdefault(year, []).append(name)

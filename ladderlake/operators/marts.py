@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.functions.numbers import exact_mean, mean_from_total, thousandths
+from ladderlake.functions.numbers import exact_mean, exact_totals, mean_from_totals
 from ladderlake.schema import FACTORS, MEASURES, RANK, SCORE
 
 TOP_RANK = 10
@@ -42,14 +42,19 @@ def year_summary(panel: DataFrame) -> DataFrame:
     return means(panel, ["year"], [SCORE]).selectExpr("year", f"avg_{SCORE} AS avg_score", "n_countries")
 
 
-def totals(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per value of `keys`, the row count and each measure's count and sum. Totals of parts add up exactly."""
-    counts = [F.count(name).alias(f"count_{name}") for name in MEASURES]
-    sums = [F.sum(thousandths(name)).alias(f"total_{name}") for name in MEASURES]
-    return panel.groupBy(*keys).agg(F.count("*").alias("n_countries"), *counts, *sums)
+def totals(panel: DataFrame, weight: str | None = None) -> DataFrame:
+    """Per year, the row count and each measure's `exact_totals`. A row with the `weight` -1 is taken off."""
+    sums = [f"{sql} AS {part}_{name}" for name in MEASURES for part, sql in exact_totals(name, weight).items()]
+    return panel.groupBy("year").agg(F.expr(f"sum({weight or 1}) AS n_countries"), *map(F.expr, sums))
 
 
-def means_from_totals(parts: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Each year's `avg_<measure>` as `means` gives it, computed from the `totals` of the panel's parts."""
-    averages = [mean_from_total(f"sum(total_{name})", f"sum(count_{name})").alias(f"avg_{name}") for name in measures]
-    return parts.groupBy("year").agg(*averages)
+def add_totals(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The `totals` of two sets of rows together."""
+    sums = [F.expr(f"sum({name}) AS {name}") for name in first.columns if name != "year"]
+    return first.unionByName(second).groupBy("year").agg(*sums)
+
+
+def means_from_totals(yearly: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Each year's `avg_<measure>` as `means` gives it, computed from the panel's `totals`."""
+    averages = {f"avg_{name}": mean_from_totals(f"count_{name}", f"total_{name}", f"vast_{name}") for name in measures}
+    return yearly.withColumns(averages).select("year", *averages)

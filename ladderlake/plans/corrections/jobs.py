@@ -7,9 +7,10 @@ from ladderlake.operators import corrections
 from ladderlake.operators.deliveries import delivered_reports, inspect_files
 from ladderlake.operators.marts import means_from_totals
 from ladderlake.operators.panel import build_panel
-from ladderlake.plans.gold.jobs import refresh_yearly_marts
-from ladderlake.plans.tables import FACTOR_AVERAGES, PANEL, PANEL_TOTALS, REFRESH_REPORT, SCORE_AVERAGES
-from ladderlake.runtime import staged
+from ladderlake.plans.gold.jobs import rebuild_marts, refresh_small_marts
+from ladderlake.plans.silver.jobs import last_changes, record_changes
+from ladderlake.plans.tables import PANEL, PANEL_CHANGES, PANEL_TOTALS, RANKINGS, REFRESH_REPORT
+from ladderlake.runtime import small_frame, staged
 from ladderlake.schema import MEASURES, PANEL_KEY, SCORE, YEARS, file_name
 from ladderlake.sources.lakehouse import Lakehouse
 
@@ -17,32 +18,55 @@ _COUNTS = ["n_inserted", "n_updated", "n_countries"]
 _MEANS = ["avg_score_before", *(f"avg_{name}" for name in MEASURES)]
 
 
-def _corrections(deliveries: DataFrame, aliases: DataFrame) -> DataFrame:
+def delivered_corrections(deliveries: DataFrame, aliases: DataFrame) -> DataFrame:
+    """For each country and year, the best valid row of the newest accepted file that has one."""
     return corrections.latest_corrections(delivered_reports(inspect_files(deliveries)), aliases)
 
 
+def settle_changes(lake: Lakehouse, fold_above: float = 0.0) -> None:
+    """Carry the waiting changes into the marts that exist, and into the silver table.
+
+    The small marts always follow. The silver table and the rankings over time are as large as the panel, and are
+    rewritten only once the changes take more than `fold_above` times its bytes. The changes are cleared last, so
+    whatever a failure leaves undone, the next call does.
+    """
+    if not lake.has_files(PANEL_CHANGES):
+        return
+    refresh_small_marts(lake)
+    if lake.location(PANEL_CHANGES).size() > fold_above * lake.location(PANEL).size():
+        lake.apply(PANEL, last_changes(lake.read(PANEL_CHANGES).where("sign = 1")), PANEL_KEY)
+        if lake.exists(RANKINGS):
+            rebuild_marts(lake, [RANKINGS])
+        lake.clear(PANEL_CHANGES)
+
+
+def _record_deliveries(lake: Lakehouse, deliveries: DataFrame, aliases: DataFrame) -> None:
+    with staged(lake.spark, delivered_corrections(deliveries, aliases)) as rows:
+        record_changes(lake, rows)
+
+
 def merge_deliveries(lake: Lakehouse, deliveries: DataFrame, aliases: DataFrame) -> None:
-    """Upsert the valid rows of the accepted files into the stored panel; the newest file wins.
+    """Upsert the valid rows of the accepted files into the stored panel and its marts; the newest file wins.
 
     Every stored row remembers the arrival of its file, so deliveries may be merged in any order and any grouping.
     """
-    with staged(lake.spark, _corrections(deliveries, aliases)) as changes:
-        lake.merge(PANEL, changes, PANEL_KEY, corrections.NEWEST_FIRST)
+    _record_deliveries(lake, deliveries, aliases)
+    settle_changes(lake)
 
 
 def merge_and_refresh(lake: Lakehouse, deliveries: DataFrame, aliases: DataFrame) -> DataFrame:
-    """`merge_deliveries`, then update the yearly marts, which must match the panel before. Returns what changed."""
-    means_before = means_from_totals(lake.read(PANEL_TOTALS), [SCORE]).toDF("year", "avg_score_before")
-    with staged(lake.spark, _corrections(deliveries, aliases)) as changes:
-        touched = lake.partitions_of(PANEL, changes)
-        counts = corrections.change_counts(lake.read(PANEL, touched), changes)
-        with staged(lake.spark, counts.join(means_before, "year", "full")) as before:
-            lake.merge(PANEL, changes, PANEL_KEY, corrections.NEWEST_FIRST)
-            refresh_yearly_marts(lake, touched)
-            report = lake.read(PANEL_TOTALS).groupBy("year").agg(F.sum("n_countries").alias("n_countries"))
-            for part in (before, lake.read(SCORE_AVERAGES), lake.read(FACTOR_AVERAGES)):
-                report = report.join(part, "year")
-            return lake.write(REFRESH_REPORT, report.fillna(0, _COUNTS).select("year", *_COUNTS, *_MEANS))
+    """`merge_deliveries`, with a report on what it changed in the yearly marts, which must exist."""
+    _record_deliveries(lake, deliveries, aliases)
+    totals, counts = lake.read(PANEL_TOTALS), small_frame(lake.spark, [], "year int, n_inserted long, n_updated long")
+    if lake.has_files(PANEL_CHANGES):
+        is_new = F.col("revision") > F.zeroifnull(totals.agg(F.max("revision")).scalar())
+        counts = corrections.change_counts(lake.read(PANEL_CHANGES).where(is_new))
+    means_before = means_from_totals(totals, [SCORE]).toDF("year", "avg_score_before")
+    with staged(lake.spark, counts.join(means_before, "year", "full")) as before:
+        settle_changes(lake)
+        totals = lake.read(PANEL_TOTALS)
+        report = totals.join(before, "year").join(means_from_totals(totals, MEASURES), "year")
+        return lake.write(REFRESH_REPORT, report.fillna(0, _COUNTS).select("year", *_COUNTS, *_MEANS))
 
 
 def restate_year(lake: Lakehouse, year: int, deliveries: DataFrame, aliases: DataFrame) -> None:
@@ -51,4 +75,5 @@ def restate_year(lake: Lakehouse, year: int, deliveries: DataFrame, aliases: Dat
         raise ValueError(f"There is no header dialect for the year {year}")
     reports = delivered_reports(inspect_files(deliveries.where(F.col("file_name") == file_name(year))))
     panel = build_panel(reports, aliases)
+    settle_changes(lake)
     lake.replace_where(PANEL, corrections.undelivered(panel), F.col("year") == year)

@@ -1,16 +1,16 @@
 """Keeping the gold marts in step with the stored panel.
 
-The panel is added up once, into counts and sums per partition. Both marts of yearly means follow from those totals.
+The panel is added up once, into counts and sums per year. Both marts of yearly means follow from those totals.
 """
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.operators import marts
-from ladderlake.plans.tables import FACTOR_AVERAGES, PANEL, PANEL_TOTALS, RANKINGS, SCORE_AVERAGES, TOP_TEN
-from ladderlake.schema import FACTORS, SCORE
+from ladderlake.plans.silver.jobs import last_changes, last_revision, stored_panel
+from ladderlake.plans.tables import FACTOR_AVERAGES, PANEL_CHANGES, PANEL_TOTALS, RANKINGS, SCORE_AVERAGES, TOP_TEN
+from ladderlake.schema import FACTORS, PANEL_KEY, RANK, SCORE
 from ladderlake.sources.lakehouse import Lakehouse, Table
 
 YEARLY_MARTS = (PANEL_TOTALS, SCORE_AVERAGES, FACTOR_AVERAGES)
@@ -19,31 +19,36 @@ MARTS = (TOP_TEN, RANKINGS, *YEARLY_MARTS)
 _AVERAGED = {SCORE_AVERAGES: (SCORE,), FACTOR_AVERAGES: FACTORS}
 
 
-def _partition_totals(lake: Lakehouse, panel: DataFrame) -> DataFrame:
-    return marts.totals(lake.with_partition(PANEL, panel), ["year", "partition"])
-
-
 def _write_means(lake: Lakehouse, tables: Collection[Table], run: str | None = None) -> None:
     wanted = [mart for mart in _AVERAGED if mart in tables]
     lake.write_all({mart: marts.means_from_totals(lake.read(PANEL_TOTALS), _AVERAGED[mart]) for mart in wanted}, run)
 
 
 def rebuild_marts(lake: Lakehouse, tables: Collection[Table] = MARTS, run: str | None = None) -> None:
-    """Replace the marts with ones computed from the whole stored panel."""
+    """Replace the marts with ones computed from the whole current panel."""
     definitions = {
         TOP_TEN: marts.top_ranked,
         RANKINGS: marts.rank_history,
-        PANEL_TOTALS: lambda panel: _partition_totals(lake, panel),
+        PANEL_TOTALS: lambda panel: marts.totals(panel).withColumn("revision", F.lit(last_revision(lake))),
     }
-    lake.write_all({mart: define(lake.read(PANEL)) for mart, define in definitions.items() if mart in tables}, run)
+    lake.write_all({mart: define(stored_panel(lake)) for mart, define in definitions.items() if mart in tables}, run)
     _write_means(lake, tables, run)
 
 
-def refresh_yearly_marts(lake: Lakehouse, changed: Collection[str]) -> None:
-    """Update the yearly means after rows were inserted or replaced in the panel partitions `changed`.
+def refresh_small_marts(lake: Lakehouse) -> None:
+    """Bring the top ten and the yearly means, where they exist, up to the waiting changes. The panel is not read.
 
-    Only those partitions are read. Their stored totals are replaced, not added to, so a repeat counts nothing twice.
+    Totals gain the rows that entered and lose those that left. They record the last revision that they counted, so
+    a repeat counts nothing twice.
     """
-    unchanged = lake.read(PANEL_TOTALS).where(~F.col("partition").isin(*changed))
-    lake.replace_partitions(PANEL_TOTALS, unchanged.unionByName(_partition_totals(lake, lake.read(PANEL, changed))))
-    _write_means(lake, _AVERAGED)
+    changes = lake.read(PANEL_CHANGES)
+    if lake.exists(TOP_TEN):
+        is_top = f"{RANK} <= {marts.TOP_RANK}"
+        moves = last_changes(changes.where(is_top)).withColumn(RANK, F.expr(f"IF(sign = 1, {RANK}, NULL)"))
+        lake.merge(TOP_TEN, moves.select(*PANEL_KEY, RANK, SCORE), PANEL_KEY, keep=is_top)
+    if lake.exists(PANEL_TOTALS):
+        totals = lake.read(PANEL_TOTALS)
+        uncounted = changes.where(F.col("revision") > (totals.agg(F.max("revision")).first()[0] or 0))
+        updated = marts.add_totals(totals.drop("revision"), marts.totals(uncounted, weight="sign"))
+        lake.write(PANEL_TOTALS, updated.withColumn("revision", F.lit(last_revision(lake))))
+        _write_means(lake, _AVERAGED)

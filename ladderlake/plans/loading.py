@@ -70,6 +70,7 @@ def fresh_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:
     """Empty layers of their own below `spark.checkpoint.dir`, so that queries never disturb each other's results."""
     root = new_folder(spark, "lake")
     namespaces = {layer: f"{root.name}_{layer}" for layer in LAYERS}
-    lake = Lakehouse(spark, root.uri, **namespaces, shards=shards_for(report_bytes(spark, data_dir)))
+    shards = shards_for(report_bytes(spark, data_dir))
+    lake = Lakehouse(spark, root.uri, **namespaces, shards=shards, catalog=spark.catalog.currentCatalog())
     lake.set_up()
     return lake

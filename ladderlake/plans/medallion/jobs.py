@@ -1,20 +1,20 @@
 """The run from files to marts. Each layer reads the stored tables of the layer before it."""
 
 import logging
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.operators.conform import conform
-from ladderlake.operators.corrections import undelivered
+from ladderlake.operators.conform import conform, require_columns
 from ladderlake.operators.deliveries import inspect_files, raw_columns, raw_rows, refused_files
 from ladderlake.operators.panel import build_panel
 from ladderlake.plans.gold.jobs import MARTS, rebuild_marts
+from ladderlake.plans.silver.jobs import store_panel
 from ladderlake.plans.tables import FACTOR_AVERAGES, PANEL, RANKINGS, RAW, REFUSED_FILES, SCORE_AVERAGES, TOP_TEN
 from ladderlake.runtime import small_frame, staged
 from ladderlake.schema import SOURCE_COLUMNS, YEARS, file_name
+from ladderlake.sources.csv_folder import read_yearly_csv
 from ladderlake.sources.lakehouse import Lakehouse, Table
 
 log = logging.getLogger(__name__)
@@ -41,8 +41,15 @@ def load_bronze(lake: Lakehouse, tables: Sequence[Table] = BRONZE, run: str | No
     return [year for year in years if year in columns]
 
 
-def _panel_rows(lake: Lakehouse, aliases: DataFrame) -> DataFrame:
-    return undelivered(build_panel(conform({year: lake.read(table) for year, table in RAW.items()}), aliases))
+def _load_silver(lake: Lakehouse, aliases: DataFrame, run: str | None = None) -> None:
+    store_panel(lake, build_panel(conform({year: lake.read(table) for year, table in RAW.items()}), aliases), run)
+
+
+def _run_marks(lake: Lakehouse, aliases: DataFrame, run_id: str) -> tuple[str, str]:
+    """What a run writes beside its bronze tables, and beside the later ones: its id, and the input it saw."""
+    digest = aliases.selectExpr("bit_xor(xxhash64(alias_name, canonical_name))").scalar()
+    n_files, alias_digest = lake.landing.manifest().agg(F.count("*")).select("*", digest).first()
+    return f"{run_id} on {n_files} files", f"{run_id} on {n_files} files and aliases {alias_digest}"
 
 
 def run_medallion(
@@ -55,30 +62,50 @@ def run_medallion(
     """Set up the layers, land new deliveries and rebuild all tables. Returns the tables that it wrote.
 
     To resume a run that failed or was stopped, give its `run_id` again: the tables it finished are kept, unless more
-    files have landed since. `stop_after` ends the run at that table of `ALL_TABLES`.
+    files have landed since, or they rest on aliases that have changed. `stop_after` ends the run at that table of
+    `ALL_TABLES`.
     """
     lake.set_up()
     lake.landing.land_new(deliveries)
-    run = f"{run_id or uuid.uuid4().hex} on {lake.landing.manifest().count()} files"
+    bronze_run, run = (None, None) if run_id is None else _run_marks(lake, aliases, run_id)
     wanted = ALL_TABLES[: ALL_TABLES.index(stop_after) + 1] if stop_after else ALL_TABLES
-    pending = [table for table in wanted if run_id is None or lake.written_by(table) != run]
-    log.info("Run %s has %d of %d tables to write", run, len(pending), len(ALL_TABLES))
+    marks = {table: bronze_run if table in BRONZE else run for table in wanted}
+    pending = [table for table, mark in marks.items() if mark is None or lake.written_by(table) != mark]
+    log.info("The run has %d of %d tables to write", len(pending), len(ALL_TABLES))
     if bronze := [table for table in BRONZE if table in pending]:
-        load_bronze(lake, bronze, run)
+        load_bronze(lake, bronze, bronze_run)
     if PANEL in pending:
-        lake.write(PANEL, _panel_rows(lake, aliases), run)
+        _load_silver(lake, aliases, run)
     rebuild_marts(lake, [mart for mart in MARTS if mart in pending], run)
     return pending
 
 
 def run_from_raw_tables(lake: Lakehouse, raw_tables: Mapping[int, DataFrame], aliases: DataFrame) -> None:
-    """Rebuild all layers from one raw table per year, such as `read_yearly_csv` or `read_raw_tables` give."""
+    """Rebuild all layers from one raw table per year. If one lacks a source column, nothing is written."""
+    for year in YEARS:
+        require_columns(raw_tables[year], year)
     lake.set_up()
     lake.write_all({RAW[year]: raw_tables[year] for year in YEARS})
-    lake.write(PANEL, _panel_rows(lake, aliases))
+    _load_silver(lake, aliases)
     rebuild_marts(lake)
 
 
+def run_from_csv_folder(
+    lake: Lakehouse, folder: str, aliases: DataFrame, infer_types: bool = True, multi_line: bool = False
+) -> None:
+    """Rebuild all layers from a plain folder with one CSV file per year, read as `read_csv` describes."""
+    run_from_raw_tables(lake, read_yearly_csv(lake.spark, folder, YEARS, infer_types, multi_line), aliases)
+
+
+def stacked_marts(lake: Lakehouse) -> DataFrame:
+    """The rows of the four stored marts, each with the name of its `mart` and with nulls in the others' columns."""
+    stacked = small_frame(lake.spark, [], "mart string, year int")
+    for table in (TOP_TEN, RANKINGS, SCORE_AVERAGES, FACTOR_AVERAGES):
+        rows = lake.read(table).withColumn("mart", F.lit(f"{table.layer}_{table.name}"))
+        stacked = stacked.unionByName(rows, allowMissingColumns=True)
+    return stacked
+
+
 def layer_summary(lake: Lakehouse) -> DataFrame:
     """For each year, the row counts of the stored layers and the means in the stored marts."""
     bronze = conform({year: lake.read(table) for year, table in RAW.items()})

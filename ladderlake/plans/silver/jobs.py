@@ -1,18 +1,65 @@
-"""The stored panel."""
+"""The stored panel.
+
+Changes are first appended to a table of their own, which costs no rewrite of the panel. Until they are folded in,
+the current panel is the silver table with those changes laid over it.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ladderlake.operators.corrections import undelivered
-from ladderlake.plans.tables import PANEL
-from ladderlake.schema import PANEL_COLUMNS
+from ladderlake.operators.corrections import NEWEST_FIRST, undelivered
+from ladderlake.operators.merging import net_changes, with_net_changes
+from ladderlake.operators.panel import BEST_FIRST
+from ladderlake.operators.sequences import first_per_group
+from ladderlake.plans.tables import PANEL, PANEL_CHANGES, PANEL_TOTALS
+from ladderlake.schema import PANEL_COLUMNS, PANEL_KEY
 from ladderlake.sources.lakehouse import Lakehouse
 
+# The one order in which all jobs, batch or stream, choose between rows of a country and year.
+PRECEDENCE = (*NEWEST_FIRST, *BEST_FIRST)
+
 
-def store_panel(lake: Lakehouse, panel: DataFrame) -> DataFrame:
+def store_panel(lake: Lakehouse, panel: DataFrame, run: str | None = None) -> DataFrame:
     """Replace the silver table with `panel`. Two further columns will tell which delivery corrected a row."""
-    return lake.write(PANEL, undelivered(panel)).select(*PANEL_COLUMNS)
+    has_changes = lake.has_files(PANEL_CHANGES)
+    stored = lake.write(PANEL, undelivered(panel), None if has_changes else run)
+    if has_changes:
+        lake.clear(PANEL_CHANGES)
+        lake.describe(PANEL, run)
+    return stored.select(*PANEL_COLUMNS)
+
+
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The last thing that happened to each key in some rows of the table of changes."""
+    return first_per_group(changes, PANEL_KEY, ["revision DESC", "sign DESC"], 1).drop("position")
+
+
+def current_rows(lake: Lakehouse) -> DataFrame:
+    """The current panel, with the arrival of each corrected row."""
+    stored = lake.read(PANEL)
+    if not lake.has_files(PANEL_CHANGES):
+        return stored
+    return with_net_changes(stored, last_changes(lake.read(PANEL_CHANGES)), PANEL_KEY)
 
 
 def stored_panel(lake: Lakehouse) -> DataFrame:
-    """The panel as the silver table holds it."""
-    return lake.read(PANEL).select(*PANEL_COLUMNS)
+    """The current panel."""
+    return current_rows(lake).select(*PANEL_COLUMNS)
+
+
+def last_revision(lake: Lakehouse) -> int:
+    """The number of the last batch of changes that is waiting, or that the totals have counted."""
+    holders = [table for table in (PANEL_CHANGES, PANEL_TOTALS) if lake.has_files(table)]
+    return (lake.read(holders[0]).agg(F.max("revision")).first()[0] or 0) if holders else 0
+
+
+def record_changes(lake: Lakehouse, rows: DataFrame) -> None:
+    """Append those of `rows` that beat the current ones, and the rows they beat, as the next revision.
+
+    Doing so again appends nothing. If there is no panel yet, `rows` become it. They are read twice.
+    """
+    if not lake.exists(PANEL):
+        lake.write(PANEL, rows)
+        return
+    net = net_changes(current_rows(lake), rows, PANEL_KEY, PRECEDENCE)
+    lake.append(PANEL_CHANGES, net.withColumn("revision", F.lit(last_revision(lake) + 1)))

@@ -8,11 +8,10 @@ RAW_REPORTS = Table("bronze", "raw_reports", "The rows of all streamed files as
 REFUSED_FILES = Table("bronze", "refused_files", "Landed files that were not loaded, and why")
 REFUSED_STREAMED_FILES = Table("bronze", "refused_streamed_files", "Streamed files that were not loaded, and why")
 MODEL_CALLS = Table("bronze", "model_calls", "The raw answer or the error of every call to a model")
+REPLAYED_CALLS = Table("bronze", "replayed_calls", "The recorded answer or the failure for every waiting request")
 
 PANEL = Table("silver", "panel", "One cleaned, typed row per country and year", ("year",), shard_by="country")
-CORRECTED_STANDINGS = Table(
-    "silver", "corrected_standings", "The newest delivered rank and score per country and year", ("year",), "country"
-)
+PANEL_CHANGES = Table("silver", "panel_changes", "Entering and leaving rows that await folding in", ("revision",))
 PANEL_HISTORY = Table("silver", "panel_history", "Every version of each rank and score, with its time in force")
 REJECTED_ROWS = Table("silver", "rejected_rows", "Raw rows that cannot enter the panel, with the reason")
 PARSED_RESPONSES = Table("silver", "parsed_responses", "The status and the structured answer of every model response")
@@ -23,7 +22,7 @@ TOP_TEN = Table("gold", "top_ten_per_year", "The countries ranked in the top ten
 RANKINGS = Table("gold", "rankings_over_time", "Every country's rank and score in each of its years")
 SCORE_AVERAGES = Table("gold", "avg_score_per_year", "The mean score of each year")
 FACTOR_AVERAGES = Table("gold", "factor_averages", "The mean of each factor in each year")
-PANEL_TOTALS = Table("gold", "panel_totals", "Counts and sums per partition of the panel, behind the means", ("year",))
+PANEL_TOTALS = Table("gold", "panel_totals", "Counts and sums per year of the panel, behind the means")
 REFRESH_REPORT = Table("gold", "refresh_report", "What the last merge of corrections changed in each year")
 
 CURATED = Table("gold", "ai_curated", "The panel rows of the countries in each model's newest answer")

@@ -4,10 +4,15 @@ from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ladderlake.functions.numbers import VALUE_TYPES, lossless_type
 from ladderlake.functions.text import safe_column_name
 from ladderlake.runtime import in_parallel
-from ladderlake.schema import YEARS, file_name
+from ladderlake.schema import SOURCE_COLUMNS, YEARS, file_name
+from ladderlake.sources.filesystem import SharedPath
+
+_NAME_COLUMNS = {dialect["country"] for dialect in SOURCE_COLUMNS.values()}
 
 
 def with_safe_names(table: DataFrame) -> DataFrame:
@@ -19,18 +24,34 @@ def with_safe_names(table: DataFrame) -> DataFrame:
     return table.toDF(*names)
 
 
-def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
-    """CSV files with one common header, under safe column names. Files of any size are split among tasks.
+def with_inferred_types(table: DataFrame) -> DataFrame:
+    """Give each text column the narrowest type that holds all its values. Names stay text, even if they are digits.
+
+    Spark's own inference would take `1.5d` for a number and drop the digits that decide a rounding.
+    """
+    cells = table.selectExpr("posexplode(array(*)) AS (place, value)").where("value IS NOT NULL")
+    found = dict(cells.groupBy("place").agg(F.max(lossless_type("value"))).collect())
+    names, places = table.columns, range(len(table.columns))
+    types = [VALUE_TYPES[-1 if names[place].lower() in _NAME_COLUMNS else found.get(place, -1)] for place in places]
+    numbered = table.toDF(*(f"column_{place}" for place in places))
+    return numbered.selectExpr(*(f"CAST(column_{place} AS {types[place]})" for place in places)).toDF(*names)
+
+
+def read_csv(spark: SparkSession, path: str, infer_types: bool = False, multi_line: bool = False) -> DataFrame:
+    """CSV files with one common header, under safe column names. A file with another header fails the read.
 
-    Values stay text unless `infer_types` is set, which costs a further pass. A file with another header fails the
-    read instead of being mislabelled.
+    Values stay text unless `infer_types` is set, which costs a further pass. Files of any size are split among tasks,
+    unless `multi_line` allows line breaks within quoted fields.
     """
-    return with_safe_names(spark.read.csv(path, header=True, escape='"', enforceSchema=False, inferSchema=infer_types))
+    table = with_safe_names(spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line))
+    return with_inferred_types(table) if infer_types else table
 
 
 def read_yearly_csv(
-    spark: SparkSession, folder: str, years: Sequence[int] = YEARS, infer_types: bool = False
+    spark: SparkSession, folder: str, years: Sequence[int] = YEARS, infer_types: bool = False, multi_line: bool = False
 ) -> dict[int, DataFrame]:
     """The raw table of each year, read from its file in `folder`."""
-    tables = in_parallel(spark, lambda year: read_csv(spark, f"{folder}/{file_name(year)}", infer_types), years)
-    return dict(zip(years, tables))
+    paths = [SharedPath.of(spark, folder) / file_name(year) for year in years]
+    if absent := [path.name for path in paths if not path.exists()]:
+        raise FileNotFoundError(f"The folder {folder} lacks {', '.join(absent)}")
+    return dict(zip(years, in_parallel(spark, lambda path: read_csv(spark, path.uri, infer_types, multi_line), paths)))

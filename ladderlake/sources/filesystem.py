@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -45,6 +46,13 @@ class SharedPath:
         system, path = self._hadoop()
         return system.getContentSummary(path).getLength() if system.exists(path) else 0
 
+    def entries(self) -> Iterator[SharedPath]:
+        """The files and folders directly in this folder, if it exists."""
+        system, path = self._hadoop()
+        if system.exists(path):
+            for status in system.listStatus(path):
+                yield self / status.getPath().getName()
+
     def create(self) -> None:
         system, path = self._hadoop()
         system.mkdirs(path)

@@ -1,15 +1,16 @@
 """Named, commented Parquet tables in a bronze, a silver and a gold namespace of the session's catalog."""
 
-import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from ladderlake.runtime import in_parallel, shuffle_width, small_frame, staged
-from ladderlake.sources.filesystem import SharedPath
+from ladderlake.operators.merging import net_changes, with_net_changes
+from ladderlake.runtime import in_parallel, small_frame, staged
+from ladderlake.sources.filesystem import SharedPath, WorkFolder
 from ladderlake.sources.landing import LandingFolder
 
 LAYERS = ("bronze", "silver", "gold")
@@ -19,8 +20,11 @@ _SHARD = "shard_of_"
 _RUN_PROPERTY = "ladderlake.run"
 # What a batch write and a stream leave beside the files that they have committed.
 _COMMIT_MARKS = ("_SUCCESS", "_spark_metadata")
-# Files go to tasks by a hash, so it takes a few per task to even out the work.
-_FILES_PER_TASK = 3
+_WITHOUT_COMMIT_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+
+class ForeignTableError(RuntimeError):
+    """The catalog has a table of the wanted name, but its files belong to another lakehouse."""
 
 
 @dataclass(frozen=True)
@@ -75,20 +79,6 @@ class _Layout:
         """`place` rows and bring those of a partition together, or every task would write a file into every shard."""
         return self.place(rows).hint("rebalance", *self.columns) if self.shards > 1 else self.place(rows)
 
-    def first_of_each_key(self, rows: DataFrame, key: Sequence[str], order: Sequence[str], files: int) -> DataFrame:
-        """`gather` the rows that come first in `order` within their key, into so many `files` per partition.
-
-        A key lies in one partition, so a single shuffle serves both the choice and the write.
-        """
-        groups = ", ".join(dict.fromkeys(["_hash", *key, *self.columns, "_file"]))
-        return (
-            self.place(rows)
-            .selectExpr("*", f"hash({', '.join(key)}) AS _hash", f"pmod(_hash, {files}) AS _file")
-            .repartition(*self.columns, "_file")
-            .selectExpr("*", f"rank() OVER (PARTITION BY {groups} ORDER BY {', '.join(order)}) AS _place")
-            .where("_place = 1")
-        )
-
     def writer(self, gathered: DataFrame) -> DataFrameWriter:
         return gathered.write.format("parquet").partitionBy(*self.columns)
 
@@ -101,9 +91,9 @@ def _without_shard(rows: DataFrame) -> DataFrame:
 class Lakehouse:
     """The layers and the landing folder of one installation.
 
-    `bronze`, `silver` and `gold` are namespace names. Their files lie below `root`, as does the landing folder
-    unless `landing_dir` names another place. `shards` applies to sharded tables when they are written anew.
-    A table must have one writer at a time.
+    `bronze`, `silver` and `gold` are namespaces of `catalog`, by default the session's current one. Their files lie
+    below `root`, as does the landing folder unless `landing_dir` names another place. `shards` applies to sharded
+    tables when they are written anew. A table must have one writer at a time.
     """
 
     spark: SparkSession
@@ -113,6 +103,7 @@ class Lakehouse:
     gold: str = "gold"
     landing_dir: str | None = None
     shards: int = 1
+    catalog: str | None = None
 
     @cached_property
     def folder(self) -> SharedPath:
@@ -126,27 +117,30 @@ class Lakehouse:
     def location(self, table: Table) -> SharedPath:
         return self.folder / table.layer / table.name
 
+    def namespace(self, layer: str) -> str:
+        return f"{self.catalog}.{getattr(self, layer)}" if self.catalog else getattr(self, layer)
+
     def full_name(self, table: Table) -> str:
-        return f"{getattr(self, table.layer)}.{table.name}"
+        return f"{self.namespace(table.layer)}.{table.name}"
 
     def set_up(self) -> None:
         """Create the namespaces and the landing folder where absent, then verify that all of them exist."""
         for layer in LAYERS:
             location = _sql_text((self.folder / layer).uri)
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {getattr(self, layer)} LOCATION {location}")
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(layer)} LOCATION {location}")
         self.landing.folder.create()
         if missing := self.missing():
             raise RuntimeError(f"The lakehouse is not set up; missing: {', '.join(missing)}")
 
     def missing(self) -> list[str]:
         """The namespaces and folders that `set_up` has yet to create."""
-        absent = [name for name in (self.bronze, self.silver, self.gold) if not self.spark.catalog.databaseExists(name)]
+        absent = [name for name in map(self.namespace, LAYERS) if not self.spark.catalog.databaseExists(name)]
         return absent if self.landing.folder.is_folder() else [*absent, self.landing.folder.uri]
 
     def exists(self, table: Table) -> bool:
         """Whether the table was written to its end. One that a catalog without metastore forgot is entered again."""
         name = self.full_name(table)
-        if self.spark.catalog.tableExists(name):
+        if self._is_listed(table):
             return True
         location = self.location(table)
         if not any((location / mark).exists() for mark in _COMMIT_MARKS) or location.size() == 0:
@@ -156,30 +150,38 @@ class Lakehouse:
             self.spark.catalog.recoverPartitions(name)
         return True
 
-    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """A stored table, or only those of its `partitions` that `partitions_of` named."""
-        rows = self._stored(table)
-        if partitions is not None:
-            rows = rows.where(self._layout(table).label.isin(*partitions))
-        return _without_shard(rows) if table.shard_by else rows
+    def refresh(self, table: Table) -> None:
+        """Let the session see what other applications have written to the table."""
+        if self.exists(table):
+            if table.partition_by or table.shard_by:
+                self.spark.catalog.recoverPartitions(self.full_name(table))
+            self.spark.catalog.refreshTable(self.full_name(table))
 
-    def partitions_of(self, table: Table, rows: DataFrame) -> set[str]:
-        """Labels of the partitions of the stored table that `rows` belong in."""
-        return set(self._layout(table).partitions(rows))
+    def has_files(self, table: Table) -> bool:
+        """Whether the table exists and has data files. A partitioned one has them only if it has rows."""
+        return self.location(table).exists() and self.exists(table) and bool(self._stored(table).inputFiles())
 
-    def with_partition(self, table: Table, rows: DataFrame) -> DataFrame:
-        """`rows` with the label of the partition that each belongs in, as column `partition`."""
-        layout = self._layout(table)
-        return _without_shard(layout.place(rows).withColumn("partition", layout.label))
+    def read(self, table: Table) -> DataFrame:
+        """A stored table."""
+        return _without_shard(self._stored(table)) if table.shard_by else self._stored(table)
 
     def write(self, table: Table, rows: DataFrame, run: str | None = None) -> DataFrame:
-        """Replace a table, schema included, and return it. The catalog lists it only once all rows are written."""
+        """Replace a table, schema included, and return it. `rows` may be computed from the table itself.
+
+        The catalog lists a table only once all its rows are written. Until then, an earlier version stays as it is.
+        """
         layout = _Layout(table, self.shards if table.shard_by else 1)
-        options = {"path": self.location(table).uri, "partitionOverwriteMode": "static"}
-        layout.writer(layout.gather(rows)).saveAsTable(self.full_name(table), mode="overwrite", **options)
+        if self._is_listed(table) or self.location(table).exists():
+            self._write_beside_and_swap(layout, layout.gather(rows))
+        else:
+            layout.writer(layout.gather(rows)).saveAsTable(self.full_name(table), path=self.location(table).uri)
         self.describe(table, run)
         return self.read(table)
 
+    def clear(self, table: Table) -> None:
+        """Replace a table with one of the same columns and no rows."""
+        self.write(table, self.read(table).limit(0))
+
     def write_all(self, tables: Mapping[Table, DataFrame], run: str | None = None) -> list[DataFrame]:
         """`write` several tables at the same time."""
         return in_parallel(self.spark, lambda table: self.write(table, tables[table], run), tables)
@@ -207,34 +209,31 @@ class Lakehouse:
     def merge(
         self, table: Table, changes: DataFrame, key: Sequence[str], order: Sequence[str] = (), keep: str = "true"
     ) -> set[str]:
-        """Apply `changes` to a partitioned table by `key`. Rewrites, and returns, only the partitions they fall into.
+        """Apply `changes` to a partitioned table by `key`, as `net_changes` describes. All stored rows meet `keep`.
 
-        The changes replace the stored rows of their keys, unless those come earlier in `order`. `keep` is a condition
-        that all rows of the table meet; a change that fails it deletes its key. Merging the same changes again leaves
-        the table as it is.
-
-        `changes` must hold one version of each key. It is read twice, so store it first if it is costly to compute.
+        Rewrites, and returns, only the partitions in which a row really changes, so a repeated merge writes nothing.
+        `changes` is read twice, so store it first if it is costly to compute.
         """
         if not self.exists(table):
             self.write(table, changes.where(keep))
-            return self.partitions_of(table, changes)
-        layout = self._layout(table)
-        touched = layout.partitions(changes, keep)
-        if not touched:
-            return set()
-        stored = self.read(table, touched).selectExpr("*", "true AS _is_stored")
-        contenders = stored.unionByName(changes.selectExpr("*", "false AS _is_stored"))
-        files = math.ceil(_FILES_PER_TASK * shuffle_width(self.spark) / len(touched))
-        merged = layout.first_of_each_key(contenders, key, [*order, "_is_stored"], files).where(keep)
-        only_deleted_from = {label for label, gets_rows in touched.items() if not gets_rows}
-        emptied = only_deleted_from.difference(layout.partitions(merged)) if only_deleted_from else ()
-        self._swap_partitions(layout, merged, emptied)
-        return set(touched)
+            return set(self._layout(table).partitions(changes))
+        with staged(self.spark, net_changes(self.read(table), changes, key, order, keep)) as net:
+            return self.apply(table, net, key)
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall into. `rows` may be computed from the table itself."""
+    def apply(self, table: Table, net: DataFrame, key: Sequence[str]) -> set[str]:
+        """Write stored `net_changes` into a table, and return the partitions that were rewritten.
+
+        The other rows of those partitions go from their old files to new ones without a shuffle.
+        """
         layout = self._layout(table)
-        self._swap_partitions(layout, layout.gather(rows))
+        touched = layout.partitions(net, "sign = 1")
+        if touched:
+            stored = self._stored(table).where(layout.label.isin(*touched))
+            merged = with_net_changes(stored, layout.gather(net), key)
+            only_deleted_from = {label for label, gets_rows in touched.items() if not gets_rows}
+            emptied = only_deleted_from.difference(layout.partitions(merged)) if only_deleted_from else ()
+            self._swap_partitions(layout, merged, emptied)
+        return set(touched)
 
     def replace_where(self, table: Table, rows: DataFrame, scope: Column) -> None:
         """Replace the partitions in `scope`, a condition on `partition_by`, with `rows`. Others are not touched."""
@@ -243,6 +242,38 @@ class Lakehouse:
             old, new = in_parallel(self.spark, layout.partitions, [self.read(table).where(scope), replacement])
             self._swap_partitions(layout, layout.gather(replacement), emptied=old.keys() - new.keys())
 
+    def _is_listed(self, table: Table) -> bool:
+        name, own = self.full_name(table), self.location(table).uri
+        if not self.spark.catalog.tableExists(name):
+            return False
+        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        listed = details.get("Location", "no folder")
+        if all(SharedPath.of(self.spark, spelling).uri != own for spelling in (listed, unquote(listed))):
+            raise ForeignTableError(f"{name} lies in {listed}, not in {own}; give each lakehouse its own namespaces")
+        return True
+
+    def _write_beside_and_swap(self, layout: _Layout, gathered: DataFrame) -> None:
+        """If the swap itself is interrupted, the table counts as unwritten, and no new file is removed."""
+        name, location = self.full_name(layout.table), self.location(layout.table)
+        beside = WorkFolder(self.folder / layout.table.layer, f"next_{layout.table.name}")
+        try:
+            layout.writer(gathered).save(beside.uri)
+        except BaseException:
+            beside.remove()
+            raise
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        # Spark's overwrite makes room. Being partitioned and without rows, it leaves no file of its own.
+        nothing = small_frame(self.spark, [], "value int, part int").write.partitionBy("part")
+        nothing.save(location.uri, "parquet", "overwrite", partitionOverwriteMode="static", **_WITHOUT_COMMIT_MARK)
+        for entry in sorted(beside.entries(), key=lambda entry: entry.name in _COMMIT_MARKS):
+            entry.move_to(location / entry.name)
+        beside.remove()
+        partitions = f"PARTITIONED BY ({', '.join(layout.columns)})" if layout.columns else ""
+        columns = gathered.schema.toNullable().toDDL()
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitions} LOCATION {_sql_text(location.uri)}")
+        if layout.columns:
+            self.spark.catalog.recoverPartitions(name)
+
     def _stored(self, table: Table) -> DataFrame:
         if not self.exists(table):
             raise LookupError(f"The table {self.full_name(table)} has not been written yet")

@@ -8,6 +8,7 @@ Executors write, list and read the files. Reads start from the manifest, so no p
 """
 
 import logging
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
@@ -69,22 +70,33 @@ class LandingFolder:
             if not new_ids.isEmpty():
                 self._store(deliveries.join(new_ids, "file_id", "left_semi"))
 
+    def _holds_other_files(self) -> bool:
+        """Whether something besides this class has put files here. Those of an interrupted load lie in racks."""
+        others = (entry for entry in self.folder.entries() if not re.fullmatch(r"manifest|\d+|[._].*", entry.name))
+        return any(not entry.is_folder() or entry.size() for entry in others)
+
     def land_once(self, deliveries: DataFrame) -> bool:
-        """The initial load: store the deliveries unless the folder already holds landed files. True if it ran."""
-        if not self.manifest().isEmpty():
+        """The initial load: store the deliveries unless the folder already holds files. True if it ran.
+
+        Files that an interrupted call left behind do not count, so that it can be completed.
+        """
+        if self._holds_other_files() or not self.manifest().isEmpty():
             log.info("%s already holds files; nothing is loaded", self.folder.uri)
             return False
         self.land_new(deliveries)
         return True
 
     def listing(self) -> DataFrame:
-        """`file_id`, `file_name` and `n_bytes` of the landed files, as the storage itself reports them."""
-        in_use = self.manifest().selectExpr("substring_index(path, '/', 2) AS shelf").distinct()
+        """`file_id`, `file_name` and `n_bytes` of the files at the top and on the shelves, as the storage reports them.
+
+        A file that was put there by other means has no id.
+        """
+        top = small_frame(self.folder.spark, [("",)], "shelf string")
+        in_use = self.manifest().selectExpr("substring_index(path, '/', 2) AS shelf").union(top).distinct()
         shelves = in_use.repartition(self.folder.spark.sparkContext.defaultParallelism, "shelf")
         found = shelves.mapInArrow(partial(landing_tasks.list_files, self.folder.uri), "path string, n_bytes bigint")
-        # Spark would size the listing by its few shelves and broadcast it, however many files they hold.
-        named = found.hint("merge").join(self.manifest().drop("n_bytes"), "path")
-        return named.select("file_id", "file_name", "n_bytes")
+        named = found.join(self.manifest().drop("n_bytes"), "path", "left")
+        return named.select("file_id", F.coalesce("file_name", "path").alias("file_name"), "n_bytes")
 
     def read(self, file_names: Collection[str] | None = None) -> DataFrame:
         """The landed files, or those delivered under one of `file_names`, in the shape of the delivery table."""

@@ -3,6 +3,9 @@
 import sys
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from posixpath import dirname
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -15,6 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 _BYTES_PER_BATCH = 32 * 1024**2
+_FILES_AT_ONCE = 8
 
 
 def _open_folder(uri: str) -> fs.FileSystem:
@@ -24,25 +28,31 @@ def _open_folder(uri: str) -> fs.FileSystem:
 
 def _store(folder: fs.FileSystem, path: str, content: pa.Buffer) -> None:
     """Write under a hidden name, then rename: a lost or doubled task never leaves half a file in view."""
-    if folder.get_file_info(path).is_file:
-        return
-    shelf = path.rpartition("/")[0]
-    folder.create_dir(shelf)
-    unfinished = f"{shelf}/.{uuid.uuid4().hex}"
+    unfinished = f"{dirname(path)}/.{uuid.uuid4().hex}"
     with folder.open_output_stream(unfinished, compression=None) as stream:
         stream.write(content)
     folder.move(unfinished, path)
 
 
 def store_files(uri: str, batches: Batches) -> Batches:
-    """Store each row's `content` at its `path`, unless a file is there, and pass on the other columns."""
+    """Store each row's `content` at its `path`, unless a file is there, and pass on the other columns.
+
+    Several files are under way at once, since on an object store each spends most of its time waiting.
+    """
     folder = _open_folder(uri)
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            try:
+    create_shelf = cache(folder.create_dir)
+
+    def store(path: str, content: pa.Scalar) -> None:
+        try:
+            if not folder.get_file_info(path).is_file:
+                create_shelf(dirname(path))
                 _store(folder, path, content.as_buffer())
-            except OSError as error:
-                raise OSError(f"Cannot store the delivered file {path} in {uri}: {error}") from error
+        except OSError as error:
+            raise OSError(f"Cannot store the delivered file {path} in {uri}: {error}") from error
+
+    for batch in batches:
+        with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+            list(pool.map(store, batch["path"].to_pylist(), batch["content"]))
         yield batch.drop_columns("content")
 
 

@@ -6,21 +6,26 @@ Spark's file sink or merged in a way that can be repeated, so no row is lost or
 """
 
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ladderlake.operators import answers, corrections, marts, picks
+from ladderlake.operators import answers, corrections, picks
 from ladderlake.operators.conform import conform
 from ladderlake.operators.deliveries import delivered_reports, inspect_files, refused_files
-from ladderlake.operators.panel import BEST_FIRST, build_panel
+from ladderlake.operators.panel import build_panel
 from ladderlake.plans import tables
-from ladderlake.plans.gold.jobs import refresh_yearly_marts
+from ladderlake.plans.corrections.jobs import delivered_corrections, settle_changes
+from ladderlake.plans.gold.jobs import rebuild_marts
+from ladderlake.plans.silver.jobs import record_changes, stored_panel
 from ladderlake.runtime import staged
-from ladderlake.schema import FACTORS, PANEL_KEY, RANK, SCORE
 from ladderlake.sources.lakehouse import Lakehouse, Table
 
+# Streams rewrite the panel when their changes reach this share of it, so rewrites cost a fixed multiple of the changes.
+FOLD_ABOVE = 0.2
+
 
 def _writer(lake: Lakehouse, table: Table, stream: DataFrame, every: str | None) -> DataStreamWriter:
     progress = lake.folder / "progress" / table.layer / table.name
@@ -59,58 +64,66 @@ def pick_up_files(lake: Lakehouse, deliveries: DataFrame, every: str | None = No
 
 
 def keep_panel_current(
-    lake: Lakehouse, raw_tables: Mapping[int, DataFrame], aliases: DataFrame, every: str | None = None
+    lake: Lakehouse,
+    raw_tables: Mapping[int, DataFrame],
+    aliases: DataFrame,
+    every: str | None = None,
+    fold_above: float = FOLD_ABOVE,
 ) -> list[StreamingQuery]:
     """Upsert raw rows into the stored panel, where they replace only worse rows that no delivery has corrected.
 
-    The table itself is the only state, so a better row wins however late it comes. Where the yearly marts have been
-    built, they follow: later corrections rely on their totals.
+    The panel itself is the only state, so a better row wins however late it comes. The marts that exist follow, as
+    `settle_changes` describes.
     """
 
     def panel_of(reports: DataFrame) -> DataFrame:
         return corrections.undelivered(build_panel(reports, aliases))
 
     def apply(rows: DataFrame) -> None:
-        touched = lake.merge(tables.PANEL, rows, PANEL_KEY, [*corrections.NEWEST_FIRST, *BEST_FIRST])
-        if lake.exists(tables.PANEL_TOTALS):
-            refresh_yearly_marts(lake, touched)
+        record_changes(lake, rows)
+        settle_changes(lake, fold_above)
 
     return _apply_batches(lake, tables.PANEL, conform(raw_tables), every, panel_of, apply)
 
 
 def keep_top_ten_current(
-    lake: Lakehouse, deliveries: DataFrame, aliases: DataFrame, every: str | None = None
+    lake: Lakehouse, deliveries: DataFrame, aliases: DataFrame, every: str | None = None, fold_above: float = FOLD_ABOVE
 ) -> list[StreamingQuery]:
-    """Add, update and withdraw rows of the stored top-ten mart as corrections arrive. The panel is never read.
+    """Merge corrections into the stored panel as they arrive, and add, update and withdraw rows of the top-ten mart.
 
-    The newest correction of every country is remembered, in the top ten or not, so that an older file that is seen
-    later overrides nothing.
+    Only corrections that beat the panel's row reach the mart, so an older file overrides nothing, whether the newer
+    one came by stream or by batch. The mart is built if it is absent, and the other marts follow where they exist.
     """
 
-    def standings_in(files: DataFrame) -> DataFrame:
-        return corrections.latest_corrections(delivered_reports(inspect_files(files)).drop(*FACTORS), aliases)
+    def apply(rows: DataFrame) -> None:
+        record_changes(lake, rows)
+        settle_changes(lake, fold_above)
+        if not lake.exists(tables.TOP_TEN):
+            rebuild_marts(lake, [tables.TOP_TEN])
+
+    corrections_in = partial(delivered_corrections, aliases=aliases)
+    return _apply_batches(lake, tables.TOP_TEN, deliveries, every, corrections_in, apply)
 
-    def apply(changes: DataFrame) -> None:
-        memory, is_top = tables.CORRECTED_STANDINGS, f"{RANK} <= {marts.TOP_RANK}"
-        touched = lake.merge(memory, changes, PANEL_KEY, corrections.NEWEST_FIRST)
-        current = lake.read(memory, touched)
-        if lake.exists(tables.TOP_TEN):
-            # Most corrections neither enter the mart nor leave it, and need not be shuffled.
-            listed = lake.read(tables.TOP_TEN).selectExpr(*PANEL_KEY, "true AS is_listed")
-            current = current.join(listed, list(PANEL_KEY), "left").where(f"{is_top} OR is_listed")
-        lake.merge(tables.TOP_TEN, current.select(*PANEL_KEY, RANK, SCORE), PANEL_KEY, keep=is_top)
 
-    return _apply_batches(lake, tables.TOP_TEN, deliveries, every, standings_in, apply)
+def _panel_countries(lake: Lakehouse) -> DataFrame:
+    """Other applications write the panel too, so the session must not rely on the files that it saw before."""
+    for table in (tables.PANEL, tables.PANEL_CHANGES):
+        lake.refresh(table)
+    return stored_panel(lake).select("country")
 
 
 def keep_selections_current(
-    lake: Lakehouse, responses: DataFrame, countries: DataFrame, every: str | None = None
+    lake: Lakehouse, responses: DataFrame, countries: DataFrame | None = None, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Replace a model's stored valid picks when a newer usable answer arrives. The state is one answer per model."""
+    """Replace a model's stored valid picks when a newer usable answer arrives. The state is one answer per model.
+
+    A pick is valid if it is among `countries`, or by default in the stored panel as it is when the answer arrives.
+    """
 
     def apply(newest: DataFrame) -> None:
         answer = ("response_id", "answered_at")
-        valid = picks.different_picks(newest).join(countries, "country").select("llm_model", "country", *answer)
+        known = _panel_countries(lake) if countries is None else countries
+        valid = picks.different_picks(newest).join(known, "country").select("llm_model", "country", *answer).distinct()
         # A row without a country makes even an answer without valid picks withdraw the one before.
         selections = valid.unionByName(newest.select("llm_model", *answer), allowMissingColumns=True)
         lake.merge(tables.SELECTIONS, selections, ["llm_model"], keep="country IS NOT NULL")

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.operators.conform import source_columns
-from ladderlake.operators.marts import TOP_RANK, top_ranked
 from ladderlake.plans import tables
-from ladderlake.plans.loading import fresh_lakehouse, load_countries, load_standings
-from ladderlake.plans.silver.jobs import stored_panel
+from ladderlake.plans.corrections.jobs import settle_changes
+from ladderlake.plans.gold.jobs import rebuild_marts
+from ladderlake.plans.loading import fresh_lakehouse, load_countries, load_panel
+from ladderlake.plans.silver.jobs import store_panel, stored_panel
 from ladderlake.runtime import staged
+from ladderlake.schema import PANEL_KEY, RANK, SCORE
 from ladderlake.sources.inputs import read_aliases, read_deliveries, read_raw_tables, read_responses
 from ladderlake.streaming import jobs
 from ladderlake.streaming.replay import replay
@@ -25,16 +27,17 @@ def stream_silver_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, aliases = fresh_lakehouse(spark, data_dir), read_aliases(spark, data_dir)
     raw = {year: source_columns(table, year) for year, table in read_raw_tables(spark, data_dir).items()}
     replay(list(raw.values()), lambda *streams: jobs.keep_panel_current(lake, dict(zip(raw, streams)), aliases))
+    settle_changes(lake)
     return stored_panel(lake)
 
 
 def stream_gold_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-ten mart of the raw tables after streaming in all delivered corrections."""
     lake, aliases = fresh_lakehouse(spark, data_dir), read_aliases(spark, data_dir)
-    mart = top_ranked(load_standings(spark, data_dir, max_rank=TOP_RANK))
-    lake.write(tables.TOP_TEN, mart)
+    store_panel(lake, load_panel(spark, data_dir))
+    rebuild_marts(lake, [tables.TOP_TEN])
     replay([read_deliveries(spark, data_dir)], lambda files: jobs.keep_top_ten_current(lake, files, aliases))
-    return lake.read(tables.TOP_TEN).select(*mart.columns)
+    return lake.read(tables.TOP_TEN).select(*PANEL_KEY, RANK, SCORE)
 
 
 def stream_latest_picks(spark: SparkSession, data_dir: str) -> DataFrame:

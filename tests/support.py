@@ -13,6 +13,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.expected import expected_sql
+from ladderlake.operators import marts
+from ladderlake.plans import tables
+from ladderlake.plans.silver.jobs import stored_panel
 from ladderlake.runtime import small_frame
 from ladderlake.schema import (
     ALIAS_SCHEMA,
@@ -26,6 +29,7 @@ from ladderlake.schema import (
     SOURCE_COLUMNS,
     YEARS,
 )
+from ladderlake.sources.lakehouse import Lakehouse
 
 PANEL_SCHEMA = ", ".join(["year int", "country string", f"{RANK} int", *(f"{name} double" for name in MEASURES)])
 REPORT_SCHEMA = ", ".join(["year int", *(f"{name} string" for name in REPORT_COLUMNS)])
@@ -83,6 +87,8 @@ def write_inputs(
     aliases: Mapping[str, str] | None = None,
     deliveries: Iterable[Sequence] = (),
     responses: Iterable[Sequence] = (),
+    requests: Iterable[Sequence] = (),
+    recordings: Iterable[Sequence] = (),
 ) -> str:
     """A data folder. Reports are (year, country, rank, score, six factors, `EXTRAS`) as text."""
 
@@ -100,6 +106,10 @@ def write_inputs(
     write("country_aliases", (aliases or {}).items(), alias_name=text, canonical_name=text)
     write("landing_files", deliveries, file_id=number, file_name=text, arrived_at=time, content=text)
     write("model_responses", responses, response_id=number, llm_model=text, answered_at=time, raw=text)
+    write("curation_requests", requests, request_id=number, llm_model=text, requested_at=time, prompt=text)
+    sent = {"reply_id": number, "llm_model": text, "prompt": text, "max_tokens": pa.int32()}
+    received = {"recorded_at": time, "elapsed_ms": number, "http_status": pa.int32(), "body": text}
+    write("endpoint_replies", recordings, **sent, **received)
     return str(folder)
 
 
@@ -156,3 +166,16 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, exactly: bool = True
     for got_row, wanted_row in zip(got, wanted):
         assert got_row == wanted_row or (not exactly and all(map(_close, got_row, wanted_row))), (got_row, wanted_row)
     assert len(got) == len(wanted)
+
+
+def assert_marts_match_panel(lake: Lakehouse) -> None:
+    """All four stored marts equal a rebuild from the current panel."""
+    definitions = {
+        tables.TOP_TEN: marts.top_ranked,
+        tables.RANKINGS: marts.rank_history,
+        tables.SCORE_AVERAGES: marts.score_averages,
+        tables.FACTOR_AVERAGES: marts.factor_averages,
+    }
+    for mart, define in definitions.items():
+        rebuilt = define(stored_panel(lake))
+        assert rows_of(lake.read(mart), *rebuilt.columns) == rows_of(rebuilt), mart.name

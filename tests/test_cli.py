@@ -12,6 +12,7 @@ from ladderlake.plans.silver.jobs import store_panel, stored_panel
 from ladderlake.runtime import small_frame
 from ladderlake.schema import RANK, SCORE, YEARS, file_name, raw_schema
 from tests.support import (
+    assert_marts_match_panel,
     assert_same_table,
     deliveries_of,
     delivery,
@@ -20,6 +21,7 @@ from tests.support import (
     response,
     responses_of,
     rows_of,
+    write_inputs,
 )
 
 
@@ -78,3 +80,18 @@ def test_the_command_line_streams_raw_rows_and_answers(spark, lake, tmp_path):
     assert rows_of(stored_panel(lake), "year", "country") == [(year, "A") for year in YEARS]
     assert rows_of(lake.read(tables.SELECTIONS), "llm_model", "country") == [("m", "A")]
     assert rows_of(lake.read(tables.DAILY_RESPONSES), "llm_model", "n_ok") == [("m", 1)]
+
+
+def test_batch_and_streamed_changes_leave_one_truth(spark, lake, tmp_path):
+    reports = [(2015, "A", "1", "7"), (2015, "B", "20", "3")]
+    data = write_inputs(tmp_path, reports, deliveries=[delivery(1, 2015, 5, "A,50,2")])
+    deliveries_of(spark, delivery(2, 2015, 1, "A,3,6", "Streamed,4,5")).write.parquet(str(tmp_path / "late"))
+    for year in YEARS:
+        rows = [padded(("A", "1", "9"), 9), padded(("B", "2", "8"), 9)] if year == 2015 else []
+        small_frame(spark, rows, raw_schema(year)).write.parquet(str(tmp_path / "rows" / f"raw_{year}"))
+    streams = [["watch-top-ten", str(tmp_path / "late")], ["watch-panel", str(tmp_path / "rows")]]
+    for command in (["load-tables"], ["correct"], *streams):
+        main([*command, "--data", data, *lake_options(lake)])
+    assert_marts_match_panel(lake)
+    main(["correct", "--data", data, *lake_options(lake)])
+    assert rows_of(lake.read(tables.TOP_TEN), "country", RANK) == [("B", 2), ("Streamed", 4)]

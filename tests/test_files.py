@@ -9,6 +9,8 @@ import pytest
 
 from ladderlake.functions.csv import csv_fields, csv_lines
 from ladderlake.operators.deliveries import delivered_reports, inspect_files
+from ladderlake.plans.medallion.jobs import load_bronze
+from ladderlake.plans.tables import RAW
 from ladderlake.runtime import small_frame
 from ladderlake.sources.csv_folder import read_csv, with_safe_names
 from ladderlake.sources.filesystem import SharedPath
@@ -51,13 +53,20 @@ def test_the_initial_load_is_skipped_when_files_are_there(spark, landing, folder
     assert landed_files(folder) == before
 
 
+def test_a_file_that_someone_else_put_there_skips_the_load_and_is_listed(spark, landing, folder):
+    folder.mkdir()
+    (folder / "2015.csv").write_text("a,b")
+    assert not landing.land_once(deliveries_of(spark, *FILES))
+    assert rows_of(landing.listing()) == [(None, "2015.csv", 3)]
+
+
 def test_an_interrupted_load_is_completed_without_landing_a_file_again(spark, landing, folder):
     interrupted = deliveries_of(spark, *FILES[:2]).repartition(1)
     failing = deliveries_of(spark, FILES[2]).repartition(1).where("assert_true(file_id != 3, 'lost') IS NULL")
     with pytest.raises(Exception, match="lost"):
         landing.land_new(interrupted.unionByName(failing))
     before = landed_files(folder)
-    landing.land_new(deliveries_of(spark, *FILES))
+    assert landing.land_once(deliveries_of(spark, *FILES))
     landing.land_new(deliveries_of(spark, *FILES))
     assert before.items() <= landed_files(folder).items()
     assert rows_of(landing.read()) == FILES
@@ -97,6 +106,15 @@ def test_each_file_is_read_by_its_own_header(spark):
     ]
 
 
+def test_bronze_keeps_every_column_however_many_there_are(spark, lake):
+    extra = {year: [f"extra_{year}_{index}" for index in range(2001)] for year in RAW}
+    files = [(*delivery(year, year, 0)[:3], ",".join([delivery(0, year, 0)[3], *extra[year]])) for year in RAW]
+    lake.landing.land_new(deliveries_of(spark, *files[1:], (*files[0][:3], files[0][3] + "\n" + "," * 2009 + "last")))
+    load_bronze(lake)
+    assert {year: lake.read(table).columns[9:] for year, table in RAW.items()} == extra
+    assert rows_of(lake.read(RAW[2015]), extra[2015][-1]) == [("last",)]
+
+
 def test_a_file_is_refused_for_the_first_reason_that_applies(spark):
     header = delivery(0, 2015, 0)[3]
     contents = [" \n", "B.c,b C,A,a", header.replace("family", "kin"), header]
@@ -118,6 +136,19 @@ def test_a_csv_file_gets_safe_names_and_optionally_types(spark, tmp_path):
     assert rows_of(read_csv(spark, str(path), infer_types=True)) == [('The "Old" Isle', 1.5)]
 
 
+def test_inferred_types_never_change_how_a_value_reads(spark, tmp_path):
+    path = tmp_path / "2015.csv"
+    path.write_text("Country,a,b,c,d,e\n01,1.5d,0.50049999999999999999,7.537000179290771, 2,\n")
+    assert rows_of(read_csv(spark, str(path), infer_types=True)) == [
+        ("01", "1.5d", "0.50049999999999999999", 7.537000179290771, 2.0, None)
+    ]
+
+
+def test_line_breaks_within_fields_are_read_on_request(spark, tmp_path):
+    (tmp_path / "2015.csv").write_text('Country,Rank\n"North\nLand",1\n')
+    assert rows_of(read_csv(spark, str(tmp_path), multi_line=True)) == [("North\nLand", "1")]
+
+
 def test_csv_files_with_different_headers_are_not_mislabelled(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")

@@ -3,13 +3,24 @@
 import pytest
 
 from ladderlake.operators import marts
+from ladderlake.operators.conform import MissingColumnError
 from ladderlake.plans import tables
 from ladderlake.plans.corrections.jobs import merge_and_refresh, merge_deliveries, restate_year
 from ladderlake.plans.gold.jobs import YEARLY_MARTS, rebuild_marts
-from ladderlake.plans.medallion.jobs import ALL_TABLES, layer_summary, run_medallion
+from ladderlake.plans.medallion.jobs import ALL_TABLES, BRONZE, layer_summary, run_from_csv_folder, run_medallion
 from ladderlake.plans.silver.jobs import store_panel, stored_panel
-from ladderlake.schema import RANK, SCORE, YEARS
-from tests.support import aliases_of, day, deliveries_of, delivery, panel_of, rows_of, stored_files
+from ladderlake.schema import RANK, SCORE, YEARS, file_name
+from ladderlake.sources.lakehouse import Lakehouse
+from tests.support import (
+    aliases_of,
+    assert_marts_match_panel,
+    day,
+    deliveries_of,
+    delivery,
+    panel_of,
+    rows_of,
+    stored_files,
+)
 
 FILES = [
     delivery(1, 2015, 0, "A,1,7", "Old B,2,6", "B,12,5"),
@@ -51,6 +62,29 @@ def test_a_resumed_run_starts_over_if_more_files_have_landed(lake):
     assert layer_counts(lake) == LAYER_COUNTS
 
 
+def test_a_resumed_run_applies_changed_aliases_and_keeps_bronze(spark, lake):
+    run(lake, run_id="nightly", stop_after=tables.PANEL)
+    written = run_medallion(lake, deliveries_of(spark, *FILES), aliases_of(spark, {"Old B": "New B"}), "nightly")
+    assert written == list(ALL_TABLES[len(BRONZE) :])
+    assert rows_of(lake.read(tables.TOP_TEN), "country") == [("A",), ("New B",)]
+
+
+def test_a_csv_folder_gives_typed_bronze_tables_or_fails_before_writing(spark, lake, tmp_path):
+    for year in YEARS[:-1]:
+        (tmp_path / file_name(year)).write_text(delivery(0, year, 0, "007,3,5.5,N/A,3000000000")[3])
+    with pytest.raises(FileNotFoundError, match="lacks 2019.csv"):
+        run_from_csv_folder(lake, str(tmp_path), aliases_of(spark))
+    (tmp_path / "2019.csv").write_text("Score\n1")
+    with pytest.raises(MissingColumnError, match="raw_2019 lacks the source column country_or_region"):
+        run_from_csv_folder(lake, str(tmp_path), aliases_of(spark))
+    assert not stored_files(lake.root)
+    (tmp_path / "2019.csv").write_text(delivery(0, 2019, 0)[3])
+    run_from_csv_folder(lake, str(tmp_path), aliases_of(spark))
+    types = [kind for _, kind in lake.read(tables.RAW[2015]).dtypes]
+    assert types[:5] == ["string", "int", "double", "string", "bigint"]
+    assert rows_of(lake.read(tables.RANKINGS)) == [("007", year, 3, 5.5) for year in YEARS[:-1]]
+
+
 @pytest.mark.parametrize("batches", [[[0], [1, 2], [0]], [[2], [1], [0]]])
 def test_the_newest_file_wins_whole_in_any_order(spark, lake, batches):
     files = [
@@ -94,6 +128,26 @@ def test_a_refresh_that_fails_while_replacing_a_mart_is_completed_by_the_next(sp
     assert rows_of(lake.read(tables.SCORE_AVERAGES)) == [(2015, 5.0), (2016, 7.0)]
 
 
+@pytest.mark.parametrize("last_step", ["append", "merge", "apply"])
+def test_a_merge_that_dies_after_any_step_is_completed_by_the_next(spark, lake, monkeypatch, last_step):
+    def then_fail(*arguments, **options):
+        step(*arguments, **options)
+        raise OSError("lost")
+
+    store_panel(lake, panel_of(spark, PANEL))
+    rebuild_marts(lake)
+    files, step = deliveries_of(spark, delivery(1, 2015, 0, "B,20,3", "C,2,5,1e306")), getattr(Lakehouse, last_step)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(Lakehouse, last_step, then_fail)
+        merge_deliveries(lake, files, aliases_of(spark))
+    merge_deliveries(lake, files, aliases_of(spark))
+    assert rows_of(lake.read(tables.SCORE_AVERAGES)) == [(2015, 5.0), (2016, 7.0)]
+    assert_marts_match_panel(lake)
+    before = stored_files(lake.root)
+    merge_deliveries(lake, files, aliases_of(spark))
+    assert stored_files(lake.root) == before
+
+
 def test_a_restated_year_holds_only_its_delivered_rows(spark, lake):
     store_panel(lake, panel_of(spark, PANEL))
     files = deliveries_of(spark, delivery(1, 2015, 0, "C,5,5"), delivery(2, 2016, 0, "D,5,5"))

@@ -7,8 +7,9 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from ladderlake.operators.merging import net_changes, with_net_changes
 from ladderlake.runtime import materialize, small_frame, staged
-from ladderlake.sources.lakehouse import Table
+from ladderlake.sources.lakehouse import ForeignTableError, Table
 from tests.support import rows_of, stored_files
 
 SCORES = Table("silver", "scores", "The team's \\ scores", ("year",), shard_by="country")
@@ -42,6 +43,39 @@ def test_a_half_written_table_cannot_be_read(spark, lake):
         lake.read(SCORES)
 
 
+def test_a_failed_rebuild_leaves_the_old_rows_and_no_other_files(spark, lake):
+    lake.write(SCORES, scores(spark, ROWS))
+    before = stored_files(lake.root)
+    with pytest.raises(Exception, match="lost"):
+        lake.write(SCORES, scores(spark, ROWS).repartition(4).where("assert_true(country != 'C3', 'lost') IS NULL"))
+    assert rows_of(lake.read(SCORES)) == ROWS
+    assert stored_files(lake.root) == before
+
+
+def test_a_table_can_be_replaced_by_rows_computed_from_it(spark, lake):
+    lake.write(SCORES, scores(spark, ROWS))
+    assert rows_of(lake.write(SCORES, lake.read(SCORES).where("year = 2015"))) == ROWS[::2]
+
+
+def test_two_roots_never_use_each_other_s_tables(spark, lake, tmp_path):
+    lake.write(SCORES, scores(spark, ROWS))
+    other = replace(lake, root=str(tmp_path / "other"))
+    with pytest.raises(ForeignTableError, match="own namespaces"):
+        other.read(SCORES)
+    with pytest.raises(ForeignTableError, match="own namespaces"):
+        other.write(SCORES, scores(spark, ROWS[:1]))
+    assert rows_of(lake.read(SCORES)) == ROWS
+
+
+def test_tables_can_be_named_with_their_catalog(spark, lake):
+    qualified = replace(lake, catalog="spark_catalog")
+    qualified.set_up()
+    qualified.write(SCORES, scores(spark, ROWS[:1]))
+    replace(lake, silver=f"spark_catalog.{lake.silver}").merge(SCORES, scores(spark, ROWS), KEY)
+    assert qualified.full_name(SCORES) == f"spark_catalog.{lake.silver}.scores"
+    assert rows_of(spark.table(qualified.full_name(SCORES)), "country", "score", "year") == ROWS
+
+
 def test_a_table_that_the_catalog_forgot_is_found_with_its_own_shard_count(spark, lake):
     lake.write(SCORES, scores(spark, ROWS))
     spark.sql(f"DROP TABLE {lake.full_name(SCORES)}")
@@ -53,13 +87,33 @@ def test_a_table_that_the_catalog_forgot_is_found_with_its_own_shard_count(spark
 def test_a_merge_rewrites_only_the_partitions_of_its_changes(spark, lake):
     lake.write(SCORES, scores(spark, ROWS))
     before = stored_files(lake.location(SCORES).uri)
-    for _ in range(2):
-        (touched,) = lake.merge(SCORES, scores(spark, [("C0", None, 2015)]), KEY)
+    (touched,) = lake.merge(SCORES, scores(spark, [("C0", None, 2015), *ROWS[1:]]), KEY)
     rewritten = before ^ stored_files(lake.location(SCORES).uri)
     assert {", ".join(path.parts[-3:-1]) for path in rewritten} == {touched}
     assert rows_of(lake.read(SCORES)) == [ROWS[1], ("C0", None, 2015), *ROWS[2:]]
 
 
+@pytest.mark.parametrize("order", [[], ["score DESC"]])
+def test_a_repeated_merge_rewrites_no_file(spark, lake, either_plans, order):
+    lake.write(SCORES, scores(spark, ROWS))
+    changes = scores(spark, [("C0", 2.0, 2015), ("New", None, 2016)])
+    assert lake.merge(SCORES, changes, KEY, order)
+    before = stored_files(lake.root)
+    assert lake.merge(SCORES, changes, KEY, order) == set()
+    assert stored_files(lake.root) == before
+
+
+def test_stored_rows_reach_a_shuffle_only_if_a_change_has_their_key(spark, lake, capsys):
+    stored, changes = lake.write(SCORES, scores(spark, ROWS)), materialize(scores(spark, [("C0", 2.0, 2015)]))
+    net = net_changes(stored, changes, KEY)
+    net.explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("- Exchange ") < plan.index("LeftSemi")
+    assert rows_of(net) == [("C0", 1.0, 2015, -1), ("C0", 2.0, 2015, 1)]
+    with_net_changes(stored, materialize(net), KEY).explain()
+    assert "- Exchange " not in capsys.readouterr().out
+
+
 def test_a_merge_can_delete_the_last_row_of_a_partition(spark, lake):
     lake.write(SCORES, scores(spark, ROWS[:2]))
     lake.merge(SCORES, scores(spark, [("C0", -1.0, 2015), ("New", 3.0, 2017)]), KEY, keep="score > 0")

@@ -8,12 +8,14 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 import pytest
 
 from ladderlake.functions import numbers
+from ladderlake.operators import marts
 from ladderlake.runtime import small_frame
-from tests.support import rows_of, session_settings
+from tests.support import panel_of, rows_of, session_settings
 
 NUMBER = re.compile(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", re.ASCII)
 ODD_TEXTS = [
     *["0.5005", "1.0005", "-0.0005", "0.00049999999999999999999", "0.50049999999999994493", "11.9999999999999999999"],
+    *["0." + "9" * 30, " +11." + "9" * 40, "-." + "9" * 30],
     *["2147483647", "2147483647.9", "2147483648", "-2147483648", "9223372036854775807", "9223372036854775808"],
     *["1e20", "1e308", "1e309", "1e-999999999", "0e999999999", "1E+0003", "9" * 400, "0" * 50 + "7", "-0", "+.4", "6."],
     *["", " ", ".", "+", "e3", "1e", "1.5d", "1.5f", "0x10", "0x1p3", "1_0", "1,5", "1.2.3", "NaN", "inf", "Infinity"],
@@ -58,6 +60,17 @@ def test_means_round_exact_halves_away_from_zero(spark):
     assert rows_of(means) == [("half", 1.001), ("negative", -0.003), ("none", None)]
 
 
+@pytest.mark.parametrize("n_partitions", [1, 5])
+def test_means_of_extreme_values_are_exact_also_through_totals(spark, n_partitions):
+    cases = {(1e306, -1e306): 0.0, (1e306,): 1e306, (1e20, 0.9, -1e20): 0.3, (1.7e308, 1.7e308): 1.7e308}
+    cases |= {(1e306, 0.9, -1e306): 0.3, (5e21, -1e21): 2e21, (1e12 + 0.001, -1e12): 0.001}
+    rows = [(year, f"C{n}", 1, 5.0, value) for year, values in enumerate(cases) for n, value in enumerate(values)]
+    panel = panel_of(spark, rows).repartition(n_partitions)
+    parts = marts.add_totals(*(marts.totals(panel.where(f"country {test} 'C0'")) for test in ("=", "!=")))
+    assert rows_of(marts.factor_averages(panel), "year", "avg_gdp_per_capita") == list(enumerate(cases.values()))
+    assert rows_of(marts.means_from_totals(parts, ["gdp_per_capita"])) == list(enumerate(cases.values()))
+
+
 def test_weights_of_missing_values_do_not_count(spark):
     rows = small_frame(spark, [(1.0, 3), (2.0, 1), (None, 50)], "value double, weight int")
     assert rows_of(rows.agg(numbers.exact_mean("value", "weight"))) == [(1.25,)]

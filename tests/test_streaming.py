@@ -6,16 +6,27 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ladderlake.operators.marts import top_ranked
 from ladderlake.plans import tables
+from ladderlake.plans.corrections.jobs import settle_changes
 from ladderlake.plans.gold.jobs import YEARLY_MARTS, rebuild_marts
-from ladderlake.plans.silver.jobs import store_panel
+from ladderlake.plans.silver.jobs import store_panel, stored_panel
 from ladderlake.runtime import small_frame
 from ladderlake.schema import DELIVERY_SCHEMA, RANK, RESPONSE_SCHEMA, raw_schema
 from ladderlake.sources.lakehouse import Lakehouse
 from ladderlake.streaming import jobs
 from ladderlake.streaming.replay import read_inbox, run_to_end
-from tests.support import aliases_of, day, deliveries_of, delivery, padded, panel_of, response, rows_of, stored_files
+from tests.support import (
+    aliases_of,
+    assert_marts_match_panel,
+    day,
+    deliveries_of,
+    delivery,
+    padded,
+    panel_of,
+    response,
+    rows_of,
+    stored_files,
+)
 
 
 @pytest.fixture
@@ -38,15 +49,15 @@ def crash_after_merge(monkeypatch):
     """Makes a batch fail after its next merge has been written, but before the batch is recorded as done."""
 
     def arm():
-        merge, calls = Lakehouse.merge, count()
+        apply, calls = Lakehouse.apply, count()
 
         def merge_then_fail(*arguments, **options):
-            touched = merge(*arguments, **options)
+            touched = apply(*arguments, **options)
             if next(calls) == 0:
                 raise OSError("lost")
             return touched
 
-        monkeypatch.setattr(Lakehouse, "merge", merge_then_fail)
+        monkeypatch.setattr(Lakehouse, "apply", merge_then_fail)
         return pytest.raises(StreamingQueryException, match="lost")
 
     return arm
@@ -95,7 +106,8 @@ def test_the_yearly_means_follow_the_streamed_rows(spark, lake, feeder, crash_af
 
 
 def test_the_top_ten_follows_the_newest_file_even_after_a_failed_batch(spark, lake, feeder, crash_after_merge):
-    lake.write(tables.TOP_TEN, top_ranked(panel_of(spark, [(2015, "Out", 1, 7.0), (2016, "Stays", 1, 7.0)])))
+    store_panel(lake, panel_of(spark, [(2015, "Out", 1, 7.0), (2016, "Stays", 1, 7.0)]))
+    rebuild_marts(lake, [tables.TOP_TEN])
     feed = feeder(DELIVERY_SCHEMA, lambda files: jobs.keep_top_ten_current(lake, files, aliases_of(spark)))
     with crash_after_merge():
         feed(delivery(1, 2015, 5, "Out,11,5"), delivery(2, 2016, 5, "In,10,5"))
@@ -103,6 +115,39 @@ def test_the_top_ten_follows_the_newest_file_even_after_a_failed_batch(spark, la
     assert rows_of(lake.read(tables.TOP_TEN), "year", "country") == [(2016, "In"), (2016, "Stays")]
 
 
+def test_small_batches_leave_the_panel_s_files_alone_until_they_are_folded_in(spark, lake, feeder):
+    store_panel(lake, panel_of(spark, [(2015, "A", 1, 7.0), (2015, "B", 20, 3.0)]))
+    rebuild_marts(lake)
+    before = stored_files(lake.location(tables.PANEL).uri)
+    aliases = aliases_of(spark)
+    feed = feeder(DELIVERY_SCHEMA, lambda files: jobs.keep_top_ten_current(lake, files, aliases, fold_above=99))
+    feed(delivery(1, 2015, 1, "A,30,1", "B,2,6"))
+    feed(delivery(2, 2015, 2, "A,3,4", "C,40,2"), delivery(3, 2015, 0, "B,9,9"))
+    assert stored_files(lake.location(tables.PANEL).uri) == before
+    assert rows_of(stored_panel(lake), "country", RANK) == [("A", 3), ("B", 2), ("C", 40)]
+    assert rows_of(lake.read(tables.TOP_TEN), "country", RANK) == [("A", 3), ("B", 2)]
+    assert rows_of(lake.read(tables.SCORE_AVERAGES)) == [(2015, 4.0)]
+    settle_changes(lake)
+    assert rows_of(lake.read(tables.PANEL), "country", RANK) == [("A", 3), ("B", 2), ("C", 40)]
+    assert_marts_match_panel(lake)
+
+
+def test_a_running_stream_accepts_picks_of_countries_that_were_added_since_it_started(spark, lake, tmp_path):
+    # The answers are made up for the test.
+    inbox = str(tmp_path / "inbox")
+    store_panel(lake, panel_of(spark, [(2015, "A", 1, 7.0)]))
+    small_frame(spark, [response(1, "m", 0, ["A", "B"])], RESPONSE_SCHEMA).write.parquet(inbox)
+    (query,) = jobs.keep_selections_current(lake, read_inbox(spark, inbox, RESPONSE_SCHEMA), every="1 second")
+    try:
+        query.processAllAvailable()
+        store_panel(lake, panel_of(spark, [(2015, "A", 1, 7.0), (2015, "B", 2, 6.0), (2016, "B", 2, 6.0)]))
+        small_frame(spark, [response(2, "m", 1, ["B"])], RESPONSE_SCHEMA).write.parquet(inbox, mode="append")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(lake.read(tables.SELECTIONS), "country") == [("B",)]
+
+
 def test_only_a_newer_usable_answer_replaces_a_selection(spark, lake, feeder, crash_after_merge):
     # The answers are made up for the test.
     countries = small_frame(spark, [("A",), ("B",)], "country string")
