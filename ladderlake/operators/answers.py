@@ -8,6 +8,9 @@ from ladderlake.functions.json import list_field, object_span, sealed_json, stri
 from ladderlake.functions.text import fold_sentence
 
 STATUSES = ("ok", "bad_json", "no_object")
+REJECT_COLUMNS = ("response_id", "llm_model", "answered_at", "status", "raw")
+
+_ANSWER = ("answered_at", "response_id", "status", "important_countries", "key_insights", "reasoning")
 
 
 def parse_responses(responses: DataFrame, fail_fast: bool = False) -> DataFrame:
@@ -48,16 +51,23 @@ def usable_answers(parsed: DataFrame, *columns: str) -> DataFrame:
 
 def unusable_responses(parsed: DataFrame) -> DataFrame:
     """The responses that hold no answer, once each, with their status and raw text."""
-    return one_per_response(parsed.where("status != 'ok'"), "llm_model", "answered_at", "status", "raw")
+    return parsed.where("status != 'ok'").select(*REJECT_COLUMNS).distinct()
 
 
 def newest_answers(parsed: DataFrame) -> DataFrame:
     """Each model's newest usable answer, in the shape of `parsed` without the raw text. Ties go to the highest id."""
-    answer = F.struct("answered_at", "response_id", "status", "important_countries", "key_insights", "reasoning")
-    newest = parsed.where("status = 'ok'").groupBy("llm_model").agg(F.max(answer).alias("newest"))
+    newest = parsed.where("status = 'ok'").groupBy("llm_model").agg(F.max(F.struct(*_ANSWER)).alias("newest"))
     return newest.select("llm_model", "newest.*")
 
 
+def newest_and_unusable(parsed: DataFrame) -> DataFrame:
+    """`newest_answers` and `unusable_responses` together, from a single pass. Only the latter keep their raw text."""
+    is_unusable = F.col("status") != "ok"
+    entry = F.struct(*_ANSWER, F.when(is_unusable, F.col("raw")).alias("raw"))
+    groups = parsed.groupBy("llm_model", F.when(is_unusable, F.col("response_id")))
+    return groups.agg(F.max(entry).alias("entry")).select("llm_model", "entry.*")
+
+
 def numbered_insights(parsed: DataFrame) -> DataFrame:
     """One row per insight of each usable answer, with its place in the list as `rank`."""
     return (

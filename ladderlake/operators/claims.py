@@ -1,7 +1,7 @@
 """Checking what the models' insights claim against the panel.
 
-A claim is recognized by the form of its sentence. Sentences of other forms come out as `not_checked`; to cover one,
-add it to `CLAIMS`.
+Countries are found by their names (`mentions`), and the other parts of a claim one by one (`wording`). Which parts
+a sentence has decides its kind of claim. Sentences of no kind come out as `not_checked`.
 """
 
 import re
@@ -13,110 +13,110 @@ from pyspark.sql import functions as F
 
 from ladderlake.functions.columns import once
 from ladderlake.functions.numbers import exact_mean
-from ladderlake.functions.text import squeeze_spaces
 from ladderlake.operators.joins import lookup_join
 from ladderlake.operators.marts import TOP_RANK
+from ladderlake.operators.mentions import with_mentions
 from ladderlake.operators.regions import UNKNOWN_REGION
-from ladderlake.runtime import in_parallel, materialize
-from ladderlake.schema import FACTORS, LAST_YEAR, RANK, SCORE
+from ladderlake.operators.wording import read_claims
+from ladderlake.runtime import materialize
+from ladderlake.schema import FACTORS, LAST_YEAR, MEASURES, RANK, SCORE
 
 # What the vague words of a claim are taken to mean.
-AMOUNT_TOLERANCE = 0.1
 FLAT_POINTS = 0.25
 MOSTLY = 0.7
 RELATED = 0.3
 FULLY_EXPLAINED = 0.9
 
-# The words that insights use for the factors.
-_FACTOR_WORDS = {
-    "income": "gdp_per_capita",
-    "money": "gdp_per_capita",
-    "gdp per capita": "gdp_per_capita",
-    "social support": "social_support",
-    "health": "health",
-    "freedom": "freedom",
-    "generosity": "generosity",
-    "trust": "corruption",
-}
-_SLOTS = {
-    "names": r"(.+)",
-    "amount": r"(\d++(?:\.\d++)?)",
-    "since": r"(\d{4})",
-    "until": r"(\d{4})",
-    "factor": f"({'|'.join(_FACTOR_WORDS)})",
-}
-_AS_CLAIMED = f"abs(measured - claimed) <= {AMOUNT_TOLERANCE} * claimed + 0.005"
+_KEY = ("response_id", "rank")
+_AS_CLAIMED = "abs(measured - claimed) <= tolerance"
+_IN_THAT_DIRECTION = f"IF(claimed IS NULL, measured > 0, {_AS_CLAIMED})"
+# A claim's `subject` is the factor that it names, or else the score or the rank. A bare whole number is a rank.
+_SUBJECT = """
+    CASE WHEN factor IS NOT NULL THEN 'factor'
+         WHEN <score> AND NOT (<rank> AND claimed <=> rint(claimed)) OR claimed != rint(claimed) THEN 'score'
+         ELSE 'rank'
+    END"""
 
 
 @dataclass(frozen=True)
 class Claim:
-    """A `form` of sentence with <slots>, what is `measured` for it, and the condition under which it `holds`.
+    """When a sentence `makes` this claim, what is `measured` for it, and the condition under which it `holds`.
 
-    The last two are SQL over the slots, `_EVIDENCE` and `_panel_facts`. `between` parts two names in <names>.
+    All are SQL over the columns of `read_claims`, with `<name>` for having that cue. The last two may also use
+    `_EVIDENCE` and `_panel_facts`.
     """
 
-    form: str
+    makes: str
     measured: str
     holds: str = _AS_CLAIMED
-    between: str = ""
 
 
+def _figure_claims(subject: str) -> dict[str, Claim]:
+    """That one country's rank, score or factor has risen, has fallen, or has a value."""
+    about = f"n_named = 1 AND subject = '{subject}' AND NOT <mean> AND NOT <region> AND NOT <leaders>"
+
+    def change(direction: str, sign: str, extreme: str) -> Claim:
+        for_that_cause = f"cause IS NULL OR factor_changes[cause] = {extreme}(factor_changes)"
+        return Claim(f"{about} AND {direction}", f"{sign}change", f"{_IN_THAT_DIRECTION} AND ({for_that_cause})")
+
+    return {
+        f"{subject}_rise": change("<up> AND NOT <down>", "+", "array_max"),
+        f"{subject}_fall": change("<down> AND NOT <up>", "-", "array_min"),
+        f"{subject}_level": Claim(
+            f"{about} AND claimed IS NOT NULL AND NOT <up> AND (subject != 'rank' OR <rank>)",
+            "IF(subject = 'rank', -1, 1) * own[coalesce(year, array_max(map_keys(own)))]",
+        ),
+    }
+
+
+# The first claim that a sentence makes counts. Only the first may be negated.
 CLAIMS = {
-    "rank_rise": Claim(
-        r"<names> (?:climbed|rose|gained) <amount> places (?:between|from) <since> (?:and|to) <until>",
-        measured="history[since].rank - history[until].rank",
+    "factor_not_enough": Claim(
+        "n_named = 0 AND subject = 'factor' AND <explain> AND <negation>",
+        measured="pow(links[factor], 2)",
+        holds=f"measured < {FULLY_EXPLAINED}",
+    ),
+    "factor_link": Claim(
+        "n_named = 0 AND subject = 'factor' AND <link> AND NOT <down>", "links[factor]", f"measured >= {RELATED}"
+    ),
+    "flat_average": Claim(
+        "n_named = 0 AND <mean> AND <steady> AND factor IS NULL", "range_of_means", f"measured <= {FLAT_POINTS}"
     ),
-    "rank_fall": Claim(
-        r"<names> (?:slid|fell|dropped|lost) <amount> places (?:after|since) <since>(?:, mostly on <factor>)?",
-        measured="latest.rank - history[since].rank",
-        holds=f"{_AS_CLAIMED} AND (factor IS NULL OR factor_changes[factor] = array_min(factor_changes))",
+    "stable_leaders": Claim("n_named = 0 AND <leaders> AND <steady>", "staying[since]", f"measured >= {MOSTLY}"),
+    "mean_level": Claim(
+        "n_named = 0 AND <mean> AND subject != 'rank' AND claimed IS NOT NULL AND NOT <up> AND NOT <down>",
+        measured=f"means[coalesce(year, {LAST_YEAR})][coalesce(factor + 1, 0)]",
     ),
-    "factor_rise": Claim(r"(?:[^:]++: )?<names> gained <amount> (?:on|in) <factor>", measured="factor_change"),
-    "factor_fall": Claim(r"(?:watch )?<names>: <factor> (?:fell|dropped) by <amount>", measured="-factor_change"),
     "steady_score": Claim(
-        r"<names> (?:→|has been|is) steady since <since>",
+        "n_named = 1 AND <steady> AND factor IS NULL AND NOT <rank>",
         measured="IF(size(scores_since) > 1, array_max(scores_since) - array_min(scores_since), NULL)",
         holds=f"measured <= {FLAT_POINTS}",
     ),
     "regional_lead": Claim(
-        r"in <since>, <names> led its (?:neighbou?rs|region) (?:on|in) <factor>",
-        measured="history[since].regional_best[factor] - history[since].factors[factor]",
+        "n_named = 1 AND subject = 'factor' AND <lead> AND <region>",
+        measured="history[year].regional_best[factor] - history[year].factors[factor]",
         holds="measured = 0",
     ),
     "alike_scores": Claim(
-        r"<names> score alike although their <factor> differs by <amount>",
-        measured="try_element_at(factor_gaps, -1)",
-        holds=f"{_AS_CLAIMED} AND try_element_at(score_gaps, -1) <= {FLAT_POINTS}",
-        between=" and ",
+        "n_named = 2 AND <alike> AND <score>",
+        measured="IF(factor IS NULL, try_element_at(score_gaps, -1), abs(advantage))",
+        holds=f"(claimed IS NULL OR {_AS_CLAIMED}) AND try_element_at(score_gaps, -1) <= {FLAT_POINTS}",
     ),
     "narrower_gap": Claim(
-        r"the gap from <names> narrowed to <amount> points",
+        "n_named = 2 AND <narrowing> AND factor IS NULL AND NOT <rank>",
         measured="try_element_at(score_gaps, -1)",
-        holds=f"{_AS_CLAIMED} AND IF(size(score_gaps) > 1, measured < score_gaps[0], NULL)",
-        between=" to ",
+        holds=f"(claimed IS NULL OR {_AS_CLAIMED}) AND IF(size(score_gaps) > 1, measured < score_gaps[0], NULL)",
     ),
     "joint_movement": Claim(
-        r"the group \{<names>\} moves together",
+        "n_named = 2 AND <together>",
         measured="try_divide(array_size(array_remove(same_moves, false)), array_size(same_moves))",
         holds=f"measured >= {MOSTLY}",
-        between=", ",
-    ),
-    "factor_link": Claim(
-        r"high scores go with (?:strong|high) <factor>", measured="links[factor]", holds=f"measured >= {RELATED}"
-    ),
-    "factor_not_enough": Claim(
-        r"<factor> alone does not explain the ranking",
-        measured="pow(links[factor], 2)",
-        holds=f"measured < {FULLY_EXPLAINED}",
-    ),
-    "flat_average": Claim(
-        r"average scores stayed (?:nearly )?flat(?: over the \w++ years)?",
-        measured="range_of_means",
-        holds=f"measured <= {FLAT_POINTS}",
-    ),
-    "stable_leaders": Claim(
-        r"the leading group barely changed after <since>", measured="staying[since]", holds=f"measured >= {MOSTLY}"
     ),
+    "ahead": Claim("n_named = 2 AND <contrast> AND <up> AND NOT <down>", "advantage", _IN_THAT_DIRECTION),
+    "behind": Claim("n_named = 2 AND <contrast> AND <down> AND NOT <up>", "-advantage", _IN_THAT_DIRECTION),
+    **_figure_claims("rank"),
+    **_figure_claims("score"),
+    **_figure_claims("factor"),
 }
 
 
@@ -125,15 +125,24 @@ def _yearly(value: str) -> str:
     return f"array_compact(transform(map_values(history), row -> {value}))"
 
 
+def _subject_by_year(history: str) -> str:
+    """SQL for a map of the years in which the claim's subject is known. Ranks are negated, so that more is better."""
+    value = "CASE subject WHEN 'rank' THEN -row.rank WHEN 'score' THEN row.score ELSE row.factors[factor] END"
+    return f"map_filter(transform_values({history}, (y, row) -> {value}), (y, value) -> value IS NOT NULL)"
+
+
 # What the histories of the one or two named countries show. Each entry may use those before it.
 _EVIDENCE = {
-    "latest": f"try_element_at({_yearly('IF(row.year > since, row, NULL)')}, -1)",
-    "factor_changes": "zip_with(latest.factors, history[since].factors, (now, then) -> round(now - then, 3))",
-    "factor_values": _yearly("row.factors[factor]"),
-    "factor_change": "IF(size(factor_values) > 1, try_element_at(factor_values, -1) - factor_values[0], NULL)",
-    "scores_since": _yearly("IF(row.year >= since, row.score, NULL)"),
+    "own": _subject_by_year("history"),
+    "other": _subject_by_year("other_history"),
+    "first_year": "coalesce(since, array_min(map_keys(own)))",
+    "last_year": "coalesce(until, array_max(filter(map_keys(own), y -> y > first_year)))",
+    "change": "own[last_year] - own[first_year]",
+    "factor_changes": "zip_with(history[last_year].factors, history[first_year].factors, (b, a) -> round(b - a, 3))",
+    "shared_year": "coalesce(year, array_max(array_intersect(map_keys(own), map_keys(other))))",
+    "advantage": "own[shared_year] - other[shared_year]",
+    "scores_since": _yearly("IF(row.year >= first_year, row.score, NULL)"),
     "score_gaps": _yearly("round(abs(row.score - other_history[row.year].score), 3)"),
-    "factor_gaps": _yearly("abs(row.factors[factor] - other_history[row.year].factors[factor])"),
     "same_moves": _yearly(
         "sign(row.score - history[row.year - 1].score)"
         " = sign(other_history[row.year].score - other_history[row.year - 1].score)"
@@ -141,39 +150,24 @@ _EVIDENCE = {
 }
 
 
-def _by_claim(sql_of: Callable[[Claim], str]) -> str:
-    return f"CASE claim {' '.join(f'WHEN {name!r} THEN {sql_of(claim)}' for name, claim in CLAIMS.items())} END"
+def _with_cues(sql: str) -> Column:
+    return F.expr(re.sub(r"<([a-z]+)>", r"array_contains(cues, '\1')", sql))
 
 
-def _reading(name: str, claim: Claim) -> str:
-    """SQL for a struct of the claim's name and the text in each slot, if `sentence` has the claim's form."""
-    used = re.findall(r"<(\w+)>", claim.form)
-    pattern = r"(?is)\A" + re.sub(r"<(\w+)>", lambda slot: _SLOTS[slot[1]], claim.form) + r"[^\p{L}\p{N}]*+\z"
-    texts = {slot: f"regexp_extract(sentence, r'{pattern}', {group})" for group, slot in enumerate(used, start=1)}
-    slots = ", ".join(f"{texts.get(slot, repr(''))} AS {slot}" for slot in _SLOTS)
-    return f"IF(sentence RLIKE r'{pattern}', struct('{name}' AS claim, {slots}, '{claim.between}' AS separator), NULL)"
+def _by_claim(sql_of: Callable[[Claim], str]) -> str:
+    return f"CASE claim {' '.join(f'WHEN {name!r} THEN {sql_of(claim)}' for name, claim in CLAIMS.items())} END"
 
 
-def _readings(insights: DataFrame) -> DataFrame:
-    """Each insight's claim. Names may hold `and` or commas, so two names give a row for each way to part them."""
-    first_fit = F.coalesce(*(F.expr(_reading(name, claim)) for name, claim in CLAIMS.items()))
-    factor_index = " ".join(f"WHEN '{word}' THEN {FACTORS.index(name)}" for word, name in _FACTOR_WORDS.items())
-    n_cuts = "IF(read.separator != '', regexp_count(read.names, read.separator), 1)"
+def _readings(insights: DataFrame, panel: DataFrame) -> DataFrame:
+    """Each insight with the parts of its claim, the kind of `claim`, and its countries if all of them are known."""
+    negatable, *others = (f"WHEN {claim.makes} THEN '{name}'" for name, claim in CLAIMS.items())
+    kind = f"CASE {negatable} WHEN <negation> OR <bound> THEN NULL {' '.join(others)} END"
+    known = F.when(F.col("claim").isNotNull() & (F.col("n_unknown") == 0), F.col("names"))
     return (
-        insights.withColumn("sentence", squeeze_spaces(F.col("insight")))
-        .withColumn("read", once(first_fit))
-        .selectExpr(*insights.columns, "read.*", f"explode(sequence(1, greatest({n_cuts}, 1))) AS cut")
-        .selectExpr("*", "IF(separator = '', names, substring_index(names, separator, cut)) AS first_name")
-        .selectExpr(
-            *insights.columns,
-            "claim",
-            "nullif(trim(first_name), '') AS country",
-            "IF(separator = '', NULL, trim(substr(names, length(first_name || separator) + 1))) AS other_country",
-            "DOUBLE(nullif(amount, '')) AS claimed",
-            "INT(nullif(since, '')) AS since",
-            "INT(nullif(until, '')) AS until",
-            f"CASE lower(factor) {factor_index} END AS factor",
-        )
+        materialize(read_claims(with_mentions(insights, _KEY, "insight", panel)))
+        .withColumn("subject", _with_cues(_SUBJECT))
+        .withColumn("claim", once(_with_cues(kind)))
+        .withColumns({"country": F.get(known, 0), "other_country": F.get(known, 1)})
     )
 
 
@@ -194,7 +188,7 @@ def _panel_facts(panel: DataFrame) -> dict[str, Column]:
     """The few numbers about the whole panel that general claims need, as scalar subqueries."""
     # Pearson's coefficient of the score with each factor. `corr` would fail on a constant.
     links = [f"sign(covar_pop({SCORE}, {name})) * sqrt(regr_r2({SCORE}, {name}))" for name in FACTORS]
-    means = panel.groupBy("year").agg(exact_mean(SCORE).alias("mean"))
+    means = materialize(panel.groupBy("year").agg(F.array(*map(exact_mean, MEASURES)).alias("means")))
     staying = (
         panel.where(f"{RANK} <= {TOP_RANK}")
         .selectExpr("year", f"max(year) OVER (PARTITION BY country) = {LAST_YEAR} AS stays")
@@ -203,7 +197,8 @@ def _panel_facts(panel: DataFrame) -> dict[str, Column]:
     )
     return {
         "links": panel.selectExpr(f"array({', '.join(links)})").scalar(),
-        "range_of_means": means.selectExpr("max(mean) - min(mean)").scalar(),
+        "means": means.selectExpr("map_from_entries(collect_list(struct(year, means)))").scalar(),
+        "range_of_means": means.selectExpr("max(means[0]) - min(means[0])").scalar(),
         "staying": staying.selectExpr("map_from_entries(collect_list(struct(year, share)))").scalar(),
     }
 
@@ -212,30 +207,25 @@ def check_insights(insights: DataFrame, regional_panel: DataFrame) -> DataFrame:
     """Add to each insight its kind of `claim`, its countries, the amounts `claimed` and `measured`, and a `verdict`.
 
     The verdict is `supported`, `contradicted`, `unknown_country`, `no_data` (the panel lacks the years or values)
-    or `not_checked`. Of the ways to part two names, the one with the most known countries counts.
+    or `not_checked`. A figure must be right to its last digit, or within a tenth if it is hedged, as by "about".
+    Insights are told apart by `response_id` and `rank`.
     """
-    panel, readings = in_parallel(insights.sparkSession, materialize, [regional_panel, _readings(insights)])
+    panel = materialize(regional_panel)
+    evidence = readings = _readings(insights, panel)
     histories = materialize(_histories(panel, readings))
-    evidence = readings
     for name, history in (("country", "history"), ("other_country", "other_history")):
-        evidence = lookup_join(evidence, histories.toDF(name, history), [name], ["response_id"], "left")
-    unknown = ("country IS NOT NULL AND history IS NULL", "other_country IS NOT NULL AND other_history IS NULL")
+        evidence = lookup_join(evidence, histories.toDF(name, history), [name], _KEY, "left")
     verdict = """
         CASE WHEN claim IS NULL THEN 'not_checked'
              WHEN n_unknown > 0 THEN 'unknown_country'
              WHEN holds THEN 'supported'
              WHEN NOT holds THEN 'contradicted'
              ELSE 'no_data'
-        END"""
-    finding = f"struct(n_unknown, claim, country, other_country, claimed, measured, {verdict} AS verdict)"
+        END AS verdict"""
     return (
         evidence.withColumns(_panel_facts(panel))
         .selectExpr("*", *(f"{sql} AS {name}" for name, sql in _EVIDENCE.items()))
         .withColumn("measured", once(F.expr(f"round(DOUBLE({_by_claim(lambda claim: claim.measured)}), 3)")))
         .selectExpr("*", f"{_by_claim(lambda claim: claim.holds)} AS holds")
-        .selectExpr("*", f"{' + '.join(f'INT({condition})' for condition in unknown)} AS n_unknown")
-        .groupBy(*insights.columns)
-        .agg(F.expr(f"min({finding}) AS finding"))
-        .select(*insights.columns, "finding.*")
-        .drop("n_unknown")
+        .selectExpr(*insights.columns, "claim", "country", "other_country", "claimed", "measured", verdict)
     )

@@ -12,6 +12,7 @@ from ladderlake.operators import answers, picks
 from ladderlake.operators.prompts import curation_prompt
 from ladderlake.plans.silver.jobs import stored_panel
 from ladderlake.plans.tables import CURATED, CURRENT_ANSWERS, INSIGHTS, MODEL_CALLS, REJECTED_RESPONSES
+from ladderlake.runtime import staged
 from ladderlake.sources.lakehouse import Lakehouse
 from ladderlake.sources.model_endpoint import ChatEndpoint, ask_models
 
@@ -38,9 +39,13 @@ def curate(lake: Lakehouse, responses: DataFrame) -> CurationReport:
     Unusable responses go to a reject table and replace nothing. Both tables are written even if they are empty.
     """
     panel, parsed = stored_panel(lake), answers.parse_responses(responses)
-    current, rejected = lake.write_all(
-        {CURRENT_ANSWERS: answers.newest_answers(parsed), REJECTED_RESPONSES: answers.unusable_responses(parsed)}
-    )
+    with staged(lake.spark, answers.newest_and_unusable(parsed)) as notable:
+        current, rejected = lake.write_all(
+            {
+                CURRENT_ANSWERS: notable.where("status = 'ok'").drop("raw"),
+                REJECTED_RESPONSES: notable.where("status != 'ok'").select(*answers.REJECT_COLUMNS),
+            }
+        )
     curated, insights = lake.write_all(
         {
             CURATED: picks.curated_panels(current, panel).drop("response_id"),

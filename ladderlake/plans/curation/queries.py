@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ladderlake.operators import answers, picks, prompts
 from ladderlake.operators.claims import check_insights
 from ladderlake.operators.movers import notable_countries
+from ladderlake.operators.recordings import replay_calls
 from ladderlake.operators.regions import with_region
 from ladderlake.plans.curation.jobs import curate
 from ladderlake.plans.loading import (
@@ -23,10 +24,17 @@ from ladderlake.plans.tables import (
     CURATED,
     PARSED_RESPONSES,
     REJECTED_RESPONSES,
+    REPLAYED_CALLS,
     RULE_CURATED,
 )
 from ladderlake.runtime import materialize
-from ladderlake.sources.inputs import read_aliases, read_responses
+from ladderlake.sources.inputs import (
+    read_aliases,
+    read_archived_insights,
+    read_recordings,
+    read_requests,
+    read_responses,
+)
 
 
 def curation_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +42,12 @@ def curation_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     return prompts.curation_prompt(load_standings(spark, data_dir))
 
 
+def curation_model_call(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every waiting request from the recorded exchanges, within 900 tokens and 120 seconds, and log it."""
+    calls = replay_calls(read_requests(spark, data_dir), read_recordings(spark, data_dir))
+    return fresh_lakehouse(spark, data_dir).write(REPLAYED_CALLS, calls)
+
+
 def rule_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries that the rules select, each with the list that names it and its place there."""
     return notable_countries(load_standings(spark, data_dir))
@@ -127,3 +141,10 @@ def insight_fact_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every insight with the claim it makes, what the panel shows, and a verdict."""
     panel = with_region(load_panel(spark, data_dir), load_regions(spark, data_dir))
     return check_insights(answers.numbered_insights(load_parsed(spark, data_dir)), panel)
+
+
+def archived_insight_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdicts of `insight_fact_check` for the archived insights of earlier answers."""
+    listed = read_archived_insights(spark, data_dir).selectExpr("response_id", "posexplode(key_insights)")
+    panel = with_region(load_panel(spark, data_dir), load_regions(spark, data_dir))
+    return check_insights(listed.selectExpr("response_id", "pos + 1L AS rank", "col AS insight"), panel)

@@ -71,6 +71,12 @@ PUBLISHED_ALIASES = {
 ALIAS_SCHEMA = "alias_name string, canonical_name string"
 DELIVERY_SCHEMA = "file_id bigint, file_name string, arrived_at timestamp_ntz, content string"
 RESPONSE_SCHEMA = "response_id bigint, llm_model string, answered_at timestamp_ntz, raw string"
+ARCHIVE_SCHEMA = "response_id bigint, key_insights array<string>"
+REQUEST_SCHEMA = "request_id bigint, llm_model string, requested_at timestamp_ntz, prompt string"
+RECORDING_SCHEMA = (
+    "reply_id bigint, llm_model string, prompt string, max_tokens int, recorded_at timestamp_ntz, elapsed_ms bigint, "
+    "http_status int, body string"
+)
 
 
 def file_name(year: int) -> str:

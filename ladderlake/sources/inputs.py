@@ -5,7 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.runtime import MOST_BYTES_PER_TASK, estimated_bytes, in_parallel, small_frame, text_tasks
-from ladderlake.schema import ALIAS_SCHEMA, DELIVERY_SCHEMA, PUBLISHED_ALIASES, RESPONSE_SCHEMA, YEARS
+from ladderlake.schema import (
+    ALIAS_SCHEMA,
+    ARCHIVE_SCHEMA,
+    DELIVERY_SCHEMA,
+    PUBLISHED_ALIASES,
+    RECORDING_SCHEMA,
+    REQUEST_SCHEMA,
+    RESPONSE_SCHEMA,
+    YEARS,
+)
 from ladderlake.sources.filesystem import SharedPath
 
 
@@ -47,6 +56,21 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_texts(spark, _location(data_dir, "model_responses"), RESPONSE_SCHEMA)
 
 
+def read_archived_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The insight lists of earlier answers that the log no longer holds."""
+    return _read_texts(spark, _location(data_dir, "archived_insights"), ARCHIVE_SCHEMA)
+
+
+def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prompts that wait to be sent, each with its model."""
+    return spark.read.schema(REQUEST_SCHEMA).parquet(_location(data_dir, "curation_requests"))
+
+
+def read_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded exchanges with model endpoints: what was sent, how long it took, and what came back."""
+    return spark.read.schema(RECORDING_SCHEMA).parquet(_location(data_dir, "endpoint_replies"))
+
+
 def report_bytes(spark: SparkSession, data_dir: str) -> int:
     """The stored size of the tables that can feed the panel."""
     folder = SharedPath.of(spark, data_dir)

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 # The client travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+MAX_TOKENS = 900
+TIMEOUT_SECONDS = 120
+
 _CALL_SCHEMA = "response_id bigint, llm_model string, answered_at timestamp_ntz, raw string, error string"
 # The HTTP statuses of an endpoint that is busy or briefly down.
 _PASSING_STATUSES = (429, 500, 502, 503, 504)
@@ -42,8 +45,8 @@ class ChatEndpoint:
     model: str
     url: str
     token_variable: str | None = None
-    max_tokens: int = 900
-    timeout_seconds: float = 120
+    max_tokens: int = MAX_TOKENS
+    timeout_seconds: float = TIMEOUT_SECONDS
     send: Callable[[urllib.request.Request, float], bytes] = send_over_http
     retry_pauses: Sequence[float] = (2, 10, 30)
 

@@ -91,9 +91,21 @@ def _responses(rng: random.Random) -> list[tuple]:
     return [*log, *log[::7], *fruitless]
 
 
+def _exchanges(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
+    bodies = [json.dumps({"choices": [{"message": {"content": content}}]}) for content in ("{}", "", "a\n", 7, None)]
+    bodies += [bodies[0][:-1], bodies[0][:-1] + ",}", bodies[0] * 2, '{"choices": []}', "<html>", "", None]
+    requests = [(index, rng.choice("mM"), day(index), f"prompt {rng.randrange(40)}") for index in range(120)]
+    recordings = [
+        (index, rng.choice("mM"), f"prompt {rng.randrange(40)}", rng.choice([900, 900, 901]), day(rng.randrange(2)))
+        + (rng.choice([5, 5, 120_000, 120_001]), rng.choice([200, 200, 200, 201, 429, None]), rng.choice(bodies))
+        for index in range(200)
+    ]
+    return requests, recordings
+
+
 def write(folder: Path, seed: int = 0) -> str:
     rng = random.Random(seed)
     reports = [(year, *_values(rng), rng.choice(_REGIONS)) for year in YEARS for _ in range(90)]
     deliveries, responses = _deliveries(rng), _responses(rng)
     reports = [(*report, *rng.choices(_NUMBERS * 2 + _BAD_NUMBERS, k=4)) for report in reports]
-    return write_inputs(folder, reports + reports[::9], _ALIASES, deliveries, responses)
+    return write_inputs(folder, reports + reports[::9], _ALIASES, deliveries, responses, *_exchanges(rng))

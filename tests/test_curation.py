@@ -10,13 +10,14 @@ from ladderlake.operators import marts, movers
 from ladderlake.operators.answers import parse_responses
 from ladderlake.operators.claims import CLAIMS, check_insights
 from ladderlake.operators.prompts import curation_prompt
+from ladderlake.operators.recordings import replay_calls
 from ladderlake.plans import tables
 from ladderlake.plans.curation.jobs import CurationReport, curate, request_curation
 from ladderlake.plans.dashboard.jobs import refresh_dashboard
 from ladderlake.plans.loading import load_standings
 from ladderlake.plans.silver.jobs import store_panel
 from ladderlake.runtime import small_frame
-from ladderlake.schema import PANEL_COLUMNS
+from ladderlake.schema import PANEL_COLUMNS, RECORDING_SCHEMA, REQUEST_SCHEMA
 from ladderlake.sources.model_endpoint import ChatEndpoint
 from tests.support import day, expected_table, panel_of, response, responses_of, rows_of
 
@@ -95,6 +96,27 @@ def test_calls_are_logged_failed_ones_too_and_the_log_feeds_the_curation(spark,
     assert curate(lake, log) == CurationReport(curated_rows=1, curated_countries=1, insights=0, unusable_responses=2)
 
 
+def test_a_replayed_call_takes_the_newest_recording_within_the_limits(spark, either_plans):
+    def body(content) -> str:
+        return json.dumps({"choices": [{"message": {"content": content}}]})
+
+    exchanges = {
+        "again": [(900, day(1), 120_000, 200, body("New")), (900, day(0), 1, 200, body("Old"))],
+        "slow": [(900, day(0), 120_001, 200, body("Late"))],
+        "cut": [(900, day(0), 1, None, None)],
+        "busy": [(900, day(0), 1, 503, body("Sound"))],
+        "odd": [(900, day(0), 1, 200, body(7))],
+        "longer": [(2000, day(0), 1, 200, body("Long"))],
+    }
+    recorded = [(prompt, *exchange) for prompt, tries in exchanges.items() for exchange in tries]
+    recordings = small_frame(spark, [(index, "m", *row) for index, row in enumerate(recorded)], RECORDING_SCHEMA)
+    requests = small_frame(spark, [(n, "m", day(0), prompt) for n, prompt in enumerate(exchanges)], REQUEST_SCHEMA)
+    assert [row[1:] for row in rows_of(replay_calls(requests, recordings), "response_id", "outcome", "raw")] == [
+        ("ok", "New"),
+        *((outcome, None) for outcome in ("timed_out", "connection_lost", "http_error", "no_message", "not_recorded")),
+    ]
+
+
 def test_an_unusable_response_stops_the_job_only_on_request(spark):
     responses = responses_of(spark, response(1, "m", 0), (2, "m", day(0), '{"a": 1} {"b": 2}'), (3, "m", day(0), None))
     assert rows_of(parse_responses(responses), "status") == [("bad_json",), ("no_object",), ("ok",)]
@@ -148,6 +170,38 @@ FINDINGS = {
     "Money alone does not explain the ranking.": ("factor_not_enough", round(INCOME_LINK**2, 3), "contradicted"),
     "Average scores stayed nearly flat over the five years.": ("flat_average", 0.05, "supported"),
     "The leading group barely changed after 2015.": ("stable_leaders", 0.5, "contradicted"),
+    "Rock ranked first in 2019.": ("rank_level", 1, "supported"),
+    "Faller fell 2 places between 2015 and 2019.": ("rank_fall", 60, "contradicted"),
+    "Notably, Riser climbed 30 places between 2015 and 2019.": ("rank_rise", 30, "supported"),
+    "Riser climbed 29 places between 2015 and 2019.": ("rank_rise", 30, "contradicted"),
+    "Between 2015 and 2019 Riser advanced by about 29 positions.": ("rank_rise", 30, "supported"),
+    "In 2016, Faller slipped one spot.": ("rank_fall", 1, "supported"),
+    "Faller ranked 60 places higher in 2015 than in 2019.": ("rank_rise", 60, "supported"),
+    "Faller has tumbled since 2016!": ("rank_fall", 59, "supported"),
+    "Faller dropped 2,019 places after 2015.": ("rank_fall", 60, "contradicted"),
+    "Faller dropped 2019 places after 2016.": ("rank_fall", 59, "contradicted"),
+    "The 2016 list has Bo and Co, Isle at #35.": ("rank_level", 35, "supported"),
+    "It was 61st place for Faller in 2019, which few foresaw.": ("rank_level", 61, "supported"),
+    "Rock held rank 2016 in 2015.": ("rank_level", 2, "contradicted"),
+    "Rock ranked 3rd in 2018.": ("rank_level", None, "no_data"),
+    "North Rock ranked first in 2019.": ("rank_level", None, "unknown_country"),
+    "In 2019, Rocky ranked first.": ("rank_level", None, "unknown_country"),
+    "Rock's happiness score stood at 6.1 in 2016.": ("score_level", 6.1, "supported"),
+    "With 6.3 points in 2019, Rock did well.": ("score_level", 6.2, "contradicted"),
+    "Since 2015, the overall score of Riser is up 1.0.": ("score_rise", 1, "supported"),
+    "Faller scored 1.4 lower in 2019 than in 2016.": ("score_fall", 1.4, "supported"),
+    "GDP per capita in Riser was 1.20 in 2016.": ("factor_level", 1.2, "supported"),
+    "Social support in Rock grew by 0.7 from 2015 to 2016.": ("factor_rise", 0.7, "supported"),
+    "Rock ranked above Faller in 2015.": ("ahead", -1, "contradicted"),
+    "Faller scored 1.0 more than Rock in 2015.": ("ahead", 1, "supported"),
+    "In 2019 Bo and Co, Isle finished 1 place behind Riser.": ("behind", 1, "supported"),
+    "Rock trailed Nowhere in 2019.": ("behind", None, "unknown_country"),
+    "Across all countries, income averaged 1.225 in 2015.": ("mean_level", 1.225, "supported"),
+    "The mean score of 2016 was 5.6.": ("mean_level", 5.525, "contradicted"),
+    "Faller did not climb after 2015.": (None, None, "not_checked"),
+    "Riser gained more than 5 places.": (None, None, "not_checked"),
+    "Rock deserves a closer look.": (None, None, "not_checked"),
+    "": (None, None, "not_checked"),
     "Happiness is a journey.": (None, None, "not_checked"),
     None: (None, None, "not_checked"),
 }
