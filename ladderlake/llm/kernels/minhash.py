@@ -17,6 +17,7 @@ from ladderlake.llm.kernels.ragged import (
     ranges,
     run_starts,
     slices,
+    small_batches,
     split_words,
     sums,
     whole_groups,
@@ -37,6 +38,14 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [shingles[run_starts(shingles)] for shingles in ordered]
 
 
+def with_shingles(batches: Batches, width: int) -> Batches:
+    """The same rows with their set of `shingles` in place of the `text`."""
+    for batch in small_batches(batches):
+        sets = shingle_sets(batch["text"], width)
+        lists = as_lists(np.concatenate(sets).view(np.int64), np.array([len(shingles) for shingles in sets]))
+        yield batch.drop_columns("text").append_column("shingles", lists)
+
+
 def _bin_of(hashes: np.ndarray, n_bins: int) -> np.ndarray:
     """Which of `n_bins` equal ranges each hash lies in."""
     return (((hashes >> np.uint64(32)) * np.uint64(n_bins)) >> np.uint64(32)).astype(np.int64)

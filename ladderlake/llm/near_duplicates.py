@@ -6,11 +6,11 @@ on the full sets. Members that fail become centres of the rest in turn, so a lin
 neither resembles the first centre.
 
 A star that is too large for a task is cut into blocks, which are linked on their own. Only the strays, which end up
-outside the star's main component, then visit its other blocks as guests.
+outside the star's main component, then visit its other blocks as guests. Where there are many blocks, a stray visits
+just those that hold one of its rarest shingles, as any block with a partner for it must (Chaudhuri et al., 2006).
 """
 
-import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +26,8 @@ from ladderlake.runtime import materialize
 _SIGNED = "node long, n_bytes int, n_shingles long, set_digest binary, buckets array<long>"
 # A document weighs at least this much in a block, which bounds the number of documents that a task compares.
 _LEAST_BYTES = 2048
+# Up to this many blocks, visiting them all is cheaper than finding out which are worth it.
+_FEW_BLOCKS = 16
 
 
 @dataclass(frozen=True)
@@ -43,12 +45,8 @@ class Similarity:
     block_bytes: int = 2 * 1024**2
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.percent, self.n_bands, self.band_rows, self.block_bytes) < 1:
-            raise ValueError("All settings must be positive")
-
-    def miss_rate(self, similarity: float) -> float:
-        """The chance that two documents of that similarity share no bucket."""
-        return math.pow(1 - similarity**self.band_rows, self.n_bands)
+        if min(astuple(self)) < 1 or self.percent > 100:
+            raise ValueError("All settings must be positive, and percent at most 100")
 
 
 def _n_blocks(settings: Similarity) -> Column:
@@ -70,25 +68,49 @@ def _stars(store: Store, originals: DataFrame, settings: Similarity) -> DataFram
 
 def _confirmed(seats: DataFrame, texts: DataFrame, settings: Similarity) -> DataFrame:
     confirm = partial(minhash.confirm_links, width=settings.shingle_words, percent=settings.percent)
-    return in_groups(seats.join(texts, "node"), "tile").mapInArrow(confirm, LINK_SCHEMA)
-
-
-def _visits(store: Store, large_stars: DataFrame, groups: DataFrame, settings: Similarity) -> DataFrame:
-    """Tiles in which a block of a star's strays meets a block of its members."""
-    members = store(large_stars.join(groups, "node", "left").withColumn("parent", F.coalesce("parent", "node")))
-    sizes = members.groupBy("centre", "parent").count()
-    main = store(sizes.groupBy("centre").agg(F.max(F.struct("count", "parent"))["parent"].alias("main")))
-    strays = store(lookup_join(members, main, ["centre"], ["node"]).where("parent != main"))
-    parties = store(strays.groupBy("centre").agg(_n_blocks(settings).alias("n_parties")))
-
-    def seated(rows: DataFrame, is_guest: bool) -> DataFrame:
-        own, other = ("n_parties", "n_blocks") if is_guest else ("n_blocks", "n_parties")
-        rows = lookup_join(rows, parties, ["centre"], ["node"])
-        rows = rows.withColumn("met", F.explode(F.expr(f"sequence(0, {other} - 1)")))
-        party, block = (_block(own), "met") if is_guest else ("met", _block(own))
-        return rows.select(F.xxhash64("centre", party, block).alias("tile"), "node", F.lit(is_guest).alias("is_guest"))
-
-    return seated(strays, is_guest=True).union(seated(members, is_guest=False))
+    return in_groups(seats.join(texts, "node"), "tile", "node", "is_guest").mapInArrow(confirm, LINK_SCHEMA)
+
+
+def _promising_blocks(store: Store, members: DataFrame, texts: DataFrame, settings: Similarity) -> DataFrame:
+    """For each stray, the blocks of its star that hold one of its rarest shingles: more than a partner may lack."""
+    listing = partial(minhash.with_shingles, width=settings.shingle_words)
+    rows = members.join(texts, "node").withColumn("digest", F.hash("text"))
+    sets = rows.mapInArrow(listing, f"{rows.drop('text').schema.toNullable().toDDL()}, shingles array<long>")
+    shingles = store(
+        sets.selectExpr("*", f"size(shingles) * {100 - settings.percent}L DIV 100 AS may_lack")
+        .withColumn("shingle", F.explode("shingles"))
+        .withColumn("shingle", F.xxhash64("centre", "shingle"))
+        .drop("shingles")
+    )
+    holders = store(shingles.select("shingle", "block").distinct())
+    counted = lookup_join(shingles.where("is_stray"), store(holders.groupBy("shingle").count()), ["shingle"], ["node"])
+    rarity = F.row_number().over(Window.partitionBy("centre", "node", "digest").orderBy("count", "shingle"))
+    rarest = counted.withColumn("rarity", rarity).where("rarity <= may_lack + 1 AND count > 1")
+    return rarest.join(holders.withColumnRenamed("block", "host"), "shingle")
+
+
+def _visits(store: Store, stars: DataFrame, groups: DataFrame, texts: DataFrame, settings: Similarity) -> DataFrame:
+    """Tiles in which a block of a star meets a party, of about the same size, of the strays that visit it."""
+    members = store(stars.join(groups, "node", "left").withColumn("parent", F.coalesce("parent", "node")))
+    sizes = members.groupBy("centre", "parent").count().groupBy("centre")
+    mains = sizes.agg(F.expr("max(struct(count, parent)).parent AS main"), F.count("*").alias("n_parts"))
+    members = store(
+        lookup_join(members, store(mains.where("n_parts > 1")), ["centre"], ["node"])
+        .withColumn("block", _block("n_blocks"))
+        .selectExpr("centre", "node", "n_bytes", "n_blocks", "block", "parent != main AS is_stray")
+    )
+    has_many = F.col("n_blocks") > _FEW_BLOCKS
+    trips = members.where(F.col("is_stray") & ~has_many).selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS host")
+    if not members.where(has_many).isEmpty():
+        routed = _promising_blocks(store, members.where(has_many), texts, settings)
+        trips = trips.union(routed.select(trips.columns).distinct())
+    guests = store(trips.where("host != block").selectExpr("centre", "node", "n_bytes", "host AS block"))
+    parties = guests.groupBy("centre", "block").agg(_n_blocks(settings).alias("n_parties"))
+    guests, hosts = (rows.join(parties, ["centre", "block"]) for rows in (guests, members))
+    guests = guests.withColumn("party", _block("n_parties"))
+    hosts = hosts.selectExpr("*", "explode(sequence(0, n_parties - 1)) AS party")
+    seat = ("xxhash64(centre, block, party) AS tile", "node")
+    return guests.selectExpr(*seat, "true AS is_guest").union(hosts.selectExpr(*seat, "false AS is_guest"))
 
 
 def _groups(store: Store, texts: DataFrame, signed: DataFrame, settings: Similarity) -> DataFrame:
@@ -103,7 +125,7 @@ def _groups(store: Store, texts: DataFrame, signed: DataFrame, settings: Similar
     large_stars = stars.where("n_blocks > 1")
     if large_stars.isEmpty():
         return groups
-    across = store(_confirmed(_visits(store, large_stars, groups, settings), texts, settings).where("node != parent"))
+    across = store(_confirmed(_visits(store, large_stars, groups, texts, settings), texts, settings))
     return groups if across.isEmpty() else connected_components(store, groups.union(across))
 
 

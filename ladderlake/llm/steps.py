@@ -57,9 +57,12 @@ def split_crowded(
     return marked.where("_crowd IS NULL").drop("_crowd"), marked.where("_crowd IS NOT NULL").drop("_crowd")
 
 
-def in_groups(rows: DataFrame, key: str) -> DataFrame:
-    """Each group's rows side by side in one task, for kernels that treat many small groups at once."""
-    return rows.repartition(key).sortWithinPartitions(key)
+def in_groups(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """Each group's rows side by side in one task, for kernels that treat many small groups at once.
+
+    Give an `order` if the kernel's output depends on it, so that a task that is run again gives the same rows.
+    """
+    return rows.repartition(key).sortWithinPartitions(key, *order)
 
 
 class _WithCode:

@@ -42,13 +42,20 @@ def drifting_copies(seed: int, n_documents: int) -> list[tuple[int, str]]:
     return list(zip(draw.sample(range(-99, 999), n_documents), map(" ".join, texts)))
 
 
-@pytest.mark.parametrize("block_bytes", [2**21, 2**14], ids=["whole stars", "stars in blocks"])
+@pytest.mark.parametrize("block_bytes", [2**21, 2**12], ids=["whole stars", "stars in few and in many blocks"])
 def test_borderline_families_equal_brute_force(spark, block_bytes):
     rows = drifting_copies(1, 250)
     result = near_duplicate_groups(documents_of(spark, rows), Similarity(2, block_bytes=block_bytes)).collect()
     assert bag(result, *FIGURES) == by_brute_force(rows, 2)
 
 
+def test_pairs_are_found_among_many_unlike_documents_that_share_a_passage(spark):
+    rows = [(n, f"{prose(0, 80)} {prose(n % 150 + 1, 25)} {n}") for n in range(200)]
+    settings = Similarity(2, n_bands=4, band_rows=1, block_bytes=2**13)
+    result = near_duplicate_groups(documents_of(spark, rows), settings).collect()
+    assert bag(result, "doc_id", "component_id") == Counter((n, n % 150) for n in range(200))
+
+
 def test_odd_rows_short_texts_and_the_exact_threshold(spark):
     rows = [*odd_rows(), *enumerate(["a b c d e", "A B C D E f", "Word", " word ", "É", "é", "p q r s", "p q r s t"])]
     result = near_duplicate_groups(with_clashes(documents_of(spark, rows)), Similarity(2)).collect()
