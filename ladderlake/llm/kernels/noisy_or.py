@@ -26,7 +26,7 @@ from ladderlake.llm.kernels.ragged import (
 
 Batches = Iterable[pa.RecordBatch]
 
-_STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
+STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 _PUNCTUATION = string.punctuation + "«»‘’‚“”„…–—¡¿"
 # The log-odds from which a sentence's evidence starts, so that weak cues count for little.
 _BIAS = -4.0
@@ -58,7 +58,7 @@ class Sentences(NamedTuple):
         closed = pc.binary_join_element_wise(plain.dictionary, "$", "")
         sentence, word = owners_of(lengths), plain.indices.to_numpy()[coded.indices.to_numpy()]
         yield sentence, word, closed
-        for length in _STEM_LENGTHS:
+        for length in STEM_LENGTHS:
             is_longer = pc.greater(pc.utf8_length(closed), length)
             yield sentence, word, pc.if_else(is_longer, pc.utf8_slice_codeunits(closed, 0, length), None)
 
@@ -125,23 +125,23 @@ class ToxicityModel:
 
 
 def fit(
-    labels: np.ndarray, document: np.ndarray, place: np.ndarray, cue: np.ndarray, penalties: np.ndarray, n_steps: int
+    labels: np.ndarray, document: np.ndarray, place: np.ndarray, cue: np.ndarray, penalty: float, n_steps: int
 ) -> tuple[np.ndarray, float]:
-    """The weights and the leak that make `labels` likeliest, less `penalties` per unit of weight.
+    """The weights and the leak that make `labels` likeliest, less `penalty` per unit of weight.
 
     The three arrays in the middle list, in order, which document has which cue in the sentence at which place.
     Weights follow Adam (Kingma and Ba, 2015), and are kept from falling below 0.
     """
     opens = run_starts(document) | run_starts(place)
     sentence, owner = np.cumsum(opens) - 1, document[opens]
-    weights, momentum, scale = np.ones(len(penalties)), 0.0, 0.0
+    weights, momentum, scale = np.ones(cue.max(initial=-1) + 1), 0.0, 0.0
     leak = (labels.sum() + 0.5) / (len(labels) + 10)
     for step in range(1, n_steps + 1):
         evidence = np.bincount(sentence, weights[cue], len(owner))
         hazards = leak + np.bincount(owner, _hazard(evidence), len(labels))
         chances = -np.expm1(-hazards)
         pull = (1 - labels / chances)[owner] / (1 + np.exp(-_BIAS - evidence))
-        gradient = np.bincount(cue, pull[sentence], len(weights)) + penalties
+        gradient = np.bincount(cue, pull[sentence], len(weights)) + penalty
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.99 * scale + 0.01 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-9)
         weights = np.maximum(weights - 0.3 * (1 - step / (n_steps + 1)) * direction, 0)

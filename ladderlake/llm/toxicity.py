@@ -8,7 +8,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,7 +59,10 @@ def _telling_cues(sample: DataFrame, settings: Training) -> list[str]:
     outcomes = [(n_toxic, rate), (n_all - n_toxic, 1 - rate)]
     surprise = sum(F.zeroifnull(seen * F.log(seen / (n_all * chance))) for seen, chance in outcomes)
     likely = counts.where((n_toxic >= settings.min_documents) & (n_toxic > n_all * rate))
-    return [row.cue for row in likely.orderBy(surprise.desc(), "cue").limit(settings.max_cues).collect()]
+    best = likely.orderBy(surprise.desc(), "cue").limit(settings.max_cues).collect()
+    # A stem that occurs only where a longer cue does would spread that one's weight over words never seen.
+    needless = {(cue[:length], *seen) for cue, *seen in best for length in noisy_or.STEM_LENGTHS if length < len(cue)}
+    return [row.cue for row in best if tuple(row) not in needless]
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -> ToxicityModel:
@@ -77,8 +79,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: Training = Trai
         bags = sample.mapInArrow(partial(noisy_or.bags, cues=cues), schema).toArrow().sort_by("ticket")
     places, found = (bags[name].combine_chunks() for name in ("sentences", "cues"))
     occurrences = owners_of(list_lengths(found)), places.flatten().to_numpy(), found.flatten().to_numpy()
-    penalties = np.full(len(cues), settings.penalty)
-    weights, leak = noisy_or.fit(bags["label"].to_numpy(), *occurrences, penalties, settings.n_steps)
+    weights, leak = noisy_or.fit(bags["label"].to_numpy(), *occurrences, settings.penalty, settings.n_steps)
     return ToxicityModel({cue: weight for cue, weight in zip(cues, weights.tolist()) if weight > 0}, leak)
 
 
