@@ -8,6 +8,7 @@ ones included. Null texts count as empty, and an empty table stays empty.
 
 import sys
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,9 +43,21 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return standard_mix(docs).in_training_order(docs)
 
 
+def _with_place(docs: DataFrame) -> DataFrame:
+    """Each text with the number of its Parquet file and its row there; null unless it comes straight from files."""
+    stored = r"struct(try_cast(regexp_substr(_metadata.file_name, r'\d+') AS long) AS part, _metadata.row_index AS row)"
+    try:
+        return docs.selectExpr("doc_id", "text", f"{stored} AS place")
+    except AnalysisException:
+        return docs.selectExpr("doc_id", "text", "CAST(NULL AS struct<part: long, row: long>) AS place")
+
+
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The `token_ids` of every row, with their number and with digests of the ids and of the decoded text."""
-    return with_encoding_digests(docs)
+    """The `token_ids` of every row, with their number and with digests of the ids and of the decoded text.
+
+    Spark reads files in no fixed order, so each row carries its `place` in the mix. Sorting by it gives training order.
+    """
+    return with_encoding_digests(_with_place(docs), "place")
 
 
 STAGES = [
