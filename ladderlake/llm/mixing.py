@@ -39,7 +39,7 @@ class Mix:
     def in_training_order(self, docs: DataFrame, position: str | None = None) -> DataFrame:
         """The planned rows of `docs`, one per use, range-sorted by position, which `position` adds as a column."""
         names = [column.alias(name) for name, column in zip(_DOCUMENT, [*key_columns(), _queue()])]
-        copy = F.row_number().over(Window.partitionBy(*_DOCUMENT).orderBy(F.col("row").cast("string")))
+        copy = F.row_number().over(Window.partitionBy(*_DOCUMENT).orderBy(F.hash(F.col("row").cast("string"))))
         rows = docs.select(*names, F.struct("*").alias("row")).repartition(*_DOCUMENT).withColumn("copy", copy)
         at = spare_name(docs)
         drawn = rows.where("copy = 1").join(self.draws, list(_DOCUMENT))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderlake.llm import byte_bpe, fingerprints, mixing, quality
+from ladderlake.llm import byte_bpe, mixing, quality
 from ladderlake.llm.corpus import read_documents, tokenizer_file, whole_text
 from ladderlake.llm.lines import remove_repeated_lines
 from ladderlake.llm.near_duplicates import Similarity, near_duplicate_groups
@@ -35,15 +35,16 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(sizes, mixing.cyclic_schedules(sizes, CURRICULUM), volume=1.5, max_epochs=2)
 
 
-def with_encoding_digests(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `n_tokens`, digests of the ids and of the text decoded from them, and the `token_ids`."""
-    encoded = byte_bpe.encode(docs.select("doc_id", "text"), byte_bpe.load_codec(tokenizer_file(BYTE_VOCABULARY)), True)
-    return encoded.select(
+def with_encoding_digests(docs: DataFrame, *carried: str) -> DataFrame:
+    """`doc_id`, `n_tokens`, digests of the ids and of their decoding, `token_ids`, and `carried` columns."""
+    codec = byte_bpe.load_codec(tokenizer_file(BYTE_VOCABULARY))
+    return byte_bpe.encode(docs, codec, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
         "token_ids",
+        *carried,
     )
 
 
@@ -78,11 +79,6 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.select("doc_id", "n_lines", "n_removed", "n_near", "kept_text")
 
 
-def document_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scaled sketch of each document."""
-    return fingerprints.with_sketches(_texts(spark, data_dir)).drop("text")
-
-
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the `standard_mix` takes from each document, and at which moments of training."""
     return standard_mix(read_documents(spark, data_dir)).usage()
