@@ -8,7 +8,7 @@ from ladderlake.operators.deliveries import delivered_reports, inspect_files
 from ladderlake.operators.marts import means_from_totals
 from ladderlake.operators.panel import build_panel
 from ladderlake.plans.gold.jobs import rebuild_marts, refresh_small_marts
-from ladderlake.plans.silver.jobs import last_changes, record_changes
+from ladderlake.plans.silver.jobs import last_changes, record_changes, waiting_changes
 from ladderlake.plans.tables import PANEL, PANEL_CHANGES, PANEL_TOTALS, RANKINGS, REFRESH_REPORT
 from ladderlake.runtime import small_frame, staged
 from ladderlake.schema import MEASURES, PANEL_KEY, SCORE, YEARS, file_name
@@ -34,7 +34,7 @@ def settle_changes(lake: Lakehouse, fold_above: float = 0.0) -> None:
         return
     refresh_small_marts(lake)
     if lake.location(PANEL_CHANGES).size() > fold_above * lake.location(PANEL).size():
-        lake.apply(PANEL, last_changes(lake.read(PANEL_CHANGES).where("sign = 1")), PANEL_KEY)
+        lake.apply(PANEL, last_changes(waiting_changes(lake).where("sign = 1")), PANEL_KEY)
         if lake.exists(RANKINGS):
             rebuild_marts(lake, [RANKINGS])
         lake.clear(PANEL_CHANGES)
@@ -60,7 +60,7 @@ def merge_and_refresh(lake: Lakehouse, deliveries: DataFrame, aliases: DataFrame
     totals, counts = lake.read(PANEL_TOTALS), small_frame(lake.spark, [], "year int, n_inserted long, n_updated long")
     if lake.has_files(PANEL_CHANGES):
         is_new = F.col("revision") > F.zeroifnull(totals.agg(F.max("revision")).scalar())
-        counts = corrections.change_counts(lake.read(PANEL_CHANGES).where(is_new))
+        counts = corrections.change_counts(waiting_changes(lake).where(is_new))
     means_before = means_from_totals(totals, [SCORE]).toDF("year", "avg_score_before")
     with staged(lake.spark, counts.join(means_before, "year", "full")) as before:
         settle_changes(lake)

@@ -8,8 +8,8 @@ from collections.abc import Collection
 from pyspark.sql import functions as F
 
 from ladderlake.operators import marts
-from ladderlake.plans.silver.jobs import last_changes, last_revision, stored_panel
-from ladderlake.plans.tables import FACTOR_AVERAGES, PANEL_CHANGES, PANEL_TOTALS, RANKINGS, SCORE_AVERAGES, TOP_TEN
+from ladderlake.plans.silver.jobs import last_changes, last_revision, stored_panel, waiting_changes
+from ladderlake.plans.tables import FACTOR_AVERAGES, PANEL_TOTALS, RANKINGS, SCORE_AVERAGES, TOP_TEN
 from ladderlake.schema import FACTORS, PANEL_KEY, RANK, SCORE
 from ladderlake.sources.lakehouse import Lakehouse, Table
 
@@ -41,7 +41,7 @@ def refresh_small_marts(lake: Lakehouse) -> None:
     Totals gain the rows that entered and lose those that left. They record the last revision that they counted, so
     a repeat counts nothing twice.
     """
-    changes = lake.read(PANEL_CHANGES)
+    changes = waiting_changes(lake)
     if lake.exists(TOP_TEN):
         is_top = f"{RANK} <= {marts.TOP_RANK}"
         moves = last_changes(changes.where(is_top)).withColumn(RANK, F.expr(f"IF(sign = 1, {RANK}, NULL)"))

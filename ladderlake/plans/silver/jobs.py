@@ -29,6 +29,11 @@ def store_panel(lake: Lakehouse, panel: DataFrame, run: str | None = None) -> Da
     return stored.select(*PANEL_COLUMNS)
 
 
+def waiting_changes(lake: Lakehouse) -> DataFrame:
+    """The changes that are not folded in yet. Spark learns their size only through a filter on their partitions."""
+    return lake.read(PANEL_CHANGES).where("revision > 0")
+
+
 def last_changes(changes: DataFrame) -> DataFrame:
     """The last thing that happened to each key in some rows of the table of changes."""
     return first_per_group(changes, PANEL_KEY, ["revision DESC", "sign DESC"], 1).drop("position")
@@ -39,7 +44,7 @@ def current_rows(lake: Lakehouse) -> DataFrame:
     stored = lake.read(PANEL)
     if not lake.has_files(PANEL_CHANGES):
         return stored
-    return with_net_changes(stored, last_changes(lake.read(PANEL_CHANGES)), PANEL_KEY)
+    return with_net_changes(stored, last_changes(waiting_changes(lake)), PANEL_KEY)
 
 
 def stored_panel(lake: Lakehouse) -> DataFrame:

@@ -115,7 +115,7 @@ def test_the_top_ten_follows_the_newest_file_even_after_a_failed_batch(spark, la
     assert rows_of(lake.read(tables.TOP_TEN), "year", "country") == [(2016, "In"), (2016, "Stays")]
 
 
-def test_small_batches_leave_the_panel_s_files_alone_until_they_are_folded_in(spark, lake, feeder):
+def test_small_batches_leave_the_panel_s_files_alone_until_they_are_folded_in(spark, lake, feeder, capsys):
     store_panel(lake, panel_of(spark, [(2015, "A", 1, 7.0), (2015, "B", 20, 3.0)]))
     rebuild_marts(lake)
     before = stored_files(lake.location(tables.PANEL).uri)
@@ -124,6 +124,8 @@ def test_small_batches_leave_the_panel_s_files_alone_until_they_are_folded_in(sp
     feed(delivery(1, 2015, 1, "A,30,1", "B,2,6"))
     feed(delivery(2, 2015, 2, "A,3,4", "C,40,2"), delivery(3, 2015, 0, "B,9,9"))
     assert stored_files(lake.location(tables.PANEL).uri) == before
+    stored_panel(lake).explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out, "the panel is not shuffled for a few changes"
     assert rows_of(stored_panel(lake), "country", RANK) == [("A", 3), ("B", 2), ("C", 40)]
     assert rows_of(lake.read(tables.TOP_TEN), "country", RANK) == [("A", 3), ("B", 2)]
     assert rows_of(lake.read(tables.SCORE_AVERAGES)) == [(2015, 4.0)]
