@@ -1,5 +1,8 @@
 """Connected components of a graph of any size and shape."""
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,14 +13,20 @@ from ladderlake.operators.joins import lookup_join
 LINK_SCHEMA = "node long, parent long"
 
 
-def connected_components(store: Store, links: DataFrame) -> DataFrame:
+def connected_components(store: Store, links: DataFrame, task_links: int = 2**20) -> DataFrame:
     """Give every linked `node` the least node it can reach as its `parent`. Those least nodes get no row.
 
-    In each pass, tasks contract the links they hold. Then each node keeps its least parent, moves on to that one's
-    parent, and hands its other parents over to it. Paths thus halve, and no task sees all links of a large star.
+    In each pass, tasks contract `task_links` links at a time, which settles a graph that has no more. Then each node
+    keeps its least parent, moves on to that one's parent, and hands its other parents over to it. Paths thus halve,
+    and no task sees all links of a large star.
     """
+    contract = partial(forest.contract, most_links=task_links)
     while True:
-        links = store(links.hint("rebalance", "node").mapInArrow(forest.contract, LINK_SCHEMA))
+        links = store(links)
+        n_tasks = max(math.ceil(links.count() / task_links), 1)
+        links = store(links.coalesce(n_tasks).mapInArrow(contract, LINK_SCHEMA))
+        if n_tasks == 1:
+            return links
         least = store(links.groupBy("node").agg(F.min("parent").alias("least")))
         above = least.selectExpr("node AS parent", "least AS above")
         moves = lookup_join(links, above, ["parent"], ["node"], "left").join(least, "node")

@@ -5,8 +5,6 @@ from collections.abc import Iterable
 import numpy as np
 import pyarrow as pa
 
-_MOST_LINKS = 2**20
-
 
 def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     ends = [batch[side].to_numpy() for side in ("node", "parent") for batch in batches]
@@ -22,13 +20,13 @@ def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[is_leaf], "parent": nodes[root[is_leaf]]})
 
 
-def contract(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-    """Link each node straight to the least one it reaches, looking at a bounded number of links at a time."""
+def contract(batches: Iterable[pa.RecordBatch], most_links: int) -> Iterable[pa.RecordBatch]:
+    """Link each node straight to the least one it reaches, looking at about `most_links` links at a time."""
     held, n_held = [], 0
     for batch in batches:
         held.append(batch)
         n_held += len(batch)
-        if n_held >= _MOST_LINKS:
+        if n_held >= most_links:
             yield _stars(held)
             held, n_held = [], 0
     if n_held:

@@ -81,11 +81,12 @@ def test_signatures_agree_as_often_as_sets_overlap(n_words):
     assert np.mean(found[::2] == found[1::2]) == pytest.approx(0.5, abs=0.02)
 
 
-def test_components_of_a_long_path_and_a_large_star(spark, large_table_plans):
+@pytest.mark.parametrize("task_links", [100, 10_000])
+def test_components_of_a_long_path_and_a_large_star(spark, large_table_plans, task_links):
     path = random.Random(1).sample(range(60), 60)
     links = [(max(pair), min(pair)) for pair in pairwise(path)] + [(5000, leaf) for leaf in range(1000, 3000)]
     with workspace(spark) as store:
-        found = dict(connected_components(store, documents_of(spark, links, LINK_SCHEMA)).collect())
+        found = dict(connected_components(store, documents_of(spark, links, LINK_SCHEMA), task_links).collect())
     assert found == dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(1001, 3000), 5000], 1000)
 
 
