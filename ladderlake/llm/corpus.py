@@ -73,9 +73,14 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
+def growing(findings: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus, so that a trial on a sample runs the plan of the full job."""
+    return findings.hint("merge")
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, record: Callable[[Column], Column]) -> DataFrame:
     """Add the fields of `record(found)`, where `found` is the document's one row of `findings` by `KEY`, or null."""
     name = spare_name(docs)
     same_document = [column == F.col(name)[part] for part, column in zip(KEY, key_columns())]
-    joined = docs.join(findings.select(F.struct("*").alias(name)), same_document, "left")
+    joined = docs.join(growing(findings.select(F.struct("*").alias(name))), same_document, "left")
     return with_fields(joined, record(F.col(name))).drop(name)

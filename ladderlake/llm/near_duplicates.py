@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderlake.llm.components import LINK_SCHEMA, connected_components
-from ladderlake.llm.corpus import spare_name, whole_text
+from ladderlake.llm.corpus import growing, spare_name, whole_text
 from ladderlake.llm.kernels import minhash
 from ladderlake.llm.steps import Store, in_groups, with_group_summary, workspace
 from ladderlake.operators.joins import lookup_join
@@ -62,13 +62,13 @@ def _stars(store: Store, originals: DataFrame, settings: Similarity) -> DataFram
     """Each `node` with the `centre` of every bucket that it shares, and into how many blocks that star is cut."""
     members = originals.select("node", "n_bytes", F.explode("buckets").alias("bucket"))
     edges = with_group_summary(members, "bucket", ["node"], "centre < last", centre=F.min("node"), last=F.max("node"))
-    edges = store(edges.select("centre", "node", "n_bytes").distinct())
+    edges = edges.select("centre", "node", "n_bytes").distinct()
     return store(with_group_summary(edges, "centre", ["node"], n_blocks=_n_blocks(settings)))
 
 
 def _confirmed(seats: DataFrame, texts: DataFrame, settings: Similarity) -> DataFrame:
     confirm = partial(minhash.confirm_links, width=settings.shingle_words, percent=settings.percent)
-    return in_groups(seats.join(texts, "node"), "tile", "node", "is_guest").mapInArrow(confirm, LINK_SCHEMA)
+    return in_groups(growing(seats).join(texts, "node"), "tile", "node", "is_guest").mapInArrow(confirm, LINK_SCHEMA)
 
 
 def _promising_blocks(store: Store, members: DataFrame, texts: DataFrame, settings: Similarity) -> DataFrame:
@@ -118,7 +118,7 @@ def _groups(store: Store, texts: DataFrame, signed: DataFrame, settings: Similar
     sets = signed.where("node IS NOT NULL AND n_shingles > 0")
     firsts = store(with_group_summary(sets, "set_digest", ["node"], parent=F.min("node")))
     stars = _stars(store, firsts.where("node = parent"), settings)
-    texts = store(texts.join(stars, "node", "left_semi"))
+    texts = store(texts.join(growing(stars), "node", "left_semi"))
     seats = stars.select(F.xxhash64("centre", _block("n_blocks")).alias("tile"), "node", F.lit(False).alias("is_guest"))
     copies = firsts.where("node != parent").select("node", "parent")
     groups = connected_components(store, _confirmed(seats, texts, settings).union(copies))
