@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 
 from ladderlake.llm.kernels.ragged import (
     as_lists,
+    cut_texts,
     flat_bytes,
-    offsets_of,
     owners_of,
     record,
     run_starts,
@@ -42,13 +42,9 @@ class Sentences(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array) -> "Sentences":
         data, lengths = flat_bytes(texts)
-        offsets, ends = offsets_of(lengths), data == ord("\n")
+        ends = data == ord("\n")
         ends[1:] |= (data[1:] == ord(" ")) & ((data == ord(".")) | (data == ord("!")) | (data == ord("?")))[:-1]
-        cuts = np.sort(np.concatenate([np.flatnonzero(ends) + 1, offsets]))
-        cuts = cuts[run_starts(cuts)]
-        document = np.searchsorted(offsets, cuts[:-1], "right") - 1
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        return cls(pieces, document, cuts[:-1] - offsets[document])
+        return cls(*cut_texts(data, lengths, np.flatnonzero(ends) + 1))
 
     def cues(self) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
         """For each kind of cue: the sentence of every word, its number among the different words, and their cues."""

@@ -59,6 +59,16 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets)
 
 
+def cut_texts(data: np.ndarray, lengths: np.ndarray, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Cut `flat_bytes` at the ends of texts and at `cuts`. Gives the pieces, their texts, and their starts in those."""
+    offsets = offsets_of(lengths)
+    cuts = np.sort(np.concatenate([cuts, offsets]), kind="stable")
+    cuts = cuts[run_starts(cuts)]
+    owners = np.searchsorted(offsets, cuts[:-1], "right") - 1
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pieces, owners, cuts[:-1] - offsets[owners]
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The runs of characters between ASCII white space in all texts, and how many each text has."""
     pieces = pc.ascii_split_whitespace(texts)

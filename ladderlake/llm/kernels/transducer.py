@@ -1,5 +1,6 @@
 """Byte-pair encoding as a finite-state transducer (Berglund, Martens and van der Merwe, 2024), and decoding streams."""
 
+from array import array
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import chain, pairwise
 from os.path import commonprefix
@@ -9,10 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from ladderlake.llm.kernels.ragged import as_lists, flat_bytes, list_lengths, offsets_of, sums
-
-Ids = tuple[int, ...]
+from ladderlake.llm.kernels.ragged import as_lists, cut_texts, flat_bytes, list_lengths, offsets_of, ranges, sums
 
+# The transducer's alphabet is the 256 bytes and the end of a piece.
+_END, _N_SYMBOLS = 256, 257
+# Fewer pieces than this are faster to read one by one than side by side.
+_LEAST_ABREAST = 64
 _CHUNK_TOKENS = 4096
 
 
@@ -20,13 +23,13 @@ class Transducer:
     """Reads a piece byte by byte, and emits each token as soon as no continuation can change it.
 
     A state is the bytes that were read but not emitted. Whatever follows, the token over the last of them starts where
-    the rest is the beginning of some token, and what lies before is encoded as if it stood alone. A transition follows
-    all these guesses at once, and emits the tokens on which they agree. That is a subset construction; it is carried
-    out for a transition when the input first needs it, and starts afresh beyond `most_transitions`.
+    the rest is the beginning of some token, and what lies before is encoded as if it stood alone. An arc follows all
+    these guesses at once, and emits the tokens on which they agree. That is a subset construction; it is carried out
+    for an arc when the input first needs it, and starts afresh once there are more than `most_arcs`.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], most_transitions: int = 400_000) -> None:
-        self._ranks, self._most_transitions = ranks, most_transitions
+    def __init__(self, ranks: Mapping[bytes, int], most_arcs: int = 600_000) -> None:
+        self._ranks, self._most_arcs = ranks, most_arcs
         self._lengths = {rank: len(token) for token, rank in ranks.items()}
         self._beginnings = {token[:stop] for token in ranks for stop in range(1, len(token) + 1)}
         self._forget()
@@ -34,19 +37,20 @@ class Transducer:
     def _forget(self) -> None:
         self._pending: list[bytes] = [b""]
         self._states: dict[bytes, int] = {b"": 0}
-        self._arcs: dict[int, tuple[int, Ids]] = {}
-        self._outputs: dict[bytes, Ids] = {b"": ()}
+        self._encodings: dict[bytes, tuple[int, ...]] = {b"": ()}
+        self._arcs: dict[int, int] = {}
+        self._targets, self._outputs, self._output_offsets = array("i"), array("i"), array("i", [0])
 
     @property
     def lookahead(self) -> int:
         """The most bytes that any state built so far holds back."""
         return max(map(len, self._pending))
 
-    def _final_output(self, pending: bytes) -> Ids:
-        """What a state emits if the piece ends: the merges, applied by rank."""
-        if (known := self._outputs.get(pending)) is not None:
+    def _merged(self, data: bytes) -> tuple[int, ...]:
+        """The tokens of a few bytes that stand alone: the merges, applied by rank."""
+        if (known := self._encodings.get(data)) is not None:
             return known
-        ranks, parts = self._ranks, [pending[at : at + 1] for at in range(len(pending))]
+        ranks, parts = self._ranks, [data[at : at + 1] for at in range(len(data))]
         never = float("inf")
         pairs = [ranks.get(left + right, never) for left, right in pairwise(parts)]
         while (best := min(pairs, default=never)) != never:
@@ -55,30 +59,53 @@ class Transducer:
             del pairs[at]
             for near in range(max(at - 1, 0), min(at + 1, len(pairs))):
                 pairs[near] = ranks.get(parts[near] + parts[near + 1], never)
-        return self._outputs.setdefault(pending, tuple([ranks[part] for part in parts]))
-
-    def _build_arc(self, key: int) -> tuple[int, Ids]:
-        """States are numbered in steps of 256, so a state plus a byte is the key of a transition."""
-        read = self._pending[key >> 8] + bytes([key & 255])
-        guesses = [self._final_output(read[:start]) for start in range(len(read)) if read[start:] in self._beginnings]
-        n_certain = sum(self._lengths[rank] for rank in commonprefix(guesses))
-        pending = read[n_certain:]
-        if pending not in self._states:
-            self._states[pending] = len(self._pending) << 8
-            self._pending.append(pending)
-        return self._arcs.setdefault(key, (self._states[pending], self._final_output(read[:n_certain])))
+        return self._encodings.setdefault(data, tuple([ranks[part] for part in parts]))
 
-    def encode(self, piece: bytes) -> list[int]:
-        if piece in self._ranks:
-            return [self._ranks[piece]]
-        if len(self._arcs) > self._most_transitions:
+    def _arc(self, key: int) -> int:
+        """The number of the arc from a state by a symbol, which `key` combines."""
+        if (known := self._arcs.get(key)) is not None:
+            return known
+        state, symbol = divmod(key, _N_SYMBOLS)
+        read = self._pending[state]
+        n_certain = len(read)
+        if symbol != _END:
+            read += bytes([symbol])
+            guesses = [self._merged(read[:start]) for start in range(len(read)) if read[start:] in self._beginnings]
+            n_certain = sum(self._lengths[rank] for rank in commonprefix(guesses))
+        if (pending := read[n_certain:]) not in self._states:
+            self._states[pending] = len(self._pending)
+            self._pending.append(pending)
+        self._targets.append(self._states[pending])
+        self._outputs.extend(self._merged(read[:n_certain]))
+        self._output_offsets.append(len(self._outputs))
+        return self._arcs.setdefault(key, len(self._arcs))
+
+    def _walk(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The arc that each symbol takes. All pieces advance together, until only a few long ones are left."""
+        offsets, path = offsets_of(lengths), np.empty(len(symbols), np.int32)
+        at, stops, states = offsets[:-1], offsets[1:], np.zeros(len(lengths), np.int64)
+        while len(at) >= _LEAST_ABREAST:
+            keys = pa.array(states * _N_SYMBOLS + symbols[at]).dictionary_encode()
+            arcs = np.fromiter(map(self._arc, keys.dictionary.to_numpy().tolist()), np.int32)
+            path[at] = taken = arcs[keys.indices.to_numpy()]
+            goes_on = at + 1 < stops
+            at, stops = at[goes_on] + 1, stops[goes_on]
+            states = np.frombuffer(self._targets, np.int32)[taken[goes_on]].astype(np.int64)
+        for start, stop, state in zip(at.tolist(), stops.tolist(), states.tolist()):
+            for place, symbol in enumerate(symbols[start:stop].tolist(), start):
+                path[place] = arc = self._arc(state * _N_SYMBOLS + symbol)
+                state = self._targets[arc]
+        return path
+
+    def encode(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each piece: what the arcs on its path emit."""
+        if len(self._arcs) > self._most_arcs:
             self._forget()
-        known, state, ids = self._arcs.get, 0, []
-        for byte in piece:
-            state, emitted = known(state + byte) or self._build_arc(state + byte)
-            ids += emitted
-        ids += self._final_output(self._pending[state >> 8])
-        return ids
+        data, lengths = flat_bytes(pieces)
+        path = self._walk(np.insert(data.astype(np.int16), np.cumsum(lengths), _END), lengths + 1)
+        offsets = np.array(self._output_offsets)
+        counts = offsets[path + 1] - offsets[path]
+        return as_lists(np.array(self._outputs)[ranges(offsets[path], counts)], sums(counts, lengths + 1))
 
 
 class Utf8Stream:
@@ -108,8 +135,16 @@ class Utf8Stream:
         return rest.decode(errors="replace")
 
 
+def _joined(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
+    """Join so many consecutive lists at a time."""
+    return as_lists(lists.flatten(), sums(list_lengths(lists), counts))
+
+
 class Codec:
-    """A vocabulary of ranked byte strings, with the pattern that splits a text into the pieces to encode."""
+    """A vocabulary of ranked byte strings, with the pattern that splits a text into the pieces to encode.
+
+    As in all common patterns, a piece must end where a space follows a visible character.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -122,14 +157,25 @@ class Codec:
     def __reduce__(self):
         return Codec, (self._ranks, self._pattern.pattern)
 
+    def _piece_ids(self, pieces: pa.Array) -> pa.ListArray:
+        """A piece that is a token is that token, whether or not merges lead to it."""
+        coded = pieces.dictionary_encode()
+        whole, n_pieces = pc.index_in(coded.dictionary, value_set=self._tokens), len(coded.dictionary)
+        options = pa.concat_arrays([self._transducer.encode(coded.dictionary), as_lists(whole, np.ones(n_pieces, int))])
+        choice = np.arange(n_pieces) + n_pieces * whole.is_valid().to_numpy(zero_copy_only=False)
+        return options.take(choice[coded.indices.to_numpy()])
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. A piece that the texts repeat runs through the transducer once."""
-        pieces = [pa.array(self._pattern.findall(text), pa.large_binary()) for text in texts.to_pylist()]
-        coded = pa.concat_arrays(pieces).dictionary_encode()
-        encoded = list(map(self._transducer.encode, coded.dictionary.to_numpy(zero_copy_only=False)))
-        known = as_lists(np.fromiter(chain.from_iterable(encoded), np.int32), np.fromiter(map(len, encoded), np.int64))
-        ids = known.take(coded.indices)
-        return as_lists(ids.flatten(), sums(list_lengths(ids), np.fromiter(map(len, pieces), np.int64)))
+        """The ids of each text. Texts are cut before their spaces, so that a word which they repeat is read once."""
+        data, lengths = flat_bytes(texts)
+        # No character of two bytes from U+00C0 on is white space.
+        is_visible = ((data[1:-1] > 0x20) & (data[1:-1] < 0x7F)) | ((data[:-2] >= 0xC3) & (data[:-2] < 0xE0))
+        words, owners, _ = cut_texts(data, lengths, np.flatnonzero(is_visible & (data[2:] == 0x20)) + 2)
+        coded = words.dictionary_encode()
+        pieces = list(map(self._pattern.findall, coded.dictionary.to_numpy(zero_copy_only=False)))
+        piece_ids = self._piece_ids(pa.array(list(chain.from_iterable(pieces)), pa.large_binary()))
+        word_ids = _joined(piece_ids, np.fromiter(map(len, pieces), np.int64))
+        return _joined(word_ids.take(coded.indices), np.bincount(owners, minlength=len(texts)))
 
     def _spelled(self, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens))), ids, None)

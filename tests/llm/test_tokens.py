@@ -65,9 +65,10 @@ def test_the_transducer_gives_the_library_s_ids(either_vocabulary, texts):
 
 
 def test_lookahead_stays_bounded_on_long_pieces_and_forgetting_changes_nothing():
-    transducer, library = Transducer(ranks_of(BYTE_VOCABULARY), most_transitions=50), library_encoding()
-    for piece in [*LONG_PIECES, "-" * 5000]:
-        assert transducer.encode(piece.encode()) == library.encode_ordinary(piece)
+    transducer, library = Transducer(ranks_of(BYTE_VOCABULARY), most_arcs=50), library_encoding()
+    for long_piece in [*LONG_PIECES, "-" * 5000]:
+        pieces = [long_piece, *(long_piece[at : 2 * at] for at in range(1, 150))]
+        assert transducer.encode(pa.array(pieces)).to_pylist() == library.encode_ordinary_batch(pieces, num_threads=1)
         assert transducer.lookahead < 300
 
 
