@@ -5,6 +5,7 @@ the union of the sketches, and a paragraph can be found in a book, which sketche
 Sketches are sorted arrays of longs, comparable if they were made with the same `Sketcher`.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -86,6 +87,24 @@ def with_sketches(
     return with_fields(docs, F.struct(sketcher.sketch(F.col(text)).alias(to)))
 
 
+def compare_texts(docs: DataFrame, others: Sequence[str], sketcher: Sketcher = Sketcher()) -> DataFrame:
+    """Compare each row's `text` with the texts in its columns `others`, such as other versions of it.
+
+    Adds the `fingerprint` of the text, and for each other column `<name>_fingerprint`, the resemblance `near_<name>`
+    and the containment `contained_in_<name>`. Rows and nulls are treated as in `with_sketches`.
+    """
+
+    def findings(sketches: Column) -> Column:
+        own, fields = sketches[0], {"fingerprint": as_text(sketches[0])}
+        for index, name in enumerate(others, 1):
+            fields[f"{name}_fingerprint"] = as_text(sketches[index])
+            fields[f"near_{name}"] = resemblance(own, sketches[index])
+            fields[f"contained_in_{name}"] = containment(own, sketches[index])
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    return with_fields(docs, let(F.transform(F.array("text", *others), sketcher.sketch), findings))
+
+
 def corpus_sketch(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFrame:
     """The merged sketch of all documents. It grows with the corpus, so it is a table with one row per `hash`."""
     hashes = docs.select(F.explode(sketcher.sketch(whole_text())).alias("hash"))

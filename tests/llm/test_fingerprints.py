@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from ladderlake.llm.fingerprints import (
     Sketcher,
     as_text,
+    compare_texts,
     containment,
     containment_in_corpus,
     corpus_sketch,
@@ -44,6 +45,14 @@ def test_resemblance_of_equal_short_and_empty_texts(spark):
     assert [len(text) for text in compared(spark, pairs, lambda a, _: as_text(a))] == [16, 16, 16, 0, 0]
 
 
+def test_a_text_is_compared_with_each_of_its_versions(spark):
+    rows = documents_of(spark, [(CHAPTER, CHAPTER, BOOK), (None, "", "a")], "text string, same string, longer string")
+    full, empty = compare_texts(rows, ["same", "longer"]).collect()
+    assert full.fingerprint == full.same_fingerprint != full.longer_fingerprint
+    assert (full.near_same, full.contained_in_longer, full.near_longer) == (1, 1, pytest.approx(1 / 15, abs=0.02))
+    assert (empty.fingerprint, empty.near_same, empty.near_longer) == ("", 1, 0)
+
+
 def test_merged_sketches_equal_the_sketch_of_the_whole(spark):
     wholes = [prose(n_words, n_words).split() for n_words in (6, 7, 9, 12, 800)]
     halves = [(" ".join(words[: len(words) // 2 + 2]), " ".join(words[len(words) // 2 - 2 :])) for words in wholes]
