@@ -7,8 +7,8 @@ from ladderlake.functions.columns import once
 from ladderlake.functions.numbers import exact_difference, parse_measure, parse_number, thousandths
 from ladderlake.operators.aliases import apply_aliases, condense_by_country
 from ladderlake.operators.conform import clean, reject_reason, valid_reports
-from ladderlake.operators.joins import lookup_join, with_all_keys
-from ladderlake.runtime import materialize
+from ladderlake.operators.joins import with_all_keys
+from ladderlake.runtime import fits_broadcast, materialize
 from ladderlake.schema import FACTORS, MEASURES, PANEL_COLUMNS, PANEL_KEY, RANK, SCORE, YEARS
 
 
@@ -58,27 +58,39 @@ def row_accounting(reports: DataFrame, aliases: DataFrame) -> DataFrame:
 def duplicate_keys(reports: DataFrame, aliases: DataFrame) -> DataFrame:
     """The countries with several valid reports in a year, and how far these differ in values and spelling.
 
-    Everything but the versions follows from names, ranks and scores, which are added up before any shuffle. Factors
-    are parsed and compared only for the spellings that turn out to belong to such a country.
+    Each report counts once for its values and once for its spelling, so one grouping finds the different ones of both.
+    Factors are only compared, so they are shuffled as one 64-bit digest.
     """
-    ranges = {f"{end}_{name}": (end, of) for name, of in (("rank", RANK), ("score", SCORE)) for end in ("min", "max")}
-    spelt = reports.selectExpr("*", "country AS spelling")
-    counted = (
-        valid_reports(spelt.drop(*FACTORS))
-        .groupBy(*PANEL_KEY, "spelling")
-        .agg(F.count("*").alias("n_rows"), *(F.expr(f"{end}({of}) AS {name}") for name, (end, of) in ranges.items()))
+    values = (RANK, SCORE, "factors")
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*PANEL_KEY, "spelling", *values).agg(F.sum("n").alias("n"))
+
+    valid = valid_reports(reports.selectExpr("*", "country AS spelling", "1 AS n"))
+    valid = valid.withColumn("factors", F.xxhash64(*(F.nvl(name, F.lit(float("nan"))) for name in FACTORS)))
+    if not fits_broadcast(aliases):
+        # A salt made of the values cannot spread exact copies, so those are counted first.
+        valid = materialize(add_up(valid))
+    twice = f"stack(2, NULL, struct({', '.join(values)}, n), spelling, NULL) AS (spelling, version)"
+    mentions = (
+        apply_aliases(valid, aliases, spread_by=["spelling", *values])
+        .selectExpr(*PANEL_KEY, twice)
+        .select(*PANEL_KEY, "spelling", "version.*")
     )
-    spellings = materialize(apply_aliases(counted, aliases))
-    widest = [F.expr(f"{end}({name}) AS {name}") for name, (end, _) in ranges.items()]
-    counts = [F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_spellings")]
-    repeated = materialize(spellings.groupBy(*PANEL_KEY).agg(*counts, *widest).where("n_rows > 1"))
-    involved = spellings.join(repeated, list(PANEL_KEY), "left_semi").selectExpr("year", "spelling", "country AS name")
-    versions = (
-        valid_reports(lookup_join(spelt, materialize(involved), ["year", "spelling"], [RANK, SCORE]))
-        .groupBy("year", F.col("name").alias("country"))
-        .agg(F.count_distinct(F.struct(RANK, *MEASURES)).alias("n_versions"))
+    return (
+        add_up(mentions)
+        .groupBy(*PANEL_KEY)
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.count(RANK).alias("n_versions"),
+            F.count("spelling").alias("n_spellings"),
+            F.min(RANK).alias("min_rank"),
+            F.max(RANK).alias("max_rank"),
+            F.min(SCORE).alias("min_score"),
+            F.max(SCORE).alias("max_score"),
+        )
+        .where("n_rows > 1")
     )
-    return repeated.join(versions, list(PANEL_KEY)).select(*PANEL_KEY, "n_rows", "n_versions", "n_spellings", *ranges)
 
 
 def value_quality(reports: DataFrame) -> DataFrame:
