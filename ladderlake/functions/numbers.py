@@ -122,10 +122,8 @@ def exact_totals(value: str, weight: str | None = None) -> dict[str, str]:
 
 def mean_from_totals(count: str, total: str, vast: str) -> Column:
     """The mean, to three decimals with halves away from zero, of values with these `exact_totals`."""
-    count, total = f"nullif({count}, 0)", f"coalesce({total}, 0)"
-    rest = f"{total} % {count}"
-    rounded = f"({total} - {rest}) / {count} + BIGINT({rest}) * 2 DIV {count}"
-    return F.expr(f"DOUBLE({rounded}) / 1000 + {vast} / {count} * {_VAST_SCALE}")
+    ordinary = f"round(try_divide(coalesce(DOUBLE({total}), 0), {count})) / 1000"
+    return F.expr(f"{ordinary} + try_divide({vast}, {count}) * {_VAST_SCALE}")
 
 
 def exact_mean(value: str, weight: str | None = None) -> Column:

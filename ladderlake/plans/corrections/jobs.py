@@ -7,8 +7,8 @@ from ladderlake.operators import corrections
 from ladderlake.operators.deliveries import delivered_reports, inspect_files
 from ladderlake.operators.marts import means_from_totals
 from ladderlake.operators.panel import build_panel
-from ladderlake.plans.gold.jobs import rebuild_marts, refresh_small_marts
-from ladderlake.plans.silver.jobs import last_changes, record_changes, waiting_changes
+from ladderlake.plans.gold.jobs import MARTS, rebuild_marts, refresh_small_marts
+from ladderlake.plans.silver.jobs import PRECEDENCE, last_changes, record_changes, waiting_changes
 from ladderlake.plans.tables import PANEL, PANEL_CHANGES, PANEL_TOTALS, RANKINGS, REFRESH_REPORT
 from ladderlake.runtime import small_frame, staged
 from ladderlake.schema import MEASURES, PANEL_KEY, SCORE, YEARS, file_name
@@ -49,9 +49,14 @@ def merge_deliveries(lake: Lakehouse, deliveries: DataFrame, aliases: DataFrame)
     """Upsert the valid rows of the accepted files into the stored panel and its marts; the newest file wins.
 
     Every stored row remembers the arrival of its file, so deliveries may be merged in any order and any grouping.
+    Where there are no marts to follow them, the changes need no table of their own.
     """
-    _record_deliveries(lake, deliveries, aliases)
-    settle_changes(lake)
+    if any(map(lake.exists, (PANEL_CHANGES, *MARTS))):
+        _record_deliveries(lake, deliveries, aliases)
+        settle_changes(lake)
+    else:
+        with staged(lake.spark, delivered_corrections(deliveries, aliases)) as rows:
+            lake.merge(PANEL, rows, PANEL_KEY, PRECEDENCE)
 
 
 def merge_and_refresh(lake: Lakehouse, deliveries: DataFrame, aliases: DataFrame) -> DataFrame:
