@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.functions.columns import once
-from ladderlake.llm.corpus import KEY, WORD, keyed, let, spare_name, whole_text, with_findings
+from ladderlake.llm.corpus import KEY, WORD, growing, keyed, let, spare_name, whole_text, with_findings
 from ladderlake.llm.steps import Store, with_group_summary, workspace
 from ladderlake.runtime import materialize
 
@@ -76,7 +76,7 @@ def _near_repeats(store: Store, texts: DataFrame, firsts: DataFrame) -> DataFram
     halves = _shared(firsts.selectExpr(*_PLACE, f"stack({len(_HALVES)}, {cases}) AS (key, short, side)"))
     wanted = store(halves.groupBy(*KEY).agg(F.collect_list(F.struct("line_no", "short", "side")).alias("wanted")))
     suspects = (
-        texts.join(wanted, list(KEY))
+        texts.join(growing(wanted), list(KEY))
         .select(*KEY, "wanted", once(F.split("text", "\n")).alias("lines"))
         .selectExpr(*KEY, "inline(transform(wanted, w -> struct(w AS half, lines[w.line_no] AS line)))")
         .select(*KEY, "half.*", "line")
