@@ -123,7 +123,7 @@ class ToxicityModel:
 def fit(
     labels: np.ndarray, document: np.ndarray, place: np.ndarray, cue: np.ndarray, penalty: float, n_steps: int
 ) -> tuple[np.ndarray, float]:
-    """The weights and the leak that make `labels` likeliest, less `penalty` per unit of weight.
+    """The weights and the leak that make `labels` likeliest, under a ridge of strength `penalty`.
 
     The three arrays in the middle list, in order, which document has which cue in the sentence at which place.
     Weights follow Adam (Kingma and Ba, 2015), and are kept from falling below 0.
@@ -137,7 +137,7 @@ def fit(
         hazards = leak + np.bincount(owner, _hazard(evidence), len(labels))
         chances = -np.expm1(-hazards)
         pull = (1 - labels / chances)[owner] / (1 + np.exp(-_BIAS - evidence))
-        gradient = np.bincount(cue, pull[sentence], len(weights)) + penalty
+        gradient = np.bincount(cue, pull[sentence], len(weights)) + penalty * weights
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.99 * scale + 0.01 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-9)
         weights = np.maximum(weights - 0.3 * (1 - step / (n_steps + 1)) * direction, 0)

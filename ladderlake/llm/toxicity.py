@@ -25,15 +25,16 @@ _SCORED = "score double, offending array<struct<start: int, score: double, sente
 class Training:
     """The model is fitted on a sample of at most `max_documents` labelled ids and `max_bytes` of their text.
 
-    Spark picks the `max_cues` cues that most favour toxic documents, among those in at least `min_documents` of them.
-    Only where these occur in the sample is collected. Each unit of weight costs `penalty` in log-likelihood.
+    Spark picks the `max_cues` cues that most favour toxic documents, by a log-likelihood ratio of `min_surprise` or
+    more. Only where these occur in the sample is collected. `penalty` is the strength of a ridge on the weights, which
+    shares the blame among a document's cues instead of leaving it to one that may be there by chance.
     """
 
     max_documents: int = 20_000
     max_bytes: int = 128 * 1024**2
     max_cues: int = 2000
-    min_documents: int = 2
-    penalty: float = 0.5
+    min_surprise: float = 6.0
+    penalty: float = 0.05
     n_steps: int = 300
 
 
@@ -58,7 +59,7 @@ def _telling_cues(sample: DataFrame, settings: Training) -> list[str]:
     n_all, n_toxic = F.col("n_all"), F.col("n_toxic")
     outcomes = [(n_toxic, rate), (n_all - n_toxic, 1 - rate)]
     surprise = sum(F.zeroifnull(seen * F.log(seen / (n_all * chance))) for seen, chance in outcomes)
-    likely = counts.where((n_toxic >= settings.min_documents) & (n_toxic > n_all * rate))
+    likely = counts.where((surprise >= settings.min_surprise) & (n_toxic > n_all * rate))
     best = likely.orderBy(surprise.desc(), "cue").limit(settings.max_cues).collect()
     # A stem that occurs only where a longer cue does would spread that one's weight over words never seen.
     needless = {(cue[:length], *seen) for cue, *seen in best for length in noisy_or.STEM_LENGTHS if length < len(cue)}
