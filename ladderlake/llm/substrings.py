@@ -10,7 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.llm.corpus import KEY, KEY_SCHEMA, keyed, whole_text, with_findings
+from ladderlake.llm.corpus import KEY, KEY_SCHEMA, growing, keyed, whole_text, with_findings
 from ladderlake.llm.kernels import extension
 from ladderlake.llm.kernels.spans import SPANS_TYPE
 from ladderlake.llm.steps import in_groups, split_crowded, with_group_summary, workspace
@@ -32,24 +32,25 @@ def _repeated_ranges(texts: DataFrame, window: int, gram: int, task_rows: int) -
         seeds = store(run(extension.document_seeds, texts, f"{KEY_SCHEMA}, seed long"))
         shared = with_group_summary(seeds, "seed", KEY, "n_documents > 1", n_documents=F.count("*"))
         wanted = store(shared.groupBy(*KEY).agg(F.collect_set("seed").alias("seeds")))
-        undecided, repeats = store(run(extension.occurrences, texts.join(wanted, list(KEY)))), []
+        undecided, ready, repeats = store(run(extension.occurrences, texts.join(growing(wanted), list(KEY)))), [], []
         # Each turn lengthens the seeds, so there are at most as many turns as a window has words.
         while True:
             few, many = split_crowded(store, undecided, "seed", KEY, task_rows)
-            repeats.append(run(extension.extend_fully, in_groups(few, "seed")))
+            ready.append(few)
             if many is None:
                 break
             paired = with_group_summary(many, "seed", KEY, earliest=F.min(F.struct("id", "lead", "text")))
             extended = store(run(extension.extend_once, paired))
             repeats.append(extended.where("is_repeat"))
             undecided = extended.where("NOT is_repeat")
+        repeats.append(run(extension.extend_fully, in_groups(reduce(DataFrame.unionByName, ready), "seed")))
         ranges = f"transform(positions, at -> struct(at + first AS start, at + last + {window} AS stop))"
         found = reduce(DataFrame.unionByName, repeats).groupBy(*KEY)
         return materialize(found.agg(F.flatten(F.collect_set(F.expr(ranges))).alias("ranges")))
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 50, anchor_words: int | None = None, task_rows: int = 4096
+    docs: DataFrame, min_words: int = 50, anchor_words: int | None = None, task_rows: int = 1024
 ) -> DataFrame:
     """Remove every word within `min_words` consecutive words that a document with a smaller `doc_id` has too.
 
