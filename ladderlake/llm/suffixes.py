@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.llm.corpus import KEY, KEY_SCHEMA, keyed, whole_text, with_findings
+from ladderlake.llm.corpus import KEY, KEY_SCHEMA, growing, keyed, whole_text, with_findings
 from ladderlake.llm.kernels import radix
 from ladderlake.llm.kernels.spans import SPANS_TYPE
 from ladderlake.llm.steps import in_groups, split_crowded, workspace
@@ -59,7 +59,7 @@ def _unique_suffixes(texts: DataFrame, depth: int, task_rows: int) -> DataFrame:
         census = partial(radix.bucket_census, depth=depth, gram=first_gram)
         buckets = _added_up(texts.mapInArrow(census, f"{_RANGE}, bucket long, copies long"), "bucket")
         alone = store(_per_document(buckets.where("copies = 1")))
-        rest, ready = dealt(radix.deal_documents, texts.join(alone, list(KEY), "left"), first_gram), []
+        rest, ready = dealt(radix.deal_documents, texts.join(growing(alone), list(KEY), "left"), first_gram), []
         for gram in longer_grams:
             few, many = split_crowded(store, rest, "bucket", ["text"], task_rows)
             if many is None:
@@ -72,7 +72,7 @@ def _unique_suffixes(texts: DataFrame, depth: int, task_rows: int) -> DataFrame:
         return materialize(both.agg(F.flatten(F.collect_list("unique")).alias("unique")))
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, task_rows: int = 4096) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, task_rows: int = 1024) -> DataFrame:
     """Remove every byte within `min_bytes` consecutive UTF-8 bytes that also start anywhere else in the corpus.
 
     Adds `kept_bytes`, `repeats` (the maximal removed ranges of bytes, counted from 0, `stop` excluded), `n_bytes` and
