@@ -1,6 +1,5 @@
 """Counting byte-pair tokens by merging many pre-tokens at once, as one ragged array of symbols."""
 
-import unicodedata
 from collections.abc import Sequence
 
 import numpy as np
@@ -9,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from ladderlake.llm.kernels.characters import composed_lower_case, pieces_of
 from ladderlake.llm.kernels.ragged import flat_bytes, offsets_of, run_starts, slices, split_words, sums
 
 _NO_MERGE = np.iinfo(np.int32).max
@@ -89,9 +89,7 @@ class TokenCounter:
 
     def _word_counts(self, words: Sequence[str]) -> np.ndarray:
         """Normalizing and splitting never reach across white space, so all words go through them as one text."""
-        lines = unicodedata.normalize("NFC", "\n".join(["", *words, ""]))
-        # Letters are lowered one by one, without the Greek rule for the end of a word.
-        pieces = self._pieces_and_breaks.findall(lines.replace("Σ", "σ").lower())
+        [pieces] = pieces_of([composed_lower_case("\n".join(["", *words, ""]))], self._pieces_and_breaks)
         coded = pa.array(pieces, pa.large_string()).dictionary_encode()
         codes = coded.indices.to_numpy()
         breaks = np.flatnonzero(codes == codes[0])

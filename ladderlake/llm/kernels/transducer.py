@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from ladderlake.llm.kernels.characters import pieces_of
 from ladderlake.llm.kernels.ragged import as_lists, cut_texts, flat_bytes, list_lengths, offsets_of, ranges, sums
 
 # The transducer's alphabet is the 256 bytes and the end of a piece.
@@ -172,7 +173,7 @@ class Codec:
         is_visible = ((data[1:-1] > 0x20) & (data[1:-1] < 0x7F)) | ((data[:-2] >= 0xC3) & (data[:-2] < 0xE0))
         words, owners, _ = cut_texts(data, lengths, np.flatnonzero(is_visible & (data[2:] == 0x20)) + 2)
         coded = words.dictionary_encode()
-        pieces = list(map(self._pattern.findall, coded.dictionary.to_numpy(zero_copy_only=False)))
+        pieces = pieces_of(coded.dictionary.to_numpy(zero_copy_only=False), self._pattern)
         piece_ids = self._piece_ids(pa.array(list(chain.from_iterable(pieces)), pa.large_binary()))
         word_ids = _joined(piece_ids, np.fromiter(map(len, pieces), np.int64))
         return _joined(word_ids.take(coded.indices), np.bincount(owners, minlength=len(texts)))

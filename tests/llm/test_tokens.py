@@ -102,6 +102,12 @@ def test_array_merging_gives_the_library_s_counts(counter, library_count, texts)
     assert counter.count(pa.array(texts)).tolist() == list(map(library_count, texts))
 
 
+def test_characters_that_unicode_versions_class_differently(codec, counter, library_count):
+    texts = [f"the{new}'s 1{new}2 {new}. e{new}\u0301" for new in "\u088f\ua7cb\ua7dc\u1df9\U00011de0\U000323b0"]
+    assert codec.encode(pa.array(texts)).to_pylist() == library_encoding().encode_ordinary_batch(texts, num_threads=1)
+    assert counter.count(pa.array(texts)).tolist() == list(map(library_count, texts))
+
+
 def test_counts_of_odd_rows_and_long_pieces(spark, counter, library_count):
     rows = [*odd_rows(), *enumerate(LONG_PIECES)]
     result = count_tokens(with_clashes(documents_of(spark, rows), "n_tokens"), counter).collect()
