@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ladderlake.llm.corpus import KEY, WORD, key_columns, keyed, spare_name
 from ladderlake.operators.joins import lookup_join
-from ladderlake.operators.sequences import with_running_total
+from ladderlake.operators.sequences import BLOCK, in_blocks, with_running_total
 from ladderlake.runtime import materialize, shuffle_width
 
 _DOCUMENT = (*KEY, "queue")
@@ -65,9 +65,11 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def cyclic_schedules(sizes: DataFrame, cycle: list[list[float]]) -> DataFrame:
     """Give the sources, in code point order with null last, the schedules of `cycle` in turn."""
-    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    sources = sizes.selectExpr("0 AS corpus", "source IS NULL AS is_last", "queue", "source").distinct()
+    group, order = ["corpus"], ["is_last", "queue"]
+    ranked = with_running_total(in_blocks(sources, group, order).withColumnRenamed(BLOCK, "part"), group, order, "part")
     schedules = F.array(*(F.array(*(F.lit(float(weight)) for weight in weights)) for weights in cycle))
-    return sizes.select("source").distinct().select("source", schedules[turn % len(cycle)].alias("weights"))
+    return ranked.select("source", schedules[F.col("before") % len(cycle)].alias("weights"))
 
 
 def _integrated(schedules: DataFrame) -> DataFrame:
@@ -88,18 +90,21 @@ def _integrated(schedules: DataFrame) -> DataFrame:
 def _with_targets(sources: DataFrame, volume: float, max_epochs: float) -> DataFrame:
     """Share the budget by weight, stop each source at its cap, and share the excess among the others.
 
-    Sources reach their caps in the order of size per weight. Assuming that all before a source are capped gives a
-    number of words per unit of weight that is never too high, and right for one source; so the highest one holds.
+    Each pass over the stored `sources` leaves out those that the last `rate` of words per unit of weight has capped,
+    which raises the rate. Weights are added as decimals, so that their order cannot change the sum.
     """
-    order = Window.orderBy(F.try_divide("source_size", "weight").asc_nulls_last(), "queue")
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    budget = volume * F.sum("source_size").over(everything)
-    left = budget - max_epochs * F.zeroifnull(F.sum("source_size").over(earlier))
-    sharing = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(earlier))
-    rates = sources.withColumn("rate", F.when(F.col("weight") > 0, F.try_divide(left, sharing)))
-    share = F.zeroifnull(F.col("weight") * F.max("rate").over(everything))
-    return rates.withColumn("target", F.least(share, F.col("source_size") * float(max_epochs))).drop("rate")
+    cap, rate = F.col("source_size") * float(max_epochs), 0.0
+    while True:
+        share = F.col("weight") * rate
+        n_words, n_capped_words, open_weight = sources.agg(
+            F.sum("source_size"),
+            F.sum(F.when(share >= cap, F.col("source_size")).otherwise(0)),
+            F.sum(F.when(share < cap, F.col("weight")).cast("decimal(38, 18)")).cast("double"),
+        ).first()
+        raised = (volume * n_words - max_epochs * n_capped_words) / open_weight if open_weight else rate
+        if raised <= rate:
+            return sources.withColumn("target", F.least(share, cap))
+        rate = raised
 
 
 def _with_positions(draws: DataFrame) -> DataFrame:
@@ -121,13 +126,13 @@ def plan_mix(
     No source is asked for more than `max_epochs` times its size. Documents are taken whole, so a source misses its
     target by at most half a document; it uses all of them once before it repeats any. Documents without words, and
     sources without a schedule or weight, are never taken. The plan depends on the rows and on `seed` alone.
-    Only the table of sources, with one row each, passes through a single task.
+    There may be as many sources as documents: no task has to see them all.
     """
     if volume < 0 or max_epochs <= 0:
         raise ValueError("volume must not be negative, and max_epochs must be positive")
     totals = sizes.groupBy("queue").agg(F.sum("size").alias("source_size"))
     weighted = totals.join(_integrated(schedules), "queue", "left").fillna({"weight": 0.0})
-    sources = materialize(_with_targets(weighted, volume, max_epochs))
+    sources = _with_targets(materialize(weighted), volume, max_epochs)
 
     epochs = F.explode(F.sequence(F.lit(0), F.lit(math.ceil(max_epochs) - 1)))
     tickets = sizes.where("size > 0").select(*_DOCUMENT, "size", epochs.alias("epoch"))

@@ -27,6 +27,18 @@ def test_targets_stop_at_their_caps_and_the_excess_is_shared_again(spark):
         assert max(row.taken for row in own) - min(row.taken for row in own) <= 10
 
 
+def test_many_sources_take_turns_and_share_the_excess_across_tasks(spark, large_table_plans):
+    sizes = {**{f"host{n:03}": 1 + n * n % 97 for n in range(300)}, "é": 40, None: 7}
+    weights, targets = {source: [3, 1, 2][turn % 3] for turn, source in enumerate(sizes)}, {}
+    left, sharing = 1.5 * sum(sizes.values()), sum(weights.values())
+    for source in sorted(sizes, key=lambda source: sizes[source] / weights[source]):
+        targets[source] = min(left * weights[source] / sharing, 2 * sizes[source])
+        left, sharing = left - targets[source], sharing - weights[source]
+    rows = [(n, prose(n, size), source) for n, (source, size) in enumerate(sizes.items())]
+    usage = standard_mix(documents_of(spark, rows, SCHEMA)).usage().collect()
+    assert {row.source: row.target for row in usage} == pytest.approx(targets)
+
+
 def test_positions_follow_the_integral_of_each_schedule(spark):
     rows = corpus({"flat": 400, "rising": 400, "late": 400, "off": 5, "unlisted": 5})
     sizes = measure(documents_of(spark, rows, SCHEMA))
