@@ -20,7 +20,6 @@ _SHARD = "shard_of_"
 _RUN_PROPERTY = "ladderlake.run"
 # What a batch write and a stream leave beside the files that they have committed.
 _COMMIT_MARKS = ("_SUCCESS", "_spark_metadata")
-_WITHOUT_COMMIT_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class ForeignTableError(RuntimeError):
@@ -168,11 +167,11 @@ class Lakehouse:
     def write(self, table: Table, rows: DataFrame, run: str | None = None) -> DataFrame:
         """Replace a table, schema included, and return it. `rows` may be computed from the table itself.
 
-        The catalog lists a table only once all its rows are written. Until then, an earlier version stays as it is.
+        An earlier version stays as it is until all rows are computed. The catalog lists only a complete table.
         """
         layout = _Layout(table, self.shards if table.shard_by else 1)
         if self._is_listed(table) or self.location(table).exists():
-            self._write_beside_and_swap(layout, layout.gather(rows))
+            self._compute_then_overwrite(layout, rows)
         else:
             layout.writer(layout.gather(rows)).saveAsTable(self.full_name(table), path=self.location(table).uri)
         self.describe(table, run)
@@ -252,27 +251,22 @@ class Lakehouse:
             raise ForeignTableError(f"{name} lies in {listed}, not in {own}; give each lakehouse its own namespaces")
         return True
 
-    def _write_beside_and_swap(self, layout: _Layout, gathered: DataFrame) -> None:
-        """If the swap itself is interrupted, the table counts as unwritten, and no new file is removed."""
+    def _compute_then_overwrite(self, layout: _Layout, rows: DataFrame) -> None:
+        """Store `rows` beside the table, and overwrite it with a plain copy. If that fails, the stored rows stay."""
         name, location = self.full_name(layout.table), self.location(layout.table)
         beside = WorkFolder(self.folder / layout.table.layer, f"next_{layout.table.name}")
         try:
-            layout.writer(gathered).save(beside.uri)
+            rows.write.parquet(beside.uri)
         except BaseException:
             beside.remove()
             raise
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        # Spark's overwrite makes room. Being partitioned and without rows, it leaves no file of its own.
-        nothing = small_frame(self.spark, [], "value int, part int").write.partitionBy("part")
-        nothing.save(location.uri, "parquet", "overwrite", partitionOverwriteMode="static", **_WITHOUT_COMMIT_MARK)
-        for entry in sorted(beside.entries(), key=lambda entry: entry.name in _COMMIT_MARKS):
-            entry.move_to(location / entry.name)
+        writer = layout.writer(layout.gather(self.spark.read.schema(rows.schema).parquet(beside.uri)))
+        try:
+            writer.saveAsTable(name, mode="overwrite", path=location.uri, partitionOverwriteMode="static")
+        except BaseException as error:
+            error.add_note(f"All new rows of {name} are kept in {beside.uri}")
+            raise
         beside.remove()
-        partitions = f"PARTITIONED BY ({', '.join(layout.columns)})" if layout.columns else ""
-        columns = gathered.schema.toNullable().toDDL()
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitions} LOCATION {_sql_text(location.uri)}")
-        if layout.columns:
-            self.spark.catalog.recoverPartitions(name)
 
     def _stored(self, table: Table) -> DataFrame:
         if not self.exists(table):

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ladderlake.operators.merging import net_changes, with_net_changes
@@ -52,6 +53,17 @@ def test_a_failed_rebuild_leaves_the_old_rows_and_no_other_files(spark, lake):
     assert stored_files(lake.root) == before
 
 
+def test_a_failed_overwrite_keeps_the_computed_rows_and_says_where(spark, lake, monkeypatch):
+    def lose_the_storage(*arguments, **options):
+        raise OSError("lost")
+
+    lake.write(SCORES, scores(spark, ROWS[:1]))
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", lose_the_storage)
+    with pytest.raises(OSError, match="lost") as failure:
+        lake.write(SCORES, scores(spark, ROWS))
+    assert rows_of(spark.read.parquet(failure.value.__notes__[0].partition("kept in ")[2])) == ROWS
+
+
 def test_a_table_can_be_replaced_by_rows_computed_from_it(spark, lake):
     lake.write(SCORES, scores(spark, ROWS))
     assert rows_of(lake.write(SCORES, lake.read(SCORES).where("year = 2015"))) == ROWS[::2]
