@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from ladderlake.functions.columns import once
 from ladderlake.functions.numbers import exact_mean
-from ladderlake.operators.joins import lookup_join
+from ladderlake.operators.joins import frequent_keys, lookup_join, possible_matches, split_join
 from ladderlake.operators.marts import TOP_RANK
 from ladderlake.operators.mentions import with_mentions
 from ladderlake.operators.regions import UNKNOWN_REGION
 from ladderlake.operators.wording import read_claims
-from ladderlake.runtime import materialize
+from ladderlake.runtime import in_parallel, materialize
 from ladderlake.schema import FACTORS, LAST_YEAR, MEASURES, RANK, SCORE
 
 # What the vague words of a claim are taken to mean.
@@ -164,24 +164,36 @@ def _readings(insights: DataFrame, panel: DataFrame) -> DataFrame:
     kind = f"CASE {negatable} WHEN <negation> OR <bound> THEN NULL {' '.join(others)} END"
     known = F.when(F.col("claim").isNotNull() & (F.col("n_unknown") == 0), F.col("names"))
     return (
-        materialize(read_claims(with_mentions(insights, _KEY, "insight", panel)))
+        materialize(read_claims(with_mentions(insights, _KEY, "insight", panel)).drop("masked"))
         .withColumn("subject", _with_cues(_SUBJECT))
         .withColumn("claim", once(_with_cues(kind)))
         .withColumns({"country": F.get(known, 0), "other_country": F.get(known, 1)})
     )
 
 
-def _histories(panel: DataFrame, readings: DataFrame) -> DataFrame:
-    """For each country that a claim names: its rows by year, each with its region's best value of every factor."""
-    named = readings.selectExpr("explode(array(country, other_country)) AS country").distinct()
+def _regional_best(panel: DataFrame) -> DataFrame:
+    """The best value of every factor in each known region and year."""
     regions = panel.where(F.col("region") != UNKNOWN_REGION).groupBy("region", "year")
-    best = regions.agg(F.array(*map(F.max, FACTORS)).alias("regional_best"))
+    return regions.agg(F.array(*map(F.max, FACTORS)).alias("regional_best"))
+
+
+def _with_histories(readings: DataFrame, panel: DataFrame) -> DataFrame:
+    """Add for each country that a claim names its rows by year, each with its region's best value of every factor."""
+    best = materialize(_regional_best(panel))
     row = f"struct(year, {RANK} AS rank, {SCORE} AS score, array({', '.join(FACTORS)}) AS factors, regional_best)"
-    return (
-        lookup_join(panel.join(named, "country", "left_semi"), best, ["region", "year"], ["country"], "left")
-        .groupBy("country")
-        .agg(F.expr(f"map_from_entries(sort_array(collect_list(struct(year, {row})))) AS history"))
-    )
+
+    def lookup_for(name: str) -> tuple[DataFrame, DataFrame]:
+        named = possible_matches(panel.withColumnRenamed("country", name), readings, name)
+        countries = lookup_join(named, best, ["region", "year"], [name], "left").groupBy(name)
+        return countries.agg(F.expr(f"sort_array(collect_list({row})) AS {name}_rows")), frequent_keys(readings, name)
+
+    # Fewer claims have a second country, so in this order fewer histories are carried through the next join.
+    histories = {"other_country": "other_history", "country": "history"}
+    joined = readings
+    for name, (lookup, frequent) in zip(histories, in_parallel(panel.sparkSession, lookup_for, histories)):
+        joined = split_join(joined, lookup, name, frequent, "left")
+    by_year = (f"map_from_arrays({name}_rows.year, {name}_rows) AS {history}" for name, history in histories.items())
+    return joined.selectExpr(*readings.columns, *by_year)
 
 
 def _panel_facts(panel: DataFrame) -> dict[str, Column]:
@@ -211,10 +223,7 @@ def check_insights(insights: DataFrame, regional_panel: DataFrame) -> DataFrame:
     Insights are told apart by `response_id` and `rank`.
     """
     panel = materialize(regional_panel)
-    evidence = readings = _readings(insights, panel)
-    histories = materialize(_histories(panel, readings))
-    for name, history in (("country", "history"), ("other_country", "other_history")):
-        evidence = lookup_join(evidence, histories.toDF(name, history), [name], _KEY, "left")
+    evidence = _with_histories(_readings(insights, panel), panel)
     verdict = """
         CASE WHEN claim IS NULL THEN 'not_checked'
              WHEN n_unknown > 0 THEN 'unknown_country'

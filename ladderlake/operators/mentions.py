@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.operators.joins import lookup_join
+from ladderlake.operators.joins import frequent_keys, split_join
 from ladderlake.runtime import in_parallel, materialize
 
 MASK = "@"
@@ -24,19 +24,23 @@ def with_mentions(texts: DataFrame, key: Sequence[str], text: str, countries: Da
     apart. A run of tokens is tried only if some name starts with its first token and has its length.
     """
     named = countries.where(r"country RLIKE r'\p{L}'").select("country").distinct()
-    tokenized = texts.withColumn("tokens", F.expr(_tokens(text)))
-    names, tokenized = in_parallel(texts.sparkSession, materialize, [named, tokenized])
+    names, texts = in_parallel(texts.sparkSession, materialize, [named, texts])
+    # Tokens take several times the room of their text, so they are cut anew after each shuffle.
+    tokens = F.expr(_tokens(text))
     spelt = names.selectExpr(f"{_tokens('country')} AS tokens").selectExpr("tokens[0] AS token", "size(tokens) AS n")
-    lengths = materialize(spelt.groupBy("token").agg(F.collect_set("n").alias("lengths")))
+    lengths = spelt.groupBy("token").agg(F.collect_set("n").alias("lengths"))
 
-    words = tokenized.selectExpr(*key, "posexplode(tokens) AS (start, token)").where("token != ' '")
-    openings = lookup_join(words, lengths, ["token"], key).selectExpr(*key, "start", "explode(lengths) AS n")
+    words = texts.select(*key, F.posexplode(tokens).alias("start", "token")).where("token != ' '")
+    openings = split_join(words, lengths, "token", frequent_keys(words, "token"))
+    openings = openings.selectExpr(*key, "start", "explode(lengths) AS n")
     spelling = "array_join(slice(tokens, run.start + 1, run.n), '') AS country"
     tried = openings.groupBy(*key).agg(F.expr("collect_list(struct(start, n)) AS runs"))
-    runs = tokenized.join(tried, list(key)).selectExpr(
-        *key, f"inline(transform(runs, run -> struct(run.start, run.start + run.n AS stop, {spelling})))"
+    runs = materialize(
+        texts.join(tried, list(key))
+        .withColumn("tokens", tokens)
+        .selectExpr(*key, f"inline(transform(runs, run -> struct(run.start, run.start + run.n AS stop, {spelling})))")
     )
-    found = lookup_join(runs, names, ["country"], key).groupBy(*key)
+    found = split_join(runs, names, "country", frequent_keys(runs, "country")).groupBy(*key)
     found = found.agg(F.expr("sort_array(collect_list(struct(start, -stop AS rank, stop, country))) AS found"))
 
     apart = """aggregate(found, slice(found, 1, 0), (taken, next) ->
@@ -46,6 +50,7 @@ def with_mentions(texts: DataFrame, key: Sequence[str], text: str, countries: Da
         WHEN token = '{MASK}' OR exists(found, name -> at > name.start AND at < name.stop) THEN ''
         ELSE token END)"""
     return (
-        tokenized.join(found.withColumn("found", F.expr(apart)), list(key), "left")
+        texts.join(found.withColumn("found", F.expr(apart)), list(key), "left")
+        .withColumn("tokens", tokens)
         .selectExpr(*texts.columns, "coalesce(found.country, array()) AS names", f"array_join({masked}, '') AS masked")
     )

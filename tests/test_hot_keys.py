@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ladderlake.operators.corrections import version_history
 from ladderlake.operators.deliveries import delivered_reports
-from ladderlake.operators.joins import lookup_join
+from ladderlake.operators.joins import frequent_keys, lookup_join, possible_matches, split_join
 from ladderlake.operators.sequences import first_rows, in_blocks, with_neighbours, with_running_total
 from ladderlake.plans.loading import load_files, load_standings
 from ladderlake.runtime import small_frame
@@ -44,6 +44,30 @@ def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark, skewed, large_table_pl
     assert largest_task_share(lookup_join(skewed, lookup, ["key"], ["step"])) < 0.3
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_split_join_equals_the_plain_join_and_leaves_hot_keys_spread(spark, skewed, large_table_plans, how):
+    entries = [("hot", 1), ("hot", 2), ("7", 3), ("7", 4), ("unused", 5), (None, 6)]
+    lookup = small_frame(spark, entries, "key string, found int")
+    rows = skewed.withColumn("key", F.expr("CASE WHEN step < 20 THEN STRING(step) WHEN step < 400 THEN key END"))
+    joined = split_join(rows, lookup, "key", frequent_keys(rows, "key"), how)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+    assert largest_task_share(joined) < 0.45
+
+
+def test_repeated_keys_beyond_the_frequent_ones_are_joined_too(spark, large_table_plans):
+    rows, lookup = spark.range(12_000).selectExpr("id DIV 2 AS key"), spark.range(6_000).toDF("key")
+    frequent = frequent_keys(rows, "key")
+    assert frequent.count() < 6_000
+    assert rows_of(split_join(rows, lookup, "key", frequent)) == rows_of(rows)
+
+
+def test_possible_matches_hold_every_wanted_key_and_few_others(spark):
+    rows = spark.range(200_000)
+    kept = possible_matches(rows, rows.where("id % 4 = 0"), "id")
+    n_wanted, n_others = kept.selectExpr("count_if(id % 4 = 0)", "count_if(id % 4 != 0)").first()
+    assert n_wanted == 50_000 and n_others < 1_000
+
+
 def test_running_totals_equal_those_of_a_loop(skewed, either_plans):
     expected = []
     for group in GROUPS:
