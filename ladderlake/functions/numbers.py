@@ -90,8 +90,8 @@ def lossless_type(text: str) -> Column:
     """Like `narrowest_type`, but a number stays text if as a double it would give another rank or measure."""
     rewritten = f"STRING(try_cast({text} AS DOUBLE))"
     same_rank, same_measure = (read(text).eqNullSafe(read(rewritten)) for read in (parse_rank, parse_measure))
-    # A double holds any 15 digits.
-    is_safe = (F.octet_length(text) <= 15) | (same_rank & same_measure)
+    # A double holds any 15 digits. Behind an OR, Spark would compute the parts that the tests share for every value.
+    is_safe = F.when(F.octet_length(text) > 15, same_rank & same_measure).otherwise(True)
     return F.when(is_safe, narrowest_type(text)).otherwise(VALUE_TYPES.index("string"))
 
 

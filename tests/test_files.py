@@ -12,7 +12,7 @@ from ladderlake.operators.deliveries import delivered_reports, inspect_files
 from ladderlake.plans.medallion.jobs import load_bronze
 from ladderlake.plans.tables import RAW
 from ladderlake.runtime import small_frame
-from ladderlake.sources.csv_folder import read_csv, with_safe_names
+from ladderlake.sources.csv_folder import read_csv, with_inferred_types, with_safe_names
 from ladderlake.sources.filesystem import SharedPath
 from ladderlake.sources.landing import LandingFolder
 from tests.support import day, deliveries_of, delivery, rows_of
@@ -144,6 +144,37 @@ def test_inferred_types_never_change_how_a_value_reads(spark, tmp_path):
     ]
 
 
+def test_inference_does_not_read_on_in_a_column_that_is_known_to_be_text(spark):
+    table = spark.range(50_000).selectExpr(
+        "STRING(raise_error('a name was read')) AS country",
+        "CASE WHEN id = 3 THEN 'N/A' WHEN id < 40000 THEN '1' ELSE raise_error('read on') END AS score",
+        "STRING(id) AS rank",
+    )
+    assert with_inferred_types(table).dtypes == [("country", "string"), ("score", "string"), ("rank", "int")]
+
+
+def test_inference_makes_no_full_pass_over_a_table_of_texts(spark):
+    table = spark.range(50_000).where("assert_true(id < 40000, 'read on') IS NULL").selectExpr("'N/A' AS score")
+    assert with_inferred_types(table).dtypes == [("score", "string")]
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("n_repeats", [2, 9_999, 10_000])
+def test_the_last_row_of_a_file_still_decides_its_types(spark, tmp_path, n_repeats, multi_line):
+    # The odd values are made up for the test.
+    lines = ["Country,a,b,c,d,e,f,g", *[",1,1,1,1,,,x"] * n_repeats, "7,,3000000000,1.5,N/A,4,,5"]
+    (tmp_path / "2015.csv").write_text("\n".join(lines))
+    table = read_csv(spark, str(tmp_path), infer_types=True, multi_line=multi_line)
+    assert [kind for _, kind in table.dtypes] == "string int bigint double string int string string".split()
+    repeated = [(None, 1, 1, 1.0, "1", None, None, "x")] * n_repeats
+    assert rows_of(table) == [("7", None, 3000000000, 1.5, "N/A", 4, None, "5"), *repeated]
+
+
+def test_a_file_without_rows_keeps_text_columns(spark, tmp_path):
+    (tmp_path / "2015.csv").write_text("Country,Score\n")
+    assert read_csv(spark, str(tmp_path), infer_types=True).dtypes == [("Country", "string"), ("Score", "string")]
+
+
 def test_line_breaks_within_fields_are_read_on_request(spark, tmp_path):
     (tmp_path / "2015.csv").write_text('Country,Rank\n"North\nLand",1\n')
     assert rows_of(read_csv(spark, str(tmp_path), multi_line=True)) == [("North\nLand", "1")]
