Stop reading and shuffling panel changes several times per batch

Symptom: stream_silver_panel read 16.5 million rows and shuffled 620 MB to take in 2.2 million raw rows.
Evidence: A large batch was read twice and its stored rows shuffled twice, each fold picked the last change of every key three times, and the first batch was staged only to be copied.
Fix: A batch near the panel's size meets it in one shuffle sorted by country first, a fold takes keys and partitions straight from the stored changes, and the first batch is written directly.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1228 -> 966 s, shuffle 5.24 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 3.97 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5660 -> 3895 s, shuffle 37.03 -> 34.55 GB, spill 0.00 -> 0.00 GB, read 24.96 -> 23.69 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 470 -> 604 MB; with hot keys, at 1 GB of input CPU 1480 -> 1129 s, shuffle 5.24 -> 4.78 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 3.97 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -1,11 +1,14 @@
-"""What a set of changes really does to a table. The table is filtered by their keys, not shuffled."""
+"""What a set of changes really does to a table. A few changes filter the table by their keys, and do not shuffle it."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.runtime import fits_broadcast
+from ladderlake.runtime import estimated_bytes, fits_broadcast
+
+# Picking rows out of a table by a shuffled join pays only if the table is several times the size of the changes.
+_BULK_RATIO = 4
 
 
 def _keys_of(changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -14,15 +17,31 @@ def _keys_of(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     return F.broadcast(keys) if fits_broadcast(keys) else keys
 
 
+def is_bulk(changes: DataFrame, key: Sequence[str], table_bytes: int) -> bool:
+    """Whether `changes` are so many that it is cheaper to compare them with all of a table than to filter it first."""
+    return not fits_broadcast(changes.select(*key)) and table_bytes <= _BULK_RATIO * estimated_bytes(changes)
+
+
 def net_changes(
-    stored: DataFrame, changes: DataFrame, key: Sequence[str], order: Sequence[str] = (), keep: str = "true"
+    stored: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str] = (),
+    keep: str = "true",
+    bulk: bool = False,
 ) -> DataFrame:
     """The rows that enter `stored` with `sign` 1, and those that leave it with -1. Keys that stay alike have none.
 
     `changes` holds one version of each key. It replaces the stored rows of the key, unless those come earlier in
-    `order`. A change that fails the condition `keep` replaces them with nothing.
+    `order`. A change that fails the condition `keep` replaces them with nothing. A null key matches no stored row.
+
+    `changes` is read twice, first to pick out the stored rows of its keys. With `bulk`, the same result takes one
+    read and one shuffle of both sides.
     """
-    challenged = stored.join(_keys_of(changes, key), list(key), "left_semi")
+    if bulk:
+        challenged = stored.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
+    else:
+        challenged = stored.join(_keys_of(changes, key), list(key), "left_semi")
     contenders = challenged.selectExpr("*", "-1 AS sign").unionByName(changes.selectExpr("*", "1 AS sign"))
     of_key, precedence = f"PARTITION BY {', '.join(key)}", ", ".join([*order, "sign DESC"])
 
@@ -38,7 +57,10 @@ def net_changes(
     )
 
 
-def with_net_changes(stored: DataFrame, net: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`stored` without the keys of `net`, and with the rows that enter."""
-    staying = stored.join(_keys_of(net, key), list(key), "left_anti")
+def with_net_changes(stored: DataFrame, net: DataFrame, key: Sequence[str], log: DataFrame | None = None) -> DataFrame:
+    """`stored` without the keys of `net`, and with the rows that enter.
+
+    If `net` is condensed from a `log` with the same keys, they are read from there, so `net` is computed only once.
+    """
+    staying = stored.join(_keys_of(net if log is None else log, key), list(key), "left_anti")
     return staying.select(stored.columns).union(net.where("sign = 1").select(stored.columns))

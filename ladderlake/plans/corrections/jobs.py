@@ -34,7 +34,8 @@ def settle_changes(lake: Lakehouse, fold_above: float = 0.0) -> None:
         return
     refresh_small_marts(lake)
     if lake.location(PANEL_CHANGES).size() > fold_above * lake.location(PANEL).size():
-        lake.apply(PANEL, last_changes(waiting_changes(lake).where("sign = 1")), PANEL_KEY)
+        entering = waiting_changes(lake).where("sign = 1")
+        lake.apply(PANEL, last_changes(entering), PANEL_KEY, log=entering)
         if lake.exists(RANKINGS):
             rebuild_marts(lake, [RANKINGS])
         lake.clear(PANEL_CHANGES)

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.operators.corrections import NEWEST_FIRST, undelivered
-from ladderlake.operators.merging import net_changes, with_net_changes
+from ladderlake.operators.merging import is_bulk, net_changes, with_net_changes
 from ladderlake.operators.panel import BEST_FIRST
 from ladderlake.operators.sequences import first_per_group
 from ladderlake.plans.tables import PANEL, PANEL_CHANGES, PANEL_TOTALS
-from ladderlake.schema import PANEL_COLUMNS, PANEL_KEY
+from ladderlake.schema import PANEL_COLUMNS
 from ladderlake.sources.lakehouse import Lakehouse
 
 # The one order in which all jobs, batch or stream, choose between rows of a country and year.
 PRECEDENCE = (*NEWEST_FIRST, *BEST_FIRST)
+# The panel's key for joins and windows. Spark sorts fastest when the first column tells most rows apart.
+_SORT_KEY = ("country", "year")
 
 
 def store_panel(lake: Lakehouse, panel: DataFrame, run: str | None = None) -> DataFrame:
@@ -36,7 +38,7 @@ def waiting_changes(lake: Lakehouse) -> DataFrame:
 
 def last_changes(changes: DataFrame) -> DataFrame:
     """The last thing that happened to each key in some rows of the table of changes."""
-    return first_per_group(changes, PANEL_KEY, ["revision DESC", "sign DESC"], 1).drop("position")
+    return first_per_group(changes, _SORT_KEY, ["revision DESC", "sign DESC"], 1).drop("position")
 
 
 def current_rows(lake: Lakehouse) -> DataFrame:
@@ -44,7 +46,7 @@ def current_rows(lake: Lakehouse) -> DataFrame:
     stored = lake.read(PANEL)
     if not lake.has_files(PANEL_CHANGES):
         return stored
-    return with_net_changes(stored, last_changes(waiting_changes(lake)), PANEL_KEY)
+    return with_net_changes(stored, last_changes(waiting_changes(lake)), _SORT_KEY)
 
 
 def stored_panel(lake: Lakehouse) -> DataFrame:
@@ -61,10 +63,12 @@ def last_revision(lake: Lakehouse) -> int:
 def record_changes(lake: Lakehouse, rows: DataFrame) -> None:
     """Append those of `rows` that beat the current ones, and the rows they beat, as the next revision.
 
-    Doing so again appends nothing. If there is no panel yet, `rows` become it. They are read twice.
+    Doing so again appends nothing. If there is no panel yet, `rows` become it. Otherwise they may be read twice.
     """
     if not lake.exists(PANEL):
         lake.write(PANEL, rows)
         return
-    net = net_changes(current_rows(lake), rows, PANEL_KEY, PRECEDENCE)
+    # Laying waiting changes over the panel may shuffle it, and a bulk would then shuffle all of it again.
+    bulk = is_bulk(rows, _SORT_KEY, lake.location(PANEL).size()) and not lake.has_files(PANEL_CHANGES)
+    net = net_changes(current_rows(lake), rows, _SORT_KEY, PRECEDENCE, bulk=bulk)
     lake.append(PANEL_CHANGES, net.withColumn("revision", F.lit(last_revision(lake) + 1)))

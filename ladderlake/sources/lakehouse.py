@@ -219,16 +219,17 @@ class Lakehouse:
         with staged(self.spark, net_changes(self.read(table), changes, key, order, keep)) as net:
             return self.apply(table, net, key)
 
-    def apply(self, table: Table, net: DataFrame, key: Sequence[str]) -> set[str]:
+    def apply(self, table: Table, net: DataFrame, key: Sequence[str], log: DataFrame | None = None) -> set[str]:
         """Write stored `net_changes` into a table, and return the partitions that were rewritten.
 
-        The other rows of those partitions go from their old files to new ones without a shuffle.
+        The other rows of those partitions go from their old files to new ones without a shuffle. `net` need not be
+        stored if it is condensed from a stored `log` in which the same keys change and the same keys get rows.
         """
         layout = self._layout(table)
-        touched = layout.partitions(net, "sign = 1")
+        touched = layout.partitions(net if log is None else log, "sign = 1")
         if touched:
             stored = self._stored(table).where(layout.label.isin(*touched))
-            merged = with_net_changes(stored, layout.gather(net), key)
+            merged = with_net_changes(stored, layout.gather(net), key, log)
             only_deleted_from = {label for label, gets_rows in touched.items() if not gets_rows}
             emptied = only_deleted_from.difference(layout.partitions(merged)) if only_deleted_from else ()
             self._swap_partitions(layout, merged, emptied)

@@ -6,6 +6,7 @@ Spark's file sink or merged in a way that can be repeated, so no row is lost or
 """
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import nullcontext
 from functools import partial
 
 import pandas as pd
@@ -40,9 +41,11 @@ def _apply_batches(
     every: str | None,
     changes_of: Callable[[DataFrame], DataFrame],
     apply: Callable[[DataFrame], None],
+    needs_staging: Callable[[], bool] = lambda: True,
 ) -> list[StreamingQuery]:
     def process(batch: DataFrame, _batch_id: int) -> None:
-        with staged(lake.spark, changes_of(batch)) as changes:
+        rows = changes_of(batch)
+        with staged(lake.spark, rows) if needs_staging() else nullcontext(rows) as changes:
             apply(changes)
 
     return [_writer(lake, table, stream, every).outputMode("update").foreachBatch(process).start()]
@@ -83,7 +86,9 @@ def keep_panel_current(
         record_changes(lake, rows)
         settle_changes(lake, fold_above)
 
-    return _apply_batches(lake, tables.PANEL, conform(raw_tables), every, panel_of, apply)
+    # The batch that becomes the panel is read only once.
+    has_panel = partial(lake.exists, tables.PANEL)
+    return _apply_batches(lake, tables.PANEL, conform(raw_tables), every, panel_of, apply, needs_staging=has_panel)
 
 
 def keep_top_ten_current(

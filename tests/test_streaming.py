@@ -95,6 +95,13 @@ def test_only_better_rows_replace_stored_ones(spark, lake, feeder, crash_after_m
     assert rows_of(lake.read(tables.PANEL), "country", RANK) == [("A", 4), ("B", 5)]
 
 
+def test_the_batch_that_becomes_the_panel_is_not_staged(spark, lake, feeder, monkeypatch):
+    monkeypatch.delattr(jobs, "staged")
+    feed = feeder(raw_schema(2015), lambda rows: jobs.keep_panel_current(lake, {2015: rows}, aliases_of(spark)))
+    feed(*(padded(row, 9) for row in [("A", "5", "5"), ("A", "5", "5"), (None, "1", "5"), ("", "2", "5"), ("B",)]))
+    assert rows_of(stored_panel(lake), "country", RANK) == [("", 2), ("A", 5)]
+
+
 def test_the_yearly_means_follow_the_streamed_rows(spark, lake, feeder, crash_after_merge):
     store_panel(lake, panel_of(spark, [(2015, "A", 5, 5.0), (2015, "B", 5, 3.0), (2016, "A", 5, 5.0)]))
     rebuild_marts(lake, YEARLY_MARTS)
