@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ladderlake.operators import marts
 from ladderlake.plans.silver.jobs import last_changes, last_revision, stored_panel, waiting_changes
-from ladderlake.plans.tables import FACTOR_AVERAGES, PANEL_TOTALS, RANKINGS, SCORE_AVERAGES, TOP_TEN
+from ladderlake.plans.tables import FACTOR_AVERAGES, PANEL_CHANGES, PANEL_TOTALS, RANKINGS, SCORE_AVERAGES, TOP_TEN
 from ladderlake.schema import FACTORS, PANEL_KEY, RANK, SCORE
 from ladderlake.sources.lakehouse import Lakehouse, Table
 
@@ -45,7 +45,9 @@ def refresh_small_marts(lake: Lakehouse) -> None:
     if lake.exists(TOP_TEN):
         is_top = f"{RANK} <= {marts.TOP_RANK}"
         moves = last_changes(changes.where(is_top)).withColumn(RANK, F.expr(f"IF(sign = 1, {RANK}, NULL)"))
-        lake.merge(TOP_TEN, moves.select(*PANEL_KEY, RANK, SCORE), PANEL_KEY, keep=is_top)
+        # Shuffling the mart whole costs less than reading the changes again, unless ties have made it the larger one.
+        is_smaller = lake.location(TOP_TEN).size() <= lake.location(PANEL_CHANGES).size()
+        lake.merge(TOP_TEN, moves.select(*PANEL_KEY, RANK, SCORE), PANEL_KEY, keep=is_top, bulk=is_smaller)
     if lake.exists(PANEL_TOTALS):
         totals = lake.read(PANEL_TOTALS)
         uncounted = changes.where(F.col("revision") > (totals.agg(F.max("revision")).first()[0] or 0))

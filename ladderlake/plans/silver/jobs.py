@@ -46,7 +46,9 @@ def current_rows(lake: Lakehouse) -> DataFrame:
     stored = lake.read(PANEL)
     if not lake.has_files(PANEL_CHANGES):
         return stored
-    return with_net_changes(stored, last_changes(waiting_changes(lake)), _SORT_KEY)
+    # A row leaves the panel only when another one of its key enters.
+    entering = waiting_changes(lake).where("sign = 1")
+    return with_net_changes(stored, last_changes(entering), _SORT_KEY, log=entering)
 
 
 def stored_panel(lake: Lakehouse) -> DataFrame:
@@ -56,8 +58,10 @@ def stored_panel(lake: Lakehouse) -> DataFrame:
 
 def last_revision(lake: Lakehouse) -> int:
     """The number of the last batch of changes that is waiting, or that the totals have counted."""
-    holders = [table for table in (PANEL_CHANGES, PANEL_TOTALS) if lake.has_files(table)]
-    return (lake.read(holders[0]).agg(F.max("revision")).first()[0] or 0) if holders else 0
+    if lake.has_files(PANEL_CHANGES):
+        # Each revision is a partition, so the names of the folders tell it without a scan.
+        return max(int(file.split("/")[-2].removeprefix("revision=")) for file in lake.read(PANEL_CHANGES).inputFiles())
+    return (lake.read(PANEL_TOTALS).agg(F.max("revision")).first()[0] or 0) if lake.has_files(PANEL_TOTALS) else 0
 
 
 def record_changes(lake: Lakehouse, rows: DataFrame) -> None:

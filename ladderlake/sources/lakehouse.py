@@ -206,17 +206,23 @@ class Lakehouse:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(table)}").collect()).get(_RUN_PROPERTY)
 
     def merge(
-        self, table: Table, changes: DataFrame, key: Sequence[str], order: Sequence[str] = (), keep: str = "true"
+        self,
+        table: Table,
+        changes: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str] = (),
+        keep: str = "true",
+        bulk: bool = False,
     ) -> set[str]:
         """Apply `changes` to a partitioned table by `key`, as `net_changes` describes. All stored rows meet `keep`.
 
         Rewrites, and returns, only the partitions in which a row really changes, so a repeated merge writes nothing.
-        `changes` is read twice, so store it first if it is costly to compute.
+        Without `bulk`, `changes` is read twice, so store it first if it is costly to compute.
         """
         if not self.exists(table):
             self.write(table, changes.where(keep))
             return set(self._layout(table).partitions(changes))
-        with staged(self.spark, net_changes(self.read(table), changes, key, order, keep)) as net:
+        with staged(self.spark, net_changes(self.read(table), changes, key, order, keep, bulk)) as net:
             return self.apply(table, net, key)
 
     def apply(self, table: Table, net: DataFrame, key: Sequence[str], log: DataFrame | None = None) -> set[str]:

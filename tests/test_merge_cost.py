@@ -7,8 +7,9 @@ from ladderlake.operators.corrections import undelivered
 from ladderlake.operators.merging import is_bulk, net_changes
 from ladderlake.plans import tables
 from ladderlake.plans.corrections.jobs import settle_changes
-from ladderlake.plans.silver.jobs import record_changes, store_panel
-from ladderlake.runtime import estimated_bytes, materialize, small_frame
+from ladderlake.plans.gold.jobs import rebuild_marts, refresh_small_marts
+from ladderlake.plans.silver.jobs import last_revision, record_changes, store_panel, stored_panel
+from ladderlake.runtime import estimated_bytes, materialize, small_frame, staged
 from ladderlake.schema import PANEL_KEY, RANK
 from ladderlake.sources.lakehouse import _Layout
 from tests.support import LARGE_TABLE_PLANS, panel_of, rows_of, session_settings
@@ -62,3 +63,28 @@ def test_null_keys_match_nothing_and_repeated_keys_are_replaced_whole(spark, bul
     expected = [*[("new", 2, 1)] * 2, *[("twice", 1, -1)] * 2, ("twice", 1, 1), (None, 1, 1)]
     assert rows_of(net_changes(stored, changes, ["name"], bulk=bulk)) == expected
     assert rows_of(net_changes(stored, changes.limit(0), ["name"], bulk=bulk)) == []
+
+
+def test_waiting_changes_are_condensed_once_per_use_and_numbered_without_a_scan(spark, lake, monkeypatch):
+    def note_and_stage(session, rows):
+        merges.append(plan_of(rows))
+        return staged(session, rows)
+
+    store_panel(lake, panel_of(spark, [(2015, "Out", 1, 7.0), (2015, "Back", 2, 6.0), (2015, "Stays", 3, 5.0)]))
+    rebuild_marts(lake, [tables.TOP_TEN])
+    record(lake, (2015, "In", 9, 5.0), (2015, "Low", 30, 1.0))
+    for file_id, rank in enumerate([20, 4]):
+        corrected = panel_of(spark, [(2015, "Out", 11, 7.0), (2015, "Back", rank, None)])
+        record_changes(lake, materialize(undelivered(corrected).fillna(file_id, ["file_id"])))
+
+    merges = []
+    monkeypatch.setattr("ladderlake.sources.lakehouse.staged", note_and_stage)
+    refresh_small_marts(lake)
+    assert [plan.count("FileScan") for plan in merges] == [2]
+    assert rows_of(lake.read(tables.TOP_TEN), "country", RANK) == [("Back", 4), ("In", 9), ("Stays", 3)]
+    assert plan_of(stored_panel(lake)).count("- Window [") == 1
+
+    jobs_so_far = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    before = jobs_so_far()
+    assert last_revision(lake) == 3
+    assert jobs_so_far() == before
